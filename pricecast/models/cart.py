@@ -1,0 +1,226 @@
+"""Regression trees on one shard's rows; the step that a task of ``ensembles`` runs.
+
+Several trees grow together, one level per pass, so the work stays in array operations.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import count
+from typing import NamedTuple
+
+import numpy as np
+import pandas as pd
+
+_MAX_BINS = 512
+# A row goes to child ``left`` if its bin lies between the first bin of the cut's feature and ``cut``, else
+# to ``left + 1``. Leaves have cut 0.
+NODE = np.dtype([("cut", "<i4"), ("left", "<i4"), ("size", "<i4"), ("value", "<f8")])
+
+
+@dataclass(frozen=True)
+class Bins:
+    """One numbering for all feature values: bin 0 for none, ranges of each numeric feature, each indicator."""
+
+    numeric: Sequence[str]
+    edges: Sequence[np.ndarray]
+    variables: Sequence[str]
+    indicators: Sequence[Sequence[str]]
+
+    @classmethod
+    def learn(cls, rows: pd.DataFrame, numeric: Sequence[str], variables: Sequence[str]) -> "Bins":
+        """``variables`` are columns that name an indicator or are null. Constant features get one bin."""
+        edges = []
+        for name in numeric:
+            values = np.unique(rows[name].to_numpy(np.float32)).astype(float)
+            between = (values[1:] + values[:-1]) / 2
+            edges.append(between[:: len(between) // _MAX_BINS + 1])
+        return cls(numeric, edges, variables, [sorted(rows[name].dropna().unique()) for name in variables])
+
+    @cached_property
+    def features(self) -> list[str]:
+        return [*self.numeric, *(name for names in self.indicators for name in names)]
+
+    @cached_property
+    def feature_of(self) -> np.ndarray:
+        """Per bin, its feature's place in ``features``, counted from 1."""
+        widths = [1, *(len(edges) + 1 for edges in self.edges), *[1] * sum(map(len, self.indicators))]
+        return np.repeat(np.arange(len(widths)), widths)
+
+    @cached_property
+    def first_of(self) -> np.ndarray:
+        """Per bin, the first bin of its feature."""
+        return np.searchsorted(self.feature_of, self.feature_of)
+
+    @cached_property
+    def column_of(self) -> np.ndarray:
+        """Per bin, the column of :meth:`encode` in which it can occur."""
+        widths = [*(len(edges) + 1 for edges in self.edges), *map(len, self.indicators)]
+        return np.r_[0, np.repeat(np.arange(len(widths)), widths)]
+
+    def encode(self, rows: pd.DataFrame) -> np.ndarray:
+        """A bin per row and column; an unknown indicator counts as the reference level."""
+        columns, start = [], 1
+        for name, edges in zip(self.numeric, self.edges):
+            columns.append(start + np.searchsorted(edges, rows[name].to_numpy(np.float32)))
+            start += len(edges) + 1
+        for name, known in zip(self.variables, self.indicators):
+            places = pd.Index(known, dtype=object).get_indexer(rows[name])
+            columns.append(np.where(places < 0, 0, start + places))
+            start += len(known)
+        return np.column_stack(columns)
+
+    def goes_right(self, codes: np.ndarray, row: np.ndarray, cut: np.ndarray) -> np.ndarray:
+        code = codes.ravel()[row * codes.shape[1] + self.column_of[cut]]
+        return (code > cut) | (code < self.first_of[cut])
+
+
+class Rules(NamedTuple):
+    """When a node may split. ``shrinkage`` counts as that many extra rows of value 0 in every node."""
+
+    max_depth: int | None = None
+    min_split: int = 2
+    min_leaf: int = 1
+    min_gain: float = 0.0
+    shrinkage: float = 0.0
+    features_per_split: int | None = None
+
+
+class Trees(NamedTuple):
+    nodes: np.ndarray
+    roots: np.ndarray
+    # Per feature, the squared error that its splits removed.
+    gains: np.ndarray
+
+    @classmethod
+    def joined(cls, batches: Sequence["Trees"]) -> "Trees":
+        starts = np.cumsum([0, *(len(batch.nodes) for batch in batches)])
+        nodes = np.concatenate([batch.nodes for batch in batches])
+        nodes["left"] += np.repeat(starts[:-1], np.diff(starts))
+        roots = np.concatenate([batch.roots + start for batch, start in zip(batches, starts)])
+        return cls(nodes, roots, sum(batch.gains for batch in batches))
+
+    def leaves(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
+        """The leaf that each tree (first axis) assigns to each row."""
+        cuts, lefts = self.nodes["cut"].astype(np.intp), self.nodes["left"].astype(np.intp)
+        reached = np.repeat(self.roots, len(codes)).astype(np.intp)
+        moving = np.flatnonzero(cuts[reached])
+        node, row = reached[moving], moving % max(len(codes), 1)
+        while len(moving):
+            node = reached[moving] = lefts[node] + bins.goes_right(codes, row, cuts[node])
+            inner = np.flatnonzero(cuts[node])
+            moving, node, row = moving[inner], node[inner], row[inner]
+        return reached.reshape(len(self.roots), len(codes))
+
+    def values(self, min_split: int = 2) -> np.ndarray:
+        """Each node's prediction, had nodes with fewer than ``min_split`` rows not been split."""
+        values = self.nodes["value"].copy()
+        pruned = np.flatnonzero((self.nodes["size"] < min_split) & (self.nodes["cut"] > 0))
+        left = self.nodes["left"][pruned]
+        for _ in range(min_split - 2):
+            values[left] = values[left + 1] = values[pruned]
+        return values
+
+
+def grow(
+    bins: Bins, codes: np.ndarray, target: np.ndarray, counts: np.ndarray, rules: Rules, rng: np.random.Generator
+) -> Trees:
+    """Grow a least-squares tree for each row of ``counts``, which says how often the tree sees each row."""
+    node, row = np.nonzero(counts)
+    weight = counts[node, row].astype(float)
+    # On this grid sums are exact, so splits that are equally good tie exactly.
+    gridded = np.rint(target * 2**20) / 2**20
+    levels, gains = [], np.zeros(len(bins.features) + 1)
+    width = n_nodes = len(counts)
+    for depth in count():
+        size = np.bincount(node, weight, width)
+        level = np.zeros(width, NODE)
+        level["size"] = size
+        level["value"] = np.bincount(node, weight * target[row], width) / (size + rules.shrinkage)
+        levels.append(level)
+        if depth == rules.max_depth:
+            break
+        split, cut, gain = _best_cuts(bins, codes[row], node, weight, weight * gridded[row], size, rules, rng)
+        if not len(split):
+            break
+        gains += np.bincount(bins.feature_of[cut], gain, len(gains))
+        level["cut"][split], level["left"][split] = cut, n_nodes + 2 * np.arange(len(split))
+
+        place = np.full(width, -1)
+        place[split] = np.arange(len(split))
+        descending = np.flatnonzero(place[node] >= 0)
+        parent, row, weight = place[node[descending]], row[descending], weight[descending]
+        node = 2 * parent + bins.goes_right(codes, row, cut[parent])
+        width = 2 * len(split)
+        n_nodes += width
+    return Trees(np.concatenate(levels), np.arange(len(counts)), gains[1:])
+
+
+def _best_cuts(
+    bins: Bins,
+    codes: np.ndarray,
+    node: np.ndarray,
+    weight: np.ndarray,
+    amount: np.ndarray,
+    size: np.ndarray,
+    rules: Rules,
+    rng: np.random.Generator,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The nodes of a level that split, with the cut and gain of each. Ties are broken at random."""
+    n_bins = len(bins.feature_of)
+    if rules.features_per_split is None:
+        sample, code = np.repeat(np.arange(len(node)), codes.shape[1]), codes.ravel()
+    else:
+        tried = _random_subsets(len(size), len(bins.features), rules.features_per_split, rng)
+        entry = np.flatnonzero(tried.ravel()[(node * tried.shape[1])[:, None] + bins.feature_of[codes]])
+        sample, code = entry // codes.shape[1], codes.ravel()[entry]
+    cell, *totals = _sum_by_key(node[sample] * n_bins + code, len(size) * n_bins, sample, weight, amount)
+
+    owner = cell // n_bins
+    cut = cell - owner * n_bins
+    starts = np.diff(owner * n_bins + bins.first_of[cut], prepend=-1) > 0
+    first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
+    left_size, left_sum = (running[1:] - running[first] for running in (np.r_[0, t.cumsum()] for t in totals))
+
+    total = np.bincount(node, amount, len(size))
+    right_size, right_sum = size[owner] - left_size, total[owner] - left_sum
+    allowed = (np.minimum(left_size, right_size) >= rules.min_leaf) & (cut > 0)
+    fit = left_sum**2 / (left_size + rules.shrinkage) + right_sum**2 / np.maximum(right_size + rules.shrinkage, 1)
+    fit *= allowed
+
+    best = np.zeros(len(size))
+    np.maximum.at(best, owner, fit)
+    gain = best - total**2 / (size + rules.shrinkage)
+    split = np.flatnonzero((gain > rules.min_gain + 1e-12 * best) & (size >= rules.min_split))
+    winners = rng.permutation(np.flatnonzero(fit == best[owner]))
+    choice = np.zeros(len(size), np.intp)
+    choice[owner[winners]] = winners
+    chosen = choice[split]
+    # A numeric cut moves to the middle of the bins that are empty in this node.
+    after = np.minimum(chosen + 1, len(cut) - 1)
+    gap = np.where(starts[after] | (after == chosen), 0, cut[after] - cut[chosen] - 1)
+    return split, cut[chosen] + gap // 2, gain[split]
+
+
+def _sum_by_key(keys: np.ndarray, n_keys: int, sample: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    """The keys that occur, ascending, and for each the sums of its samples' values."""
+    if n_keys <= 2 * len(keys):
+        sums = [np.bincount(keys, value[sample], n_keys) for value in values]
+        present = np.flatnonzero(sums[0] > 0)
+        return [present, *(total[present] for total in sums)]
+    # Sorting keys with the sample packed into their low bits is several times faster than argsort.
+    bits = len(values[0]).bit_length()
+    packed = np.sort(keys << bits | sample)
+    keys, sample = packed >> bits, packed & ((1 << bits) - 1)
+    starts = np.diff(keys, prepend=-1) > 0
+    group = np.cumsum(starts) - 1
+    return [keys[starts], *(np.bincount(group, value[sample]) for value in values)]
+
+
+def _random_subsets(n_sets: int, n_items: int, n_chosen: int, rng: np.random.Generator) -> np.ndarray:
+    """Masks that each mark ``n_chosen`` of the items 1 to ``n_items``, by Floyd's sampling algorithm."""
+    chosen, sets = np.zeros((n_sets, n_items + 1), bool), np.arange(n_sets)
+    for top in range(n_items - n_chosen + 1, n_items + 1):
+        item = rng.integers(1, top + 1, n_sets)
+        chosen[sets, np.where(chosen[sets, item], top, item)] = True
+    return chosen
