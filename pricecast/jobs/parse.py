@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.text import file_tag
 from pricecast.operators import documents, extracts, quotes
 from pricecast.providers import A, Provider
-from pricecast.sources.outputs import OutputTable
+from pricecast.sources.outputs import OutputTable, publish
 
 _ORIGIN = ("line_id", "tag")
 _REJECTION = ("file_name", "reason", "line")
@@ -34,16 +34,21 @@ def parse_exports(lines: DataFrame, provider: Provider, output_dir: str) -> Pars
     return _store(rows, f"{output_dir}/parsed_{provider.code}")
 
 
-def clean_extracts(lines: DataFrame, spellings: DataFrame, output_dir: str) -> Parsed:
+def clean_extracts(lines: DataFrame, spellings: DataFrame | None, output_dir: str) -> Parsed:
     """Bring provider A's parsed CSV files into the quote layout."""
     parsed = _text_of_rejects_only(extracts.parse_extract_lines(_tagged(lines)))
     return _store(quotes.clean_a(parsed, spellings, keep=[*_ORIGIN, *_REJECTION]), f"{output_dir}/cleaned_a")
 
 
+def clean_parsed(parsed_rows: DataFrame, spellings: DataFrame | None, output_dir: str) -> Parsed:
+    """Bring provider A's rows from :func:`parse_exports` into the quote layout, beside the cleaned CSV files."""
+    cleaned = quotes.clean_a(parsed_rows, spellings, keep=_ORIGIN)
+    return _store(cleaned.withColumns(dict.fromkeys(_REJECTION, F.lit(None).cast("string"))), f"{output_dir}/cleaned_a")
+
+
 def quarantine_exports(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store the export lines of any provider that parsing would lose, in place of the last quarantine."""
-    rejects = documents.rejected_lines(lines)
-    return OutputTable(lines.sparkSession, f"{output_dir}/quarantine", rejects.schema).write(rejects).read()
+    return publish(documents.rejected_lines(lines), f"{output_dir}/quarantine")
 
 
 def _tagged(lines: DataFrame) -> DataFrame:

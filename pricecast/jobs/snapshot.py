@@ -15,11 +15,11 @@ from pricecast.sources.outputs import publish
 
 
 def refresh_live_prices(
-    polls: Mapping[Provider, DataFrame], spellings: DataFrame, period: Period, output_dir: str
+    polls: Mapping[Provider, DataFrame], spellings: DataFrame | None, period: Period, output_dir: str
 ) -> DataFrame:
     """Replace each provider's CSV snapshot of the period's hourly prices, and read all of them back."""
     refreshes = [
         partial(publish, live_hours(rows, provider, spellings, period), f"{output_dir}/live_{provider.code}", CSV)
         for provider, rows in polls.items()
     ]
-    return union_all(*run_together(spellings.sparkSession, refreshes))
+    return union_all(*run_together(next(iter(polls.values())).sparkSession, refreshes))

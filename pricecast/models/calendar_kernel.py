@@ -27,9 +27,9 @@ _RESULT = record(
     out_of_sample_mse=DOUBLE,
     dummy_mse=DOUBLE,
 )
-_MAX_STEPS = 2000
+_MAX_STEPS = 5000
 # Iteration stops once no fitted price moves or misses its constraint by more than this many dollars.
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-5
 
 
 @dataclass(frozen=True)

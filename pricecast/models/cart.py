@@ -54,12 +54,12 @@ class Bins:
 
     @cached_property
     def column_of(self) -> np.ndarray:
-        """Per bin, the column of :meth:`encode` in which it can occur."""
+        """Per bin, the input column in which it can occur."""
         widths = [*(len(edges) + 1 for edges in self.edges), *map(len, self.indicators)]
         return np.r_[0, np.repeat(np.arange(len(widths)), widths)]
 
     def encode(self, rows: pd.DataFrame) -> np.ndarray:
-        """A bin per row and column; an unknown indicator counts as the reference level."""
+        """A bin per input column (first axis) and row; an unknown indicator counts as the reference level."""
         columns, start = [], 1
         for name, edges in zip(self.numeric, self.edges):
             columns.append(start + np.searchsorted(edges, rows[name].to_numpy(np.float32)))
@@ -68,10 +68,10 @@ class Bins:
             places = pd.Index(known, dtype=object).get_indexer(rows[name])
             columns.append(np.where(places < 0, 0, start + places))
             start += len(known)
-        return np.column_stack(columns)
+        return np.stack(columns)
 
     def goes_right(self, codes: np.ndarray, row: np.ndarray, cut: np.ndarray) -> np.ndarray:
-        code = codes.ravel()[row * codes.shape[1] + self.column_of[cut]]
+        code = codes.ravel()[(self.column_of * codes.shape[1])[cut] + row]
         return (code > cut) | (code < self.first_of[cut])
 
 
@@ -103,14 +103,13 @@ class Trees(NamedTuple):
     def leaves(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
         """The leaf that each tree (first axis) assigns to each row."""
         cuts, lefts = self.nodes["cut"].astype(np.intp), self.nodes["left"].astype(np.intp)
-        reached = np.repeat(self.roots, len(codes)).astype(np.intp)
-        moving = np.flatnonzero(cuts[reached])
-        node, row = reached[moving], moving % max(len(codes), 1)
+        reached = np.repeat(self.roots, codes.shape[1]).astype(np.intp)
+        moving = np.flatnonzero(cuts[reached] > 0)
+        node, row = reached[moving], np.tile(np.arange(codes.shape[1]), len(self.roots))[moving]
         while len(moving):
             node = reached[moving] = lefts[node] + bins.goes_right(codes, row, cuts[node])
-            inner = np.flatnonzero(cuts[node])
-            moving, node, row = moving[inner], node[inner], row[inner]
-        return reached.reshape(len(self.roots), len(codes))
+            moving, node, row = _keep(cuts[node] > 0, moving, node, row)
+        return reached.reshape(len(self.roots), -1)
 
     def values(self, min_split: int = 2) -> np.ndarray:
         """Each node's prediction, had nodes with fewer than ``min_split`` rows not been split."""
@@ -129,7 +128,8 @@ def grow(
     node, row = np.nonzero(counts)
     weight = counts[node, row].astype(float)
     # On this grid sums are exact, so splits that are equally good tie exactly.
-    gridded = np.rint(target * 2**20) / 2**20
+    amount = weight * (np.rint(target * 2**20) / 2**20)[row]
+    varying = codes[np.ptp(codes, axis=1) > 0]
     levels, gains = [], np.zeros(len(bins.features) + 1)
     width = n_nodes = len(counts)
     for depth in count():
@@ -140,81 +140,103 @@ def grow(
         levels.append(level)
         if depth == rules.max_depth:
             break
-        split, cut, gain = _best_cuts(bins, codes[row], node, weight, weight * gridded[row], size, rules, rng)
-        if not len(split):
+        may_split = (size >= max(rules.min_split, 2 * rules.min_leaf)) & (np.bincount(node, minlength=width) > 1)
+        node, row, weight, amount = _keep(may_split[node], node, row, weight, amount)
+        cells = _cell_totals(bins, varying.take(row, axis=1), node, width, (weight, amount), rules, rng)
+        cut, gain = _best_cuts(bins, *cells, size, np.bincount(node, amount, width), rules, rng)
+        if not cut.any():
             break
         gains += np.bincount(bins.feature_of[cut], gain, len(gains))
-        level["cut"][split], level["left"][split] = cut, n_nodes + 2 * np.arange(len(split))
-
-        place = np.full(width, -1)
-        place[split] = np.arange(len(split))
-        descending = np.flatnonzero(place[node] >= 0)
-        parent, row, weight = place[node[descending]], row[descending], weight[descending]
-        node = 2 * parent + bins.goes_right(codes, row, cut[parent])
-        width = 2 * len(split)
+        left = 2 * np.cumsum(cut > 0) - 2
+        level["cut"], level["left"] = cut, n_nodes + left
+
+        node, row, weight, amount = _keep((cut > 0)[node], node, row, weight, amount)
+        node = left[node] + bins.goes_right(codes, row, cut[node])
+        width = left[-1] + 2
         n_nodes += width
     return Trees(np.concatenate(levels), np.arange(len(counts)), gains[1:])
 
 
-def _best_cuts(
+def _cell_totals(
     bins: Bins,
     codes: np.ndarray,
     node: np.ndarray,
-    weight: np.ndarray,
-    amount: np.ndarray,
+    n_nodes: int,
+    values: Sequence[np.ndarray],
+    rules: Rules,
+    rng: np.random.Generator,
+) -> tuple[np.ndarray, ...]:
+    """The occupied pairs of a node and a bin that it tries, in order: node, bin and the sums of the values."""
+    bin_bits, sample_bits = len(bins.feature_of).bit_length(), len(node).bit_length()
+    if rules.features_per_split is None and n_nodes << bin_bits <= 2 * codes.size:
+        cells = (node << bin_bits | codes).ravel()
+        sums = [np.bincount(cells, np.tile(value, len(codes))) for value in values]
+        cells = np.flatnonzero(sums[0] > 0)
+        return cells >> bin_bits, cells & (2**bin_bits - 1), *(total[cells] for total in sums)
+
+    samples = np.arange(len(node))
+    if rules.features_per_split is not None:
+        tried = _random_subsets(n_nodes, len(bins.features), rules.features_per_split, rng)
+        entries = np.flatnonzero(tried.ravel()[node * tried.shape[1] + bins.feature_of[codes]])
+        codes, samples = codes.ravel()[entries], entries % len(node)
+    # Deep levels are too sparse for a table. Sorting with the sample in the low bits is faster than argsort.
+    packed = np.sort((node[samples] << bin_bits | codes) << sample_bits | samples, axis=None)
+    cells, samples = packed >> sample_bits, packed & (2**sample_bits - 1)
+    starts = _run_starts(cells)
+    group, (cells,) = np.cumsum(starts), _keep(starts, cells)
+    return cells >> bin_bits, cells & (2**bin_bits - 1), *(np.bincount(group, value[samples])[1:] for value in values)
+
+
+def _best_cuts(
+    bins: Bins,
+    node: np.ndarray,
+    cut: np.ndarray,
+    cell_size: np.ndarray,
+    cell_sum: np.ndarray,
     size: np.ndarray,
+    total: np.ndarray,
     rules: Rules,
     rng: np.random.Generator,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The nodes of a level that split, with the cut and gain of each. Ties are broken at random."""
-    n_bins = len(bins.feature_of)
-    if rules.features_per_split is None:
-        sample, code = np.repeat(np.arange(len(node)), codes.shape[1]), codes.ravel()
-    else:
-        tried = _random_subsets(len(size), len(bins.features), rules.features_per_split, rng)
-        entry = np.flatnonzero(tried.ravel()[(node * tried.shape[1])[:, None] + bins.feature_of[codes]])
-        sample, code = entry // codes.shape[1], codes.ravel()[entry]
-    cell, *totals = _sum_by_key(node[sample] * n_bins + code, len(size) * n_bins, sample, weight, amount)
-
-    owner = cell // n_bins
-    cut = cell - owner * n_bins
-    starts = np.diff(owner * n_bins + bins.first_of[cut], prepend=-1) > 0
-    first = np.flatnonzero(starts)[np.cumsum(starts) - 1]
-    left_size, left_sum = (running[1:] - running[first] for running in (np.r_[0, t.cumsum()] for t in totals))
-
-    total = np.bincount(node, amount, len(size))
-    right_size, right_sum = size[owner] - left_size, total[owner] - left_sum
-    allowed = (np.minimum(left_size, right_size) >= rules.min_leaf) & (cut > 0)
-    fit = left_sum**2 / (left_size + rules.shrinkage) + right_sum**2 / np.maximum(right_size + rules.shrinkage, 1)
-    fit *= allowed
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best cut, or 0 if none is good enough, and its gain. Ties are broken at random."""
+    starts = _run_starts(node * len(bins.first_of) + bins.first_of[cut])
+    first = np.flatnonzero(starts)
+
+    def up_to_cut(values: np.ndarray) -> np.ndarray:
+        running = values.cumsum()
+        return running - np.repeat(running[first] - values[first], np.diff(first, append=len(values)))
+
+    left_size, left_sum = up_to_cut(cell_size), up_to_cut(cell_sum)
+    right_size = size[node] - left_size
+    allowed = np.flatnonzero((np.minimum(left_size, right_size) >= rules.min_leaf) & (cut > 0))
+    node, left_sum = node[allowed], left_sum[allowed]
+    fit = left_sum**2 / (left_size[allowed] + rules.shrinkage)
+    fit += (total[node] - left_sum) ** 2 / (right_size[allowed] + rules.shrinkage)
 
     best = np.zeros(len(size))
-    np.maximum.at(best, owner, fit)
+    np.maximum.at(best, node, fit)
     gain = best - total**2 / (size + rules.shrinkage)
-    split = np.flatnonzero((gain > rules.min_gain + 1e-12 * best) & (size >= rules.min_split))
-    winners = rng.permutation(np.flatnonzero(fit == best[owner]))
-    choice = np.zeros(len(size), np.intp)
-    choice[owner[winners]] = winners
-    chosen = choice[split]
+    best[gain <= rules.min_gain + 1e-12 * best] = np.inf
+    winners = rng.permutation(np.flatnonzero(fit == best[node]))
+    chosen = allowed[winners]
     # A numeric cut moves to the middle of the bins that are empty in this node.
-    after = np.minimum(chosen + 1, len(cut) - 1)
-    gap = np.where(starts[after] | (after == chosen), 0, cut[after] - cut[chosen] - 1)
-    return split, cut[chosen] + gap // 2, gain[split]
-
-
-def _sum_by_key(keys: np.ndarray, n_keys: int, sample: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
-    """The keys that occur, ascending, and for each the sums of its samples' values."""
-    if n_keys <= 2 * len(keys):
-        sums = [np.bincount(keys, value[sample], n_keys) for value in values]
-        present = np.flatnonzero(sums[0] > 0)
-        return [present, *(total[present] for total in sums)]
-    # Sorting keys with the sample packed into their low bits is several times faster than argsort.
-    bits = len(values[0]).bit_length()
-    packed = np.sort(keys << bits | sample)
-    keys, sample = packed >> bits, packed & ((1 << bits) - 1)
-    starts = np.diff(keys, prepend=-1) > 0
-    group = np.cumsum(starts) - 1
-    return [keys[starts], *(np.bincount(group, value[sample]) for value in values)]
+    following = chosen + ~np.append(starts, True)[chosen + 1]
+    cuts = np.zeros(len(size), np.intp)
+    cuts[node[winners]] = (cut[chosen] + cut[following]) // 2
+    return cuts, gain
+
+
+def _keep(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
+    if wanted.all():
+        return arrays
+    places = np.flatnonzero(wanted)
+    return [array[places] for array in arrays]
+
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    starts = np.ones(len(values), bool)
+    starts[1:] = values[1:] != values[:-1]
+    return starts
 
 
 def _random_subsets(n_sets: int, n_items: int, n_chosen: int, rng: np.random.Generator) -> np.ndarray:

@@ -31,7 +31,7 @@ def quoted_prices(polls: DataFrame, provider: Provider, spellings: DataFrame | N
         {"product": F.col("item.name"), "price": price_of(F.col("item.low"), F.col("item.high"))}
     )
     named = prices.drop("item").where(not_null("product"))
-    if provider is A and spellings is not None:
+    if provider is A:
         named = unify_spellings(named, spellings, "product")
     return named.withColumn("product", F.lower("product"))
 
@@ -54,7 +54,7 @@ def mean_of_totals() -> Column:
     return F.try_divide("price_sum", "n_prices")
 
 
-def live_hours(polls: DataFrame, provider: Provider, spellings: DataFrame, period: clock.Period) -> DataFrame:
+def live_hours(polls: DataFrame, provider: Provider, spellings: DataFrame | None, period: clock.Period) -> DataFrame:
     """A provider's true hourly prices in a period."""
     prices = quoted_prices(polls.where(period.contains(F.col("record_time"))), provider, spellings)
     return hourly_totals(prices).select(

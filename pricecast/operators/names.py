@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def unify_spellings(rows: DataFrame, spellings: DataFrame, column: str) -> DataFrame:
+def unify_spellings(rows: DataFrame, spellings: DataFrame | None, column: str) -> DataFrame:
     """Replace each name that exactly equals a known spelling with its canonical name, once.
 
     There is no broadcast hint: Spark broadcasts the spellings after checking their size.
     """
+    if spellings is None:
+        return rows
     known = spellings.select(F.col("spelling").alias("_spelling"), F.col("canonical").alias("_canonical"))
     matched = rows.join(known, F.col(column) == F.col("_spelling"), "left")
     return matched.withColumn(column, F.coalesce("_canonical", column)).select(*rows.columns)

@@ -12,13 +12,14 @@ from pricecast.models.arima import Arima
 from pricecast.models.autoregression import Autoregression
 from pricecast.models.calendar_kernel import CalendarSearch
 from pricecast.models.ensembles import Forest, TreeLearner
+from pricecast.models.guess import guess_prices
 from pricecast.models.linear import LinearLearner, LinearModel, Ridge
 from pricecast.operators.extracts import union_all
 from pricecast.operators.features import SERIES, FeatureFrame, model_rows
 from pricecast.operators.panels import hourly_prices
 from pricecast.operators.splits import holdout, sliding_folds
 from pricecast.plans.shared import build_frame, read_model_rows, read_quotes, standard_quotes
-from pricecast.providers import A, B
+from pricecast.providers import A, B, Provider
 from pricecast.session import run_together
 from pricecast.sources.inputs import read_table
 from pricecast.sources.scratch import scratch_path
@@ -37,6 +38,11 @@ def model_run_b(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_models(read_quotes(spark, data_dir, B), B, scratch_path(spark, "model-run"))
 
 
+def midweek_model_run_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider B's model run with the unfinished last week set aside; returns its ledger."""
+    return run_models(read_quotes(spark, data_dir, B), B, scratch_path(spark, "model-run"), drop_last_week=True)
+
+
 def forest_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """72 random-forest settings scored by weekly folds, and the winner's error on the holdout week."""
     frame, grid = build_frame(spark, data_dir), selection.FOREST_GRID
@@ -116,14 +122,29 @@ def surge_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(*run_together(spark, [partial(errors, variant) for variant in variants]))
 
 
-def forest_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider A's prices for next week, from a forest fitted on the latest week alone."""
+def _tree_forecast(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     frame = build_frame(spark, data_dir)
     weeks, output_dir = holdout(frame.weeks).test, scratch_path(spark, "forecast")
-    forecast = publish_forecast(TreeLearner(frame), Forest(), weeks, "forest", output_dir)
+    forecast = publish_forecast(TreeLearner(frame), UNTUNED[name], weeks, name, output_dir)
     return forecast.select(*SERIES, "hour_start", "weekofyear", *A.features, "last_week_price", "y_forecast")
 
 
+def forest_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider A's prices for next week, from a forest fitted on the latest week alone."""
+    return _tree_forecast(spark, data_dir, "forest")
+
+
+def boosted_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider A's prices for next week, from boosted trees fitted on the latest week alone."""
+    return _tree_forecast(spark, data_dir, "boosted")
+
+
+def price_guess(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a ride will cost in each city, product and hour of day, for a rider who names no date."""
+    frame = build_frame(spark, data_dir)
+    return guess_prices(TreeLearner(frame).fit(Forest(), frame.weeks), frame)
+
+
 def ridge_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider B's prices for the running week, from a ridge model fitted on the last complete week."""
     frame = build_frame(spark, data_dir, B)
@@ -164,11 +185,20 @@ def arima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return Arima(A.covariates).validate(frame.rows, sliding_folds(holdout(frame.weeks).train))
 
 
-def arima_run_b(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Provider B's mid-week ARIMA run: the running week forecast from the last complete one, with bounds."""
-    frame = build_frame(spark, data_dir, B)
-    split = holdout(frame.weeks, drop_last=True)
-    forecast, _ = publish_arima(frame, Arima(B.covariates), split, scratch_path(spark, "arima-run"))
+def _arima_run(spark: SparkSession, data_dir: str, provider: Provider, drop_last_week: bool) -> DataFrame:
+    frame = build_frame(spark, data_dir, provider)
+    split = holdout(frame.weeks, drop_last=drop_last_week)
+    forecast, _ = publish_arima(frame, Arima(provider.covariates), split, scratch_path(spark, "arima-run"))
     return forecast.select(
-        *SERIES, "hour_start", "n_fit", *B.covariates, "model_order", "y_forecast", "lower_95", "upper_95"
+        *SERIES, "hour_start", "n_fit", *provider.covariates, "model_order", "y_forecast", "lower_95", "upper_95"
     )
+
+
+def arima_run_a(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider A's ARIMA run: next week forecast from the latest one, with bounds."""
+    return _arima_run(spark, data_dir, A, drop_last_week=False)
+
+
+def arima_run_b(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provider B's mid-week ARIMA run: the running week forecast from the last complete one, with bounds."""
+    return _arima_run(spark, data_dir, B, drop_last_week=True)

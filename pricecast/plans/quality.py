@@ -15,6 +15,8 @@ from pricecast.sources.scratch import scratch_path
 
 _NUMERIC = [field.name for field in A.quote_schema if field.dataType in (INT, LONG, DOUBLE)]
 _LEADING_COLUMNS = A.quote_schema.names[:10]
+# The row of nulls counts nowhere, but gives each column its result row even if the history is empty.
+_PADDED_QUOTES_SQL = "(FROM quotes_a UNION ALL BY NAME SELECT NULL AS city)"
 
 
 def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,7 +148,7 @@ DESCRIBE_NUMERIC_SQL = f"""
 SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min_value,
     quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50, quantile_cont(value, 0.75) AS q75,
     max(value) AS max_value
-FROM (SELECT unnest({_NUMERIC}) AS column_name, unnest([{", ".join(_NUMERIC)}]) AS value FROM quotes_a)
+FROM (SELECT unnest({_NUMERIC}) AS column_name, unnest([{", ".join(_NUMERIC)}]) AS value FROM {_PADDED_QUOTES_SQL})
 GROUP BY column_name"""
 
 
@@ -166,7 +168,7 @@ WITH pairs AS (
     SELECT avg_price_est AS y, unnest({[*_NUMERIC, "hour", "day", "dayofweek", "minute"]}) AS variable,
         unnest([{", ".join(_NUMERIC)},
             hour(record_time), day(record_time), isodow(record_time) - 1, minute(record_time)]) AS x
-    FROM quotes_a
+    FROM {_PADDED_QUOTES_SQL}
 ),
 scored AS (
     SELECT variable, count(x + y) AS n_pairs,

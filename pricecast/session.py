@@ -16,6 +16,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets glibc keep 64 MiB of freed memory, so that model tasks do not fault in every temporary array anew.
+    "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),
 }
 
 

@@ -34,7 +34,7 @@ JSON_LINES = FileFormat("json", write_options={"ignoreNullFields": "false", **_M
 # marker made of Unicode noncharacters, which no file holds, keeps them apart.
 CSV = FileFormat(
     "csv",
-    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": "﷐﷑", "enforceSchema": "false"},
+    read_options={**_CSV_DIALECT, "multiLine": "true", "nullValue": "\ufdd0\ufdd1", "enforceSchema": "false"},
     write_options={
         **_CSV_DIALECT,
         **_MICROSECONDS,

@@ -1,6 +1,7 @@
 """Readers for the input tables and for raw text files, in batch and as streams."""
 
 from collections.abc import Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from pricecast.sources import filesystem, schemas
 from pricecast.sources.formats import PARQUET, FileFormat
+from pricecast.sources.outputs import OutputTable
+from pricecast.sources.schemas import TEXT, record
 
 TABLE_SCHEMAS = {
     "routes": schemas.ROUTES,
@@ -29,8 +32,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return PARQUET.read(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
+def read_location(spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET) -> DataFrame:
+    """Plain files, or the current rows of another job's output at ``path``, without its rejected lines."""
+    if not filesystem.glob(spark, f"{path}/version=*"):
+        return file_format.read(spark, path, schema).select(schema.names)
+    partitions = filesystem.glob(spark, f"{path}/version=*/*=*")
+    if not partitions:
+        return OutputTable(spark, path, schema, file_format=file_format).read()
+    partition_column = basename(partitions[0]).partition("=")[0]
+    stored = OutputTable(spark, path, record(schema, outcome=TEXT), (partition_column,)).read()
+    return stored.where(~F.col("outcome").eqNullSafe("rejects")).drop("outcome")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The same table as a stream."""
+    """A table of :func:`read_table` as a stream."""
     return stream_files(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
