@@ -39,9 +39,15 @@ class QuoteHistory:
     def add(self, new_quotes: DataFrame, label: str) -> None:
         self.table.write(new_quotes.withColumn("extract", F.lit(label)))
 
+    def read(self, label: str | None = None) -> DataFrame:
+        """The merged history, or just one extract, in the provider's quote layout."""
+        stored = self.table.read()
+        return (stored if label is None else stored.where(F.col("extract") == label)).drop("extract")
+
     def refresh(self, polls: DataFrame, spellings: DataFrame | None, period: Period) -> None:
         """The weekly update: turn the period's polls into quotes, add them, and report polls that gave none.
 
+        The week's extract is written under the period's label and is thereby part of the merged history.
         Only provider A's names need ``spellings``.
         """
         week = polls.where(period.contains(F.col("record_time")))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricecast.operators.joins import lookup_join
+
 
 def unify_spellings(rows: DataFrame, spellings: DataFrame | None, column: str) -> DataFrame:
     """Replace each name that exactly equals a known spelling with its canonical name, once.
@@ -16,6 +18,6 @@ def unify_spellings(rows: DataFrame, spellings: DataFrame | None, column: str) -
     return matched.withColumn(column, F.coalesce("_canonical", column)).select(*rows.columns)
 
 
-def with_city_names(rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """Add ``city_name`` to hourly rows; it is null for a city that the routes do not list."""
-    return rows.join(routes.select("city", "city_name"), "city", "left")
+def with_city_names(rows: DataFrame, routes: DataFrame, time_column: str) -> DataFrame:
+    """Add ``city_name`` to timed rows; it is null for a city that the routes do not list."""
+    return lookup_join(rows, routes.select("city", "city_name"), ["city"], spread_by=time_column, how="left")

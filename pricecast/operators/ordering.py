@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions.columns import all_of
+from pricecast.operators.joins import broadcast_if_small
 from pricecast.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -54,7 +55,7 @@ def number_rows(
     )
     same_run = all_of(F.col(key).eqNullSafe(F.col(f"_run_{key}")) for key in (BLOCK, *keys))
     numbers = [(F.col("_id") + F.col(f"_shift_{name}")).alias(name) for name in within]
-    return stored.join(shifts, same_run).select(*rows.columns, *numbers)
+    return stored.join(broadcast_if_small(shifts), same_run).select(*rows.columns, *numbers)
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str] = ()) -> DataFrame:
@@ -66,7 +67,7 @@ def with_position(rows: DataFrame, order: Sequence[Column | str], keys: Sequence
 def exact_quantiles(frequencies: DataFrame, key: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Linearly interpolated quantiles per key, from distinct rows of ``key``, ``value`` and ``count``.
 
-    Block totals tell which blocks hold a wanted rank; only those are read a second time.
+    Block totals tell which blocks hold a wanted rank; only those are ranked row by row.
     """
     stored = materialize(sorted_blocks(frequencies, [key, "value"]))
     totals = stored.groupBy(key, BLOCK).agg(F.sum("count").alias("_rows"))
@@ -77,7 +78,7 @@ def exact_quantiles(frequencies: DataFrame, key: str, quantiles: Mapping[str, fl
     wanted = F.array(*[end(rank) for rank in ranks.values() for end in (F.floor, F.ceil)])
     holds_a_rank = F.exists(wanted, lambda rank: _covers(F.col("_before"), F.col("_rows"), rank))
 
-    candidates = stored.join(totals.where(holds_a_rank), [key, BLOCK]).withColumn(
+    candidates = stored.join(broadcast_if_small(totals.where(holds_a_rank)), [key, BLOCK]).withColumn(
         "_rank", F.col("_before") + _total_before("count", [key, BLOCK], "value")
     )
 

@@ -25,31 +25,21 @@ def rejection_report(rejects: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def misrouted_polls(polls: DataFrame, routes: DataFrame) -> DataFrame:
-    """The polls, of any ``provider``, whose route is not their city's, and whose route it is instead.
-
-    Polls are first reduced to their distinct routes, so only those are compared.
-    """
-    variant = ["provider", "city", *ADDRESSES.names, *COORDINATES.names]
+    """The polls, of any ``provider``, whose route is not their city's, and whose route it is instead."""
     coordinates, addresses = F.struct(*COORDINATES.names), F.struct(*ADDRESSES.names)
-    variants = polls.groupBy(*variant).agg(F.count("*").alias("n_polls"))
-    city_totals = variants.groupBy("provider", "city").agg(F.sum("n_polls").alias("n_city_polls"))
+    totals = polls.groupBy("provider", "city").agg(F.count("*").alias("n_city_polls"))
     expected = routes.select("city", coordinates.alias("coordinates"), addresses.alias("addresses"))
-    owners = routes.groupBy(*COORDINATES.names).agg(F.min("city").alias("route_city"))
-
     problem = (
         F.when(F.col("coordinates").isNull(), "unknown_city")
         .when(F.col("coordinates") != coordinates, "coordinates")
         .when(F.col("addresses") != addresses, "address")
     )
-    faulty = (
-        variants.join(city_totals.join(expected, "city", "left"), ["provider", "city"])
-        .withColumn("problem", problem)
-        .where(not_null("problem"))
-        .join(owners, COORDINATES.names, "left")
-        .select(*variant, "problem", "route_city", "n_city_polls")
-    )
-    flagged = lookup_join(polls.select("poll_id", *variant), faulty, variant, spread_by="poll_id")
-    return flagged.select("provider", "poll_id", "city", "problem", "route_city", "n_city_polls")
+    compared = lookup_join(polls, totals.join(expected, "city", "left"), ["provider", "city"], spread_by="poll_id")
+    faulty = compared.withColumn("problem", problem).where(not_null("problem"))
+
+    owners = routes.groupBy(*COORDINATES.names).agg(F.min("city").alias("route_city"))
+    traced = lookup_join(faulty, owners, COORDINATES.names, spread_by="poll_id", how="left")
+    return traced.select("provider", "poll_id", "city", "problem", "route_city", "n_city_polls")
 
 
 def name_counts(polls: DataFrame, spellings: DataFrame) -> DataFrame:

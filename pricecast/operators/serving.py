@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions import clock
 from pricecast.functions.columns import mean_square, not_null, translate
+from pricecast.operators.joins import lookup_join
 from pricecast.operators.live import HOUR_KEY
 from pricecast.operators.names import with_city_names
 from pricecast.sources.scratch import materialize
@@ -53,7 +54,7 @@ def overlay(forecasts: DataFrame, live_hours: DataFrame, routes: DataFrame) -> D
         *key, F.col("model").alias("name"), F.col("y_forecast").alias("price")
     )
     lines = predicted.unionByName(live_hours.select(*key, "name", F.col("avg_price").alias("price")))
-    return with_city_names(lines, routes).select(
+    return with_city_names(lines, routes, "hour_start").select(
         "provider",
         "city",
         "city_name",
@@ -93,9 +94,8 @@ def leaderboard(forecasts: DataFrame, live_hours: DataFrame) -> DataFrame:
         (F.sum(F.col("mse") * F.col("n_scored")) / F.sum("n_scored")).alias("overall_mse")
     )
     position = F.row_number().over(Window.partitionBy("provider", "city").orderBy("mse", "model"))
-    return cities.join(overall, ["provider", "model"]).select(
-        *cities.columns, "overall_mse", position.alias("position")
-    )
+    compared = lookup_join(cities, overall, ["provider", "model"], spread_by="city")
+    return compared.select(*cities.columns, "overall_mse", position.alias("position"))
 
 
 def cheapest_rides(forecasts: DataFrame, tiers: Mapping[str, Mapping[str, str]], n: int = 3) -> DataFrame:

@@ -47,7 +47,7 @@ def forecast_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast form's answers to all requests, with the cheapest and dearest hours marked."""
     key = ["provider", "city", "product", "record_time"]
     answers = serving.lookup_table(_forest_forecasts(spark, data_dir))
-    named = with_city_names(answers, read_table(spark, data_dir, "routes"))
+    named = with_city_names(answers, read_table(spark, data_dir, "routes"), "record_time")
     return named.select(*key, "city_name", *answers.drop(*key).columns)
 
 

@@ -83,7 +83,8 @@ def test_text_files_are_streamed_into_the_document_store(spark, run, tmp_path):
         ("stream-board --provider b --input {data}/polls_b.parquet", "board"),
         ("stream-closed-hours --provider a --input {data}/polls_a.parquet", "closed_hours"),
         (
-            "stream-tracking --provider a --input {data}/polls_a.parquet --forecasts {data}/published_forecasts.parquet",
+            "stream-tracking --provider a --input {data}/polls_a.parquet "
+            "--forecasts {data}/published_forecasts.parquet",
             "tracked_hours",
         ),
     ],

@@ -51,7 +51,9 @@ def test_refreshing_a_week_twice_adds_it_once(spark, tmp_path):
     polls = stored([document_a(), document_a(), document_a(times=[]), document_a(WEEK_START - 1)])
     for _ in range(2):
         history.refresh(frame_of(spark, polls, A.poll_schema), None, RUNNING_WEEK)
-    assert tuples(history.table.read(), "avg_price_est") == [(None,), (10,), (20,), (20,)]
+    assert tuples(history.read(), "avg_price_est") == [(None,), (10,), (20,), (20,)]
+    extract = history.read(RUNNING_WEEK.label)
+    assert (extract.columns, extract.count()) == (A.quote_schema.names, 2)
     assert tuples(history.rejects(RUNNING_WEEK).read(), "poll_id", "reason") == [(2, "missing_list")]
 
 

@@ -137,9 +137,9 @@ def test_the_ridge_forecast_comes_from_the_last_complete_week(spark, tiny_dir):
 def test_a_linear_guess_is_the_prediction_for_the_average_row(learner):
     frame, dense = learner.frame, Dense(learner.frame)
     x, y = dense.of(frame.weeks)
-    average_rows = pd.DataFrame(x).groupby([dense.rows["city"], dense.rows["product"], dense.rows["hour_start"].dt.hour])
+    same_hour = pd.DataFrame(x).groupby([dense.rows["city"], dense.rows["product"], dense.rows["hour_start"].dt.hour])
     guesses = to_pandas(guess_prices(learner.fit(Ridge(1), frame.weeks), frame), "city", "product", "hour")
-    np.testing.assert_allclose(guesses["price_guess"], ridge(x, y, 1)(average_rows.mean().to_numpy()), rtol=1e-7)
+    np.testing.assert_allclose(guesses["price_guess"], ridge(x, y, 1)(same_hour.mean().to_numpy()), rtol=1e-7)
 
 
 def test_without_a_fold_there_are_no_scores(spark):

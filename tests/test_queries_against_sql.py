@@ -19,3 +19,8 @@ SQL = {
 def test_query_agrees_with_its_sql(spark, request, name, tables):
     data_dir = request.getfixturevalue(tables)
     assert_same_rows(QUERIES[name](spark, data_dir).toArrow(), run_sql(SQL[name], data_dir))
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in SQL and "model_run" not in name])
+def test_a_query_without_sql_gives_no_rows_for_no_input(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []

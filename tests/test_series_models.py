@@ -90,7 +90,12 @@ def test_the_fourier_filter_equals_the_recursion(n):
 
 @pytest.mark.parametrize(
     ("ar", "ma", "order"),
-    [([1], [1], (0, 0, 0)), ([1, -0.3, 0.5], [1], (2, 0, 0)), ([1], [1, 0.8], (0, 0, 1)), ([1, -1], [1, 0.6], (0, 1, 1))],
+    [
+        ([1], [1], (0, 0, 0)),
+        ([1, -0.3, 0.5], [1], (2, 0, 0)),
+        ([1], [1, 0.8], (0, 0, 1)),
+        ([1, -1], [1, 0.6], (0, 1, 1)),
+    ],
 )
 def test_arima_finds_known_processes_and_its_bounds_cover_them(ar, ma, order):
     rng, orders, covered, first_misses = np.random.default_rng(1), [], [], []
