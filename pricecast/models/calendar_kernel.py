@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions.clock import HOURS_PER_WEEK
-from pricecast.models.tasks import by_series
+from pricecast.models.tasks import by_keys
 from pricecast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 
 _RESULT = record(
@@ -57,7 +57,7 @@ class CalendarSearch:
             return pd.DataFrame([(*key, *result)], columns=[*keys, *_RESULT.names])
 
         slotted = series.withColumn("slot", F.weekday("hour_start") * 24 + F.hour("hour_start"))
-        return by_series(slotted, *keys).applyInPandas(tune_series, record(series.select(*keys).schema, _RESULT))
+        return by_keys(slotted, *keys).applyInPandas(tune_series, record(series.select(*keys).schema, _RESULT))
 
     def _tune(self, slot: np.ndarray, price: np.ndarray) -> tuple:
         features = indicators(slot)

@@ -1,6 +1,7 @@
-"""Regression trees on one shard's rows; the step that a task of ``ensembles`` runs.
+"""Least-squares trees on one region's rows; the step that a task of ``ensembles`` runs.
 
-Several trees grow together, one level per pass, so the work stays in array operations.
+Several trees grow together, one level per pass, so the work stays in array operations. A *sample* is one row as
+one tree sees it.
 """
 
 from collections.abc import Sequence
@@ -12,10 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 
-_MAX_BINS = 512
+MAX_BINS = 256
 # A row goes to child ``left`` if its bin lies between the first bin of the cut's feature and ``cut``, else
 # to ``left + 1``. Leaves have cut 0.
 NODE = np.dtype([("cut", "<i4"), ("left", "<i4"), ("size", "<i4"), ("value", "<f8")])
+# Smaller gains, and smaller relative differences between gains, are rounding noise.
+_NOISE = 1e-9
 
 
 @dataclass(frozen=True)
@@ -34,7 +37,7 @@ class Bins:
         for name in numeric:
             values = np.unique(rows[name].to_numpy(np.float32)).astype(float)
             between = (values[1:] + values[:-1]) / 2
-            edges.append(between[:: len(between) // _MAX_BINS + 1])
+            edges.append(between[np.linspace(0, len(between) - 1, min(len(between), MAX_BINS - 1)).round().astype(int)])
         return cls(numeric, edges, variables, [sorted(rows[name].dropna().unique()) for name in variables])
 
     @cached_property
@@ -76,14 +79,19 @@ class Bins:
 
 
 class Rules(NamedTuple):
-    """When a node may split. ``shrinkage`` counts as that many extra rows of value 0 in every node."""
+    """When a node may split. It tries each feature with probability ``feature_share``, and at least one."""
 
     max_depth: int | None = None
     min_split: int = 2
     min_leaf: int = 1
     min_gain: float = 0.0
-    shrinkage: float = 0.0
-    features_per_split: int | None = None
+    feature_share: float = 1.0
+
+    def gain(self, left_deviation: np.ndarray, left_size: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """The squared error that a split removes; 0 if it leaves too few rows on a side."""
+        balance = left_size * (size - left_size)
+        allowed = balance >= np.maximum(self.min_leaf * (size - self.min_leaf), 1)
+        return left_deviation * left_deviation * size * allowed / np.maximum(balance, 1)
 
 
 class Trees(NamedTuple):
@@ -104,12 +112,11 @@ class Trees(NamedTuple):
         """The leaf that each tree (first axis) assigns to each row."""
         cuts, lefts = self.nodes["cut"].astype(np.intp), self.nodes["left"].astype(np.intp)
         reached = np.repeat(self.roots, codes.shape[1]).astype(np.intp)
-        moving = np.flatnonzero(cuts[reached] > 0)
-        node, row = reached[moving], np.tile(np.arange(codes.shape[1]), len(self.roots))[moving]
-        while len(moving):
-            node = reached[moving] = lefts[node] + bins.goes_right(codes, row, cuts[node])
-            moving, node, row = _keep(cuts[node] > 0, moving, node, row)
-        return reached.reshape(len(self.roots), -1)
+        sample, node, row = np.arange(len(reached)), reached, np.tile(np.arange(codes.shape[1]), len(self.roots))
+        while (cut := cuts[node]).any():
+            sample, node, row, cut = _keep(cut > 0, sample, node, row, cut)
+            node = reached[sample] = lefts[node] + bins.goes_right(codes, row, cut)
+        return reached.reshape(len(self.roots), codes.shape[1])
 
     def values(self, min_split: int = 2) -> np.ndarray:
         """Each node's prediction, had nodes with fewer than ``min_split`` rows not been split."""
@@ -121,109 +128,127 @@ class Trees(NamedTuple):
         return values
 
 
+class _Samples(NamedTuple):
+    """The samples of the nodes that may split. ``deviation`` is the weighted distance from the node's mean."""
+
+    node: np.ndarray
+    codes: np.ndarray
+    weight: np.ndarray
+    deviation: np.ndarray
+
+
 def grow(
     bins: Bins, codes: np.ndarray, target: np.ndarray, counts: np.ndarray, rules: Rules, rng: np.random.Generator
 ) -> Trees:
-    """Grow a least-squares tree for each row of ``counts``, which says how often the tree sees each row."""
-    node, row = np.nonzero(counts)
-    weight = counts[node, row].astype(float)
-    # On this grid sums are exact, so splits that are equally good tie exactly.
-    amount = weight * (np.rint(target * 2**20) / 2**20)[row]
+    """Grow a tree for each row of ``counts``, which says how often the tree sees each row."""
+    node, row = np.divmod(np.flatnonzero(counts > 0), len(target))
+    weight = counts[counts > 0].astype(float)
     varying = codes[np.ptp(codes, axis=1) > 0]
-    levels, gains = [], np.zeros(len(bins.features) + 1)
-    width = n_nodes = len(counts)
+    levels, gains, n_nodes = [], np.zeros(len(bins.features) + 1), 0
     for depth in count():
-        size = np.bincount(node, weight, width)
-        level = np.zeros(width, NODE)
-        level["size"] = size
-        level["value"] = np.bincount(node, weight * target[row], width) / (size + rules.shrinkage)
+        size, value = np.bincount(node, weight), target[row]
+        mean = np.bincount(node, weight * value) / size
+        level = np.zeros(len(size), NODE)
+        level["size"], level["value"] = size, mean
         levels.append(level)
+        n_nodes += len(level)
         if depth == rules.max_depth:
             break
-        may_split = (size >= max(rules.min_split, 2 * rules.min_leaf)) & (np.bincount(node, minlength=width) > 1)
-        node, row, weight, amount = _keep(may_split[node], node, row, weight, amount)
-        cells = _cell_totals(bins, varying.take(row, axis=1), node, width, (weight, amount), rules, rng)
-        cut, gain = _best_cuts(bins, *cells, size, np.bincount(node, amount, width), rules, rng)
+
+        deviation = weight * (value - mean[node])
+        may_split = (size >= max(rules.min_split, 2 * rules.min_leaf)) & (np.bincount(node, deviation**2) > _NOISE)
+        node, row, weight, deviation = _keep(may_split[node], node, row, weight, deviation)
+        samples = _Samples(node, varying.take(row, axis=1, mode="clip"), weight, deviation)
+        if not samples.codes.size:
+            break
+        is_dense = rules.feature_share == 1 and len(size) * len(bins.feature_of) <= 2 * samples.codes.size
+        cut, gain = (_cuts_by_table if is_dense else _cuts_by_sorting)(bins, samples, size, rules, rng)
+        cut[gain <= rules.min_gain + _NOISE] = 0
         if not cut.any():
             break
         gains += np.bincount(bins.feature_of[cut], gain, len(gains))
         left = 2 * np.cumsum(cut > 0) - 2
         level["cut"], level["left"] = cut, n_nodes + left
 
-        node, row, weight, amount = _keep((cut > 0)[node], node, row, weight, amount)
+        node, row, weight = _keep((cut > 0)[node], node, row, weight)
         node = left[node] + bins.goes_right(codes, row, cut[node])
-        width = left[-1] + 2
-        n_nodes += width
-    return Trees(np.concatenate(levels), np.arange(len(counts)), gains[1:])
-
-
-def _cell_totals(
-    bins: Bins,
-    codes: np.ndarray,
-    node: np.ndarray,
-    n_nodes: int,
-    values: Sequence[np.ndarray],
-    rules: Rules,
-    rng: np.random.Generator,
-) -> tuple[np.ndarray, ...]:
-    """The occupied pairs of a node and a bin that it tries, in order: node, bin and the sums of the values."""
-    bin_bits, sample_bits = len(bins.feature_of).bit_length(), len(node).bit_length()
-    if rules.features_per_split is None and n_nodes << bin_bits <= 2 * codes.size:
-        cells = (node << bin_bits | codes).ravel()
-        sums = [np.bincount(cells, np.tile(value, len(codes))) for value in values]
-        cells = np.flatnonzero(sums[0] > 0)
-        return cells >> bin_bits, cells & (2**bin_bits - 1), *(total[cells] for total in sums)
-
-    samples = np.arange(len(node))
-    if rules.features_per_split is not None:
-        tried = _random_subsets(n_nodes, len(bins.features), rules.features_per_split, rng)
-        entries = np.flatnonzero(tried.ravel()[node * tried.shape[1] + bins.feature_of[codes]])
-        codes, samples = codes.ravel()[entries], entries % len(node)
-    # Deep levels are too sparse for a table. Sorting with the sample in the low bits is faster than argsort.
-    packed = np.sort((node[samples] << bin_bits | codes) << sample_bits | samples, axis=None)
-    cells, samples = packed >> sample_bits, packed & (2**sample_bits - 1)
-    starts = _run_starts(cells)
-    group, (cells,) = np.cumsum(starts), _keep(starts, cells)
-    return cells >> bin_bits, cells & (2**bin_bits - 1), *(np.bincount(group, value[samples])[1:] for value in values)
-
-
-def _best_cuts(
-    bins: Bins,
-    node: np.ndarray,
-    cut: np.ndarray,
-    cell_size: np.ndarray,
-    cell_sum: np.ndarray,
-    size: np.ndarray,
-    total: np.ndarray,
-    rules: Rules,
-    rng: np.random.Generator,
+    return Trees(np.concatenate(levels, dtype=NODE), np.arange(len(counts)), gains[1:])
+
+
+def _cuts_by_table(
+    bins: Bins, samples: _Samples, size: np.ndarray, rules: Rules, rng: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best cut, or 0 if none is good enough, and its gain. Ties are broken at random."""
-    starts = _run_starts(node * len(bins.first_of) + bins.first_of[cut])
-    first = np.flatnonzero(starts)
-
-    def up_to_cut(values: np.ndarray) -> np.ndarray:
-        running = values.cumsum()
-        return running - np.repeat(running[first] - values[first], np.diff(first, append=len(values)))
-
-    left_size, left_sum = up_to_cut(cell_size), up_to_cut(cell_sum)
-    right_size = size[node] - left_size
-    allowed = np.flatnonzero((np.minimum(left_size, right_size) >= rules.min_leaf) & (cut > 0))
-    node, left_sum = node[allowed], left_sum[allowed]
-    fit = left_sum**2 / (left_size[allowed] + rules.shrinkage)
-    fit += (total[node] - left_sum) ** 2 / (right_size[allowed] + rules.shrinkage)
-
-    best = np.zeros(len(size))
-    np.maximum.at(best, node, fit)
-    gain = best - total**2 / (size + rules.shrinkage)
-    best[gain <= rules.min_gain + 1e-12 * best] = np.inf
-    winners = rng.permutation(np.flatnonzero(fit == best[node]))
-    chosen = allowed[winners]
-    # A numeric cut moves to the middle of the bins that are empty in this node.
-    following = chosen + ~np.append(starts, True)[chosen + 1]
+    """Each node's best cut and its gain, from a table of all nodes and bins. This suits few, large nodes."""
+    shape = len(size), len(bins.feature_of)
+    cells = (samples.node * shape[1] + samples.codes).ravel()
+    left_size, left_deviation = (
+        np.bincount(cells, np.tile(amounts, len(samples.codes)), shape[0] * shape[1]).reshape(shape)
+        for amounts in (samples.weight, samples.deviation)
+    )
+    # Over each numeric feature, weights add up to the node's size and deviations to zero.
+    numeric = np.s_[:, 1 : np.searchsorted(bins.feature_of, len(bins.numeric), "right")]
+    running = left_size[numeric].cumsum(axis=1)
+    left_size[numeric] = running - np.floor(running / size[:, None]) * size[:, None]
+    left_deviation[numeric] = left_deviation[numeric].cumsum(axis=1)
+    gain = rules.gain(left_deviation, left_size, size[:, None])
+    cut = (gain * _preference(bins, rng)).argmax(axis=1)
+    return cut, gain[np.arange(len(size)), cut]
+
+
+def _cuts_by_sorting(
+    bins: Bins, samples: _Samples, size: np.ndarray, rules: Rules, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same from the occupied cells of that table alone. This suits many nodes, or few tried features."""
+    bin_bits, sample_bits = len(bins.feature_of).bit_length(), len(samples.node).bit_length()
+    # Node, bin and sample share one integer, because sorting values is much faster than sorting indexes.
+    keys, codes = samples.node << (bin_bits + sample_bits) | np.arange(len(samples.node)), samples.codes
+    if rules.feature_share < 1:
+        tried = np.flatnonzero(_is_tried(bins, samples, len(size), rules.feature_share, rng))
+        keys, codes = keys[tried % len(keys)], codes.ravel()[tried]
+    entries = (codes << sample_bits | keys).ravel()
+    entries.sort()
+    cells = entries >> sample_bits
+    ends = np.flatnonzero(_is_last(cells))
+    cells = cells[ends]
+    node, cut = cells >> bin_bits, cells & (2**bin_bits - 1)
+
+    amounts = np.column_stack([samples.weight, samples.deviation]).view(complex).ravel()
+    left = amounts.take(entries & (2**sample_bits - 1)).cumsum().take(ends)
+    ends_feature = _is_last(cells - cut + bins.first_of[cut])
+    last = np.flatnonzero(ends_feature)
+    left[last[0] + 1 :] -= np.repeat(left[last[:-1]], np.diff(last))
+    gain = rules.gain(left.imag, left.real, size[node])
+
+    score, best = gain * _preference(bins, rng)[cut], np.zeros(len(size))
+    np.maximum.at(best, node, score)
+    chosen = np.flatnonzero(score == best[node])
     cuts = np.zeros(len(size), np.intp)
-    cuts[node[winners]] = (cut[chosen] + cut[following]) // 2
-    return cuts, gain
+    # A numeric cut moves to the middle of the bins that are empty in this node.
+    cuts[node[chosen]] = (cut[chosen] + cut[chosen + ~ends_feature[chosen]]) // 2
+    return cuts, best
+
+
+def _is_tried(bins: Bins, samples: _Samples, n_nodes: int, share: float, rng: np.random.Generator) -> np.ndarray:
+    """Which codes belong to a feature that their node tries: those with a high lot, or the highest that varies.
+
+    A node's lot for a feature is a hash of the two, so no table of all nodes and features is needed.
+    """
+    feature_keys, node_keys = (rng.integers(2**32, size=n, dtype=np.uint32) | 1 for n in (len(bins.features), n_nodes))
+    lots = np.append(np.uint32(0), feature_keys)[bins.feature_of][samples.codes] * node_keys[samples.node]
+    witness, top_lot = np.zeros(n_nodes, np.intp), np.zeros(n_nodes, np.uint32)
+    witness[samples.node] = np.arange(len(samples.node))
+    other_codes, other_lots = (array.take(witness[samples.node], 1, mode="clip") for array in (samples.codes, lots))
+    np.maximum.at(top_lot, samples.node, (np.maximum(lots, other_lots) * (samples.codes != other_codes)).max(axis=0))
+    return lots >= np.minimum(top_lot, int((1 - share) * 2**32))[samples.node]
+
+
+def _preference(bins: Bins, rng: np.random.Generator) -> np.ndarray:
+    """Factors for the bins' gains that break ties at random and rule out bin 0."""
+    return (1 + _NOISE * rng.random(len(bins.feature_of))) * (bins.feature_of > 0)
+
+
+def _is_last(values: np.ndarray) -> np.ndarray:
+    return np.append(values[1:] != values[:-1], True)
 
 
 def _keep(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
@@ -231,18 +256,3 @@ def _keep(wanted: np.ndarray, *arrays: np.ndarray) -> Sequence[np.ndarray]:
         return arrays
     places = np.flatnonzero(wanted)
     return [array[places] for array in arrays]
-
-
-def _run_starts(values: np.ndarray) -> np.ndarray:
-    starts = np.ones(len(values), bool)
-    starts[1:] = values[1:] != values[:-1]
-    return starts
-
-
-def _random_subsets(n_sets: int, n_items: int, n_chosen: int, rng: np.random.Generator) -> np.ndarray:
-    """Masks that each mark ``n_chosen`` of the items 1 to ``n_items``, by Floyd's sampling algorithm."""
-    chosen, sets = np.zeros((n_sets, n_items + 1), bool), np.arange(n_sets)
-    for top in range(n_items - n_chosen + 1, n_items + 1):
-        item = rng.integers(1, top + 1, n_sets)
-        chosen[sets, np.where(chosen[sets, item], top, item)] = True
-    return chosen

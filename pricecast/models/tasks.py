@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from pricecast.session import shuffle_width
+
 _MAX_PARTITIONS = 50_000
 
 
@@ -23,7 +25,10 @@ def by_task(rows: DataFrame, **sizes: int) -> GroupedData:
     return rows.withColumn("task", task.cast("int")).repartitionById(partitions, "task").groupBy("task")
 
 
-def by_series(rows: DataFrame, *keys: str) -> GroupedData:
-    """Group by keys over the full shuffle width, which adaptive execution may then not narrow."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def by_keys(rows: DataFrame, *keys: str, n_groups: int = 0) -> GroupedData:
+    """Group by keys over at least the full shuffle width, which adaptive execution may then not narrow.
+
+    Given the expected ``n_groups``, there are enough partitions that few groups have to share one.
+    """
+    partitions = max(shuffle_width(rows.sparkSession), min(2 * n_groups, _MAX_PARTITIONS))
     return rows.repartition(partitions, *keys).groupBy(*keys)

@@ -1,0 +1,131 @@
+"""The upper splits of a tree model, found by Spark over all training rows.
+
+This is the distributed half of PLANET (Panda et al. 2009). While a node is too large for one task, an aggregation
+sums its rows per feature and bin, a window scores every cut, and a join sends the rows down the best one. All
+nodes of a level, in all folds, share those three steps. The leaves are *regions* of bounded size, each named by
+its path of ``L`` and ``R`` turns, in which tasks grow the rest of the trees.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from pricecast.operators.extracts import union_all
+from pricecast.operators.features import ROW_KEY, SERIES, VARIABLES, Encoding, FeatureFrame, indicator_name
+from pricecast.operators.joins import Lookup
+from pricecast.operators.splits import Fold, assign_folds, per_fold
+from pricecast.sources.schemas import DOUBLE, INT, TEXT, record
+from pricecast.sources.scratch import materialize
+
+SPLITS = record(fold=INT, region=TEXT, feature=TEXT, cut=INT, gain=DOUBLE)
+# Stands in for a feature where no real one divides a node evenly enough: the node is then split by series.
+SERIES_HASH = ""
+
+_NODE = ["fold", "region"]
+# Each side of a split gets at least this share of the rows, which keeps the number of levels logarithmic.
+_LEAST_SHARE = 0.1
+# Bins widen with the value and are 0.4% of it wide, so no pass over the rows is needed to choose them.
+_BINS_PER_E_FOLD = 256
+_HASH_BINS = 2**14
+
+# The name and bin of each feature that a row has. Indicators have a single bin.
+_Cells = Sequence[tuple[Column, Column]]
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """One tree per fold. A row turns left if it has the split's ``feature`` in a bin up to ``cut``."""
+
+    numeric: Sequence[str]
+    splits: Lookup | None = None
+    depth: int = 0
+
+    @classmethod
+    def learn(cls, frame: FeatureFrame, folds: Sequence[Fold], max_rows: Sequence[int]) -> "Trunk":
+        """Split each fold's training rows until no region has more than that fold's ``max_rows``."""
+        numeric, roots = frame.encoding.numeric, [frame.only(fold.train) for fold in folds]
+        if all(root.n_rows <= limit for root, limit in zip(roots, max_rows)):
+            return cls(numeric)
+        limit, carried = per_fold(max_rows, "bigint"), ["fold", *ROW_KEY, "price", *numeric]
+        rows = assign_folds(frame.rows, [Fold(fold.train, ()) for fold in folds]).select(
+            *carried,
+            F.lit("").alias("region"),
+            per_fold([root.n_rows for root in roots], "bigint").alias("size"),
+            per_fold([root.mean_price for root in roots], "double").alias("mean"),
+        )
+        rows, cells, levels = rows.where(F.col("size") > limit), _cells(numeric), []
+        child = F.when(_turns_left(cells), F.col("left")).otherwise(F.col("right"))
+        while True:
+            splits = Lookup.of(_best_splits(rows, cells, frame.encoding))
+            levels.append(splits.rows.select(SPLITS.names))
+            if splits.rows.where(F.greatest("left.size", "right.size") > limit).isEmpty():
+                return cls(numeric, Lookup.of(union_all(*levels)), len(levels))
+            moved = splits.join_to(rows, _NODE, F.struct(*ROW_KEY)).withColumn("child", child)
+            rows = materialize(moved.select(*carried, "child.*").where(F.col("size") > limit))
+
+    def route(self, rows: DataFrame) -> DataFrame:
+        """Add the ``region`` of model rows that have a ``fold``."""
+        routed = rows.withColumn("region", F.lit(""))
+        for _ in range(self.depth):
+            at_split = self.splits.join_to(routed, _NODE, F.struct(*ROW_KEY), "left")
+            routed = at_split.select(*rows.columns, self._next_region)
+            if not self.splits.is_small:
+                routed = materialize(routed)
+        return routed
+
+    @cached_property
+    def _next_region(self) -> Column:
+        turn = F.when(F.isnull("feature"), "").when(_turns_left(_cells(self.numeric)), "L").otherwise("R")
+        return F.concat("region", turn).alias("region")
+
+
+def _cells(numeric: Sequence[str]) -> _Cells:
+    return [
+        *[(F.lit(name), F.rint(F.asinh(name) * _BINS_PER_E_FOLD).cast("int")) for name in numeric],
+        *[(indicator_name(variable), F.lit(0)) for variable in VARIABLES],
+        (F.lit(SERIES_HASH), F.pmod(F.hash(*SERIES), F.lit(_HASH_BINS))),
+    ]
+
+
+def _turns_left(cells: _Cells) -> Column:
+    return F.coalesce(*[F.when(F.col("feature") == name, bin_) for name, bin_ in cells]) <= F.col("cut")
+
+
+def _best_splits(rows: DataFrame, cells: _Cells, encoding: Encoding) -> DataFrame:
+    """Per node, the split that removes most squared error, with region, size and mean price of both children."""
+    size, mean, n, deviation = map(F.col, ["size", "mean", "n", "deviation"])
+    stacked = F.stack(F.lit(len(cells)), *[part for cell in cells for part in cell]).alias("feature", "cut")
+    histograms = (
+        rows.select(*_NODE, size, mean, "price", stacked)
+        .groupBy(*_NODE, size, mean, "feature", "cut")
+        .agg(F.count("*").alias("n"), F.sum(F.col("price") - mean).alias("deviation"))
+    )
+    # Only a few indicators can be frequent enough, so a node's remaining bins do not grow with the cities.
+    has_ranges = F.col("feature").isin(*encoding.numeric, SERIES_HASH)
+    is_frequent = (n >= _LEAST_SHARE * size) & ~F.col("feature").isin(*encoding.reference_names)
+    up_to_cut = Window.partitionBy(*_NODE, "feature").orderBy("cut")
+    cuts = (
+        histograms.where(has_ranges | is_frequent)
+        .repartition(*_NODE)
+        .withColumns({"n": F.sum(n).over(up_to_cut), "deviation": F.sum(deviation).over(up_to_cut)})
+        .where(F.least(n, size - n) >= _LEAST_SHARE * size)
+    )
+
+    def child(turn: str, n_rows: Column, shift: Column) -> Column:
+        region = F.concat("region", F.lit(turn))
+        return F.struct(region.alias("region"), n_rows.alias("size"), (mean + shift / n_rows).alias("mean"))
+
+    # The gain is rounded, so that the order of summation cannot decide between equally good splits.
+    gain = F.round(deviation * deviation * size / n / (size - n), 6).cast("float").cast("double")
+    ranked = F.struct(
+        (F.col("feature") != SERIES_HASH).alias("is_real"),
+        gain.alias("gain"),
+        "feature",
+        "cut",
+        child("L", n, deviation).alias("left"),
+        child("R", size - n, -deviation).alias("right"),
+    )
+    return cuts.groupBy(*_NODE).agg(F.max(ranked).alias("best")).select(*_NODE, "best.*")

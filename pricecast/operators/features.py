@@ -15,12 +15,13 @@ from pricecast.providers import Provider
 from pricecast.sources.scratch import materialize
 
 SERIES = ("city", "product")
+ROW_KEY = (*SERIES, "hour_start")
 VARIABLES = ("city", "product", "hour", "dayofweek")
 
 
 def model_rows(quotes: DataFrame, provider: Provider) -> DataFrame:
     """One row per city, product and report-clock hour that has a mean ``price`` and all features."""
-    rows = hourly_panel(quotes, provider).select(
+    rows = hourly_panel(quotes, provider, [provider.price_column, *provider.features]).select(
         "city",
         F.col(provider.product_column).alias("product"),
         "hour_start",
@@ -63,6 +64,11 @@ def level_of(variable: str) -> Column:
     return clock.calendar_parts(F.col("hour_start"), variable)[0].cast("string")
 
 
+def indicator_name(variable: str) -> Column:
+    """What the indicator of a model row's level is called, such as ``hour_7``."""
+    return F.concat(F.lit(f"{variable}_"), level_of(variable))
+
+
 @dataclass(frozen=True)
 class Encoding:
     """The features of a model: numeric columns, and a 0/1 indicator for every level but the reference.
@@ -73,10 +79,14 @@ class Encoding:
     numeric: tuple[str, ...]
     reference_levels: Mapping[str, str | None]
 
+    @property
+    def reference_names(self) -> list[str]:
+        """The names that the reference levels' indicators would have."""
+        return [f"{variable}_{level}" for variable, level in self.reference_levels.items() if level is not None]
+
     def indicator(self, variable: str) -> Column:
-        """The name of the variable's indicator that is 1, such as ``hour_7``; null at the reference level."""
-        level = level_of(variable)
-        return F.when(~level.eqNullSafe(self.reference_levels[variable]), F.concat(F.lit(f"{variable}_"), level))
+        """The name of the variable's indicator that is 1; null at the reference level."""
+        return F.when(~level_of(variable).eqNullSafe(self.reference_levels[variable]), indicator_name(variable))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``, the names of all the row's indicators that are 1."""

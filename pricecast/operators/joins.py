@@ -1,57 +1,84 @@
 """Joining a large table to a lookup whose size is not known in advance."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.sources.scratch import materialize
+from pricecast.session import shuffle_width
+from pricecast.sources.scratch import materialize, stored_bytes
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+# Measured on Parquet files, like Spark's own threshold of 10 MiB.
+BROADCAST_LIMIT_BYTES = 8 * 2**20
+PIECE = "_piece"
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A table that has been computed and measured, so that it can be joined any number of times."""
+
+    rows: DataFrame
+    is_small: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "Lookup":
+        stored = materialize(rows)
+        return cls(stored, stored_bytes(stored) <= broadcast_limit)
+
+    def join_to(self, facts: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """An inner or left join that holds up when one key owns a large share of the facts.
+
+        A small lookup is broadcast and the facts are not shuffled at all. Otherwise the facts of each hot key
+        are split by the hash of ``spread_by``, a column with many values such as an id.
+        """
+        if how not in ("inner", "left"):
+            raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
+        if self.is_small:
+            return facts.join(F.broadcast(self.rows), list(keys), how)
+        pieces, copies = split_hot_keys(facts, self.rows, keys, spread_by, shuffle_width(facts.sparkSession))
+        return pieces.join(copies.hint("merge"), [*keys, PIECE], how).drop(PIECE)
 
 
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
+    spread_by: Column | str,
     how: str = "inner",
     broadcast_limit: int = BROADCAST_LIMIT_BYTES,
 ) -> DataFrame:
-    """An inner or left join that holds up when one key owns a large share of the facts.
-
-    The lookup is measured. A small one is broadcast and the facts are not shuffled at all. Otherwise the
-    facts of each hot key are split by the hash of ``spread_by``, a column with many values such as an id.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError(f"a lookup join is 'inner' or 'left', not {how!r}")
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_limit:
-        return facts.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(facts, lookup, list(keys), spread_by, how)
+    """:meth:`Lookup.join_to` for a lookup that is used once."""
+    return Lookup.of(lookup, broadcast_limit).join_to(facts, keys, spread_by, how)
 
 
 def broadcast_if_small(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The rows, computed and measured, as one side of a join whose keys are not skewed."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if _size_in_bytes(stored) <= broadcast_limit else stored
-
+    lookup = Lookup.of(rows, broadcast_limit)
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
 
-def _size_in_bytes(rows: DataFrame) -> int:
-    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
+def split_hot_keys(
+    facts: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Column | str, n_shares: int
+) -> tuple[DataFrame, DataFrame]:
+    """Add ``PIECE`` to both sides, so that no key and piece holds much more than one in ``n_shares`` facts.
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str) -> DataFrame:
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    A hot key's facts are dealt out over its pieces, and its partners are copied to each of them.
+    """
+    if n_shares <= 1:
+        return facts.withColumn(PIECE, F.lit(0)), partners.withColumn(PIECE, F.lit(0))
     counts = materialize(facts.groupBy(*keys).agg(F.count("*").alias("_rows")))
-    fair_share = (counts.agg(F.sum("_rows")).first()[0] or 1) / partitions
-    # Fewer keys than there are partitions can exceed a partition's fair share, which bounds this broadcast.
+    fair_share = (counts.agg(F.sum("_rows")).first()[0] or 1) / n_shares
+    # Fewer than n_shares keys can exceed a fair share, which bounds this broadcast.
     hot_keys = F.broadcast(
-        counts.where(F.col("_rows") > fair_share).select(
-            *keys, F.ceil(F.col("_rows") / fair_share).alias("_pieces")
-        )
+        counts.where(F.col("_rows") > fair_share).select(*keys, F.ceil(F.col("_rows") / fair_share).alias("_n"))
+    )
+
+    def with_piece(rows: DataFrame, piece: Column) -> DataFrame:
+        return rows.join(hot_keys, list(keys), "left").select(*rows.columns, piece.alias(PIECE))
+
+    n_pieces = F.coalesce("_n", F.lit(1))
+    return (
+        with_piece(facts, F.pmod(F.xxhash64(spread_by), n_pieces)),
+        with_piece(partners, F.explode(F.sequence(F.lit(0), n_pieces - 1))),
     )
-    pieces = F.coalesce("_pieces", F.lit(1))
-    salted = facts.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(spread_by), pieces))
-    copies = lookup.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.drop("_pieces").join(copies.drop("_pieces").hint("merge"), [*keys, "_salt"], how).drop("_salt")

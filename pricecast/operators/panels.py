@@ -29,14 +29,14 @@ def by_hour(
 
 
 def hourly_panel(
-    quotes: DataFrame, provider: Provider, offset_hours: int = clock.REPORT_OFFSET_HOURS
+    quotes: DataFrame,
+    provider: Provider,
+    measures: Sequence[str] | None = None,
+    offset_hours: int = clock.REPORT_OFFSET_HOURS,
 ) -> DataFrame:
-    """The mean of every numeric column per hour, city and product, with calendar parts and a quote count.
-
-    Means that a caller does not select are pruned from the plan, down to the scan.
-    """
+    """Means per hour, city and product, with calendar parts and a quote count; by default, of every numeric column."""
     numeric = quotes.withColumns({name: percent_number(F.col(name)) for name in provider.percent_columns})
-    measures = numeric_columns(numeric)
+    measures = numeric_columns(numeric) if measures is None else measures
     keys = ["city", provider.product_column]
     means = [F.avg(name).alias(name) for name in measures]
     panel = by_hour(numeric, keys, [F.count("*").alias("n_quotes"), *means], offset_hours)

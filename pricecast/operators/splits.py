@@ -54,6 +54,11 @@ def assign_folds(rows: DataFrame, folds: Sequence[Fold], unit: str = "week_start
     return rows.select("*", F.inline(chosen))
 
 
+def per_fold(values: Sequence, data_type: str) -> Column:
+    """Of one value for each fold, that of the row's ``fold``."""
+    return F.get(F.lit(list(values)).cast(f"array<{data_type}>"), F.col("fold"))
+
+
 def holdout_report(rows: DataFrame, split: Fold) -> DataFrame:
     """Each week's ``role`` (``train``, ``holdout`` or ``excluded``), size and mean price."""
     week = F.col("week_start")

@@ -38,6 +38,10 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
     return get_session(local | dict(settings or {}))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that one's stragglers do not idle the cluster."""
     with ThreadPoolExecutor(max_workers=8) as pool:

@@ -18,3 +18,8 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 def is_file(spark: SparkSession, path: str) -> bool:
     store, location = _locate(spark, path)
     return store.getFileStatus(location).isFile()
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    store, location = _locate(spark, folder)
+    return store.getContentSummary(location).getLength()

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from posixpath import dirname
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pricecast.sources import filesystem
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -32,3 +36,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "stage")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files behind a result of :func:`materialize`."""
+    files = materialized.inputFiles()
+    return filesystem.total_bytes(materialized.sparkSession, unquote(dirname(files[0]))) if files else 0

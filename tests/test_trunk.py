@@ -1,0 +1,78 @@
+"""The trunk that Spark grows, against an exhaustive search on the collected rows."""
+
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
+
+from pricecast.models.trunk import SERIES_HASH, Trunk
+from pricecast.operators.features import ROW_KEY, FeatureFrame
+from pricecast.operators.splits import Fold, assign_folds
+from pricecast.providers import A
+from tests.builders import frame_of, market, quote, to_pandas
+
+MAX_ROWS = [250, 10_000, 600]
+
+
+@pytest.fixture(scope="module")
+def frame(spark):
+    """Durations and waits are whole minutes, so that no two values share a bin."""
+    quotes = [{**row, **{name: row[name] // 60 for name in ("trip_duration", "pickup_estimate")}} for row in market()]
+    odd = [quote(7, 0.0, "free", trip_duration=0, trip_distance=-1.0), quote(8, None), {}]
+    return FeatureFrame.build(frame_of(spark, quotes + odd, A.quote_schema), A)
+
+
+@pytest.fixture(scope="module")
+def folds(frame):
+    return [Fold(frame.weeks[:1], ()), Fold(frame.weeks, ()), Fold(frame.weeks[1:3], ())]
+
+
+@pytest.fixture(scope="module")
+def trunk(frame, folds):
+    return Trunk.learn(frame, folds, MAX_ROWS)
+
+
+@pytest.fixture(scope="module")
+def routed(frame, folds, trunk):
+    return to_pandas(frame.encoding.encode(trunk.route(assign_folds(frame.rows, folds))), "fold", *ROW_KEY)
+
+
+def error_removed(price, left):
+    return price.var() * len(price) - sum(price[side].var() * side.sum() for side in (left, ~left))
+
+
+def test_every_split_is_the_best_that_leaves_a_tenth_on_each_side(frame, trunk, routed):
+    splits = trunk.splits.rows.collect()
+    assert {split.fold for split in splits} == {0, 2} and trunk.depth > 1
+    for split in splits:
+        node = routed[(routed["fold"] == split.fold) & routed["region"].str.startswith(split.region)]
+        features = node[list(frame.encoding.numeric)].join(node["indicators"].str.join("|").str.get_dummies())
+        sides = [column <= value for column in features.to_numpy(float).T for value in np.unique(column)]
+        price = node["price"].to_numpy()
+        best = max(error_removed(price, left) for left in sides if 0.1 <= left.mean() <= 0.9)
+        taken = error_removed(price, node["region"].str.startswith(split.region + "L").to_numpy())
+        assert len(node) > MAX_ROWS[split.fold]
+        assert (split.gain, taken) == pytest.approx((best, best))
+
+
+def test_no_region_exceeds_the_limit_of_its_fold(frame, folds, routed):
+    sizes = routed.groupby(["fold", "region"]).size().groupby("fold")
+    assert (sizes.max() <= MAX_ROWS).all()
+    assert sizes.sum().tolist() == [frame.only(fold.train).n_rows for fold in folds]
+
+
+def test_a_trunk_too_large_to_broadcast_routes_the_same(frame, folds, trunk, routed):
+    large = replace(trunk, splits=replace(trunk.splits, is_small=False))
+    regions = to_pandas(large.route(assign_folds(frame.rows, folds)), "fold", *ROW_KEY)["region"]
+    pd.testing.assert_series_equal(regions, routed["region"])
+
+
+def test_cities_that_no_feature_tells_apart_are_split_by_series(spark):
+    quotes = [quote(0, float(number % 7), f"city {number}") for number in range(100)]
+    frame = FeatureFrame.build(frame_of(spark, quotes, A.quote_schema), A)
+    trunk = Trunk.learn(frame, [Fold(frame.weeks, ())], [60])
+    sizes = to_pandas(trunk.route(frame.rows.withColumn("fold", F.lit(0)))).groupby("region").size()
+    assert {split.feature for split in trunk.splits.rows.collect()} == {SERIES_HASH}
+    assert sizes.max() <= 60 and sizes.sum() == 100
