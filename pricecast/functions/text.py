@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, IntegralType
 
 from pricecast.sources.schemas import SERVICE_FEES
 
+_WHOLE = r"^\s*[+-]?\d+\s*$"
 _DECIMAL = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*$"
 # A Python string literal; the group leaves out its optional u prefix.
 _STRING_LITERAL = r"""u?('(?:[^'\\]|\\.)*+'|"(?:[^"\\]|\\.)*+")"""
@@ -23,7 +25,18 @@ def to_double(text: Column) -> Column:
 def to_whole(text: Column, data_type: str = "bigint") -> Column:
     """A whole number, also if written like ``240.0``. Fractions and overflows are null."""
     number = to_double(text)
-    return F.coalesce(text.try_cast(data_type), F.when(number == F.rint(number), number.try_cast(data_type)))
+    # A failed cast costs an exception, so the text is only cast where that will succeed.
+    exact = F.when(text.rlike(_WHOLE), text.try_cast(data_type))
+    return exact.when(number == F.rint(number), number.try_cast(data_type))
+
+
+def to_type(text: Column, data_type: DataType) -> Column:
+    """A CSV field as a value of its declared type."""
+    if isinstance(data_type, DoubleType):
+        return to_double(text)
+    if isinstance(data_type, IntegralType):
+        return to_whole(text, data_type.simpleString())
+    return fee_list(text) if data_type == SERVICE_FEES else text.try_cast(data_type)
 
 
 def percent_number(text: Column) -> Column:

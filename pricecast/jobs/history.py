@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.clock import Period, week_start
 from pricecast.functions.columns import not_null
 from pricecast.operators import documents, extracts, quotes
+from pricecast.operators.joins import broadcast_if_small
 from pricecast.providers import A, Provider
 from pricecast.session import run_together
 from pricecast.sources.formats import CSV
@@ -74,29 +75,44 @@ class QuoteHistory:
 
 @dataclass(frozen=True)
 class CorrectedHistory:
-    """Provider A's quotes with one row per time, city and product id, partitioned by week."""
+    """Provider A's quotes with one row per time, city and product id.
+
+    A ``segment`` holds the keys of one week that one upsert added. New keys, however late, only add segments, and
+    a stored segment is rewritten only if one of its own keys is replaced. An upsert thus writes about as much as
+    the extract overlaps, not as much as the history holds.
+    """
 
     spark: SparkSession
     path: str
 
     @property
     def table(self) -> OutputTable:
-        return OutputTable(self.spark, f"{self.path}/corrected_a", record(QUOTES_A, week=DATE), ("week",))
+        schema = record(QUOTES_A, segment=TEXT, week=DATE)
+        return OutputTable(self.spark, f"{self.path}/corrected_a", schema, ("segment", "week"))
 
     def upsert(self, extract: DataFrame, label: str) -> None:
-        """Insert new keys and replace known ones, rewriting only the weeks that the extract touches."""
+        """Insert new keys and replace known ones in one write, and quarantine the rows without a whole key."""
         table, has_key = self.table, not_null(*extracts.QUOTE_KEY)
-        keyed = extract.where(has_key).withColumn("week", week_start(F.col("record_time")))
-        if table.latest_version() < 0:
-            merged = extracts.one_row_per_key(keyed)
-        else:
-            merged = extracts.upsert_quotes(table.read_matching(keyed, "week"), keyed)
-        keyless = extract.where(~has_key)
-        run_together(self.spark, [lambda: table.write(merged), lambda: self.quarantine(label).write(keyless)])
+        version, week = table.latest_version() + 1, week_start(F.col("record_time"))
+        keyed = extract.where(has_key).withColumns({"segment": F.concat_ws("_", week, F.lit(version)), "week": week})
+
+        def write_changes() -> None:
+            table.write(self._changed_segments(keyed) if version else extracts.one_row_per_key(keyed), version)
+
+        run_together(self.spark, [write_changes, lambda: self.quarantine(label).write(extract.where(~has_key))])
 
     def quarantine(self, label: str) -> OutputTable:
         """The rows of an extract that lack part of the key."""
         return OutputTable(self.spark, f"{self.path}/keyless_a/{label}", QUOTES_A)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("week")
+        return self.table.read().drop("segment", "week")
+
+    def _changed_segments(self, keyed: DataFrame) -> DataFrame:
+        """A replacement moves into the segment of the row that it replaces, so no segment is ever left empty."""
+        key = list(extracts.QUOTE_KEY)
+        known = self.table.read_matching(keyed, "week").select(*key, "segment")
+        replaced = broadcast_if_small(known.join(keyed.select(key).distinct(), key, "semi"))
+        kept = self.table.read_matching(replaced, "segment").join(replaced, key, "anti")
+        arrived = extracts.one_row_per_key(keyed).join(replaced.withColumnRenamed("segment", "home"), key, "left")
+        return extracts.union_all(kept, arrived.withColumn("segment", F.coalesce("home", "segment")))

@@ -26,7 +26,7 @@ class Parsed(NamedTuple):
 
 def parse_exports(lines: DataFrame, provider: Provider, output_dir: str) -> Parsed:
     """Flatten a provider's JSON-lines exports: A's into rows still to be cleaned, B's straight into quotes."""
-    own = _tagged(lines.where(F.col("file_name").startswith(provider.code)))
+    own = _tagged(_on_all_cores(lines)).where(F.col("file_name").startswith(provider.code))
     reason = documents.rejection_reason(F.col(provider.code), provider).alias("reason")
     judged = documents.with_document(own, provider).select(*own.columns, reason, f"{provider.code}.*")
     flatten = quotes.flatten_a if provider is A else quotes.quotes_b
@@ -36,7 +36,7 @@ def parse_exports(lines: DataFrame, provider: Provider, output_dir: str) -> Pars
 
 def clean_extracts(lines: DataFrame, spellings: DataFrame | None, output_dir: str) -> Parsed:
     """Bring provider A's parsed CSV files into the quote layout."""
-    parsed = _text_of_rejects_only(extracts.parse_extract_lines(_tagged(lines)))
+    parsed = _text_of_rejects_only(extracts.parse_extract_lines(_tagged(_on_all_cores(lines))))
     return _store(quotes.clean_a(parsed, spellings, keep=[*_ORIGIN, *_REJECTION]), f"{output_dir}/cleaned_a")
 
 
@@ -48,7 +48,16 @@ def clean_parsed(parsed_rows: DataFrame, spellings: DataFrame | None, output_dir
 
 def quarantine_exports(lines: DataFrame, output_dir: str) -> DataFrame:
     """Store the export lines of any provider that parsing would lose, in place of the last quarantine."""
-    return publish(documents.rejected_lines(lines), f"{output_dir}/quarantine")
+    return publish(documents.rejected_lines(_on_all_cores(lines)), f"{output_dir}/quarantine")
+
+
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs far more than shuffling it, so a few compressed files are dealt out to idle cores.
+
+    An input that keeps most cores busy anyway is not shuffled.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines if 2 * lines.rdd.getNumPartitions() > cores else lines.repartition(cores, "line_id")
 
 
 def _tagged(lines: DataFrame) -> DataFrame:

@@ -2,12 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, IntegralType, StructField
 
 from pricecast.functions import text
-from pricecast.operators.joins import broadcast_if_small
+from pricecast.operators.joins import BROADCAST_LIMIT_BYTES, Lookup
 from pricecast.sources.schemas import EXTRACT_A, TEXT, record
 
 EXTRACT_HEADER = ",".join(EXTRACT_A.names).replace("price_details_", "price_details.")
@@ -20,23 +19,19 @@ def parse_extract_lines(lines: DataFrame) -> DataFrame:
     Short lines are padded with nulls and unreadable values are null. A line with too many fields cannot be
     trusted: it gets a ``reason`` in place of values.
     """
-    line = F.col("line")
-    too_long = text.csv_field_count(line) > len(EXTRACT_A)
-    judged = lines.where(~line.isin("", EXTRACT_HEADER)).withColumn("reason", F.when(too_long, "too_many_fields"))
-    as_text = record(**dict.fromkeys(EXTRACT_A.names, TEXT)).simpleString()
-    fields = F.from_csv(F.when(F.col("reason").isNull(), line), as_text, {"escape": '"'})
-    typed = [_typed(F.col("_fields")[field.name], field) for field in EXTRACT_A]
-    return judged.withColumn("_fields", fields).select(*judged.columns, *typed)
-
-
-def _typed(value: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, DoubleType):
-        value = text.to_double(value)
-    elif isinstance(field.dataType, IntegralType):
-        value = text.to_whole(value, field.dataType.simpleString())
-    elif isinstance(field.dataType, ArrayType):
-        value = text.fee_list(value)
-    return value.alias(field.name)
+    line, fields = F.col("line"), F.col("_fields")
+    as_text = record(**dict.fromkeys(EXTRACT_A.names, TEXT), uneven=TEXT).simpleString()
+    parsed = F.from_csv(line, as_text, {"escape": '"', "columnNameOfCorruptRecord": "uneven"})
+    # The parser hands back short and long lines alike, so only those need their fields counted.
+    too_long = text.csv_field_count(fields["uneven"]) > len(EXTRACT_A)
+    return (
+        lines.where(~line.isin("", EXTRACT_HEADER))
+        .withColumn("_fields", parsed)
+        .withColumn("reason", F.when(too_long, "too_many_fields"))
+        .withColumn("_fields", F.when(F.isnull("reason"), fields))
+        .select("*", *[text.to_type(fields[field.name], field.dataType).alias(field.name) for field in EXTRACT_A])
+        .drop("_fields")
+    )
 
 
 def union_all(*extracts: DataFrame) -> DataFrame:
@@ -44,22 +39,22 @@ def union_all(*extracts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), extracts)
 
 
-def one_row_per_key(quotes: DataFrame) -> DataFrame:
-    """Of the quotes that share a key, the greatest: column by column, null lowest.
+def one_row_per_key(quotes: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Of the quotes that share a key, which must have no null, the greatest: column by column, null lowest.
 
-    The order of the input therefore never matters. Copies of a key are reduced before the shuffle.
+    The order of the input therefore never matters. Repeated keys are found from the key columns alone. If they
+    are few enough to broadcast, the wide rows of all other keys are not shuffled.
     """
+    key = list(QUOTE_KEY)
+    repeated = Lookup.of(quotes.groupBy(key).count().where(F.col("count") > 1).select(key), broadcast_limit)
+    if not repeated.is_small:
+        return _greatest_per_key(quotes)
+    single, contested = (quotes.join(F.broadcast(repeated.rows), key, how) for how in ("anti", "semi"))
+    return union_all(_greatest_per_key(contested), single).select(*quotes.columns)
+
+
+def _greatest_per_key(quotes: DataFrame) -> DataFrame:
+    """Copies of a key are reduced before the shuffle."""
     values = [name for name in quotes.columns if name not in QUOTE_KEY]
     winners = quotes.groupBy(*QUOTE_KEY).agg(F.max(F.struct(*values)).alias("_winner"))
     return winners.select(*QUOTE_KEY, "_winner.*").select(*quotes.columns)
-
-
-def upsert_quotes(history: DataFrame, extract: DataFrame) -> DataFrame:
-    """A history with one row per key, after the extract's rows have replaced or joined its own.
-
-    The replaced keys are found from the key columns alone. They are usually few, and then the wide rows of
-    the history are not shuffled.
-    """
-    key = list(QUOTE_KEY)
-    replaced = history.select(key).join(extract.select(key).distinct(), key, "semi")
-    return union_all(history.join(broadcast_if_small(replaced), key, "anti"), one_row_per_key(extract))

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from pricecast.functions import clock
 from pricecast.functions.columns import not_null, pearson
-from pricecast.operators.joins import lookup_join
+from pricecast.operators.extracts import union_all
+from pricecast.operators.joins import Lookup, lookup_join
 from pricecast.sources.schemas import WEATHER_DAY, WEATHER_HOUR, WEATHER_READINGS
 from pricecast.sources.scratch import materialize
 
@@ -47,10 +48,15 @@ def _prefixed(element: StructType, prefix: str) -> list[Column]:
 
 
 def weather_table(documents: DataFrame) -> DataFrame:
-    """Each hourly reading beside the summaries of its city and date; unmatched rows of both kinds stay."""
-    hours = hourly_weather(documents).drop("weather_id").withColumn("date", F.col("hourly_time").cast("date"))
-    days = daily_weather(documents).withColumn("date", F.col("daily_time").cast("date"))
-    return hours.join(days, ["city", "date"], "full")
+    """Each hourly reading beside the summaries of its city and date; unmatched rows of both kinds stay.
+
+    A full outer join could not split a day that was fetched very often, so the lone summaries are added apart.
+    """
+    key = ["city", "date"]
+    hours = hourly_weather(documents).withColumn("date", F.col("hourly_time").cast("date"))
+    days = Lookup.of(daily_weather(documents).withColumn("date", F.col("daily_time").cast("date")))
+    paired = days.join_to(hours, key, spread_by="weather_id", how="left").drop("weather_id")
+    return union_all(paired, days.rows.join(hours.select(key).distinct(), key, "anti"))
 
 
 def request_plan(routes: DataFrame, documents: DataFrame, first: date, last: date) -> DataFrame:

@@ -15,6 +15,8 @@ class Provider:
     quote_schema: StructType
     # The lists of a document that hold its products, pickup waits and prices. A quote needs all three.
     required_lists: tuple[str, str, str]
+    # The field by which the elements of those lists name their product.
+    list_key: str
     product_column: str
     price_column: str
     # Quote columns that hold a number as text such as ``25%``.
@@ -31,6 +33,7 @@ A = Provider(
     poll_schema=schemas.POLLS_A,
     quote_schema=schemas.QUOTES_A,
     required_lists=("products", "times", "prices"),
+    list_key="product_id",
     product_column="display_name",
     price_column="avg_price_est",
     percent_columns=(),
@@ -45,6 +48,7 @@ B = Provider(
     poll_schema=schemas.POLLS_B,
     quote_schema=schemas.QUOTES_B,
     required_lists=("ridetypes", "eta", "cost"),
+    list_key="ride_type",
     product_column="ride_type",
     price_column="avg_est_price",
     percent_columns=("primetime_percentage",),

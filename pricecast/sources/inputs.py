@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pricecast.functions.text import to_type
 from pricecast.sources import filesystem, schemas
-from pricecast.sources.formats import PARQUET, FileFormat
+from pricecast.sources.formats import CSV, PARQUET, FileFormat
 from pricecast.sources.outputs import OutputTable
 from pricecast.sources.schemas import TEXT, record
 
@@ -35,7 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_location(spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET) -> DataFrame:
     """Plain files, or the current rows of another job's output at ``path``, without its rejected lines."""
     if not filesystem.glob(spark, f"{path}/version=*"):
-        return file_format.read(spark, path, schema).select(schema.names)
+        plain = read_csv(spark, path, schema) if file_format is CSV else file_format.read(spark, path, schema)
+        return plain.select(schema.names)
     partitions = filesystem.glob(spark, f"{path}/version=*/*=*")
     if not partitions:
         return OutputTable(spark, path, schema, file_format=file_format).read()
@@ -44,6 +46,17 @@ def read_location(spark: SparkSession, path: str, schema: StructType, file_forma
     return stored.where(~F.col("outcome").eqNullSafe("rejects")).drop("outcome")
 
 
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """CSV files with a common header, from any tool. Columns are matched to the schema by name.
+
+    A column that the files lack is null, as is an unreadable value; further columns are ignored.
+    """
+    texts = CSV.read(spark, path, schema=None)
+    absent = {name: F.lit(None).cast(TEXT) for name in schema.names if name not in texts.columns}
+    typed = [to_type(F.col(field.name), field.dataType).alias(field.name) for field in schema]
+    return texts.withColumns(absent).select(typed)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of :func:`read_table` as a stream."""
     return stream_files(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])

@@ -9,7 +9,7 @@ import uuid
 from dataclasses import dataclass
 from posixpath import basename, dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -55,9 +55,7 @@ class OutputTable:
 
     def read_matching(self, rows: DataFrame, partition_column: str) -> DataFrame:
         """The stored rows of those dates or weeks that occur in ``rows``; other partitions are not opened."""
-        values = [row[0] for row in rows.select(partition_column).distinct().collect()]
-        column = F.col(partition_column)
-        return self.read().where(column.isin(values) | (column.isNull() & F.lit(None in values)))
+        return self.read().where(among(rows, partition_column))
 
     def latest_version(self) -> int:
         """The number of the newest finished version, or -1."""
@@ -87,6 +85,12 @@ class OutputTable:
         return [(basename(folder), folder) for folder in partitions if dirname(folder) in finished]
 
 
+def among(rows: DataFrame, name: str) -> Column:
+    """A filter for the values that a column has in ``rows``, which must be few, such as dates or weeks."""
+    values = [row[0] for row in rows.select(name).distinct().collect()]
+    return F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values))
+
+
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Replace the table at ``path`` with the rows, and read it back under their schema."""
     return OutputTable(rows.sparkSession, path, rows.schema, file_format=file_format).write(rows).read()

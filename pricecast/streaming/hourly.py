@@ -11,7 +11,7 @@ from pricecast.functions.columns import mean_square, not_null
 from pricecast.operators import live
 from pricecast.operators.serving import keyed_like_live_hours
 from pricecast.providers import Provider
-from pricecast.sources.outputs import OutputTable
+from pricecast.sources.outputs import OutputTable, among
 from pricecast.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, list_of, record
 from pricecast.streaming.base import StreamingJob
 
@@ -19,12 +19,13 @@ _HOUR = record(city=TEXT, product=TEXT, hour_start=TIME)
 _TOTALS = record(_HOUR, price_sum=DOUBLE, n_prices=LONG, date=DATE)
 
 
-def _add_to(table: OutputTable, finish: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+def _add_to(table: OutputTable, beside: Callable[[], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` step that adds a batch of prices to stored hourly totals, partitioned by date.
 
     A poll counts however late it is, so a streaming aggregation could never drop any state. The stored totals
     take the place of that state: only the dates that a batch touches are read and rewritten. Each version is
-    numbered by its batch, which makes a replayed batch recognisable.
+    numbered by its batch, which makes a replayed batch recognisable. ``beside`` gives further columns to store, in
+    at most one row per hour.
     """
 
     def add_batch(prices: DataFrame, batch_id: int) -> None:
@@ -33,8 +34,12 @@ def _add_to(table: OutputTable, finish: Callable[[DataFrame], DataFrame]) -> Cal
         date = F.col("hour_start").cast("date")
         arrived = live.hourly_totals(prices).withColumn("date", date).persist()
         try:
-            totals = live.add_totals(table.read_matching(arrived, "date"), arrived)
-            table.write(finish(totals.withColumn("date", date)), version=batch_id)
+            is_touched = among(arrived, "date")
+            totals = live.add_totals(table.read().where(is_touched), arrived)
+            if beside:
+                extras = beside().withColumn("date", date).where(is_touched).drop("date")
+                totals = totals.join(extras, list(live.HOUR_KEY), "left")
+            table.write(totals.withColumn("date", date), version=batch_id)
         finally:
             arrived.unpersist()
 
@@ -50,7 +55,7 @@ class HourlyPrices(StreamingJob):
 
     def start(self, polls: DataFrame, provider: Provider, spellings: DataFrame | None) -> list[StreamingQuery]:
         prices = live.quoted_prices(polls, provider, spellings)
-        writer = prices.writeStream.foreachBatch(_add_to(self.table, finish=lambda totals: totals))
+        writer = prices.writeStream.foreachBatch(_add_to(self.table))
         return [self._launch(writer, "hourly_prices")]
 
     def read(self) -> DataFrame:
@@ -74,15 +79,12 @@ class ForecastTracker(StreamingJob):
     ) -> list[StreamingQuery]:
         """``read_forecasts`` is called for every batch, so a newly published week is picked up."""
 
-        def with_forecasts(totals: DataFrame) -> DataFrame:
+        def forecasts_by_hour() -> DataFrame:
             own = keyed_like_live_hours(read_forecasts().where(F.col("provider") == provider.code))
-            per_hour = own.groupBy(*live.HOUR_KEY).agg(
-                F.collect_list(F.struct("model", "y_forecast")).alias("forecasts")
-            )
-            return totals.join(per_hour, list(live.HOUR_KEY), "left")
+            return own.groupBy(*live.HOUR_KEY).agg(F.collect_list(F.struct("model", "y_forecast")).alias("forecasts"))
 
         prices = live.quoted_prices(polls, provider, spellings).where(not_null("price"))
-        writer = prices.writeStream.foreachBatch(_add_to(self.table, finish=with_forecasts))
+        writer = prices.writeStream.foreachBatch(_add_to(self.table, beside=forecasts_by_hour))
         return [self._launch(writer, "tracked_hours")]
 
     def errors(self) -> DataFrame:

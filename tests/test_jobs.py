@@ -71,6 +71,16 @@ def test_an_upsert_replaces_whole_rows_and_rewrites_only_their_weeks(spark, tmp_
     assert tuples(history.quarantine("next").read(), "avg_price_est") == [(15,)]
 
 
+def test_a_late_new_key_rewrites_nothing_and_can_itself_be_corrected(spark, tmp_path):
+    history = CorrectedHistory(spark, str(tmp_path))
+    history.upsert(frame_of(spark, [quote(0, 10.0)], A.quote_schema), "initial")
+    (first_segment,) = history.table.current_folders()
+    history.upsert(frame_of(spark, [quote(1, 11.0)], A.quote_schema), "late")
+    history.upsert(frame_of(spark, [quote(1, 5.0)], A.quote_schema), "correction")
+    assert tuples(history.read(), "avg_price_est") == [(5,), (10,)]
+    assert first_segment in history.table.current_folders()
+
+
 def test_a_refresh_replaces_each_snapshot_even_with_nothing(spark, tmp_path):
     def refresh(documents_a, documents_b):
         polls = {

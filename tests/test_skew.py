@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricecast.operators import summaries
+from pricecast.operators.extracts import one_row_per_key
 from pricecast.operators.joins import broadcast_if_small, lookup_join
 from pricecast.operators.ordering import BLOCK, number_rows, sorted_blocks
 from pricecast.operators.quality import weekly_coverage
-from tests.builders import to_pandas, tuples
+from pricecast.sources.schemas import QUOTES_A
+from tests.builders import frame_of, quote, to_pandas, tuples
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
@@ -54,6 +56,14 @@ def test_only_a_measured_small_side_gets_a_broadcast_hint(skewed, capsys):
         assert ("strategy=broadcast" in capsys.readouterr().out) == hinted
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 10**9])
+def test_the_greatest_row_of_a_key_wins_whether_or_not_the_repeated_keys_are_broadcast(spark, broadcast_limit):
+    quotes = [*[quote(0, 10.0)] * 50, quote(0, None), quote(0, 12.0), quote(1, None), quote(2, 7.0)]
+    winners = one_row_per_key(frame_of(spark, quotes, QUOTES_A), broadcast_limit)
+    assert winners.columns == QUOTES_A.names
+    assert tuples(winners, "avg_price_est") == [(None,), (7,), (12,)]
+
+
 def test_the_numeric_summary_is_exact_across_blocks(skewed):
     rows = skewed.withColumns({"nothing": F.lit(None).cast("double"), "once": F.when(F.col("id") == 3, 1e9 + 0.1)})
     expected = rows.toArrow().to_pandas().describe().T.sort_index()

@@ -24,6 +24,15 @@ def test_every_value_survives_each_format(spark, tmp_path, name):
     assert tuples(publish(rows, str(tmp_path), FORMATS[name]), "*") == tuples(rows, "*")
 
 
+def test_csv_from_another_tool_is_matched_by_column_name(spark, tmp_path):
+    (tmp_path / "old.csv").write_text('extra,count,time\n"[1, 2]",240.0,2021-03-14 02:30:00.5\nx,soon,2021-01-01\n')
+    rows = read_location(spark, str(tmp_path), record(time=TIME, absent=DOUBLE, count=LONG), FORMATS["csv"])
+    assert tuples(rows, "*") == [
+        (datetime(2021, 1, 1), None, None),
+        (datetime(2021, 3, 14, 2, 30, 0, 500000), None, 240),
+    ]
+
+
 def test_a_write_replaces_the_table_but_not_what_a_reader_already_holds(spark, tmp_path):
     table = OutputTable(spark, str(tmp_path))
     before = table.write(spark.range(3)).read()
