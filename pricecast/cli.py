@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecast.functions.clock import WEEKDAYS, Period
@@ -14,9 +15,12 @@ from pricecast.jobs.export import export_polls
 from pricecast.jobs.forecast import publish_arima
 from pricecast.jobs.history import CorrectedHistory, QuoteHistory, merge_to_csv
 from pricecast.jobs.model_run import run_models
+from pricecast.jobs.score import load_model, publish_scores
 from pricecast.jobs.snapshot import refresh_live_prices
 from pricecast.jobs.weather import publish_weather
 from pricecast.models.arima import Arima
+from pricecast.models.evaluation import overall_mse
+from pricecast.models.guess import guess_prices
 from pricecast.operators.features import FeatureFrame
 from pricecast.operators.serving import look_up, overlay
 from pricecast.operators.splits import holdout
@@ -42,6 +46,7 @@ QUERIES = {
 
 # An option without a default is required.
 _OPTIONS = {
+    "batch-bytes": {"default": None, "type": int, "help": "most input to take per batch; by default, all that is new"},
     "city": {"help": "city code"},
     "data": {"help": "folder with one <table>.parquet per input table"},
     "end": {"type": date.fromisoformat, "help": "date on whose report-clock midnight the period ends"},
@@ -51,9 +56,11 @@ _OPTIONS = {
     "forecasts": {"help": "location of the published forecasts"},
     "format": {"default": "parquet", "choices": FORMATS, "help": "format of the polls, quotes or documents read"},
     "history": {"help": "location of the quote history"},
+    "hour": {"type": int, "choices": range(24), "metavar": "HOUR", "help": "hour of day on the report clock"},
     "input": {"help": "location of the input"},
     "label": {"help": "name of the extract; using a name again replaces that extract"},
     "mid-week": {"default": False, "action": "store_true", "help": "set the unfinished last week aside"},
+    "model": {"help": "location of a saved model, such as <output of a model run>/models/forest"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": f"one of {', '.join(QUERIES)}"},
     "output": {"help": "output folder"},
     "polls-a": {"help": "location of provider A's polls"},
@@ -108,8 +115,13 @@ def _forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_location(spark, args.forecasts, schemas.PUBLISHED_FORECASTS)
 
 
+def _frame(spark: SparkSession, args: Namespace) -> FeatureFrame:
+    return FeatureFrame.build(_input(spark, args, args.provider.quote_schema), args.provider)
+
+
 def _arriving_polls(spark: SparkSession, args: Namespace) -> DataFrame:
-    return stream_files(spark, args.input, args.provider.poll_schema, FORMATS[args.format])
+    schema = getattr(args, "provider", A).poll_schema
+    return stream_files(spark, args.input, schema, FORMATS[args.format], args.batch_bytes)
 
 
 def _show_reasons(rejects: DataFrame) -> None:
@@ -188,12 +200,27 @@ def _models(spark: SparkSession, args: Namespace) -> None:
 @_command("arima", "provider input format mid-week output")
 def _arima(spark: SparkSession, args: Namespace) -> None:
     """Validate and forecast with ARIMA alone, and print the error of each fold."""
-    frame = FeatureFrame.build(_input(spark, args, args.provider.quote_schema), args.provider)
+    frame = _frame(spark, args)
     split = holdout(frame.weeks, drop_last=args.mid_week)
     _, errors = publish_arima(frame, Arima(args.provider.covariates), split, args.output)
     errors.orderBy("fold").show(len(frame.weeks), truncate=False)
 
 
+@_command("score", "provider model input format output")
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Predict an extract's hourly prices with a saved model, and print the mean squared error."""
+    print(overall_mse(publish_scores(load_model(spark, args.model), _frame(spark, args), args.output)))
+
+
+@_command("guess", "provider model input format city product hour")
+def _guess(spark: SparkSession, args: Namespace) -> None:
+    """Print a saved model's price for the typical ride of a city, product and hour of day."""
+    quotes, provider = _input(spark, args, args.provider.quote_schema), args.provider
+    series = quotes.where((F.col("city") == args.city) & (F.col(provider.product_column) == args.product))
+    guesses = guess_prices(load_model(spark, args.model), FeatureFrame.build(series, provider))
+    guesses.where(F.col("hour") == args.hour).show(truncate=False)
+
+
 @_command("lookup", "forecasts city product weekday")
 def _lookup(spark: SparkSession, args: Namespace) -> None:
     """Print a weekday's forecast prices for a city and product."""
@@ -213,41 +240,41 @@ def _live(spark: SparkSession, args: Namespace) -> None:
     publish(overlay(_forecasts(spark, args), true_prices, routes), f"{args.output}/overlay")
 
 
-@_command("stream-documents", "input output every")
+@_command("stream-documents", "input output every batch-bytes")
 def _stream_documents(spark: SparkSession, args: Namespace) -> None:
     """Append arriving JSON-lines files to the document store."""
-    wait_for(DocumentStore(spark, args.output, args.every).start(stream_lines(spark, args.input)))
+    lines = stream_lines(spark, args.input, args.batch_bytes)
+    wait_for(DocumentStore(spark, args.output, args.every).start(lines))
 
 
-@_command("stream-quotes", "input format spellings output every")
+@_command("stream-quotes", "input format spellings output every batch-bytes")
 def _stream_quotes(spark: SparkSession, args: Namespace) -> None:
     """Turn provider A's arriving polls into quotes."""
-    polls = stream_files(spark, args.input, A.poll_schema, FORMATS[args.format])
-    wait_for(QuoteFeed(spark, args.output, args.every).start(polls, _spellings(spark, args)))
+    wait_for(QuoteFeed(spark, args.output, args.every).start(_arriving_polls(spark, args), _spellings(spark, args)))
 
 
-@_command("stream-hours", "provider input format spellings output every")
+@_command("stream-hours", "provider input format spellings output every batch-bytes")
 def _stream_hours(spark: SparkSession, args: Namespace) -> None:
     """Keep hourly prices current, revising them for late polls."""
     job = HourlyPrices(spark, args.output, args.every)
     wait_for(job.start(_arriving_polls(spark, args), args.provider, _spellings(spark, args)))
 
 
-@_command("stream-closed-hours", "provider input format spellings output every")
+@_command("stream-closed-hours", "provider input format spellings output every batch-bytes")
 def _stream_closed_hours(spark: SparkSession, args: Namespace) -> None:
     """Append each hour's final price once it has closed."""
     job = ClosedHours(spark, args.output, args.every)
     wait_for(job.start(_arriving_polls(spark, args), args.provider, _spellings(spark, args)))
 
 
-@_command("stream-board", "provider input format spellings output every")
+@_command("stream-board", "provider input format spellings output every batch-bytes")
 def _stream_board(spark: SparkSession, args: Namespace) -> None:
     """Keep the board of latest prices current."""
     job = PriceBoard(spark, args.output, args.every)
     wait_for(job.start(_arriving_polls(spark, args), args.provider, _spellings(spark, args)))
 
 
-@_command("stream-tracking", "provider input format spellings forecasts output every")
+@_command("stream-tracking", "provider input format spellings forecasts output every batch-bytes")
 def _stream_tracking(spark: SparkSession, args: Namespace) -> None:
     """Store true hourly prices beside their forecasts as polls arrive."""
     job, polls = ForecastTracker(spark, args.output, args.every), _arriving_polls(spark, args)

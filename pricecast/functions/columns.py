@@ -41,14 +41,15 @@ def steady_mean(value: Column | str) -> Column:
     return F.when(varies(value), F.avg(value)).otherwise(F.min(value))
 
 
-def pearson(x: Column, y: Column) -> list[Column]:
-    """Aggregates over the complete pairs: ``n_pairs`` and ``correlation``, null if a side is constant."""
-    paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
-    ratio = F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(paired_x) * F.var_pop(paired_y)))
-    bounded = F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(ratio)
+def pearson(x: str, y: str) -> list[Column]:
+    """Aggregates over two columns' complete pairs: ``n_pairs`` and ``correlation``, null if a side is constant."""
+    x, y = f"`{x}`", f"`{y}`"
+    paired = [f"if({other} IS NULL, NULL, {own})" for own, other in [(x, y), (y, x)]]
+    both_vary = " AND ".join(f"min({values}) < max({values})" for values in paired)
+    ratio = f"try_divide(regr_sxy({y}, {x}), sqrt(regr_sxx({y}, {x}) * regr_syy({y}, {x})))"
     return [
-        F.count(paired_x).alias("n_pairs"),
-        F.when(varies(paired_x) & varies(paired_y), bounded).alias("correlation"),
+        F.expr(f"regr_count({y}, {x}) AS n_pairs"),
+        F.expr(f"if({both_vary}, if(abs({ratio}) > 1, sign({ratio}), {ratio}), NULL) AS correlation"),
     ]
 
 

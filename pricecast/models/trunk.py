@@ -8,7 +8,6 @@ its path of ``L`` and ``R`` turns, in which tasks grow the rest of the trees.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,9 +30,6 @@ _LEAST_SHARE = 0.1
 _BINS_PER_E_FOLD = 256
 _HASH_BINS = 2**14
 
-# The name and bin of each feature that a row has. Indicators have a single bin.
-_Cells = Sequence[tuple[Column, Column]]
-
 
 @dataclass(frozen=True)
 class Trunk:
@@ -56,50 +52,51 @@ class Trunk:
             per_fold([root.n_rows for root in roots], "bigint").alias("size"),
             per_fold([root.mean_price for root in roots], "double").alias("mean"),
         )
-        rows, cells, levels = rows.where(F.col("size") > limit), _cells(numeric), []
-        child = F.when(_turns_left(cells), F.col("left")).otherwise(F.col("right"))
+        rows, bins, levels = rows.where(F.col("size") > limit), _bins(numeric), []
+        child = F.when(_turns_left(), F.col("left")).otherwise(F.col("right"))
         while True:
-            splits = Lookup.of(_best_splits(rows, cells, frame.encoding))
+            binned = rows.withColumn("bins", bins)
+            splits = Lookup.of(_best_splits(binned, frame.encoding))
             levels.append(splits.rows.select(SPLITS.names))
             if splits.rows.where(F.greatest("left.size", "right.size") > limit).isEmpty():
                 return cls(numeric, Lookup.of(union_all(*levels)), len(levels))
-            moved = splits.join_to(rows, _NODE, F.struct(*ROW_KEY)).withColumn("child", child)
+            moved = splits.join_to(binned, _NODE, F.struct(*ROW_KEY)).withColumn("child", child)
             rows = materialize(moved.select(*carried, "child.*").where(F.col("size") > limit))
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``region`` of model rows that have a ``fold``."""
         routed = rows.withColumn("region", F.lit(""))
+        if not self.depth:
+            return routed
+        routed, row_key = routed.withColumn("bins", _bins(self.numeric)), F.struct(*ROW_KEY)
+        onward = F.concat("region", F.when(F.isnull("feature"), "").when(_turns_left(), "L").otherwise("R"))
         for _ in range(self.depth):
-            at_split = self.splits.join_to(routed, _NODE, F.struct(*ROW_KEY), "left")
-            routed = at_split.select(*rows.columns, self._next_region)
+            at_split = self.splits.join_to(routed, _NODE, row_key, "left")
+            routed = at_split.withColumn("region", onward).drop("feature", "cut", "gain")
             if not self.splits.is_small:
                 routed = materialize(routed)
-        return routed
-
-    @cached_property
-    def _next_region(self) -> Column:
-        turn = F.when(F.isnull("feature"), "").when(_turns_left(_cells(self.numeric)), "L").otherwise("R")
-        return F.concat("region", turn).alias("region")
+        return routed.select(*rows.columns, "region")
 
 
-def _cells(numeric: Sequence[str]) -> _Cells:
-    return [
+def _bins(numeric: Sequence[str]) -> Column:
+    """A map from each feature that a row has to its bin. Indicators have a single bin."""
+    entries = [
         *[(F.lit(name), F.rint(F.asinh(name) * _BINS_PER_E_FOLD).cast("int")) for name in numeric],
         *[(indicator_name(variable), F.lit(0)) for variable in VARIABLES],
         (F.lit(SERIES_HASH), F.pmod(F.hash(*SERIES), F.lit(_HASH_BINS))),
     ]
+    return F.create_map(*[part for entry in entries for part in entry])
 
 
-def _turns_left(cells: _Cells) -> Column:
-    return F.coalesce(*[F.when(F.col("feature") == name, bin_) for name, bin_ in cells]) <= F.col("cut")
+def _turns_left() -> Column:
+    return F.try_element_at("bins", "feature") <= F.col("cut")
 
 
-def _best_splits(rows: DataFrame, cells: _Cells, encoding: Encoding) -> DataFrame:
+def _best_splits(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Per node, the split that removes most squared error, with region, size and mean price of both children."""
     size, mean, n, deviation = map(F.col, ["size", "mean", "n", "deviation"])
-    stacked = F.stack(F.lit(len(cells)), *[part for cell in cells for part in cell]).alias("feature", "cut")
     histograms = (
-        rows.select(*_NODE, size, mean, "price", stacked)
+        rows.select(*_NODE, size, mean, "price", F.explode("bins").alias("feature", "cut"))
         .groupBy(*_NODE, size, mean, "feature", "cut")
         .agg(F.count("*").alias("n"), F.sum(F.col("price") - mean).alias("deviation"))
     )

@@ -51,7 +51,7 @@ def describe(rows: DataFrame) -> DataFrame:
         F.max(value).alias("max_value"),
     )
     statistics = moments.join(F.broadcast(exact_quantiles(frequencies, "index", QUARTILES)), "index")
-    return _for_every_index(statistics, len(names), zero="n").select(
+    return _for_every_index(statistics, len(names)).select(
         _label(names).alias("column_name"), "n", "mean", "std", "min_value", *QUARTILES, "max_value"
     )
 
@@ -84,12 +84,8 @@ def correlations_with(quotes: DataFrame, target: str) -> DataFrame:
     """Every numeric column and calendar part, ranked by its correlation with the target column."""
     calendar = clock.calendar_parts(F.col("record_time"), "hour", "day", "dayofweek", "minute")
     rows = quotes.where(not_null(target)).select("*", *calendar)
-    names = numeric_columns(rows)
-    pairs = rows.select(F.col(target).alias("target"), _stacked(names))
-    scored = pairs.groupBy("index").agg(*pearson(F.col("value"), F.col("target")))
-    named = _for_every_index(scored, len(names), zero="n_pairs").select(
-        _label(names).alias("variable"), "n_pairs", "correlation"
-    )
+    scores = [F.struct(F.lit(name).alias("variable"), *pearson(name, target)) for name in numeric_columns(rows)]
+    named = rows.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
     # This window holds one row per column.
     strongest_first = Window.orderBy(F.round("correlation", 6).desc_nulls_last(), "variable")
     return named.withColumn("position", F.row_number().over(strongest_first))
@@ -123,7 +119,7 @@ def _label(labels: Sequence[str]) -> Column:
     return F.get(F.lit(list(labels)), F.col("index"))
 
 
-def _for_every_index(statistics: DataFrame, n_columns: int, zero: str) -> DataFrame:
-    """Give columns without any value a row too, with 0 in the count ``zero``."""
+def _for_every_index(statistics: DataFrame, n_columns: int) -> DataFrame:
+    """Give columns without any value a row too, with 0 for ``n``."""
     indexes = statistics.sparkSession.range(0, n_columns, 1, 1).select(F.col("id").cast("int").alias("index"))
-    return indexes.join(F.broadcast(statistics), "index", "left").fillna(0, [zero])
+    return indexes.join(F.broadcast(statistics), "index", "left").fillna(0, ["n"])

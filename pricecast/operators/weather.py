@@ -90,7 +90,7 @@ def reading_correlations(pairs: DataFrame, keys: Sequence[str], price: str) -> D
     readings = [F.col(f"hourly_{name}").alias(name) for name in WEATHER_READINGS.names]
     priced = pairs.where(not_null(price)).select(*keys, price, *readings)
     long = priced.unpivot([*keys, price], WEATHER_READINGS.names, "reading", "value")
-    return long.groupBy(*keys, "reading").agg(*pearson(F.col("value"), F.col(price)))
+    return long.groupBy(*keys, "reading").agg(*pearson("value", price))
 
 
 def snowiest_day(pairs: DataFrame, price: str, measures: Sequence[str]) -> DataFrame:

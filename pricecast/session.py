@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Writing a few partitions side by side saves sorting every row by its partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets glibc keep 64 MiB of freed memory, so that model tasks do not fault in every temporary array anew.
     "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),

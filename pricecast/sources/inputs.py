@@ -5,6 +5,7 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pricecast.functions.text import to_type
@@ -63,13 +64,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET, **options: str
+    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET, batch_bytes: int | None = None
 ) -> DataFrame:
-    """A stream of the files that arrive in a folder, oldest first, or of one single file."""
+    """A stream of the files that arrive in a folder, oldest first, or of one single file.
+
+    With ``batch_bytes``, a backlog is worked off in steps, so that a failure loses only the last one.
+    """
     if filesystem.is_file(spark, path):
         # The file source takes folders and patterns only; this pattern matches just the one file.
         path = f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.load(path, file_format.name, schema, **file_format.read_options, **options)
+    return _stream_reader(spark, batch_bytes).load(path, file_format.name, schema, **file_format.read_options)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], file_name: str | None = None) -> DataFrame:
@@ -84,10 +88,14 @@ def read_lines(spark: SparkSession, paths: Sequence[str], file_name: str | None
     )
 
 
-def stream_lines(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
     """The text files arriving in a folder, laid out as by :func:`read_lines` but without line ids."""
-    return spark.readStream.load(folder, "text", **options).select(
+    return _stream_reader(spark, batch_bytes).text(folder).select(
         F.lit(None).cast("long").alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias("line"),
     )
+
+
+def _stream_reader(spark: SparkSession, batch_bytes: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else spark.readStream

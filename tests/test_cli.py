@@ -6,13 +6,16 @@ import pytest
 
 from pricecast import cli
 from pricecast.jobs.history import CorrectedHistory, QuoteHistory
+from pricecast.models.ensembles import Forest, TreeLearner
+from pricecast.models.linear import LinearLearner, Ridge
 from pricecast.plans import serving
+from pricecast.plans.shared import build_frame
 from pricecast.providers import A, B
 from pricecast.sources.formats import CSV
 from pricecast.sources.inputs import read_location
 from pricecast.sources.outputs import OutputTable
 from pricecast.streaming.documents import DocumentStore
-from tests.builders import document_b, tuples
+from tests.builders import document_b, quote, tuples, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 WEEK = "--start 2021-02-08 --end 2021-02-15"
@@ -94,6 +97,26 @@ def test_a_command_writes_its_result(spark, run, tiny_dir, tmp_path, command, re
     assert spark.read.parquet(f"{tmp_path}/{result}").count() > 0
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for name in ("b1_01.json", "b2_01.json"):
+        (tmp_path / "inbox" / name).write_text(json.dumps(document_b()) + "\n")
+    run(f"stream-documents --input {tmp_path}/inbox --output {tmp_path}/store --batch-bytes 1")
+    assert len(list(tmp_path.glob("store/checkpoints/documents/commits/[0-9]*"))) == 2
+    assert DocumentStore(spark, f"{tmp_path}/store").documents(B).count() == 2
+
+
+@pytest.mark.parametrize(("learner", "settings"), [(TreeLearner, Forest()), (LinearLearner.of, Ridge(1e-9))])
+def test_a_saved_model_scores_an_extract_and_guesses_a_price(spark, run, tmp_path, learner, settings):
+    quotes = [quote(hour, price, city) for hour in range(60) for city, price in [("ash", 10.0), ("elm", 30.0)]]
+    frame = build_frame(spark, write_tables(tmp_path, quotes_a=[*quotes, {}]))
+    learner(frame).fit(settings, frame.weeks).save(f"{tmp_path}/model")
+    inputs = f"--provider a --model {tmp_path}/model --input {tmp_path}/quotes_a.parquet"
+    assert float(run(f"score {inputs} --output {tmp_path}")) == pytest.approx(0, abs=1e-9)
+    answer = run(f"guess {inputs} --city elm --product orvoGO --hour 8")
+    assert float(answer.split("|")[-2]) == pytest.approx(30)
+
+
 def test_a_lookup_prints_the_answer(run, awkward_dir):
     forecasts = f"{awkward_dir}/published_forecasts.parquet"
     assert "10.38" in run(f"lookup --forecasts {forecasts} --city elm --product orvoGO --weekday Monday")

@@ -122,5 +122,6 @@ def test_list_joins_multiply_repeats_and_keep_unmatched_elements(spark):
 
 def test_constant_values_have_an_exact_mean_and_no_correlation(spark):
     rows = spark.range(0, 1001, 1, 7).select(F.lit(0.1).alias("flat"), F.col("id").cast("double").alias("x"))
-    assert rows.agg(steady_mean("flat"), *pearson(F.col("flat"), F.col("x"))).first() == (0.1, 1001, None)
-    assert rows.agg(*pearson(F.col("x"), F.when(F.col("x") < 10, -F.col("x")))).first() == (10, pytest.approx(-1))
+    assert rows.agg(steady_mean("flat"), *pearson("flat", "x")).first() == (0.1, 1001, None)
+    partly_paired = rows.withColumn("y", F.when(F.col("x") < 10, -F.col("x")))
+    assert partly_paired.agg(*pearson("x", "y")).first() == (10, pytest.approx(-1))
