@@ -114,5 +114,5 @@ class CorrectedHistory:
         known = self.table.read_matching(keyed, "week").select(*key, "segment")
         replaced = broadcast_if_small(known.join(keyed.select(key).distinct(), key, "semi"))
         kept = self.table.read_matching(replaced, "segment").join(replaced, key, "anti")
-        arrived = extracts.one_row_per_key(keyed).join(replaced.withColumnRenamed("segment", "home"), key, "left")
+        arrived = extracts.greatest_per_key(keyed).join(replaced.withColumnRenamed("segment", "home"), key, "left")
         return extracts.union_all(kept, arrived.withColumn("segment", F.coalesce("home", "segment")))

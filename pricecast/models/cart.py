@@ -1,13 +1,12 @@
 """Least-squares trees on one region's rows; the step that a task of ``ensembles`` runs.
 
-Several trees grow together, one level per pass, so the work stays in array operations. A *sample* is one row as
-one tree sees it.
+Trees grow one level per pass, so the work stays in array operations. A forest's deep trees have many small nodes
+and find their cuts by sorting. Boosting's shallow trees have few large ones and keep a table per node and bin.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -78,22 +77,6 @@ class Bins:
         return (code > cut) | (code < self.first_of[cut])
 
 
-class Rules(NamedTuple):
-    """When a node may split. It tries each feature with probability ``feature_share``, and at least one."""
-
-    max_depth: int | None = None
-    min_split: int = 2
-    min_leaf: int = 1
-    min_gain: float = 0.0
-    feature_share: float = 1.0
-
-    def gain(self, left_deviation: np.ndarray, left_size: np.ndarray, size: np.ndarray) -> np.ndarray:
-        """The squared error that a split removes; 0 if it leaves too few rows on a side."""
-        balance = left_size * (size - left_size)
-        allowed = balance >= np.maximum(self.min_leaf * (size - self.min_leaf), 1)
-        return left_deviation * left_deviation * size * allowed / np.maximum(balance, 1)
-
-
 class Trees(NamedTuple):
     nodes: np.ndarray
     roots: np.ndarray
@@ -110,13 +93,17 @@ class Trees(NamedTuple):
 
     def leaves(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
         """The leaf that each tree (first axis) assigns to each row."""
-        cuts, lefts = self.nodes["cut"].astype(np.intp), self.nodes["left"].astype(np.intp)
-        reached = np.repeat(self.roots, codes.shape[1]).astype(np.intp)
-        sample, node, row = np.arange(len(reached)), reached, np.tile(np.arange(codes.shape[1]), len(self.roots))
-        while (cut := cuts[node]).any():
-            sample, node, row, cut = _keep(cut > 0, sample, node, row, cut)
-            node = reached[sample] = lefts[node] + bins.goes_right(codes, row, cut)
-        return reached.reshape(len(self.roots), codes.shape[1])
+        cuts, n_rows = self.nodes["cut"].astype(np.intp), codes.shape[1]
+        # Cut 0 sends every row right, so this makes a leaf its own child and rows need not be dropped each step.
+        lefts = np.where(cuts > 0, self.nodes["left"], np.arange(len(cuts)) - 1)
+        reached = np.repeat(self.roots, n_rows).astype(np.intp)
+        place, node, row = np.arange(len(reached)), reached, np.tile(np.arange(n_rows), len(self.roots))
+        while len(node):
+            for _ in range(2):
+                node = lefts[node] + bins.goes_right(codes, row, cuts[node])
+            reached[place] = node
+            place, node, row = _keep(cuts[node] > 0, place, node, row)
+        return reached.reshape(len(self.roots), n_rows)
 
     def values(self, min_split: int = 2) -> np.ndarray:
         """Each node's prediction, had nodes with fewer than ``min_split`` rows not been split."""
@@ -128,118 +115,182 @@ class Trees(NamedTuple):
         return values
 
 
-class _Samples(NamedTuple):
-    """The samples of the nodes that may split. ``deviation`` is the weighted distance from the node's mean."""
-
-    node: np.ndarray
-    codes: np.ndarray
-    weight: np.ndarray
-    deviation: np.ndarray
-
-
-def grow(
-    bins: Bins, codes: np.ndarray, target: np.ndarray, counts: np.ndarray, rules: Rules, rng: np.random.Generator
+def boosted_trees(
+    bins: Bins, codes: np.ndarray, target: np.ndarray, max_depth: int, min_gain: float, rate: float
+) -> Iterator[Trees]:
+    """Trees without end, each fitted to what the earlier ones left. The first carries the mean."""
+    rng, varying, n_bins = np.random.default_rng(0), _varying(codes), len(bins.feature_of)
+
+    def table_of(cells: np.ndarray, amounts: np.ndarray | None, n_nodes: int) -> np.ndarray:
+        repeated = None if amounts is None else np.tile(amounts, len(cells))
+        return np.bincount(cells.ravel(), repeated, n_nodes * n_bins).reshape(n_nodes, n_bins)
+
+    root_counts, offset, residual = table_of(varying, None, 1), target.mean(), target - target.mean()
+    while True:
+        tree, row, node, value = _Growth(bins, codes), np.arange(len(target)), np.zeros(len(target), np.intp), residual
+        tables, fitted = np.stack([root_counts, table_of(varying, value, 1)]), np.empty(len(target))
+        totals = np.array([[len(value)], [value.sum()]])
+        for depth in range(max_depth + 1):
+            step = rate * totals[1] / totals[0]
+            tree.add_level(totals[0], offset + step)
+            fitted[row] = step[node]
+            if depth == max_depth:
+                break
+            if depth:
+                # Only the smaller of two siblings is counted; the other one is what it leaves of their parent.
+                smaller = np.arange(0, len(step), 2) + (totals[0, ::2] > totals[0, 1::2])
+                own = np.flatnonzero(np.bincount(smaller, minlength=len(step)).astype(bool)[node])
+                cells = varying.take(row[own], 1, mode="clip") + node[own] // 2 * n_bins
+                counted = np.stack([table_of(cells, amounts, len(smaller)) for amounts in (None, value[own])])
+                tables = np.repeat(tables - counted, 2, axis=1)
+                tables[:, smaller] = counted
+            cut, gain, left = _cuts_by_table(bins, tables, totals, rng)
+            splits = gain > min_gain + _NOISE
+            if not splits.any():
+                break
+            node, row, value = tree.split(cut * splits, gain, node, row, value)
+            tables, totals = tables[:, splits], np.stack([left, totals - left], axis=2)[:, splits].reshape(2, -1)
+        # A shortened step removes this share of the error that the full step would.
+        yield tree.finished(gain_share=rate * (2 - rate))
+        offset, residual = 0.0, residual - fitted
+
+
+def bagged_trees(
+    bins: Bins,
+    codes: np.ndarray,
+    target: np.ndarray,
+    counts: np.ndarray,
+    rng: np.random.Generator,
+    min_split: int = 2,
+    min_leaf: int = 1,
+    feature_share: float = 1.0,
 ) -> Trees:
-    """Grow a tree for each row of ``counts``, which says how often the tree sees each row."""
-    node, row = np.divmod(np.flatnonzero(counts > 0), len(target))
-    weight = counts[counts > 0].astype(float)
-    varying = codes[np.ptp(codes, axis=1) > 0]
-    levels, gains, n_nodes = [], np.zeros(len(bins.features) + 1), 0
-    for depth in count():
+    """A full-depth tree for each row of ``counts``, which says how often the tree sees each row.
+
+    A node tries each feature with probability ``feature_share``, and at least one that varies in it.
+    """
+    trees, varying = _Growth(bins, codes), _varying(codes)
+    node, row = np.nonzero(counts)
+    weight = counts[node, row].astype(float)
+    while len(node):
         size, value = np.bincount(node, weight), target[row]
         mean = np.bincount(node, weight * value) / size
-        level = np.zeros(len(size), NODE)
-        level["size"], level["value"] = size, mean
-        levels.append(level)
-        n_nodes += len(level)
-        if depth == rules.max_depth:
-            break
-
+        trees.add_level(size, mean)
         deviation = weight * (value - mean[node])
-        may_split = (size >= max(rules.min_split, 2 * rules.min_leaf)) & (np.bincount(node, deviation**2) > _NOISE)
+        may_split = (size >= max(min_split, 2 * min_leaf)) & (np.bincount(node, deviation**2) > _NOISE)
         node, row, weight, deviation = _keep(may_split[node], node, row, weight, deviation)
-        samples = _Samples(node, varying.take(row, axis=1, mode="clip"), weight, deviation)
-        if not samples.codes.size:
-            break
-        is_dense = rules.feature_share == 1 and len(size) * len(bins.feature_of) <= 2 * samples.codes.size
-        cut, gain = (_cuts_by_table if is_dense else _cuts_by_sorting)(bins, samples, size, rules, rng)
-        cut[gain <= rules.min_gain + _NOISE] = 0
-        if not cut.any():
+        if not len(node) or not len(varying):
             break
-        gains += np.bincount(bins.feature_of[cut], gain, len(gains))
+        samples, tried = np.arange(len(node)), varying.take(row, 1, mode="clip")
+        if feature_share < 1:
+            samples, tried = _draw_features(bins, node, tried, len(size), feature_share, rng)
+        amounts = np.column_stack([weight, deviation])
+        cut, gain = _cuts_by_sorting(bins, node, amounts, samples, tried, size, min_leaf, rng)
+        node, row, weight = trees.split(cut * (gain > _NOISE), gain, node, row, weight)
+    return trees.finished()
+
+
+class _Growth:
+    """Trees under construction. Nodes are numbered within their level."""
+
+    def __init__(self, bins: Bins, codes: np.ndarray) -> None:
+        self.bins, self.codes, self.levels, self.gains = bins, codes, [], np.zeros(len(bins.features) + 1)
+
+    def add_level(self, size: np.ndarray, value: np.ndarray) -> None:
+        self.levels.append(np.zeros(len(size), NODE))
+        self.levels[-1]["size"], self.levels[-1]["value"] = size, value
+
+    def split(self, cut: np.ndarray, gain: np.ndarray, node: np.ndarray, *carried: np.ndarray) -> list[np.ndarray]:
+        """Split the newest level and move its samples down. ``carried`` starts with their rows."""
         left = 2 * np.cumsum(cut > 0) - 2
-        level["cut"], level["left"] = cut, n_nodes + left
+        self.levels[-1]["cut"], self.levels[-1]["left"] = cut, sum(map(len, self.levels)) + left
+        self.gains += np.bincount(self.bins.feature_of[cut], gain, len(self.gains))
+        node, *carried = _keep((cut > 0)[node], node, *carried)
+        return [left[node] + self.bins.goes_right(self.codes, carried[0], cut[node]), *carried]
 
-        node, row, weight = _keep((cut > 0)[node], node, row, weight)
-        node = left[node] + bins.goes_right(codes, row, cut[node])
-    return Trees(np.concatenate(levels, dtype=NODE), np.arange(len(counts)), gains[1:])
+    def finished(self, gain_share: float = 1.0) -> Trees:
+        nodes = np.frombuffer(bytearray().join(level.tobytes() for level in self.levels), NODE)
+        return Trees(nodes, np.arange(len(self.levels[0])), self.gains[1:] * gain_share)
 
 
 def _cuts_by_table(
-    bins: Bins, samples: _Samples, size: np.ndarray, rules: Rules, rng: np.random.Generator
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best cut and its gain, from a table of all nodes and bins. This suits few, large nodes."""
-    shape = len(size), len(bins.feature_of)
-    cells = (samples.node * shape[1] + samples.codes).ravel()
-    left_size, left_deviation = (
-        np.bincount(cells, np.tile(amounts, len(samples.codes)), shape[0] * shape[1]).reshape(shape)
-        for amounts in (samples.weight, samples.deviation)
-    )
-    # Over each numeric feature, weights add up to the node's size and deviations to zero.
-    numeric = np.s_[:, 1 : np.searchsorted(bins.feature_of, len(bins.numeric), "right")]
-    running = left_size[numeric].cumsum(axis=1)
-    left_size[numeric] = running - np.floor(running / size[:, None]) * size[:, None]
-    left_deviation[numeric] = left_deviation[numeric].cumsum(axis=1)
-    gain = rules.gain(left_deviation, left_size, size[:, None])
-    cut = (gain * _preference(bins, rng)).argmax(axis=1)
-    return cut, gain[np.arange(len(size)), cut]
+    bins: Bins, tables: np.ndarray, totals: np.ndarray, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best cut, its gain and its left side. Tables, totals and sides hold a count and a sum."""
+    left, start = tables.copy(), 1
+    for edges in bins.edges:
+        ranges = left[..., start : start + len(edges) + 1]
+        ranges.cumsum(axis=2, out=ranges)
+        start += len(edges) + 1
+    size, total = totals[..., None]
+    gain = _gain(left[1] - left[0] * (total / size), left[0], size, min_leaf=1)
+    node, cut = np.arange(len(size)), (gain * _preference(bins, rng)).argmax(axis=1)
+    return cut, gain[node, cut] * (cut > 0), left[:, node, cut]
 
 
 def _cuts_by_sorting(
-    bins: Bins, samples: _Samples, size: np.ndarray, rules: Rules, rng: np.random.Generator
+    bins: Bins,
+    node: np.ndarray,
+    amounts: np.ndarray,
+    samples: np.ndarray,
+    tried: np.ndarray,
+    size: np.ndarray,
+    min_leaf: int,
+    rng: np.random.Generator,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The same from the occupied cells of that table alone. This suits many nodes, or few tried features."""
-    bin_bits, sample_bits = len(bins.feature_of).bit_length(), len(samples.node).bit_length()
+    """Each node's best cut and its gain, among the ``tried`` bins of its ``samples``.
+
+    ``amounts`` holds each sample's weight and its weighted distance from the node's mean.
+    """
+    bin_bits, sample_bits = len(bins.feature_of).bit_length(), len(node).bit_length()
     # Node, bin and sample share one integer, because sorting values is much faster than sorting indexes.
-    keys, codes = samples.node << (bin_bits + sample_bits) | np.arange(len(samples.node)), samples.codes
-    if rules.feature_share < 1:
-        tried = np.flatnonzero(_is_tried(bins, samples, len(size), rules.feature_share, rng))
-        keys, codes = keys[tried % len(keys)], codes.ravel()[tried]
-    entries = (codes << sample_bits | keys).ravel()
+    entries = (tried << sample_bits | (node[samples] << (bin_bits + sample_bits) | samples)).ravel()
     entries.sort()
-    cells = entries >> sample_bits
-    ends = np.flatnonzero(_is_last(cells))
-    cells = cells[ends]
+    ends = np.flatnonzero(_is_last(entries >> sample_bits))
+    cells = entries[ends] >> sample_bits
     node, cut = cells >> bin_bits, cells & (2**bin_bits - 1)
 
-    amounts = np.column_stack([samples.weight, samples.deviation]).view(complex).ravel()
-    left = amounts.take(entries & (2**sample_bits - 1)).cumsum().take(ends)
+    # As complex numbers, both amounts are gathered and summed in one pass.
+    left = amounts.view(complex).take(entries & (2**sample_bits - 1)).cumsum().take(ends)
     ends_feature = _is_last(cells - cut + bins.first_of[cut])
     last = np.flatnonzero(ends_feature)
     left[last[0] + 1 :] -= np.repeat(left[last[:-1]], np.diff(last))
-    gain = rules.gain(left.imag, left.real, size[node])
+    gain = _gain(left.imag, left.real, size[node], min_leaf) * _preference(bins, rng)[cut]
 
-    score, best = gain * _preference(bins, rng)[cut], np.zeros(len(size))
-    np.maximum.at(best, node, score)
-    chosen = np.flatnonzero(score == best[node])
-    cuts = np.zeros(len(size), np.intp)
+    best, cuts = np.zeros(len(size)), np.zeros(len(size), np.intp)
+    np.maximum.at(best, node, gain)
+    chosen = np.flatnonzero(gain == best[node])
     # A numeric cut moves to the middle of the bins that are empty in this node.
     cuts[node[chosen]] = (cut[chosen] + cut[chosen + ~ends_feature[chosen]]) // 2
     return cuts, best
 
 
-def _is_tried(bins: Bins, samples: _Samples, n_nodes: int, share: float, rng: np.random.Generator) -> np.ndarray:
-    """Which codes belong to a feature that their node tries: those with a high lot, or the highest that varies.
+def _draw_features(
+    bins: Bins, node: np.ndarray, codes: np.ndarray, n_nodes: int, share: float, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Sample and bin of each code whose feature has a high lot in its node, or the highest of those that vary.
 
     A node's lot for a feature is a hash of the two, so no table of all nodes and features is needed.
     """
     feature_keys, node_keys = (rng.integers(2**32, size=n, dtype=np.uint32) | 1 for n in (len(bins.features), n_nodes))
-    lots = np.append(np.uint32(0), feature_keys)[bins.feature_of][samples.codes] * node_keys[samples.node]
+    lots = np.append(np.uint32(0), feature_keys)[bins.feature_of].take(codes, mode="clip") * node_keys[node]
     witness, top_lot = np.zeros(n_nodes, np.intp), np.zeros(n_nodes, np.uint32)
-    witness[samples.node] = np.arange(len(samples.node))
-    other_codes, other_lots = (array.take(witness[samples.node], 1, mode="clip") for array in (samples.codes, lots))
-    np.maximum.at(top_lot, samples.node, (np.maximum(lots, other_lots) * (samples.codes != other_codes)).max(axis=0))
-    return lots >= np.minimum(top_lot, int((1 - share) * 2**32))[samples.node]
+    witness[node] = np.arange(len(node))
+    other_codes, other_lots = (array.take(witness[node], 1, mode="clip") for array in (codes, lots))
+    np.maximum.at(top_lot, node, (np.maximum(lots, other_lots) * (codes != other_codes)).max(axis=0))
+    places = np.flatnonzero(lots >= np.minimum(top_lot, int((1 - share) * 2**32))[node])
+    return places % len(node), codes.ravel()[places]
+
+
+def _gain(left_deviation: np.ndarray, left_size: np.ndarray, size: np.ndarray, min_leaf: int) -> np.ndarray:
+    """The squared error that a split removes; 0 if it leaves too few rows on a side."""
+    right_size = size - left_size
+    allowed = np.minimum(left_size, right_size) >= min_leaf
+    return left_deviation * left_deviation * size * allowed / np.maximum(left_size * right_size, 1)
+
+
+def _varying(codes: np.ndarray) -> np.ndarray:
+    return codes[np.ptp(codes, axis=1) > 0]
 
 
 def _preference(bins: Bins, rng: np.random.Generator) -> np.ndarray:

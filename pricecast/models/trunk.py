@@ -6,8 +6,10 @@ nodes of a level, in all folds, share those three steps. The leaves are *regions
 its path of ``L`` and ``R`` turns, in which tasks grow the rest of the trees.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ _LEAST_SHARE = 0.1
 # Bins widen with the value and are 0.4% of it wide, so no pass over the rows is needed to choose them.
 _BINS_PER_E_FOLD = 256
 _HASH_BINS = 2**14
+# The rows that are still on their way down are stored this often; in between, their few joins are repeated.
+_LEVELS_PER_STAGE = 5
 
 
 @dataclass(frozen=True)
@@ -45,23 +49,27 @@ class Trunk:
         numeric, roots = frame.encoding.numeric, [frame.only(fold.train) for fold in folds]
         if all(root.n_rows <= limit for root, limit in zip(roots, max_rows)):
             return cls(numeric)
-        limit, carried = per_fold(max_rows, "bigint"), ["fold", *ROW_KEY, "price", *numeric]
+        limit, carried = per_fold(max_rows, "bigint"), ["fold", *ROW_KEY, "price"]
         rows = assign_folds(frame.rows, [Fold(fold.train, ()) for fold in folds]).select(
             *carried,
+            _bins(numeric).alias("bins"),
             F.lit("").alias("region"),
             per_fold([root.n_rows for root in roots], "bigint").alias("size"),
             per_fold([root.mean_price for root in roots], "double").alias("mean"),
         )
-        rows, bins, levels = rows.where(F.col("size") > limit), _bins(numeric), []
-        child = F.when(_turns_left(), F.col("left")).otherwise(F.col("right"))
-        while True:
-            binned = rows.withColumn("bins", bins)
-            splits = Lookup.of(_best_splits(binned, frame.encoding))
+        # A region is the child of a node above the limit, so there cannot be more of them than this.
+        most_regions = math.ceil(sum(root.n_rows / n for root, n in zip(roots, max_rows)) / _LEAST_SHARE)
+        child, levels = F.when(_turns_left(), F.col("left")).otherwise(F.col("right")), []
+        for depth in count(1):
+            rows = rows.where(F.col("size") > limit)
+            if depth % _LEVELS_PER_STAGE == 0:
+                rows = materialize(rows)
+            splits = Lookup.of_at_most(most_regions, _best_splits(rows, frame.encoding))
             levels.append(splits.rows.select(SPLITS.names))
             if splits.rows.where(F.greatest("left.size", "right.size") > limit).isEmpty():
-                return cls(numeric, Lookup.of(union_all(*levels)), len(levels))
-            moved = splits.join_to(binned, _NODE, F.struct(*ROW_KEY)).withColumn("child", child)
-            rows = materialize(moved.select(*carried, "child.*").where(F.col("size") > limit))
+                return cls(numeric, Lookup.of_at_most(most_regions, union_all(*levels)), depth)
+            moved = splits.join_to(rows, _NODE, F.struct(*ROW_KEY)).withColumn("child", child)
+            rows = moved.select(*carried, "bins", "child.*")
 
     def route(self, rows: DataFrame) -> DataFrame:
         """Add the ``region`` of model rows that have a ``fold``."""

@@ -39,22 +39,25 @@ def union_all(*extracts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), extracts)
 
 
+def greatest_per_key(quotes: DataFrame) -> DataFrame:
+    """Of the quotes that share a key, the greatest: column by column, null lowest.
+
+    The order of the input therefore never matters. Copies of a key are reduced before the shuffle.
+    """
+    values = [name for name in quotes.columns if name not in QUOTE_KEY]
+    winners = quotes.groupBy(*QUOTE_KEY).agg(F.max(F.struct(*values)).alias("_winner"))
+    return winners.select(*QUOTE_KEY, "_winner.*").select(*quotes.columns)
+
+
 def one_row_per_key(quotes: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Of the quotes that share a key, which must have no null, the greatest: column by column, null lowest.
+    """:func:`greatest_per_key` for a large table whose keys have no null and seldom repeat.
 
-    The order of the input therefore never matters. Repeated keys are found from the key columns alone. If they
-    are few enough to broadcast, the wide rows of all other keys are not shuffled.
+    Repeated keys are found from the key columns alone. If they are few enough to broadcast, the wide rows of all
+    other keys are not shuffled.
     """
     key = list(QUOTE_KEY)
     repeated = Lookup.of(quotes.groupBy(key).count().where(F.col("count") > 1).select(key), broadcast_limit)
     if not repeated.is_small:
-        return _greatest_per_key(quotes)
+        return greatest_per_key(quotes)
     single, contested = (quotes.join(F.broadcast(repeated.rows), key, how) for how in ("anti", "semi"))
-    return union_all(_greatest_per_key(contested), single).select(*quotes.columns)
-
-
-def _greatest_per_key(quotes: DataFrame) -> DataFrame:
-    """Copies of a key are reduced before the shuffle."""
-    values = [name for name in quotes.columns if name not in QUOTE_KEY]
-    winners = quotes.groupBy(*QUOTE_KEY).agg(F.max(F.struct(*values)).alias("_winner"))
-    return winners.select(*QUOTE_KEY, "_winner.*").select(*quotes.columns)
+    return union_all(greatest_per_key(contested), single).select(*quotes.columns)

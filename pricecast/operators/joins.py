@@ -12,6 +12,7 @@ from pricecast.sources.scratch import materialize, stored_bytes
 # Measured on Parquet files, like Spark's own threshold of 10 MiB.
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 PIECE = "_piece"
+_MAX_LITERAL_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,13 @@ class Lookup:
         stored = materialize(rows)
         return cls(stored, stored_bytes(stored) <= broadcast_limit)
 
+    @classmethod
+    def of_at_most(cls, n_rows: int, rows: DataFrame) -> "Lookup":
+        """As :meth:`of` for narrow rows whose number has a known bound. A few become literals and need no files."""
+        if n_rows > _MAX_LITERAL_ROWS:
+            return cls.of(rows)
+        return cls(rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema), is_small=True)
+
     def join_to(self, facts: DataFrame, keys: Sequence[str], spread_by: Column | str, how: str = "inner") -> DataFrame:
         """An inner or left join that holds up when one key owns a large share of the facts.
 

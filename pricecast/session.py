@@ -9,14 +9,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# These change no result and can be set on a running session.
+_TUNING = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Quotes compress to a few bytes each, so tasks sized by Spark's usual minimums would leave cores idle.
+    "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Writing a few partitions side by side saves sorting every row by its partition first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Writing a few partitions side by side saves sorting every row by its partition first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Lets glibc keep 64 MiB of freed memory, so that model tasks do not fault in every temporary array anew.
     "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),
@@ -25,7 +30,15 @@ _SETTINGS = {
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """The application's session. Master, memory and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName("pricecast").config(map=_SETTINGS | dict(settings or {})).getOrCreate()
+    return tuned(SparkSession.builder.appName("pricecast").config(map=_SETTINGS | dict(settings or {})).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Give the session the library's performance settings, except those for which it has a value of its own."""
+    for key, value in _TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,7 +47,6 @@ def local_session(cores: int | str = "*", settings: Mapping[str, str] | None = N
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.sql.files.openCostInBytes": "128k",
         "spark.ui.showConsoleProgress": "false",
     }
     return get_session(local | dict(settings or {}))

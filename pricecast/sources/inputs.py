@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from pricecast.functions.text import to_type
+from pricecast.session import tuned
 from pricecast.sources import filesystem, schemas
 from pricecast.sources.formats import CSV, PARQUET, FileFormat
 from pricecast.sources.outputs import OutputTable
@@ -30,8 +31,11 @@ TABLE_SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return PARQUET.read(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    """The table ``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
+
+    Ready-made queries start here, so this is also where a session that was made elsewhere gets :func:`tuned`.
+    """
+    return PARQUET.read(tuned(spark), f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
 def read_location(spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET) -> DataFrame:
@@ -60,7 +64,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of :func:`read_table` as a stream."""
-    return stream_files(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
+    return stream_files(tuned(spark), f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name])
 
 
 def stream_files(

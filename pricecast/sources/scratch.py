@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from posixpath import dirname
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pricecast.sources import filesystem
 
@@ -42,3 +46,9 @@ def stored_bytes(materialized: DataFrame) -> int:
     """The size of the files behind a result of :func:`materialize`."""
     files = materialized.inputFiles()
     return filesystem.total_bytes(materialized.sparkSession, unquote(dirname(files[0]))) if files else 0
+
+
+def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows in one partition. Handed over as Arrow, they are part of the plan and need no Python task."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from pricecast.session import tuned
 from pricecast.sources.formats import FORMATS
 from pricecast.sources.inputs import read_lines, read_location
 from pricecast.sources.outputs import OutputTable, publish
@@ -76,6 +77,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_tuning_leaves_a_sessions_own_settings_alone(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", "4m")
+    assert tuned(session).conf.get("spark.sql.files.openCostInBytes") == "4m"
+    assert session.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -11,7 +11,7 @@ from pricecast.models.trunk import SERIES_HASH, Trunk
 from pricecast.operators.features import ROW_KEY, FeatureFrame
 from pricecast.operators.splits import Fold, assign_folds
 from pricecast.providers import A
-from tests.builders import frame_of, market, quote, to_pandas
+from tests.builders import frame_of, market, quote, to_pandas, tuples
 
 MAX_ROWS = [250, 10_000, 600]
 
@@ -69,6 +69,13 @@ def test_a_trunk_too_large_to_broadcast_routes_the_same(frame, folds, trunk, rou
     pd.testing.assert_series_equal(regions, routed["region"])
 
 
+def test_a_trunk_with_too_many_splits_for_literals_is_the_same(frame, folds, trunk, monkeypatch):
+    monkeypatch.setattr("pricecast.operators.joins._MAX_LITERAL_ROWS", 0)
+    monkeypatch.setattr("pricecast.models.trunk._LEVELS_PER_STAGE", 2)
+    stored = Trunk.learn(frame, folds, MAX_ROWS).splits.rows
+    assert stored.inputFiles() and tuples(stored, "*") == tuples(trunk.splits.rows, "*")
+
+
 def test_cities_that_no_feature_tells_apart_are_split_by_series(spark):
     quotes = [quote(0, float(number % 7), f"city {number}") for number in range(100)]
     frame = FeatureFrame.build(frame_of(spark, quotes, A.quote_schema), A)
