@@ -1,7 +1,6 @@
 """The command line: ``python -m pricecast <job> ...``, or this package's ``__main__.py`` under spark-submit."""
 
-import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -24,7 +23,7 @@ from pricecast.models.guess import guess_prices
 from pricecast.operators.features import FeatureFrame
 from pricecast.operators.serving import look_up, overlay
 from pricecast.operators.splits import holdout
-from pricecast.plans import features, ingestion, models, profiles, quality, series, serving, streams, weather
+from pricecast.plans.catalogue import QUERIES, overview
 from pricecast.providers import PROVIDERS, A, B
 from pricecast.session import get_session
 from pricecast.sources import schemas
@@ -37,13 +36,6 @@ from pricecast.streaming.documents import DocumentStore
 from pricecast.streaming.hourly import ClosedHours, ForecastTracker, HourlyPrices
 from pricecast.streaming.quotes import QuoteFeed
 
-QUERIES = {
-    name: function
-    for module in (ingestion, quality, weather, profiles, series, features, models, serving, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 # An option without a default is required.
 _OPTIONS = {
     "batch-bytes": {"default": None, "type": int, "help": "most input to take per batch; by default, all that is new"},
@@ -61,7 +53,7 @@ _OPTIONS = {
     "label": {"help": "name of the extract; using a name again replaces that extract"},
     "mid-week": {"default": False, "action": "store_true", "help": "set the unfinished last week aside"},
     "model": {"help": "location of a saved model, such as <output of a model run>/models/forest"},
-    "name": {"choices": QUERIES, "metavar": "NAME", "help": f"one of {', '.join(QUERIES)}"},
+    "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
     "output": {"help": "output folder"},
     "polls-a": {"help": "location of provider A's polls"},
     "polls-b": {"help": "location of provider B's polls"},
@@ -82,6 +74,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     jobs = parser.add_subparsers(required=True, metavar="JOB")
     for name, (command, options) in _COMMANDS.items():
         job = jobs.add_parser(name, help=command.__doc__, description=command.__doc__)
+        if command is _query:
+            job.epilog, job.formatter_class = overview(), RawDescriptionHelpFormatter
         job.set_defaults(command=command)
         for option in options:
             job.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])

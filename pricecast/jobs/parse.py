@@ -28,9 +28,9 @@ def parse_exports(lines: DataFrame, provider: Provider, output_dir: str) -> Pars
     """Flatten a provider's JSON-lines exports: A's into rows still to be cleaned, B's straight into quotes."""
     own = _tagged(_on_all_cores(lines)).where(F.col("file_name").startswith(provider.code))
     reason = documents.rejection_reason(F.col(provider.code), provider).alias("reason")
-    judged = documents.with_document(own, provider).select(*own.columns, reason, f"{provider.code}.*")
+    checked = documents.with_document(own, provider).select(*own.columns, reason, f"{provider.code}.*")
     flatten = quotes.flatten_a if provider is A else quotes.quotes_b
-    rows = flatten(_text_of_rejects_only(judged), keep=[*_ORIGIN, *_REJECTION], outer=True)
+    rows = flatten(_text_of_rejects_only(checked), keep=[*_ORIGIN, *_REJECTION], outer=True)
     return _store(rows, f"{output_dir}/parsed_{provider.code}")
 
 

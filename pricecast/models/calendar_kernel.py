@@ -10,12 +10,15 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from pricecast.functions.clock import HOURS_PER_WEEK
 from pricecast.models.tasks import by_keys
+from pricecast.operators.splits import with_halves
 from pricecast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
+from pricecast.sources.scratch import materialize
 
 _RESULT = record(
     n_train=LONG,
@@ -26,6 +29,7 @@ _RESULT = record(
     in_sample_mse=DOUBLE,
     out_of_sample_mse=DOUBLE,
     dummy_mse=DOUBLE,
+    fitted=ArrayType(DOUBLE),
 )
 _MAX_STEPS = 5000
 # Iteration stops once no fitted price moves or misses its constraint by more than this many dollars.
@@ -48,7 +52,15 @@ class CalendarSearch:
 
         The winner has the best mean R-squared when consecutive blocks of the first half take turns to test.
         """
+        return self._fit(series, keys).drop("fitted")
 
+    def predictions(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Every hour of the series that :meth:`run` scores, with its half as ``role`` and the winner's ``y_pred``."""
+        series = materialize(series)
+        hours = with_halves(series, keys).join(self._fit(series, keys).select(*keys, "fitted"), list(keys))
+        return hours.select(*keys, "hour_start", "role", "price", F.get("fitted", _slot()).alias("y_pred"))
+
+    def _fit(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
         def tune_series(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
             if len(hours) < self.min_hours:
                 return pd.DataFrame()
@@ -56,7 +68,7 @@ class CalendarSearch:
             result = self._tune(in_time["slot"].to_numpy(), in_time["price"].to_numpy())
             return pd.DataFrame([(*key, *result)], columns=[*keys, *_RESULT.names])
 
-        slotted = series.withColumn("slot", F.weekday("hour_start") * 24 + F.hour("hour_start"))
+        slotted = series.withColumn("slot", _slot())
         return by_keys(slotted, *keys).applyInPandas(tune_series, record(series.select(*keys).schema, _RESULT))
 
     def _tune(self, slot: np.ndarray, price: np.ndarray) -> tuple:
@@ -77,7 +89,12 @@ class CalendarSearch:
         fitted = fit_slots(kernels[best], costs[best], self.epsilon, slot[:n_train], price[:n_train])[0]
         inside, outside = np.split((fitted[slot] - price) ** 2, [n_train])
         dummy = np.mean((price[n_train:] - price[:n_train].mean()) ** 2)
-        return len(inside), len(outside), *grid[best[0]], inside.mean(), outside.mean(), dummy
+        return len(inside), len(outside), *grid[best[0]], inside.mean(), outside.mean(), dummy, fitted
+
+
+def _slot() -> Column:
+    """The hour of the week, counted from Monday."""
+    return F.weekday("hour_start") * 24 + F.hour("hour_start")
 
 
 def indicators(slot: np.ndarray) -> np.ndarray:

@@ -90,9 +90,19 @@ def correlations_with(quotes: DataFrame, target: str) -> DataFrame:
     named = _for_every_index(scored, len(names), zero="n_pairs").select(
         _label(names).alias("variable"), "n_pairs", "correlation"
     )
-    # This window holds one row per column.
-    strongest_first = Window.orderBy(F.round("correlation", 6).desc_nulls_last(), "variable")
-    return named.withColumn("position", F.row_number().over(strongest_first))
+    return rank_correlations(named)
+
+
+def correlations_by(rows: DataFrame, keys: Sequence[str], variables: Sequence[str], target: str) -> DataFrame:
+    """Per keys and ``variable``, its correlation with the target column."""
+    long = rows.where(not_null(target)).unpivot([*keys, target], list(variables), "variable", "value")
+    return long.groupBy(*keys, "variable").agg(*pearson(F.col("value"), F.col(target)))
+
+
+def rank_correlations(correlations: DataFrame, *keys: str) -> DataFrame:
+    """Add ``position``, greatest correlation first. The window holds one row per variable."""
+    greatest_first = Window.partitionBy(*keys).orderBy(F.round("correlation", 6).desc_nulls_last(), "variable")
+    return correlations.withColumn("position", F.row_number().over(greatest_first))
 
 
 def head_and_tail(rows: DataFrame, n: int = 5) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecast.functions import clock
-from pricecast.functions.columns import not_null, pearson
+from pricecast.functions.columns import not_null
 from pricecast.operators.extracts import union_all
 from pricecast.operators.joins import Lookup, lookup_join
+from pricecast.operators.summaries import correlations_by
+from pricecast.session import shuffle_width
 from pricecast.sources.schemas import WEATHER_DAY, WEATHER_HOUR, WEATHER_READINGS
 from pricecast.sources.scratch import materialize
 
@@ -55,7 +57,9 @@ def weather_table(documents: DataFrame) -> DataFrame:
     key = ["city", "date"]
     hours = hourly_weather(documents).withColumn("date", F.col("hourly_time").cast("date"))
     days = Lookup.of(daily_weather(documents).withColumn("date", F.col("daily_time").cast("date")))
-    paired = days.join_to(hours, key, spread_by="weather_id", how="left").drop("weather_id")
+    # Fetches of one day multiply, so they are dealt out even where the summaries are broadcast.
+    dealt = hours.repartition(shuffle_width(documents.sparkSession), "weather_id")
+    paired = days.join_to(dealt, key, spread_by="weather_id", how="left").drop("weather_id")
     return union_all(paired, days.rows.join(hours.select(key).distinct(), key, "anti"))
 
 
@@ -87,10 +91,8 @@ def with_weather(panel: DataFrame, documents: DataFrame) -> DataFrame:
 
 def reading_correlations(pairs: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
     """Per keys and weather reading, the correlation with the price over the rows of :func:`with_weather`."""
-    readings = [F.col(f"hourly_{name}").alias(name) for name in WEATHER_READINGS.names]
-    priced = pairs.where(not_null(price)).select(*keys, price, *readings)
-    long = priced.unpivot([*keys, price], WEATHER_READINGS.names, "reading", "value")
-    return long.groupBy(*keys, "reading").agg(*pearson(F.col("value"), F.col(price)))
+    readings = pairs.withColumnsRenamed({f"hourly_{name}": name for name in WEATHER_READINGS.names})
+    return correlations_by(readings, keys, WEATHER_READINGS.names, price).withColumnRenamed("variable", "reading")
 
 
 def snowiest_day(pairs: DataFrame, price: str, measures: Sequence[str]) -> DataFrame:

@@ -90,6 +90,12 @@ def default_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def training_window_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the past a forest should learn from: one, two or three weeks, scored before the holdout."""
+    frame = build_frame(spark, data_dir)
+    return selection.compare_windows(TreeLearner(frame), Forest(), holdout(frame.weeks).train, max_weeks=3)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by how much a forest fitted on the training weeks relies on them."""
     frame = build_frame(spark, data_dir)
@@ -167,6 +173,12 @@ def kernel_calendar_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return CalendarSearch().run(series, ["city"])
 
 
+def kernel_calendar_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's hourly standard price beside what its tuned calendar model predicts, in and out of sample."""
+    series = hourly_prices(standard_quotes(spark, data_dir), ["city"], A.price_column)
+    return CalendarSearch().predictions(series, ["city"])
+
+
 def arx_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Autoregressions of order 0 to 5 with covariates for each of provider A's series, compared by AIC."""
     model = Autoregression(A.covariates)

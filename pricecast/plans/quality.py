@@ -31,7 +31,7 @@ documents AS (
     SELECT line_id, city, len(products) * len(times) * len(prices) > 0 AS has_lists FROM documents_a
     UNION ALL SELECT line_id, city, len(cost) * len(eta) * len(ridetypes) > 0 FROM documents_b
 ),
-judged AS (
+checked AS (
     SELECT line_id, file_name,
         CASE WHEN file_name[1] NOT IN ('a', 'b') THEN 'unknown_provider'
             WHEN documents.line_id IS NULL THEN 'malformed'
@@ -40,7 +40,7 @@ judged AS (
     FROM export_lines LEFT JOIN documents USING (line_id)
 )
 SELECT line_id, file_name, reason, city, count(*) OVER (PARTITION BY file_name, reason) AS n_same, n_lines
-FROM judged WHERE line_id NOT IN (SELECT id FROM new_quotes_a UNION SELECT id FROM new_quotes_b)"""
+FROM checked WHERE line_id NOT IN (SELECT id FROM new_quotes_a UNION SELECT id FROM new_quotes_b)"""
 
 
 def route_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pricecast.functions.clock import REPORT_OFFSET_HOURS
 from pricecast.functions.columns import steady_mean
 from pricecast.jobs.weather import publish_weather
-from pricecast.operators import weather
+from pricecast.operators import summaries, weather
 from pricecast.operators.panels import by_hour, hourly_panel
 from pricecast.plans.parameters import WEATHER_DATES
-from pricecast.plans.shared import REPORT_HOUR_SQL, SERIES_A, means_sql, read_quotes, standard_quotes
+from pricecast.plans.shared import REPORT_HOUR_SQL, SERIES_A, read_quotes, standard_quotes
 from pricecast.providers import A
 from pricecast.sources.inputs import read_table
 from pricecast.sources.schemas import WEATHER_READINGS
@@ -23,6 +23,10 @@ _MEASURES = [
     "trip_duration",
 ]
 _READINGS = [f"hourly_{name}" for name in WEATHER_READINGS.names]
+_INFLUENCES = [name for name in _MEASURES + _READINGS if name != A.price_column]
+_STEADY_MEANS_SQL = ", ".join(
+    f"if(min({name}) < max({name}), avg({name}), min({name})) AS {name}" for name in _MEASURES
+)
 
 _WEATHER_CTE = f"""
 weather_hours AS (
@@ -37,7 +41,7 @@ weather_hours AS (
 ),
 pairs AS (
     SELECT * FROM (
-        SELECT city, display_name, {REPORT_HOUR_SQL} AS hourly_time, {means_sql(*_MEASURES)}
+        SELECT city, display_name, {REPORT_HOUR_SQL} AS hourly_time, {_STEADY_MEANS_SQL}
         FROM quotes_a WHERE display_name IS NOT NULL GROUP BY ALL
     )
     JOIN weather_hours USING (city, hourly_time)
@@ -81,7 +85,7 @@ GROUP BY ALL"""
 
 def weather_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hour's mean price, wait, surge and trip beside that hour's weather."""
-    pairs = weather.with_weather(hourly_panel(read_quotes(spark, data_dir), A), _documents(spark, data_dir))
+    pairs = weather.with_weather(hourly_panel(read_quotes(spark, data_dir), A, _MEASURES), _documents(spark, data_dir))
     return pairs.select(*SERIES_A, "hourly_time", "weather_id", *_MEASURES, *_READINGS)
 
 
@@ -111,20 +115,46 @@ GROUP BY ALL"""
 
 def storm_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard product's price, wait and surge through each city's snowiest day."""
-    pairs = weather.with_weather(hourly_panel(standard_quotes(spark, data_dir), A), _documents(spark, data_dir))
+    hours = hourly_panel(standard_quotes(spark, data_dir), A, _MEASURES)
+    pairs = weather.with_weather(hours, _documents(spark, data_dir))
     return weather.snowiest_day(pairs, A.price_column, ["pickup_estimate", "surge_multiplier", "trip_duration"])
 
 
-STORM_DAY_PROFILE_SQL = f"""
-WITH {_WEATHER_CTE},
+_STORM_CTE = f"""{_WEATHER_CTE},
 storm AS (
     SELECT *, coalesce(hourly_precip_accumulation, 0) AS snow FROM pairs
     WHERE display_name = 'orvoGO' AND avg_price_est IS NOT NULL
     QUALIFY CAST(hourly_time AS DATE)
         = first(CAST(hourly_time AS DATE)) OVER (PARTITION BY city ORDER BY snow DESC, hourly_time)
-)
+)"""
+
+STORM_DAY_PROFILE_SQL = f"""
+WITH {_STORM_CTE}
 SELECT city, hourly_time, avg_price_est,
     avg_price_est / nullif(max(avg_price_est) OVER (PARTITION BY city), 0) AS percent_price,
     pickup_estimate, surge_multiplier, trip_duration, hourly_precip_probability AS precip_probability,
     snow AS precip_accumulation
 FROM storm"""
+
+
+def storm_day_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip, surge and weather ranked by how closely they follow the standard price on each city's snowiest day."""
+    means = [steady_mean(name).alias(name) for name in _MEASURES]
+    hours = by_hour(standard_quotes(spark, data_dir), ["city"], means, REPORT_OFFSET_HOURS)
+    storms = weather.snowiest_day(weather.with_weather(hours, _documents(spark, data_dir)), A.price_column, _INFLUENCES)
+    return summaries.rank_correlations(summaries.correlations_by(storms, ["city"], _INFLUENCES, A.price_column), "city")
+
+
+STORM_DAY_CORRELATIONS_SQL = f"""
+WITH {_STORM_CTE},
+scored AS (
+    SELECT city, variable, count(x) AS n_pairs,
+        CASE WHEN count(DISTINCT x) > 1 AND count(DISTINCT y + 0 * x) > 1 THEN corr(x, y) END AS correlation
+    FROM (
+        SELECT city, avg_price_est AS y, unnest({_INFLUENCES}) AS variable, unnest([{", ".join(_INFLUENCES)}]) AS x
+        FROM storm
+    )
+    GROUP BY ALL
+)
+SELECT *, row_number() OVER (PARTITION BY city ORDER BY round(correlation, 6) DESC NULLS LAST, variable) AS position
+FROM scored"""

@@ -40,6 +40,8 @@ CSV = FileFormat(
         **_MICROSECONDS,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # A file whose values may hold line breaks cannot be split between tasks, so files are kept small.
+        "maxRecordsPerFile": "250000",
     },
 )
 

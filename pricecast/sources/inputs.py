@@ -68,7 +68,11 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_files(
-    spark: SparkSession, path: str, schema: StructType, file_format: FileFormat = PARQUET, batch_bytes: int | None = None
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    file_format: FileFormat = PARQUET,
+    batch_bytes: int | None = None,
 ) -> DataFrame:
     """A stream of the files that arrive in a folder, oldest first, or of one single file.
 

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from pricecast.cli import QUERIES
 from pricecast.operators import documents, quotes
+from pricecast.plans.catalogue import QUERIES
 from pricecast.plans.shared import read_polls, read_spellings
 from pricecast.providers import A, B
 from pricecast.sources.inputs import read_table

@@ -4,7 +4,7 @@ import inspect
 
 import pytest
 
-from pricecast.cli import QUERIES
+from pricecast.plans.catalogue import QUERIES
 from tests.compare import assert_same_rows, run_sql
 
 SQL = {

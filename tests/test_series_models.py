@@ -207,3 +207,11 @@ def test_the_calendar_search_equals_a_plain_one_and_never_sees_the_test_half(spa
     assert found.dummy_mse == pytest.approx(np.mean((rush[300:] - rush[:300].mean()) ** 2))
     chosen = ["cost", "kernel", "gamma", "in_sample_mse"]
     pd.testing.assert_frame_equal(usual[chosen], doubled[chosen])
+
+
+def test_calendar_predictions_add_up_to_the_errors_of_the_search(spark, market_dir):
+    rows = to_pandas(queries.kernel_calendar_predictions(spark, market_dir)).eval("square = (price - y_pred) ** 2")
+    halves = rows.pivot_table("square", "city", "role", ["count", "mean"])
+    scores = to_pandas(queries.kernel_calendar_search(spark, market_dir), "city")
+    assert halves.index.tolist() == ["ash", "elm", "oak", "wave", "yew"]
+    np.testing.assert_allclose(halves, scores[["n_test", "n_train", "out_of_sample_mse", "in_sample_mse"]])
