@@ -1,5 +1,6 @@
 """The command line: ``python -m pricecast <job> ...``, or this package's ``__main__.py`` under spark-submit."""
 
+import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricecast.functions.clock import WEEKDAYS, Period
+from pricecast.functions.clock import WEEKDAYS, Period, before_report_date
 from pricecast.jobs import parse
 from pricecast.jobs.export import export_polls
 from pricecast.jobs.forecast import publish_arima
@@ -62,6 +63,7 @@ _OPTIONS = {
     "routes": {"help": "location of the routes"},
     "spellings": {"default": None, "help": "location of provider A's product spellings"},
     "start": {"type": date.fromisoformat, "help": "date on whose report-clock midnight the period starts"},
+    "until": {"default": None, "type": date.fromisoformat, "help": "leave out quotes from this report-clock date on"},
     "weekday": {"type": str.lower, "choices": WEEKDAYS},
 }
 
@@ -86,6 +88,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.end < args.start:
             parser.error("--end is before --start")
         args.period = Period(args.start, args.end)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("pricecast").setLevel(logging.INFO)
     args.command(get_session(), args)
 
 
@@ -109,8 +113,9 @@ def _forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
     return read_location(spark, args.forecasts, schemas.PUBLISHED_FORECASTS)
 
 
-def _frame(spark: SparkSession, args: Namespace) -> FeatureFrame:
-    return FeatureFrame.build(_input(spark, args, args.provider.quote_schema), args.provider)
+def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
+    quotes = _input(spark, args, args.provider.quote_schema)
+    return quotes.where(before_report_date(F.col("record_time"), args.until)) if args.until else quotes
 
 
 def _arriving_polls(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -184,32 +189,32 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     CorrectedHistory(spark, args.history).upsert(_input(spark, args, A.quote_schema), args.label)
 
 
-@_command("models", "provider input format mid-week output")
+@_command("models", "provider input format until mid-week output")
 def _models(spark: SparkSession, args: Namespace) -> None:
     """Tune, save and forecast with all six model families, and print the ledger."""
-    quotes = _input(spark, args, args.provider.quote_schema)
-    run_models(quotes, args.provider, args.output, args.mid_week).orderBy("seq").show(truncate=False)
+    run_models(_quotes(spark, args), args.provider, args.output, args.mid_week).orderBy("seq").show(truncate=False)
 
 
-@_command("arima", "provider input format mid-week output")
+@_command("arima", "provider input format until mid-week output")
 def _arima(spark: SparkSession, args: Namespace) -> None:
     """Validate and forecast with ARIMA alone, and print the error of each fold."""
-    frame = _frame(spark, args)
+    frame = FeatureFrame.build(_quotes(spark, args), args.provider)
     split = holdout(frame.weeks, drop_last=args.mid_week)
     _, errors = publish_arima(frame, Arima(args.provider.covariates), split, args.output)
     errors.orderBy("fold").show(len(frame.weeks), truncate=False)
 
 
-@_command("score", "provider model input format output")
+@_command("score", "provider model input format until output")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Predict an extract's hourly prices with a saved model, and print the mean squared error."""
-    print(overall_mse(publish_scores(load_model(spark, args.model), _frame(spark, args), args.output)))
+    frame = FeatureFrame.build(_quotes(spark, args), args.provider)
+    print(overall_mse(publish_scores(load_model(spark, args.model), frame, args.output)))
 
 
-@_command("guess", "provider model input format city product hour")
+@_command("guess", "provider model input format until city product hour")
 def _guess(spark: SparkSession, args: Namespace) -> None:
     """Print a saved model's price for the typical ride of a city, product and hour of day."""
-    quotes, provider = _input(spark, args, args.provider.quote_schema), args.provider
+    quotes, provider = _quotes(spark, args), args.provider
     series = quotes.where((F.col("city") == args.city) & (F.col(provider.product_column) == args.product))
     guesses = guess_prices(load_model(spark, args.model), FeatureFrame.build(series, provider))
     guesses.where(F.col("hour") == args.hour).show(truncate=False)

@@ -100,6 +100,11 @@ def within_dates(time: Column, first: date | None = None, last: date | None = No
     return inside
 
 
+def before_report_date(time: Column, day: date) -> Column:
+    """True for UTC times before the day begins on the report clock."""
+    return time < F.lit(day).cast("timestamp_ntz") + F.expr(f"INTERVAL {REPORT_OFFSET_HOURS} HOURS")
+
+
 @dataclass(frozen=True)
 class Period:
     """The time from one report-clock midnight to another, both included; usually Monday to Monday."""

@@ -2,6 +2,7 @@
 
 Trees grow one level per pass, so the work stays in array operations. A forest's deep trees have many small nodes
 and find their cuts by sorting. Boosting's shallow trees have few large ones and keep a table per node and bin.
+A *sample* is one row as one tree sees it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -105,6 +106,11 @@ class Trees(NamedTuple):
             place, node, row = _keep(cuts[node] > 0, place, node, row)
         return reached.reshape(len(self.roots), n_rows)
 
+    def total(self, bins: Bins, codes: np.ndarray) -> np.ndarray:
+        """The sum of all trees' predictions, for a few rows at a time so that many trees need little memory."""
+        blocks, values = np.array_split(codes, codes.shape[1] * len(self.roots) // 2**16 + 1, axis=1), self.values()
+        return np.concatenate([values[self.leaves(bins, block.copy())].sum(axis=0) for block in blocks])
+
     def values(self, min_split: int = 2) -> np.ndarray:
         """Each node's prediction, had nodes with fewer than ``min_split`` rows not been split."""
         values = self.nodes["value"].copy()

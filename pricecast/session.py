@@ -23,6 +23,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A model run repeats a few hundred plans, more than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Lets glibc keep 64 MiB of freed memory, so that model tasks do not fault in every temporary array anew.
     "spark.executorEnv.MALLOC_TOP_PAD_": str(64 * 2**20),
 }

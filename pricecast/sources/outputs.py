@@ -5,6 +5,7 @@ and a job cannot replace a table it is reading. Here each write goes to a new ``
 readers take the newest finished one. Nothing is ever deleted; retention is left to whoever owns the storage.
 """
 
+import logging
 import uuid
 from dataclasses import dataclass
 from posixpath import basename, dirname
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructType
 from pricecast.sources import filesystem
 from pricecast.sources.formats import PARQUET, FileFormat
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class OutputTable:
@@ -36,9 +39,9 @@ class OutputTable:
         number = self.latest_version() + 1 if version is None else version
         rows = rows if self.schema is None else rows.select(*self.schema.names)
         writer = self.file_format.writer(rows).partitionBy(*self.partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(
-            f"{self.path}/version={number:010d}_{uuid.uuid4().hex[:8]}"
-        )
+        folder = f"{self.path}/version={number:010d}_{uuid.uuid4().hex[:8]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        _log.info("published %s", folder)
         return self
 
     def read(self) -> DataFrame:

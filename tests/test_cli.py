@@ -112,7 +112,8 @@ def test_a_saved_model_scores_an_extract_and_guesses_a_price(spark, run, tmp_pat
     frame = build_frame(spark, write_tables(tmp_path, quotes_a=[*quotes, {}]))
     learner(frame).fit(settings, frame.weeks).save(f"{tmp_path}/model")
     inputs = f"--provider a --model {tmp_path}/model --input {tmp_path}/quotes_a.parquet"
-    assert float(run(f"score {inputs} --output {tmp_path}")) == pytest.approx(0, abs=1e-9)
+    assert float(run(f"score {inputs} --until 2020-12-23 --output {tmp_path}")) == pytest.approx(0, abs=1e-9)
+    assert OutputTable(spark, f"{tmp_path}/scores").read().count() == 2 * 48
     answer = run(f"guess {inputs} --city elm --product orvoGO --hour 8")
     assert float(answer.split("|")[-2]) == pytest.approx(30)
 

@@ -59,6 +59,11 @@ def test_date_ranges_include_their_whole_last_day(spark, first, last, expected):
     check(spark, lambda time: clock.within_dates(time, first, last), dict(zip(times, expected)), "timestamp_ntz")
 
 
+def test_a_report_date_begins_at_seven_utc(spark):
+    expected = {datetime(2021, 2, 15, 6, 59, 59, 999999): True, datetime(2021, 2, 15, 7): False}
+    check(spark, lambda time: clock.before_report_date(time, date(2021, 2, 15)), expected, "timestamp_ntz")
+
+
 def test_a_period_cannot_end_before_it_starts():
     with pytest.raises(ValueError, match="before it starts"):
         clock.Period(date(2021, 1, 2), date(2021, 1, 1))

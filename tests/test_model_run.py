@@ -73,3 +73,9 @@ def test_two_weeks_run_with_default_settings_and_one_week_is_refused(spark, tmp_
     assert ledger["mse"].isna().tolist() == [False] * 5 + [True]
     with pytest.raises(ValueError, match="before the holdout"):
         run_models(frame_of(spark, market(n_weeks=1), A.quote_schema), A, str(tmp_path))
+
+
+def test_a_holdout_week_that_has_barely_begun_is_pointed_out(spark, tmp_path, caplog):
+    quotes = frame_of(spark, [*market(n_weeks=1), quote(168, 20.0)], A.quote_schema)
+    ledger = run_models(quotes, A, str(tmp_path), tree_grids={}, linear_grids={})
+    assert ledger.first().n_holdout == 1 and "2020-12-28 looks unfinished" in caplog.text
