@@ -40,8 +40,13 @@ def from_epoch(seconds: Column) -> Column:
     return _from_epoch_micros(F.when(seconds.between(*_EPOCH_RANGE), micros))
 
 
+def floor_to(unit: str, time: Column) -> Column:
+    """The start of the time's ``hour`` or ``minute``, by plain arithmetic. Spark drops the rows without a time."""
+    return F.window(time, f"1 {unit}")["start"]
+
+
 def hour_number(time: Column) -> Column:
-    """Whole hours since the epoch: a cheap key for grouping and for distances in time."""
+    """Whole hours since the epoch, for distances in time."""
     return F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)
 
 

@@ -112,7 +112,8 @@ class CorrectedHistory:
         """A replacement moves into the segment of the row that it replaces, so no segment is ever left empty."""
         key = list(extracts.QUOTE_KEY)
         known = self.table.read_matching(keyed, "week").select(*key, "segment")
-        replaced = broadcast_if_small(known.join(keyed.select(key).distinct(), key, "semi"))
+        arrived_keys = broadcast_if_small(keyed.select(key).distinct())
+        replaced = broadcast_if_small(known.join(arrived_keys, key, "semi"))
         kept = self.table.read_matching(replaced, "segment").join(replaced, key, "anti")
         arrived = extracts.greatest_per_key(keyed).join(replaced.withColumnRenamed("segment", "home"), key, "left")
         return extracts.union_all(kept, arrived.withColumn("segment", F.coalesce("home", "segment")))

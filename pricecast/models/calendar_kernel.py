@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType
 
 from pricecast.functions.clock import HOURS_PER_WEEK
 from pricecast.models.tasks import by_keys
+from pricecast.operators.joins import shuffle_join
 from pricecast.operators.splits import with_halves
 from pricecast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from pricecast.sources.scratch import materialize
@@ -57,7 +58,7 @@ class CalendarSearch:
     def predictions(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every hour of the series that :meth:`run` scores, with its half as ``role`` and the winner's ``y_pred``."""
         series = materialize(series)
-        hours = with_halves(series, keys).join(self._fit(series, keys).select(*keys, "fitted"), list(keys))
+        hours = shuffle_join(with_halves(series, keys), self._fit(series, keys).select(*keys, "fitted"), keys)
         return hours.select(*keys, "hour_start", "role", "price", F.get("fitted", _slot()).alias("y_pred"))
 
     def _fit(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.operators.extracts import union_all
-from pricecast.operators.features import ROW_KEY, SERIES, VARIABLES, Encoding, FeatureFrame, indicator_name
+from pricecast.operators.features import ROW_KEY, SERIES, VARIABLES, Encoding, FeatureFrame, indicator_name, level_of
 from pricecast.operators.joins import Lookup
 from pricecast.operators.splits import Fold, assign_folds, per_fold
-from pricecast.sources.schemas import DOUBLE, INT, TEXT, record
+from pricecast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
 from pricecast.sources.scratch import materialize
 
-SPLITS = record(fold=INT, region=TEXT, feature=TEXT, cut=INT, gain=DOUBLE)
+# A row turns left if its bin in ``column`` lies between ``low`` and ``cut``.
+SPLITS = record(fold=INT, region=TEXT, column=INT, low=LONG, cut=LONG, feature=TEXT, gain=DOUBLE)
 # Stands in for a feature where no real one divides a node evenly enough: the node is then split by series.
 SERIES_HASH = ""
 
@@ -37,7 +38,7 @@ _LEVELS_PER_STAGE = 5
 
 @dataclass(frozen=True)
 class Trunk:
-    """One tree per fold. A row turns left if it has the split's ``feature`` in a bin up to ``cut``."""
+    """One tree per fold, as a table of ``SPLITS``. Training rows that fit one task need none."""
 
     numeric: Sequence[str]
     splits: Lookup | None = None
@@ -49,10 +50,10 @@ class Trunk:
         numeric, roots = frame.encoding.numeric, [frame.only(fold.train) for fold in folds]
         if all(root.n_rows <= limit for root, limit in zip(roots, max_rows)):
             return cls(numeric)
-        limit, carried = per_fold(max_rows, "bigint"), ["fold", *ROW_KEY, "price"]
+        limit, bins, carried = per_fold(max_rows, "bigint"), _bins(numeric), ["fold", *ROW_KEY, "price", *numeric]
         rows = assign_folds(frame.rows, [Fold(fold.train, ()) for fold in folds]).select(
             *carried,
-            _bins(numeric).alias("bins"),
+            bins.alias("bins"),
             F.lit("").alias("region"),
             per_fold([root.n_rows for root in roots], "bigint").alias("size"),
             per_fold([root.mean_price for root in roots], "double").alias("mean"),
@@ -63,7 +64,7 @@ class Trunk:
         for depth in count(1):
             rows = rows.where(F.col("size") > limit)
             if depth % _LEVELS_PER_STAGE == 0:
-                rows = materialize(rows)
+                rows = materialize(rows.drop("bins")).withColumn("bins", bins)
             splits = Lookup.of_at_most(most_regions, _best_splits(rows, frame.encoding))
             levels.append(splits.rows.select(SPLITS.names))
             if splits.rows.where(F.greatest("left.size", "right.size") > limit).isEmpty():
@@ -80,32 +81,36 @@ class Trunk:
         onward = F.concat("region", F.when(F.isnull("feature"), "").when(_turns_left(), "L").otherwise("R"))
         for _ in range(self.depth):
             at_split = self.splits.join_to(routed, _NODE, row_key, "left")
-            routed = at_split.withColumn("region", onward).drop("feature", "cut", "gain")
+            routed = at_split.withColumn("region", onward).select(routed.columns)
             if not self.splits.is_small:
                 routed = materialize(routed)
         return routed.select(*rows.columns, "region")
 
 
 def _bins(numeric: Sequence[str]) -> Column:
-    """A map from each feature that a row has to its bin. Indicators have a single bin."""
-    entries = [
-        *[(F.lit(name), F.rint(F.asinh(name) * _BINS_PER_E_FOLD).cast("int")) for name in numeric],
-        *[(indicator_name(variable), F.lit(0)) for variable in VARIABLES],
-        (F.lit(SERIES_HASH), F.pmod(F.hash(*SERIES), F.lit(_HASH_BINS))),
-    ]
-    return F.create_map(*[part for entry in entries for part in entry])
+    """A row's bin in each column: the numeric features, the variables with a bin per level, and the series."""
+    return F.array(
+        *[F.rint(F.asinh(name) * _BINS_PER_E_FOLD).cast("long") for name in numeric],
+        *[F.xxhash64(level_of(variable)) for variable in VARIABLES],
+        F.pmod(F.xxhash64(*SERIES), F.lit(_HASH_BINS)),
+    )
+
+
+def _feature(numeric: Sequence[str]) -> Column:
+    """The feature that a row's bin in ``column`` belongs to."""
+    return F.elt(F.col("column") + 1, *map(F.lit, numeric), *map(indicator_name, VARIABLES), F.lit(SERIES_HASH))
 
 
 def _turns_left() -> Column:
-    return F.try_element_at("bins", "feature") <= F.col("cut")
+    return F.get("bins", F.col("column")).between(F.col("low"), F.col("cut"))
 
 
 def _best_splits(rows: DataFrame, encoding: Encoding) -> DataFrame:
     """Per node, the split that removes most squared error, with region, size and mean price of both children."""
     size, mean, n, deviation = map(F.col, ["size", "mean", "n", "deviation"])
     histograms = (
-        rows.select(*_NODE, size, mean, "price", F.explode("bins").alias("feature", "cut"))
-        .groupBy(*_NODE, size, mean, "feature", "cut")
+        rows.select("*", F.posexplode_outer("bins").alias("column", "cut"))
+        .groupBy(*_NODE, size, mean, "column", _feature(encoding.numeric).alias("feature"), "cut")
         .agg(F.count("*").alias("n"), F.sum(F.col("price") - mean).alias("deviation"))
     )
     # Only a few indicators can be frequent enough, so a node's remaining bins do not grow with the cities.
@@ -130,6 +135,8 @@ def _best_splits(rows: DataFrame, encoding: Encoding) -> DataFrame:
         gain.alias("gain"),
         "feature",
         "cut",
+        "column",
+        F.when(has_ranges, -(2**63)).otherwise(F.col("cut")).alias("low"),
         child("L", n, deviation).alias("left"),
         child("R", size - n, -deviation).alias("right"),
     )

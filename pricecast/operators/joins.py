@@ -1,4 +1,4 @@
-"""Joining a large table to a lookup whose size is not known in advance."""
+"""Joins that broadcast only what has been measured, and that split hot keys where they cannot."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -45,7 +45,7 @@ class Lookup:
         if self.is_small:
             return facts.join(F.broadcast(self.rows), list(keys), how)
         pieces, copies = split_hot_keys(facts, self.rows, keys, spread_by, shuffle_width(facts.sparkSession))
-        return pieces.join(copies.hint("merge"), [*keys, PIECE], how).drop(PIECE)
+        return shuffle_join(pieces, copies, [*keys, PIECE], how).drop(PIECE)
 
 
 def lookup_join(
@@ -66,6 +66,14 @@ def broadcast_if_small(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_B
     return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
 
 
+def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the data.
+
+    Left alone, Spark estimates their sizes from the compressed input and would broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def split_hot_keys(
     facts: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: Column | str, n_shares: int
 ) -> tuple[DataFrame, DataFrame]:

@@ -23,9 +23,10 @@ def by_hour(
 
     Quotes that lack a key or a time are left out, and empty hours get no row.
     """
-    hour = (clock.hour_number(F.col("record_time")) - offset_hours).alias("hour_start")
-    grouped = quotes.where(not_null("record_time", *keys)).groupBy(*keys, hour).agg(*aggregates)
-    return grouped.withColumn("hour_start", clock.hour_at(F.col("hour_start")))
+    hour = clock.floor_to("hour", F.col("record_time"))
+    hours = quotes.where(not_null("record_time", *keys)).withColumn("hour_start", hour).groupBy(*keys, "hour_start")
+    shifted = F.col("hour_start") - F.expr(f"INTERVAL {offset_hours} HOURS")
+    return hours.agg(*aggregates).withColumn("hour_start", shifted)
 
 
 def hourly_panel(

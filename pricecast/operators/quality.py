@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions import clock
 from pricecast.functions.columns import not_null
-from pricecast.operators.joins import lookup_join
+from pricecast.operators.joins import lookup_join, shuffle_join
 from pricecast.operators.names import unify_spellings
 from pricecast.operators.ordering import with_position
 from pricecast.operators.panels import by_hour
@@ -19,7 +19,7 @@ def rejection_report(rejects: DataFrame, lines: DataFrame) -> DataFrame:
     """Each rejected line with ``n_same``, its file's lines lost for that reason, and ``n_lines`` in all."""
     per_reason = rejects.groupBy("file_name", "reason").agg(F.count("*").alias("n_same"))
     per_file = lines.groupBy("file_name").agg(F.count("*").alias("n_lines"))
-    counts = per_reason.join(per_file, "file_name")
+    counts = shuffle_join(per_reason, per_file, ["file_name"])
     report = lookup_join(rejects, counts, ["file_name", "reason"], spread_by="line_id")
     return report.select("line_id", "file_name", "reason", "city", "n_same", "n_lines")
 
@@ -34,7 +34,8 @@ def misrouted_polls(polls: DataFrame, routes: DataFrame) -> DataFrame:
         .when(F.col("coordinates") != coordinates, "coordinates")
         .when(F.col("addresses") != addresses, "address")
     )
-    compared = lookup_join(polls, totals.join(expected, "city", "left"), ["provider", "city"], spread_by="poll_id")
+    per_city = shuffle_join(totals, expected, ["city"], "left")
+    compared = lookup_join(polls, per_city, ["provider", "city"], spread_by="poll_id")
     faulty = compared.withColumn("problem", problem).where(not_null("problem"))
 
     owners = routes.groupBy(*COORDINATES.names).agg(F.min("city").alias("route_city"))

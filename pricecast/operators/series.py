@@ -26,10 +26,13 @@ def resample(quotes: DataFrame, keys: Sequence[str], price: str, grain: str = "h
     generates the empty ones after it, so the grid itself is never shuffled or joined.
     """
     slot_of, start_of = _GRAINS[grain]
-    slots = quotes.where(not_null("record_time", *keys)).groupBy(
-        *keys, slot_of(F.col("record_time")).alias("observed")
+    observed = (
+        quotes.where(not_null("record_time", *keys))
+        .withColumn("observed", clock.floor_to(grain, F.col("record_time")))
+        .groupBy(*keys, "observed")
+        .agg(steady_mean(price).alias("price"), F.count(price).alias("n_prices"))
+        .withColumn("observed", slot_of(F.col("observed")))
     )
-    observed = slots.agg(steady_mean(price).alias("price"), F.count(price).alias("n_prices"))
     before_next = F.lead("observed").over(Window.partitionBy(*keys).orderBy("observed")) - 1
     piece_end = F.least(F.col("piece") + (_SLOTS_PER_PIECE - 1), "until")
     grid = (

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions import clock
 from pricecast.functions.columns import mean_square, not_null, translate
-from pricecast.operators.joins import lookup_join
+from pricecast.operators.joins import lookup_join, shuffle_join
 from pricecast.operators.live import HOUR_KEY
 from pricecast.operators.names import with_city_names
 from pricecast.sources.scratch import materialize
@@ -72,7 +72,7 @@ def beside_actuals(forecasts: DataFrame, live_hours: DataFrame, how: str = "full
     key = ["provider", *HOUR_KEY]
     actuals = live_hours.where(not_null("avg_price")).select(*key, F.col("avg_price").alias("actual"))
     status = F.when(F.isnull("model"), "actual_only").when(F.isnull("actual"), "forecast_only")
-    matched = keyed_like_live_hours(forecasts).join(actuals, key, how)
+    matched = shuffle_join(keyed_like_live_hours(forecasts), actuals, key, how)
     return matched.select(
         *key,
         "model",

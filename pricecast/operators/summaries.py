@@ -125,8 +125,7 @@ def _kind(data_type: DataType) -> str:
 
 def _stacked(names: Sequence[str]) -> Column:
     """The columns as rows of ``index`` and ``value``. An integer is cheaper to group by than a name."""
-    cells = [part for index, name in enumerate(names) for part in (F.lit(index), F.col(name).cast("double"))]
-    return F.stack(F.lit(len(names)), *cells).alias("index", "value")
+    return F.posexplode(F.array(*[F.col(name).cast("double") for name in names])).alias("index", "value")
 
 
 def _label(labels: Sequence[str]) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pricecast.functions import clock
 from pricecast.functions.columns import not_null
 from pricecast.operators.extracts import union_all
-from pricecast.operators.joins import Lookup, lookup_join
+from pricecast.operators.joins import Lookup, lookup_join, shuffle_join
 from pricecast.operators.summaries import correlations_by
 from pricecast.session import shuffle_width
 from pricecast.sources.schemas import WEATHER_DAY, WEATHER_HOUR, WEATHER_READINGS
@@ -60,7 +60,7 @@ def weather_table(documents: DataFrame) -> DataFrame:
     # Fetches of one day multiply, so they are dealt out even where the summaries are broadcast.
     dealt = hours.repartition(shuffle_width(documents.sparkSession), "weather_id")
     paired = days.join_to(dealt, key, spread_by="weather_id", how="left").drop("weather_id")
-    return union_all(paired, days.rows.join(hours.select(key).distinct(), key, "anti"))
+    return union_all(paired, shuffle_join(days.rows, hours.select(key).distinct(), key, "anti"))
 
 
 def request_plan(routes: DataFrame, documents: DataFrame, first: date, last: date) -> DataFrame:
@@ -75,7 +75,7 @@ def request_plan(routes: DataFrame, documents: DataFrame, first: date, last: dat
     )
     fetched_date = clock.from_epoch(F.get("daily.data.time", 0)).cast("date").alias("date")
     fetched = documents.groupBy("city", fetched_date).agg(F.count("*").alias("n_docs"))
-    return wanted.join(fetched, ["city", "date"], "left").withColumns(
+    return shuffle_join(wanted, fetched, ["city", "date"], "left").withColumns(
         {"n_docs": F.coalesce("n_docs", F.lit(0)), "missing": F.col("n_docs").isNull()}
     )
 
@@ -86,7 +86,7 @@ def with_weather(panel: DataFrame, documents: DataFrame) -> DataFrame:
     The two clocks are matched as they stand. Hours without weather are dropped; one fetched twice repeats.
     """
     prices = panel.withColumnRenamed("hour_start", "hourly_time")
-    return prices.join(hourly_weather(documents), ["city", "hourly_time"])
+    return shuffle_join(prices, hourly_weather(documents), ["city", "hourly_time"])
 
 
 def reading_correlations(pairs: DataFrame, keys: Sequence[str], price: str) -> DataFrame:
@@ -115,7 +115,7 @@ def snowiest_day(pairs: DataFrame, price: str, measures: Sequence[str]) -> DataF
         F.max("precip_accumulation").alias("snow"), F.max(price).alias("peak")
     )
     storms = days.groupBy("city").agg(F.min(F.struct(-F.col("snow"), "date", "peak")).alias("storm"))
-    return hours.join(storms.select("city", "storm.date", "storm.peak"), ["city", "date"]).select(
+    return shuffle_join(hours, storms.select("city", "storm.date", "storm.peak"), ["city", "date"]).select(
         "city",
         "hourly_time",
         price,

@@ -111,8 +111,7 @@ correlations AS (
 
 def hourly_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each hourly series' autocorrelation over two weeks of lags, with its confidence band."""
-    banded = autocorrelation.with_band(_hourly_correlations(spark, data_dir))
-    return autocorrelation.by_lag(banded, SERIES_A, "acf", "band")
+    return autocorrelation.by_lag(_hourly_correlations(spark, data_dir), SERIES_A, "acf", "band")
 
 
 HOURLY_ACF_SQL = f"""

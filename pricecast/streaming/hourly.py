@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pricecast.functions import clock
 from pricecast.functions.columns import mean_square, not_null
 from pricecast.operators import live
+from pricecast.operators.joins import shuffle_join
 from pricecast.operators.serving import keyed_like_live_hours
 from pricecast.providers import Provider
 from pricecast.sources.outputs import OutputTable, among
@@ -38,7 +39,7 @@ def _add_to(table: OutputTable, beside: Callable[[], DataFrame] | None = None) -
             totals = live.add_totals(table.read().where(is_touched), arrived)
             if beside:
                 extras = beside().withColumn("date", date).where(is_touched).drop("date")
-                totals = totals.join(extras, list(live.HOUR_KEY), "left")
+                totals = shuffle_join(totals, extras, live.HOUR_KEY, "left")
             table.write(totals.withColumn("date", date), version=batch_id)
         finally:
             arrived.unpersist()

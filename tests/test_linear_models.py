@@ -112,7 +112,8 @@ def test_warm_starts_reach_the_same_minima_as_cold_ones(spark, market_dir, learn
 
 
 def test_spreading_the_cities_gives_the_same_scores_as_spreading_the_penalties(learner):
-    grid, folds = [Ridge(0.5), ElasticNet(0.5, 0.5)], sliding_folds(learner.frame.weeks, lag=2)[1:]
+    grid = [Ridge(0.5), Ridge(5), ElasticNet(0.5, 0.5), ElasticNet(2, 0.5)]
+    folds = sliding_folds(learner.frame.weeks, lag=2)[1:]
     spread = LinearLearner(learner.frame, learner.moments, max_cities_per_task=1)
     pd.testing.assert_frame_equal(*(to_pandas(one.score(grid, folds), "fold", "setting") for one in (spread, learner)))
 

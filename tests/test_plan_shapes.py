@@ -56,6 +56,18 @@ def test_quotes_are_scanned_once_and_reduced_before_the_first_shuffle(spark, tin
     assert "description" not in plan and "SinglePartition" not in plan
 
 
+@pytest.mark.parametrize(
+    "name", ["weather_price_panel", "weather_request_plan", "storm_day_profile", "kernel_calendar_predictions"]
+)
+def test_tables_that_both_grow_are_not_broadcast_however_small_their_files(spark, tiny_dir, plan_of, name):
+    assert count_of("SortMergeJoin", plan_of(QUERIES[name](spark, tiny_dir))) == 1
+
+
+def test_polls_are_rejected_by_the_keys_of_their_lists_alone(spark, tiny_dir, plan_of):
+    plan = plan_of(documents.rejected_polls(read_polls(spark, tiny_dir, A), A))
+    assert "products:array<struct<product_id:string>>,times:array<struct<product_id:string>>" in plan
+
+
 def test_product_filters_reach_the_scan(spark, tiny_dir, plan_of):
     assert "EqualTo(display_name,orvoGO)" in plan_of(QUERIES["hourly_price_band"](spark, tiny_dir))
 

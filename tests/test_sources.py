@@ -26,6 +26,7 @@ def test_every_value_survives_each_format(spark, tmp_path, name):
 
 
 def test_csv_from_another_tool_is_matched_by_column_name(spark, tmp_path):
+    # The file and its unreadable count are made up for the test.
     (tmp_path / "old.csv").write_text('extra,count,time\n"[1, 2]",240.0,2021-03-14 02:30:00.5\nx,soon,2021-01-01\n')
     rows = read_location(spark, str(tmp_path), record(time=TIME, absent=DOUBLE, count=LONG), FORMATS["csv"])
     assert tuples(rows, "*") == [
