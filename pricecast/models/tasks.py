@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricecast.session import shuffle_width
 
+_MIN_PARTITIONS = 16
 _MAX_PARTITIONS = 50_000
 
 
@@ -25,10 +26,10 @@ def by_task(rows: DataFrame, **sizes: int) -> GroupedData:
     return rows.withColumn("task", task.cast("int")).repartitionById(partitions, "task").groupBy("task")
 
 
-def by_keys(rows: DataFrame, *keys: str, n_groups: int = 0) -> GroupedData:
-    """Group by keys over at least the full shuffle width, which adaptive execution may then not narrow.
+def by_keys(rows: DataFrame, *keys: str, n_groups: int | None = None) -> GroupedData:
+    """Group by keys over the full shuffle width, which adaptive execution may then not narrow.
 
-    Given the expected ``n_groups``, there are enough partitions that few groups have to share one.
+    Given the expected ``n_groups``, there are instead enough partitions that few groups have to share one.
     """
-    partitions = max(shuffle_width(rows.sparkSession), min(2 * n_groups, _MAX_PARTITIONS))
-    return rows.repartition(partitions, *keys).groupBy(*keys)
+    wanted = shuffle_width(rows.sparkSession) if n_groups is None else max(2 * n_groups, _MIN_PARTITIONS)
+    return rows.repartition(min(wanted, _MAX_PARTITIONS), *keys).groupBy(*keys)

@@ -40,7 +40,8 @@ def _add_to(table: OutputTable, beside: Callable[[], DataFrame] | None = None) -
             if beside:
                 extras = beside().withColumn("date", date).where(is_touched).drop("date")
                 totals = shuffle_join(totals, extras, live.HOUR_KEY, "left")
-            table.write(totals.withColumn("date", date), version=batch_id)
+            # Rebalancing gives each date a few files of even size, in place of one from every task.
+            table.write(totals.withColumn("date", date).hint("rebalance", "date"), version=batch_id)
         finally:
             arrived.unpersist()
 
