@@ -5,7 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricecast.llm import bpe, packing, pseudonyms, quality, secret_scan
+from pricecast.llm import bpe, jaccard_join, line_dedup, neighbours, packing, pseudonyms, quality, secret_scan
 from pricecast.llm.staging import store
 from pricecast.session import tuned
 
@@ -41,6 +41,11 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the lines that an earlier line of the corpus equals or nearly equals."""
+    return line_dedup.dedup_lines(read_corpus(spark, data_dir).select("doc_id", "text"))
+
+
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by pseudonyms, and where they stand.
 
@@ -52,6 +57,12 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewritten.select("doc_id", "text", F.size("pseudonyms").cast("bigint").alias("n_pseudonyms"), "pseudonyms")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings, for each one whose id is divisible by 100."""
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(embeddings.where(F.col("vec_id") % 100 == 0), embeddings, k=10)
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's entry in the stored ledger, with the verdicts of the minimal and the standard policy."""
     leading = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -67,6 +78,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, which link where 85% of their four-word shingles are shared."""
+    return jaccard_join.link_documents(read_corpus(spark, data_dir), jaccard_join.Shingling(n_words=4, percent=85))
+
+
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of byte-level tokens, and digests of the ids and of the bytes that they decode to."""
     ranks = bpe.read_ranks(tokenizer_file("byte_bpe_50k.tiktoken"))

@@ -3,6 +3,7 @@
 import math
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -19,10 +20,15 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 class Stored(NamedTuple):
     rows: DataFrame
     n_rows: int
+    n_flagged: int = 0
 
+    def loads(self, key: str) -> DataFrame | None:
+        """Each key's number of rows as ``load``, or None if there are too few rows for any key to be hot."""
+        return self.rows.groupBy(key).agg(F.count("*").alias("load")) if self.n_rows > ROWS_PER_SALT else None
 
-def store(rows: DataFrame) -> Stored:
-    """Write the rows to the cluster's shared folder, counting them on the way.
+
+def store(rows: DataFrame, flag: Column | bool = False) -> Stored:
+    """Write the rows to the cluster's shared folder, counting them and those that meet ``flag`` on the way.
 
     From then on no lost executor can make Spark recompute them, so it may free the shuffles that led to them.
     """
@@ -30,7 +36,8 @@ def store(rows: DataFrame) -> Stored:
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
     try:
-        return Stored(materialize(rows.observe(counter, F.count("*").alias("n_rows"))), counter.get["n_rows"])
+        counted = rows.observe(counter, F.count("*").alias("n_rows"), F.count_if(F.lit(flag)).alias("n_flagged"))
+        return Stored(materialize(counted), **counter.get)
     finally:
         conf.set(_FREE_SHUFFLES, before)
 
@@ -50,16 +57,14 @@ def prefilter(rows: DataFrame, wanted: Stored, key: str) -> DataFrame:
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, loads: DataFrame, spread_by: Column | str, how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, key: str, loads: DataFrame | None, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join in which a key with many facts is dealt out over salts by the hash of ``spread_by``.
 
     ``loads`` has one row per key with its number of facts as ``load``. Only the 10,000 heaviest keys are salted and
     broadcast; any other holds at most a ten-thousandth of the facts.
     """
-    heavy = loads.where(F.col("load") > ROWS_PER_SALT).orderBy(F.desc("load")).limit(_MAX_HOT_KEYS)
-    hot_keys = heavy.select(key, F.ceil(F.col("load") / ROWS_PER_SALT).alias("n_salts")).toArrow()
-    if not hot_keys.num_rows:
+    if loads is None or not (hot_keys := _hot_keys(loads, key)):
         return facts.join(lookup.hint("merge"), key, how)
 
     def salted(rows: DataFrame, salt: Column) -> DataFrame:
@@ -72,8 +77,10 @@ def salted_join(
 
 
 def even_join(facts: Stored, lookup: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
-    """:func:`salted_join` where the loads are unknown. They are counted only if there are facts enough for a hot key."""
-    if facts.n_rows <= ROWS_PER_SALT:
-        return facts.rows.join(lookup.hint("merge"), key, how)
-    loads = facts.rows.groupBy(key).agg(F.count("*").alias("load"))
-    return salted_join(facts.rows, lookup, key, loads, spread_by, how)
+    """:func:`salted_join` for facts whose loads have yet to be counted."""
+    return salted_join(facts.rows, lookup, key, facts.loads(key), spread_by, how)
+
+
+def _hot_keys(loads: DataFrame, key: str) -> pa.Table:
+    heavy = loads.where(F.col("load") > ROWS_PER_SALT).orderBy(F.desc("load")).limit(_MAX_HOT_KEYS)
+    return heavy.select(key, F.ceil(F.col("load") / ROWS_PER_SALT).alias("n_salts")).toArrow()
