@@ -1,6 +1,6 @@
 """Running columnar Python over Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -25,25 +25,32 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "2m")
 
 
-def annotate(rows: DataFrame, source: Column, schema: str, start_task: Callable[[], BatchFunction]) -> DataFrame:
-    """Add the columns of ``schema``, computed from ``source``; only that column travels to Python.
-
-    ``start_task`` runs once per task, so the function that it returns can keep a model or a cache between batches.
-    """
+def annotate(rows: DataFrame, source: Column, schema: str, function: BatchFunction) -> DataFrame:
+    """Add the columns of ``schema``, computed from ``source``; only that column travels to Python."""
     spark_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(spark_type))
 
     @F.arrow_udf(spark_type)
-    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        function = start_task()
-        for batch in batches:
-            columns = function(batch)
-            yield pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
+    def compute(batch: pa.Array) -> pa.Array:
+        columns = function(batch)
+        return pa.StructArray.from_arrays([pa.array(columns[f.name], f.type) for f in fields], fields=fields)
 
     bound_batches(rows.sparkSession)
     return with_fields(rows, compute(source))
 
 
+def per_worker[T](spark: SparkSession, source: Any, build: Callable[[Any], T]) -> Callable[[], T]:
+    """Broadcast a vocabulary of fixed size, and build from it once per Python worker and not for every task."""
+    shared = spark.sparkContext.broadcast({"source": source})
+
+    def built() -> T:
+        if "built" not in shared.value:
+            shared.value["built"] = build(shared.value["source"])
+        return shared.value["built"]
+
+    return built
+
+
 class Words(NamedTuple):
     """All words of a batch in order: each one's place in ``vocabulary`` and the row of the text that holds it."""
 

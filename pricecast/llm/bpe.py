@@ -8,6 +8,7 @@ rank. A merge changes three leaves, so a piece of n bytes takes O(n log n) howev
 import base64
 from collections.abc import Sequence
 from functools import cached_property
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +19,9 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.batches import BatchFunction, annotate, offsets_of
+from pricecast.llm.batches import annotate, offsets_of, per_worker
 from pricecast.llm.columns import or_empty
-from pricecast.llm.piece_cache import TOKEN_ID, PieceCache, split_ids
+from pricecast.llm.piece_cache import TOKEN_ID, PieceCache, join_ids, split_ids
 
 # The pattern by which GPT-2 vocabularies cut a text into the pieces that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,6 +31,10 @@ _POSITION = (1 << _POSITION_BITS) - 1
 _NO_PAIR = np.iinfo(np.int64).max
 # With fewer pieces of one width, NumPy's cost per call outweighs merging them side by side.
 _LOCKSTEP_PIECES = 32
+# So many positions' trees fit the processor's cache.
+_LOCKSTEP_POSITIONS = 2**15
+# The bytes with which Unicode's white space starts in UTF-8.
+_WHITE_SPACE_STARTS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -50,44 +55,34 @@ def encode(
     row is encoded alone, repeated or not, and an empty table stays empty. Other columns pass through, null or not,
     unless they bear the name of an added one, which replaces them. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    encoder = per_worker(docs.sparkSession, ranks, lambda shared: TextEncoder(Vocabulary(shared), pattern))
 
-    def start_task() -> BatchFunction:
-        vocabulary, splitter = Vocabulary(shared.value), regex.compile(pattern)
-        cache = PieceCache(lambda pieces: vocabulary.encode([piece.encode() for piece in pieces]))
+    def encode_batch(texts: pa.Array) -> dict[str, pa.Array]:
+        ids = encoder().ids_of(texts)
+        return {"ids": ids, "decoded": encoder().vocabulary.decode(ids)} if verify else {"ids": ids}
 
-        def encode_batch(texts: pa.Array) -> dict[str, pa.Array]:
-            packed = cache.encode([splitter.findall(text, concurrent=False) for text in texts.to_pylist()])
-            offsets = offsets_of([len(ids) // TOKEN_ID.itemsize for ids in packed])
-            ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), TOKEN_ID).astype(np.int32))
-            return {"ids": ids, "decoded": vocabulary.decode(ids)} if verify else {"ids": ids}
-
-        return encode_batch
-
-    return annotate(docs, or_empty(text), "ids array<int>, decoded binary" if verify else "ids array<int>", start_task)
+    return annotate(docs, or_empty(text), "ids array<int>" + ", decoded binary" * verify, encode_batch)
 
 
 def decode(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
     """Add ``decoded``, the bytes of the ids. It is null if the list is null or holds a null or unknown id."""
-    shared = rows.sparkSession.sparkContext.broadcast(ranks)
-
-    def start_task() -> BatchFunction:
-        vocabulary = Vocabulary(shared.value)
-        return lambda batch: {"decoded": vocabulary.decode(batch)}
-
-    return annotate(rows, F.col(ids), "decoded binary", start_task)
+    vocabulary = per_worker(rows.sparkSession, ranks, Vocabulary)
+    return annotate(rows, F.col(ids), "decoded binary", lambda batch: {"decoded": vocabulary().decode(batch)})
 
 
 class Vocabulary:
-    """A task's lookup tables for one set of ranks."""
+    """A worker's lookup tables for one set of ranks."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._tokens, self._token_ids = pa.array(list(ranks), pa.binary()), pa.array(list(ranks.values()), pa.int32())
+        by_id = {rank: token for token, rank in ranks.items()}
+        # The last entry is null and stands for every id outside the vocabulary.
+        self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
-        tokens = self._tokens.take(pc.index_in(ids.flatten(), self._token_ids))
+        places = ids.flatten().fill_null(-1).to_numpy().astype(np.uint32)
+        tokens = self._tokens.take(np.minimum(places, len(self._tokens) - 1))
         offsets = offsets_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens, mask=ids.is_null()), b"")
 
@@ -98,10 +93,11 @@ class Vocabulary:
             by_width.setdefault(1 << len(piece).bit_length(), []).append(piece)
         ids: dict[bytes, bytes] = {}
         for width, alike in by_width.items():
-            if len(alike) >= _LOCKSTEP_PIECES:
-                ids.update(zip(alike, self._merge_in_lockstep(alike, width)))
-            else:
-                ids.update((piece, self._merge_alone(piece, width)) for piece in alike)
+            for some in batched(alike, max(1, _LOCKSTEP_POSITIONS // width)):
+                if len(some) >= _LOCKSTEP_PIECES:
+                    ids.update(zip(some, self._merge_in_lockstep(some, width)))
+                else:
+                    ids.update((piece, self._merge_alone(piece, width)) for piece in some)
         return [ids[piece] for piece in pieces]
 
     def _merge_alone(self, piece: bytes, width: int) -> bytes:
@@ -186,3 +182,31 @@ class Vocabulary:
                 if token[:cut] in self._ranks and token[cut:] in self._ranks:
                     merges[self._ranks[token[:cut]] << _POSITION_BITS | self._ranks[token[cut:]]] = rank
         return pd.Series(merges)
+
+
+class TextEncoder:
+    """Splits and merges only the stretches of text that it has not met before."""
+
+    def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> None:
+        self.vocabulary, self._splitter = vocabulary, regex.compile(pattern)
+        self._cache = PieceCache(self._encode)
+
+    def ids_of(self, texts: pa.Array) -> pa.ListArray:
+        data = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+        ends, is_cut = offsets_of(pc.binary_length(texts).to_numpy()), np.zeros(len(data) + 1, bool)
+        is_cut[ends] = True
+        if self._splitter.pattern == SPLIT_PATTERN:
+            # Under this pattern a space before anything but white space always starts a piece.
+            spaces = np.flatnonzero(data[:-1] == ord(" "))
+            is_cut[spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_STARTS)]] = True
+        cuts = np.flatnonzero(is_cut)
+        stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        packed = join_ids(self._cache.ids_of(stretches), np.searchsorted(cuts, ends)).to_pylist()
+        offsets = offsets_of([len(ids) // TOKEN_ID.itemsize for ids in packed])
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), TOKEN_ID).astype(np.int32))
+
+    def _encode(self, stretches: list[str]) -> list[bytes]:
+        split = [self._splitter.findall(stretch, concurrent=False) for stretch in stretches]
+        pieces = list(set(chain.from_iterable(split)))
+        ids = dict(zip(pieces, self.vocabulary.encode([piece.encode() for piece in pieces])))
+        return [b"".join([ids[piece] for piece in own]) for own in split]

@@ -60,7 +60,7 @@ def format_conversations(
     def assemble_batch(conversations: pa.ListArray) -> dict[str, pa.Array]:
         return _assemble(conversations, loss_role, learn_end)
 
-    return annotate(parts, F.col("turns"), _FORMATTED, lambda: assemble_batch).drop("turns")
+    return annotate(parts, F.col("turns"), _FORMATTED, assemble_batch).drop("turns")
 
 
 def unescape(text: str) -> str:

@@ -108,7 +108,7 @@ def _labelled(docs: DataFrame, shingling: Shingling) -> DataFrame:
         return {"value": [each.view(np.int64) for each in shingling.sets(texts)]}
 
     texts = docs.select("doc_id", _doc_key().alias("doc_key"), or_empty("text").alias("text"))
-    sketched = annotate(texts, F.col("text"), _SKETCHES, lambda: sketch_batch).drop("text")
+    sketched = annotate(texts, F.col("text"), _SKETCHES, sketch_batch).drop("text")
     sketched = store(sketched.withColumn("id", F.coalesce("id", "doc_key"))).rows
     members = _rare_parts(sketched)
 
@@ -118,7 +118,7 @@ def _labelled(docs: DataFrame, shingling: Shingling) -> DataFrame:
     suspects = store(suspects)
     fetched = prefilter(texts.drop("doc_id"), suspects, "doc_key").dropDuplicates(["doc_key"])
     fetched = fetched.join(suspects.rows.hint("merge"), "doc_key")
-    items = store(annotate(fetched, F.col("text"), "value array<bigint>", lambda: shingle_batch).select("id", "value"))
+    items = store(annotate(fetched, F.col("text"), "value array<bigint>", shingle_batch).select("id", "value"))
     links = similar_components(members, items.rows, lambda value: value, shingling.percent)
 
     sets = sets.join(links.rows.hint("merge"), "id", "left").withColumn("component", F.coalesce("parent", "id"))

@@ -58,7 +58,7 @@ def train(labelled: DataFrame, max_pages: int = 2000) -> Crf:
 
     sample = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html", "main_text")).limit(max_pages)
     schema = "features array<array<string>>, steps array<int>, labels array<boolean>"
-    chains = annotate(sample, F.struct("html", "main_text"), schema, lambda: describe_batch).select(*Chain._fields)
+    chains = annotate(sample, F.struct("html", "main_text"), schema, describe_batch).select(*Chain._fields)
     return Crf.fit([Chain(*row) for row in chains.collect()], n_step_kinds=_APART + 1)
 
 
@@ -73,7 +73,7 @@ def extract(pages: DataFrame, model: Crf, html: str = "html") -> DataFrame:
     def extract_batch(batch: pa.Array) -> dict[str, list]:
         return {"text": [article_of(markup, model) for markup in batch.to_pylist()]}
 
-    return annotate(pages, or_empty(html), "text string", lambda: extract_batch)
+    return annotate(pages, or_empty(html), "text string", extract_batch)
 
 
 def article_of(markup: str, model: Crf) -> str:

@@ -13,12 +13,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pricecast.llm.batches import BatchFunction, annotate
+from pricecast.llm.batches import annotate, per_worker
 from pricecast.llm.columns import or_empty, private_name
-from pricecast.llm.piece_cache import TOKEN_ID, PieceCache, split_ids
+from pricecast.llm.piece_cache import TOKEN_ID
 from pricecast.llm.staging import store
+from pricecast.llm.tokenizing import TextTokenizer, WordTokenizer
 
 _PLAN = "key bigint, length bigint, partition bigint, bin bigint, offset bigint, gap bigint"
 _MAX_ROUNDING_STEPS = 32
@@ -31,30 +31,17 @@ def cut_documents(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start``, ``length`` and ``ids`` as little-endian unsigned 32-bit numbers.
     A null or empty text is just its end token. Every row is a document, also one with a null or repeated id, and other
-    columns are ignored. ``by_word`` tokenizes each distinct word once; it is only for tokenizers that drop white space.
+    columns are ignored. ``by_word`` is much faster, but only for the tokenizers that :class:`WordTokenizer` names.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = per_worker(docs.sparkSession, definition, WordTokenizer if by_word else TextTokenizer)
     end, step = np.array([end_id], TOKEN_ID).tobytes(), capacity * TOKEN_ID.itemsize
 
-    def start_task() -> BatchFunction:
-        tokenizer = Tokenizer.from_str(definition.value)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def cut_batch(texts: pa.Array) -> dict[str, list]:
+        documents = [ids + end for ids in tokenizer().ids_of(texts).to_pylist()]
+        return {"pieces": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]}
 
-        def encode_pieces(pieces: list[bytes]) -> list[bytes]:
-            found = tokenizer.encode([p.decode() for p in pieces], is_pretokenized=True, add_special_tokens=False)
-            return split_ids(found.ids, np.bincount(np.array(found.word_ids, int), minlength=len(pieces)))
-
-        cache = PieceCache(encode_pieces)
-
-        def cut_batch(texts: pa.Array) -> dict[str, list]:
-            units = [data.split() if by_word else [data] for data in texts.cast(pa.large_binary()).to_pylist()]
-            documents = [ids + end for ids in cache.encode(units)]
-            return {"pieces": [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]}
-
-        return cut_batch
-
-    tokenized = annotate(docs.select("doc_id", text), or_empty(text), "pieces array<binary>", start_task)
+    tokenized = annotate(docs.select("doc_id", text), or_empty(text), "pieces array<binary>", cut_batch)
     return tokenized.select("doc_id", F.posexplode("pieces").alias("piece", "ids")).select(
         "doc_id",
         "piece",
@@ -73,7 +60,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, max_
     is null or not within 1 and ``capacity`` gets nulls. Other columns pass through, unless an added one replaces them.
     """
     key = private_name("key")
-    keyed, n_pieces = store(pieces.withColumn(key, F.monotonically_increasing_id()))
+    keyed, n_pieces, _ = store(pieces.withColumn(key, F.monotonically_increasing_id()))
     n_partitions = max(1, math.ceil(n_pieces / partition_pieces))
 
     def pack_partition(rows: pd.DataFrame) -> pd.DataFrame:

@@ -1,37 +1,47 @@
-"""Tokenizing each distinct piece of text only once per task."""
+"""Tokenizing each distinct piece of text only once."""
 
 from collections.abc import Callable, Iterable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Token ids are passed around as bytes in this format.
 TOKEN_ID = np.dtype("<u4")
 
-_ENTRY_BYTES = 140
-_MAX_BYTES = 96 * 2**20
+_ENTRY_BYTES = 120
+_MAX_BYTES = 112 * 2**20
 
 
 class PieceCache:
     """Remembers the ids of pieces. It starts afresh when full, which the frequent pieces soon make up for."""
 
-    def __init__(self, encode_pieces: Callable[[list], Iterable[bytes]]) -> None:
+    def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]) -> None:
         self._encode_pieces = encode_pieces
-        self._ids: dict[str | bytes, bytes] = {}
+        self._ids: dict[str, bytes] = {}
         self._bytes = 0
 
-    def encode(self, texts: list[list]) -> list[bytes]:
-        """The ids of each text, which is given as its list of pieces."""
+    def ids_of(self, pieces: pa.Array) -> pa.BinaryArray:
         if self._bytes > _MAX_BYTES:
             self._ids, self._bytes = {}, 0
-        if unknown := list(set(chain.from_iterable(texts)).difference(self._ids)):
-            encoded = list(self._encode_pieces(unknown))
-            self._ids.update(zip(unknown, encoded, strict=True))
+        coded = pc.dictionary_encode(pieces)
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._ids.get, distinct), object, len(distinct))
+        if unknown := distinct[is_unknown := np.equal(ids, None)].tolist():
+            encoded = np.fromiter(self._encode_pieces(unknown), object, len(unknown))
+            ids[is_unknown] = encoded
+            self._ids.update(zip(unknown, encoded))
             self._bytes += _ENTRY_BYTES * len(unknown) + sum(map(len, chain(unknown, encoded)))
-        return [b"".join(map(self._ids.__getitem__, pieces)) for pieces in texts]
+        return pa.array(ids, pa.binary()).take(coded.indices)
 
 
 def split_ids(ids: np.ndarray | list[int], counts: np.ndarray) -> list[bytes]:
     """Consecutive runs of ids with the given lengths."""
     packed, ends = np.asarray(ids, TOKEN_ID).tobytes(), (np.cumsum(counts) * TOKEN_ID.itemsize).tolist()
     return [packed[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def join_ids(ids: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The ids of the pieces between each offset and the next, as one value."""
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, ids), b"")

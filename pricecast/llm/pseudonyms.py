@@ -52,7 +52,7 @@ def _rewrite(docs: DataFrame, permutation: Permutation, text: str) -> DataFrame:
         return {text: texts, "pseudonyms": spans}
 
     schema = f"`{text}` string, pseudonyms array<struct<kind: string, start: int, end: int>>"
-    return annotate(docs, F.col(text), schema, lambda: rewrite_batch)
+    return annotate(docs, F.col(text), schema, rewrite_batch)
 
 
 def _rewrite_text(text: str, permutation: Permutation) -> tuple[str, list[tuple[str, int, int]]]:

@@ -83,7 +83,7 @@ def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     stays empty. Other columns pass through, null or not, unless they bear the name of an added one, which replaces them.
     """
     schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
-    measured = annotate(docs, or_empty(text), schema, lambda: _measure)
+    measured = annotate(docs, or_empty(text), schema, _measure)
     bits = [F.expr(fails).cast("bigint") * mask_of([rule]) for rule, fails in RULES.items()]
     return measured.withColumn("failures", sum(bits))
 
