@@ -1,25 +1,42 @@
 """The few file-system calls that the DataFrame API lacks, for any store that Hadoop can reach."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The fully qualified paths that match the pattern, sorted."""
-    store, location = _locate(spark, pattern)
+    store, location = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in store.globStatus(location) or [])
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    store, location = _locate(spark, path)
+    store, location = locate(spark, path)
     return store.getFileStatus(location).isFile()
 
 
 def total_bytes(spark: SparkSession, folder: str) -> int:
-    store, location = _locate(spark, folder)
+    store, location = locate(spark, folder)
     return store.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    store, location = locate(spark, path)
+    if not store.exists(location):
+        return None
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    store, location = locate(spark, path)
+    with closing(store.create(location, True)) as stream:
+        stream.write(text.encode())

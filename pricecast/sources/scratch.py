@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from posixpath import dirname
 from urllib.parse import unquote
 
@@ -32,14 +32,34 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/pricecast-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
     They are kept as Parquet, so later passes read only the columns they need and joins see a true size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "stage"), partition_by)
+
+
+class RollingStage:
+    """The state of a loop. Each version is materialized in a new folder, and the one made before it is then removed."""
+
+    def __init__(self) -> None:
+        self._own_folder: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        folder = scratch_path(rows.sparkSession, "stage")
+        stored = _written(rows, folder)
+        if self._own_folder:
+            store, location = filesystem.locate(rows.sparkSession, self._own_folder)
+            store.delete(location, True)
+        self._own_folder = folder
+        return stored
+
+
+def _written(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return stored.select(rows.columns) if partition_by else stored
 
 
 def stored_bytes(materialized: DataFrame) -> int:
