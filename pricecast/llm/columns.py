@@ -1,5 +1,6 @@
 """Building blocks for native expressions that do several steps of work inside one row."""
 
+import codecs
 import uuid
 from collections.abc import Callable
 
@@ -28,6 +29,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.withColumns({name: F.col(holder)[name] for name in held.schema[holder].dataType.names}).drop(holder)
 
 
+def once(value: Column) -> Column:
+    """The value, which the optimizer will not copy into a later filter, as it seems to depend on the partition."""
+    return F.when(F.spark_partition_id() >= 0, value)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once, even if the body reads it for every element of an array."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
@@ -64,4 +70,4 @@ def cut(points: Column, start: Column, end: Column) -> Column:
     """The text between two offsets into :func:`code_points`."""
     piece = F.substring(points, start * CODE_POINT_BYTES + 1, (end - start) * CODE_POINT_BYTES)
     # The decoder swallows one leading byte order mark, which must not be the text's own.
-    return F.decode(F.concat(F.lit("﻿".encode("utf-32-be")), piece), "UTF-32")
+    return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")

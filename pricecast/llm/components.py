@@ -1,12 +1,13 @@
 """Distributed union-find, and the components of similar sets that share a bucket. Both are native throughout."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.columns import let
-from pricecast.llm.staging import Stored, even_join, salted_join, store
+from pricecast.llm.columns import with_fields
+from pricecast.llm.staging import ROWS_PER_SALT, Stored, even_join, salted_join, store
 
 _PIVOT_GROWTH = 64
 _SKETCH_WORDS = 16
@@ -45,12 +46,15 @@ def similar_components(members: Stored, items: DataFrame, tokens_of: Callable[[C
     """
     components = Stored(members.rows.select("id", F.col("id").alias("parent")).limit(0), 0)
     waiting, n_pivots = Stored(members.rows.withColumn("component", F.col("id")), members.n_rows), 1
+    sketches = None
     while waiting.n_rows:
         stays = ~F.col("is_pivot") & (F.col("n_outside") > n_pivots)
         marked = store(_with_pivots(waiting, n_pivots), flag=stays)
         if not marked.n_rows:
             break
-        sketches = store(_sketches(marked.rows, items, tokens_of)).rows if n_pivots > 1 else None
+        if n_pivots == _PIVOT_GROWTH:
+            items = store(items.join(marked.rows.select("id").distinct().hint("merge"), "id")).rows
+            sketches = store(_sketches(items, tokens_of)).rows
         pairs = store(_pivot_pairs(marked, n_pivots, sketches, percent))
         merges = connected_components(store(_verified(pairs, items, tokens_of, percent)))
         components = _merged(components, merges)
@@ -83,7 +87,8 @@ def _pivot_pairs(marked: Stored, n_pivots: int, sketches: DataFrame | None, perc
     pivots = members.where("is_pivot").select("bucket", *[F.col(name).alias(f"pivot_{name}") for name in carried])
     work = F.col("load") * F.ceil(F.least("n_outside", F.lit(n_pivots)) / _PIVOT_GROWTH)
     loads = marked.rows.where("is_pivot").select("bucket", work.alias("load")).distinct()
-    pairs = salted_join(members.select("bucket", *carried), pivots, "bucket", loads, "id")
+    can_be_hot = marked.n_rows * math.ceil(n_pivots / _PIVOT_GROWTH) > ROWS_PER_SALT
+    pairs = salted_join(members.select("bucket", *carried), pivots, "bucket", loads if can_be_hot else None, "id")
     pairs = pairs.where("component != pivot_component")
     if sketches is not None:
         hamming = sum(F.expr(f"bit_count(word_{word} ^ pivot_word_{word})") for word in range(_SKETCH_WORDS))
@@ -96,26 +101,24 @@ def _pivot_pairs(marked: Stored, n_pivots: int, sketches: DataFrame | None, perc
     ).distinct()
 
 
-def _sketches(members: DataFrame, items: DataFrame, tokens_of: Callable[[Column], Column]) -> DataFrame:
+def _sketches(items: DataFrame, tokens_of: Callable[[Column], Column]) -> DataFrame:
     """Each token flips one of 1,024 bits, so two sketches differ in no more bits than their sets do in tokens."""
-    wanted = items.join(members.select("id").distinct().hint("merge"), "id")
-    tokens = wanted.select("id", F.explode(tokens_of(F.col("value"))).alias("token"))
-    flip = "bit_xor(if(pmod(token, {n_words}) = {word}, shiftleft(1L, int(token >>> 58)), 0L)) AS word_{word}"
-    words = [F.expr(flip.format(n_words=_SKETCH_WORDS, word=word)) for word in range(_SKETCH_WORDS)]
-    return tokens.groupBy("id").agg(F.count("*").alias("size"), *words)
+    sets = with_fields(items, F.struct(tokens_of(F.col("value")).alias("tokens")))
+    tokens = sets.select("id", F.explode_outer("tokens").alias("token"))
+    flips = tokens.selectExpr("id", f"token & {_SKETCH_WORDS - 1} AS word", "1L << int(token >>> 58) AS bit")
+    words = [F.expr(f"bit_xor(IF(word = {word}, bit, 0L)) AS word_{word}") for word in range(_SKETCH_WORDS)]
+    return flips.groupBy("id").agg(F.count("*").alias("size"), *words)
 
 
 def _verified(pairs: Stored, items: DataFrame, tokens_of: Callable[[Column], Column], percent: int) -> DataFrame:
-    def are_similar(left: Column, right: Column) -> Column:
-        shared = F.size(F.array_intersect(left, right)).cast("bigint")
-        return (100 + percent) * shared >= percent * (F.size(left).cast("bigint") + F.size(right))
-
     joined = pairs.rows
     for side, other in (("left", "right"), ("right", "left")):
         values = items.select(F.col("id").alias(side), F.col("value").alias(f"{side}_value"))
         joined = salted_join(joined, values, side, pairs.loads(side), other)
-    sets = F.array(tokens_of(F.col("left_value")), tokens_of(F.col("right_value")))
-    return joined.where(let(sets, lambda both: are_similar(both[0], both[1]))).select("id", "parent")
+    tokens = [tokens_of(F.col(f"{side}_value")).alias(f"{side}_value") for side in ("left", "right")]
+    shared = F.size(F.array_intersect("left_value", "right_value")).cast("bigint")
+    total = F.size("left_value").cast("bigint") + F.size("right_value")
+    return with_fields(joined, F.struct(tokens)).where((100 + percent) * shared >= percent * total).select("id", "parent")
 
 
 def _merged(components: Stored, merges: Stored) -> Stored:

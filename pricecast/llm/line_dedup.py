@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricecast.llm.columns import CODE_POINT_BYTES, code_points, let, private_name, with_fields
+from pricecast.llm.columns import CODE_POINT_BYTES, code_points, let, once, private_name, with_fields
 from pricecast.llm.components import similar_components
-from pricecast.llm.staging import Stored, even_join, prefilter, salted_join, store
+from pricecast.llm.staging import Stored, even_join, mark_wanted, prefilter, store
 
 _THROWS_PER_SLOT = 3
-_PROBE_CHARS = 16
+_PROBE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -32,10 +32,10 @@ class LineMatching:
     def starts(self, points: Column) -> Column:
         """Where the shingles start in :func:`code_points`. A line that is too short for one is its own shingle."""
         last = F.greatest(F.length(points) - self.shingle_chars * CODE_POINT_BYTES + 1, F.lit(1))
-        return F.sequence(F.lit(1), last.cast("bigint"), F.lit(CODE_POINT_BYTES))
+        return F.sequence(F.lit(1), last, F.lit(CODE_POINT_BYTES))
 
     def shingle_at(self, points: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(points, start.cast("int"), self.shingle_chars * CODE_POINT_BYTES))
+        return F.xxhash64(F.substring(points, start, self.shingle_chars * CODE_POINT_BYTES))
 
     def shingles(self, line: Column) -> Column:
         def hashes(points: Column) -> Column:
@@ -78,17 +78,15 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     members = store(prefilter(bands, shared, "bucket"))
 
     # Only lines with a copy or a bucket mate go on, and only the latter with their text.
-    repeated = bands.where("copies > 1").select("id", "copies", F.lit(False).alias("is_member"))
-    suspects = repeated.union(members.rows.select("id", "copies", F.lit(True))).groupBy("id")
-    suspects = store(suspects.agg(F.max("copies").alias("load"), F.max("is_member").alias("is_member")))
-    place = F.struct("doc_key", "position")
-    found = salted_join(prefilter(lines, suspects, "id"), suspects.rows, "id", suspects.rows, place)
-    value = F.when(F.col("is_member"), F.col("line")).alias("value")
-    found = store(found.select("id", "doc_id", "doc_key", "position", value))
+    mated = store(members.rows.select("id").distinct())
+    suspects = store(bands.where("copies > 1").select("id").union(mated.rows).distinct())
+    marked = mark_wanted(prefilter(lines, suspects, "id"), mated, "id", "is_mated")
+    found = store(marked.select("id", "doc_id", "doc_key", "position", F.expr("IF(is_mated, line, NULL) AS value")))
     texts = store(found.rows.where(F.isnotnull("value")).groupBy("id").agg(F.any_value("value").alias("value")))
 
+    place = F.struct("doc_key", "position")
     components = similar_components(members, texts.rows, matching.shingles, matching.percent)
-    labelled = salted_join(found.rows.drop("value"), components.rows, "id", suspects.rows, place, "left")
+    labelled = even_join(found, components.rows, "id", place, "left")
     labelled = Stored(labelled.withColumn("component", F.coalesce("parent", "id")), found.n_rows)
     order = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "doc_key", "position")
     keepers = labelled.rows.groupBy("component").agg(F.min(order).alias("keeper"))
@@ -115,26 +113,33 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
 
     n_throws = _THROWS_PER_SLOT * n_slots
     turns = sized.withColumn("turn", F.explode(F.sequence(F.lit(0), F.expr(f"{n_throws - 1} DIV n_shingles"))))
-    items = turns.withColumn("item", F.explode(F.coalesce("listed", matching.starts(points))))
-    shingle = F.when(F.isnull("listed"), matching.shingle_at(points, F.col("item"))).otherwise(F.col("item"))
-    throws = items.withColumn("throw", F.xxhash64(shingle, "turn"))
-    throws = throws.withColumn("time", F.shiftleft("turn", 32) + F.shiftrightunsigned("throw", 32))
+    is_listed = F.isnotnull("listed")
+    steps = F.when(is_listed, F.sequence(F.lit(1), "n_shingles")).otherwise(matching.starts(points))
+    items, item = turns.withColumn("item", F.explode(steps)), F.col("item")
+    shingle = F.when(is_listed, F.element_at("listed", item)).otherwise(matching.shingle_at(points, item))
+    throws = items.withColumn("shingle", once(shingle))
+    throws = throws.withColumn("throw", F.expr("IF(turn = 0, shingle, xxhash64(shingle ^ turn))"))
+    throws = throws.withColumn("time", F.expr("turn << 32 | throw >>> 32"))
     # The first shingle always counts, so that no line goes without a bucket.
-    early = throws.where((F.col("time") * F.col("n_shingles") < n_throws << 32) | (F.col("item") == 1))
+    early = throws.where((F.col("time") * F.col("n_shingles") < n_throws << 32) | (item == 1))
 
-    slots = early.select("id", "copies", "time", (F.col("throw").bitwiseAND(2**31 - 1).cast("int") % n_slots).alias("slot"))
-    row, band = F.col("slot") % matching.band_rows, F.expr(f"slot DIV {matching.band_rows}")
-    minima = [F.min(F.when(row == number, F.col("time")).otherwise(2**62)) for number in range(matching.band_rows)]
-    signed = slots.groupBy("id", "copies", band.alias("band")).agg(F.xxhash64(*minima).alias("bucket"))
-    return signed.drop("band")
+    band = F.expr(f"(throw & 65535) * {matching.n_bands} >> 16 AS band")
+    row = F.expr(f"(throw >>> 16 & 65535) * {matching.band_rows} >> 16 AS row")
+    # In all rows but its own a throw counts as the greatest number. Masking it is faster than a branch.
+    minima = [F.expr(f"min(time | -(row ^ {number}) >> 63 >>> 1)") for number in range(matching.band_rows)]
+    slots = early.select("id", "copies", "time", band, row).groupBy("id", "copies", "band")
+    return slots.agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
 def _repeats_itself(line: Column) -> Column:
     """Whether the passages at two places of the line both occur earlier in it."""
-    first, second = ((F.length(line) * share).cast("int") + 1 for share in (0.3, 0.7))
-    return (F.instr(line, F.substring(line, first, _PROBE_CHARS)) < first) & (
-        F.instr(line, F.substring(line, second, _PROBE_CHARS)) < second
-    )
+
+    def occurs_earlier(share: float) -> Column:
+        data, start = line.cast("binary"), (F.octet_length(line) * share).cast("int") + 1
+        earlier, passage = F.substring(data, 1, start + _PROBE_BYTES - 2), F.substring(data, start, _PROBE_BYTES)
+        return earlier.cast("string").contains(passage.cast("string"))
+
+    return occurs_earlier(0.3) & occurs_earlier(0.7)
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -42,18 +42,24 @@ def store(rows: DataFrame, flag: Column | bool = False) -> Stored:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def prefilter(rows: DataFrame, wanted: Stored, key: str) -> DataFrame:
-    """Drop most rows whose key, a 64-bit hash, is not wanted, before a join has to shuffle them.
+def mark_wanted(rows: DataFrame, wanted: Stored, key: str, name: str) -> DataFrame:
+    """Add the column ``name``: true if the key, a 64-bit hash, is wanted, and seldom otherwise. Rows are not shuffled.
 
-    This is a Bloom filter with both bits of a key in one word. The broadcast holds at most 2^19 words; with more
-    keys than they can tell apart it merely lets more rows through.
+    This is a Bloom filter with a key's three bits in one word. The broadcast holds at most 2^19 words; with more
+    keys than they can tell apart it merely marks more rows.
     """
-    n_words = max(1, min(math.ceil(wanted.n_rows / 6), _MAX_FILTER_WORDS))
+    n_words = max(1, min(math.ceil(wanted.n_rows / 2), _MAX_FILTER_WORDS))
     place, word = private_name("place"), private_name("word")
-    bits = F.expr(f"shiftleft(1L, int(`{key}` >>> 58)) | shiftleft(1L, int((`{key}` >>> 52) & 63))")
+    bits = F.expr(" | ".join(f"1L << int(`{key}` >>> {shift} & 63)" for shift in (46, 52, 58)))
     words = wanted.rows.groupBy(F.pmod(key, F.lit(n_words)).alias(place)).agg(F.bit_or(bits).alias(word))
-    is_wanted = (F.pmod(key, F.lit(n_words)) == F.col(place)) & (F.col(word).bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), is_wanted, "left_semi")
+    probed = rows.join(F.broadcast(words), F.pmod(key, F.lit(n_words)) == F.col(place), "left")
+    return probed.withColumn(name, F.col(word).bitwiseAND(bits).eqNullSafe(bits)).drop(place, word)
+
+
+def prefilter(rows: DataFrame, wanted: Stored, key: str) -> DataFrame:
+    """Drop most rows whose key is not wanted, before a join has to shuffle them."""
+    name = private_name("is_wanted")
+    return mark_wanted(rows, wanted, key, name).where(name).drop(name)
 
 
 def salted_join(
