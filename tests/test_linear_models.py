@@ -7,7 +7,6 @@ import pytest
 from pricecast.models import selection
 from pricecast.models.guess import guess_prices
 from pricecast.models.linear import ElasticNet, LinearLearner, Ridge
-from pricecast.models.moments import MAX_PRODUCTS
 from pricecast.operators.features import FeatureFrame
 from pricecast.operators.splits import holdout, sliding_folds
 from pricecast.plans import models as queries
@@ -148,7 +147,12 @@ def test_without_a_fold_there_are_no_scores(spark):
     assert selection.tune(LinearLearner.of(frame), selection.LASSO_GRID, holdout(frame.weeks)).isEmpty()
 
 
-def test_a_runaway_product_catalogue_is_refused(spark):
-    quotes = [quote(0, 5.0, product=f"name {n}") for n in range(MAX_PRODUCTS + 1)]
-    with pytest.raises(ValueError, match="unify their spellings"):
-        LinearLearner.of(FeatureFrame.build(frame_of(spark, quotes, A.quote_schema), A))
+def test_two_thousand_product_names_give_the_dense_solution(spark):
+    quotes = [quote(n % 160, 5.0 + n * 7 % 31, f"city {n % 3}", f"name {n % 2000}") for n in range(2400)]
+    learner = LinearLearner.of(FeatureFrame.build(frame_of(spark, quotes, A.quote_schema), A))
+    frame = learner.frame
+    x, y = Dense(frame).of(frame.weeks)
+    x -= x.mean(axis=0)
+    expected = y.mean() + x @ np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
+    np.testing.assert_allclose(to_pandas(learner.fit(Ridge(1), frame.weeks).predict(frame), *KEY)["y_pred"], expected, 1e-6)
+    assert len(learner.moments.weekly_grams) < 20 * 2000
