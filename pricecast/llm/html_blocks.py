@@ -7,9 +7,9 @@ from dataclasses import dataclass, field
 
 # HTML's block-level elements and form controls; all others only style the text of their block.
 _BLOCK = frozenset(
-    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre section select summary "
-    "table tbody td tfoot th thead tr ul".split()
+    "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption "
+    "figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol option p pre section select "
+    "summary table tbody td tfoot th thead tr ul".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content is not the page's text.
@@ -33,8 +33,7 @@ _MARKUP = re.compile(
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _HIDING = re.compile(r"""\shidden(?:=|\s*$|\s+[\w-]+=)|aria-hidden=["']?true|display:\s*none""", re.IGNORECASE)
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_WHITE_SPACE = re.compile(r"[\t-\r][ \t-\r]*| [ \t-\r]+")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 
 
 @dataclass(slots=True, eq=False)
@@ -64,7 +63,7 @@ class Page:
 def parse_page(markup: str) -> Page:
     """Any string is a page: missing end tags are implied as browsers do, and stray ones are passed over.
 
-    Character references are decoded, and each run of ASCII white space or line-break tags becomes one space.
+    Character references are decoded, and each run of white space or line-break tags becomes one space.
     """
     builder, position = _Builder(), 0
     while tag := _MARKUP.search(markup, position):
@@ -122,7 +121,7 @@ class _Builder:
 
     def end_block(self) -> None:
         if self._pieces:
-            if text := _WHITE_SPACE.sub(" ", "".join(self._pieces)).strip():
+            if text := " ".join("".join(self._pieces).split()):
                 self.page.blocks.append(Block(text, self._link_chars, self._current))
             self._pieces, self._link_chars = [], 0
 

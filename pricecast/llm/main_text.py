@@ -66,8 +66,8 @@ def extract(pages: DataFrame, model: Crf, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks of the whole page that the model takes for its article, one per line, in page order.
 
     Null, empty and article-less pages give an empty text, and a block whose labels tie is left out. Each row is decoded
-    alone, repeated or not, and an empty table stays empty. Other columns pass through, null or not, except that ``text``
-    is replaced. Nothing is shuffled.
+    alone, repeated or not, and an empty table stays empty. Other columns pass through, null or not, except that
+    ``text`` is replaced. Nothing is shuffled.
     """
 
     def extract_batch(batch: pa.Array) -> dict[str, list]:
@@ -90,25 +90,24 @@ def describe(page: Page) -> Chain:
         prose[container] += max(0, len(block.text) - block.link_chars)
         links[container] += block.link_chars
     plain = [container for container in prose if "furniture" not in contexts[container].inherited]
-    marks = {mark for mark in ("in:article", "in:main", "role:article") if any(mark in contexts[c].inherited for c in plain)}
+    marks = {
+        mark for mark in ("in:article", "in:main", "role:article") if any(mark in contexts[c].inherited for c in plain)
+    }
     marked = [container for container in plain if marks <= contexts[container].inherited]
     core = max(marked or plain, key=prose.get, default=None)
-    in_core = {core} - {None, page.elements[0]}
-    for element in page.elements:
-        if element.parent in in_core:
-            in_core.add(element)
+    places = _places(page, core) if core else {}
 
     features, steps, previous = [], [], None
     for block in page.blocks:
         inherited, role, container = contexts[block.element]
-        place = "core" if container is core else "within" if container in in_core else "outside"
-        place = "furniture" if "furniture" in inherited else place
+        place = "furniture" if "furniture" in inherited else places.get(container, "outside")
         own = [
             f"nearest_role:{role}",
             f"place:{place}",
             f"tag:{block.element.tag}",
             f"tag_in_place:{block.element.tag}:{place}",
             f"length:{min(len(block.text).bit_length(), 9)}",
+            f"links_in_place:{2 * block.link_chars > len(block.text)}:{place}",
             f"links:{min(4 * block.link_chars // len(block.text), 3)}",
             f"ends_sentence:{block.text[-1] in '.!?。'}",
             f"has_copyright:{'©' in block.text}",
@@ -122,6 +121,19 @@ def describe(page: Page) -> Chain:
     return Chain(features, steps)
 
 
+def _places(page: Page, core: Element) -> dict[Element, str]:
+    """How elements stand to the core, the container with the most prose. Its twins are siblings marked as it is."""
+    places = {core.parent: "around", core: "core"}
+    for element in page.elements[1:]:
+        if element not in places and (element.tag, element.names, element.parent) == (
+            core.tag, core.names, core.parent
+        ):
+            places[element] = "twin"
+        elif element.parent.parent and places.get(element.parent) in ("core", "twin", "within"):
+            places[element] = "within"
+    return places
+
+
 def _contexts(page: Page) -> dict[Element, _Context]:
     """A wrapper of the headline and of most text is not page furniture, even if it is a form or "has-sidebar"."""
     chars, headlines = Counter(), set()
