@@ -25,12 +25,12 @@ _MAX_TASKS = 100_000
 
 @dataclass(frozen=True)
 class CollisionSearch:
-    """A window reaches ``reach`` radii to each side. A vector at the radius passes the threshold with about ``recall``."""
+    """A window reaches ``reach`` radii to each side. A vector at the radius is verified with about ``recall``."""
 
     n_projections: int = 128
     reach: float = 1.5
     recall: float = 0.95
-    shard_rows: int = 16_384
+    shard_rows: int = 32_768
     block_queries: int = 4_096
     seed: int = 0
 
@@ -44,19 +44,22 @@ class CollisionSearch:
     def directions(self, n_dimensions: int) -> np.ndarray:
         """Random directions, at right angles within each batch, which steadies the collision counts."""
         generator, batch = np.random.default_rng(self.seed), min(n_dimensions, self.n_projections)
-        bases = [np.linalg.qr(generator.normal(size=(n_dimensions, batch))).Q for _ in range(0, self.n_projections, batch)]
+        bases = [
+            np.linalg.qr(generator.normal(size=(n_dimensions, batch))).Q for _ in range(0, self.n_projections, batch)
+        ]
         return np.hstack(bases).T[: self.n_projections] * math.sqrt(n_dimensions)
 
 
 def nearest_neighbours(
     queries: DataFrame, vectors: DataFrame, k: int = 10, search: CollisionSearch = CollisionSearch()
 ) -> DataFrame:
-    """Each query's ``k`` nearest vectors found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest found, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. The score is the Euclidean distance in
-    double precision, and ties go to the smaller id. A query never finds its own id, nor a vector of another length. Rows
-    take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite component. Rows
-    that repeat an id count as one item, at the least distance of any of them. If either table is empty, so is the result.
+    double precision, and ties go to the smaller id. A query never finds its own id, nor a vector of another length.
+    Rows take no part if their id is null, or their vector is null, empty, zero or holds a null or non-finite component.
+    Rows that repeat an id count as one item, at the least distance of any of them. If either table is empty, so is the
+    result.
     """
     n_shards = max(1, math.ceil(vectors.count() / search.shard_rows))
     n_blocks = max(1, math.ceil(queries.count() / search.block_queries))
@@ -89,7 +92,7 @@ class SortedProjections:
         self._ids, self._vectors, self._search = ids, vectors, search
         self._directions = search.directions(vectors.shape[1])
         projections = self._directions @ vectors.T
-        self._rows = np.argsort(projections, axis=1)
+        self._rows = np.argsort(projections, axis=1).astype(np.min_scalar_type(len(ids)))
         self._values = np.take_along_axis(projections, self._rows, axis=1)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> pa.Table:
@@ -98,8 +101,10 @@ class SortedProjections:
         highs = lows.copy()
         counts = np.zeros((len(queries), len(self._ids)), np.int32)
         distances = np.full(counts.shape, np.nan)
-        # The first radius exceeds the rounding error of a projection, so copies of the query collide at once.
-        radii = np.maximum(np.linalg.norm(queries, axis=1) * 1e-6, np.finfo(float).tiny)
+        # The first windows hold about a tenth of the vectors, and are wider than a projection's rounding error.
+        n_vectors = len(self._ids)
+        middle_tenth = np.median(self._values[:, n_vectors * 11 // 20] - self._values[:, n_vectors * 9 // 20])
+        radii = middle_tenth / (2 * self._search.reach) + np.linalg.norm(queries, axis=1) * 1e-6 + np.finfo(float).tiny
         active, hits = list(range(len(queries))), []
         while active:
             reach = self._search.reach * radii[:, None]
@@ -128,7 +133,9 @@ class SortedProjections:
     def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each vector lies in the given stretch of the sorted arrays."""
         stretches = [rows[start:end] for rows, start, end in zip(self._rows, starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(stretches), minlength=len(self._ids))
+        counts = np.zeros(len(self._ids), np.int32)
+        np.add.at(counts, np.concatenate(stretches), np.int32(1))
+        return counts
 
 
 def _nearest(ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
