@@ -1,14 +1,19 @@
 """From raw documents to a plan of training sequences.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables.
+As a job: ``spark-submit corpus_pipeline.py <folder of the tables> <output folder>``.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.llm import jaccard_join, line_dedup, quality, secret_scan
 from pricecast.llm.queries import plan_sequences, read_corpus
 from pricecast.llm.staging import store
+from pricecast.session import get_session
+from pricecast.sources.outputs import publish
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else docs
+
+
+if __name__ == "__main__":
+    data_dir, output_dir = sys.argv[1:]
+    publish(run(get_session(), data_dir), output_dir)
