@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from pricecast.functions.clock import HOURS_PER_WEEK
 from pricecast.models.tasks import by_keys
@@ -30,10 +30,11 @@ _RESULT = record(
     in_sample_mse=DOUBLE,
     out_of_sample_mse=DOUBLE,
     dummy_mse=DOUBLE,
+    converged=BooleanType(),
     fitted=ArrayType(DOUBLE),
 )
-_MAX_STEPS = 5000
-# Iteration stops once no fitted price moves or misses its constraint by more than this many dollars.
+_MAX_STEPS = 200_000
+# Iteration stops once all hours agree on the intercept to within this many dollars.
 _TOLERANCE = 1e-5
 
 
@@ -52,6 +53,7 @@ class CalendarSearch:
         """Tune on the first half of each hourly series and score on both halves, beside the training mean.
 
         The winner has the best mean R-squared when consecutive blocks of the first half take turns to test.
+        ``converged`` is false if any of the series' fits ran out of steps.
         """
         return self._fit(series, keys).drop("fitted")
 
@@ -79,18 +81,20 @@ class CalendarSearch:
         costs, kernels = np.array([cost for cost, *_ in grid]), np.stack([shapes[setting[1:]] for setting in grid])
 
         n_train = len(price) // 2
-        r2 = np.zeros(len(grid))
+        r2, converged = np.zeros(len(grid)), True
         for block in np.array_split(np.arange(n_train), self.n_blocks):
             rest = np.delete(np.arange(n_train), block)
-            fitted = fit_slots(kernels, costs, self.epsilon, slot[rest], price[rest])
+            fitted, settled = fit_slots(kernels, costs, self.epsilon, slot[rest], price[rest])
+            converged &= settled
             if np.ptp(price[block]) > 0:
                 r2 += 1 - np.mean((fitted[:, slot[block]] - price[block]) ** 2, axis=1) / price[block].var()
 
         best = [int(r2.argmax())]
-        fitted = fit_slots(kernels[best], costs[best], self.epsilon, slot[:n_train], price[:n_train])[0]
+        (fitted,), settled = fit_slots(kernels[best], costs[best], self.epsilon, slot[:n_train], price[:n_train])
         inside, outside = np.split((fitted[slot] - price) ** 2, [n_train])
         dummy = np.mean((price[n_train:] - price[:n_train].mean()) ** 2)
-        return len(inside), len(outside), *grid[best[0]], inside.mean(), outside.mean(), dummy, fitted
+        errors = inside.mean(), outside.mean(), dummy
+        return len(inside), len(outside), *grid[best[0]], *errors, converged and settled, fitted
 
 
 def _slot() -> Column:
@@ -105,49 +109,43 @@ def indicators(slot: np.ndarray) -> np.ndarray:
 
 
 def kernel_matrix(features: np.ndarray, kernel: str, gamma: float) -> np.ndarray:
-    """The kernel between all hours of the week.
-
-    The sigmoid kernel has small negative eigenvalues, which would leave the fit without a unique optimum.
-    They are set to zero.
-    """
+    """The kernel between all hours of the week."""
     gamma = gamma or 1 / max(features.shape[1], 1)
     dots = features @ features.T
     if kernel == "rbf":
         return np.exp(-gamma * (dots.diagonal()[:, None] + dots.diagonal() - 2 * dots))
     if kernel != "sigmoid":
         raise ValueError(f"unknown kernel {kernel!r}")
-    values, vectors = np.linalg.eigh(np.tanh(gamma * dots))
-    return vectors * np.maximum(values, 0) @ vectors.T
+    return np.tanh(gamma * dots)
 
 
 def fit_slots(
     kernels: np.ndarray, costs: np.ndarray, epsilon: float, slot: np.ndarray, price: np.ndarray
-) -> np.ndarray:
-    """The fitted price of every hour of the week, for each pair of a kernel matrix and a cost.
+) -> tuple[np.ndarray, bool]:
+    """The fitted price of every hour of the week for each pair of a kernel matrix and a cost, and whether all settled.
 
-    ADMM alternates between a kernel ridge fit, which is one fixed linear map, and shrinking the residuals.
+    This is sequential minimal optimisation: each step shifts weight between the two hours that promise most. It also
+    copes with the sigmoid kernel, which is not positive definite.
     """
-    seen, place, counts = np.unique(slot, return_inverse=True, return_counts=True)
-    # A residual shrinks by at most this much per step.
-    reach = max(np.abs(price - np.median(price)).mean() / 4, epsilon, _TOLERANCE)
-    system = np.ones((len(costs), len(seen) + 1, len(seen) + 1))
-    system[:, :-1, :-1] = kernels[:, seen][:, :, seen] + (reach / costs)[:, None, None] * np.diag(1 / counts)
-    system[:, -1, -1] = 0
-    with_intercept = np.concatenate([kernels[:, seen], np.ones((len(costs), 1, HOURS_PER_WEEK))], axis=1)
-    smoother = np.linalg.solve(system, with_intercept)[:, :-1] / counts[:, None]
-
-    cells = (np.arange(len(costs))[:, None] * len(seen) + place).ravel()
-    fitted, open_ = np.zeros((len(costs), HOURS_PER_WEEK)), np.arange(len(costs))
-    residual, dual = np.zeros((2, len(costs), len(price)))
+    weights, fitted = np.zeros((len(costs), len(price))), np.zeros((len(costs), HOURS_PER_WEEK))
+    diagonals, intercepts, open_ = kernels.diagonal(axis1=1, axis2=2), np.zeros((len(costs), 1)), np.arange(len(costs))
     for _ in range(_MAX_STEPS):
-        sums = np.bincount(cells[: residual.size], (price - residual + dual).ravel()).reshape(len(open_), -1)
-        fitted[open_] = current = np.vecmat(sums, smoother)
-        wanted = price - current[:, slot] + dual
-        moving = np.abs(wanted - residual - dual).max(axis=1) > _TOLERANCE
-        dual = np.sign(wanted) * np.clip(np.abs(wanted) - epsilon, 0, reach)
-        residual = wanted - dual
-        if not moving.any():
+        # The intercept below which an hour's weight should rise, and that above which it should fall.
+        weight, cost, residual = weights[open_], costs[open_], price - fitted[open_].take(slot, axis=1)
+        rise = np.where(weight < cost[:, None], residual - np.where(weight < 0, -epsilon, epsilon), -np.inf)
+        fall = np.where(weight > -cost[:, None], residual + np.where(weight > 0, -epsilon, epsilon), np.inf)
+        each, up = np.arange(len(open_)), rise.argmax(axis=1)
+        gaps = np.maximum(rise[each, up, None] - fall, 0)
+        intercepts[open_] = rise[each, up, None]
+
+        pull = kernels[open_, slot[up]]
+        curvature = np.maximum(diagonals[open_] + pull[each, slot[up], None] - 2 * pull, 1e-12).take(slot, axis=1)
+        down = (gaps**2 / curvature).argmax(axis=1)
+        rooms = [np.where(signed < 0, -signed, cost - signed) for signed in (weight[each, up], -weight[each, down])]
+        step = np.minimum(gaps[each, down] / curvature[each, down], np.minimum(*rooms))
+        weights[open_, up] += step
+        weights[open_, down] -= step
+        fitted[open_] += step[:, None] * (pull - kernels[open_, slot[down]])
+        if not len(open_ := open_[gaps.max(axis=1) > _TOLERANCE]):
             break
-        if not moving.all():
-            open_, smoother, residual, dual = open_[moving], smoother[moving], residual[moving], dual[moving]
-    return fitted
+    return fitted + intercepts, not len(open_)

@@ -39,6 +39,8 @@ def test_every_family_beats_the_mean_and_forecasts_the_holdout_rows(ledger):
     assert (ledger["mse"] < ledger["baseline_mse"] / 2).all()
     assert (ledger["n_holdout"] - ledger["n_forecast"]).tolist() == [0, 0, 0, 0, 0, 1]
     assert json.loads(ledger["params"]["lasso"])["l1_ratio"] == 1
+    orders = json.loads(ledger["params"]["arima"])["orders"]
+    assert orders and all(order.endswith(",0)") for order in orders)
 
 
 @pytest.mark.parametrize(("name", "kind"), [("forest", TreeModel), ("boosted", TreeModel), ("lasso", LinearModel)])

@@ -111,6 +111,27 @@ def test_arima_finds_known_processes_and_its_bounds_cover_them(ar, ma, order):
     assert np.mean(np.square(first_misses)) < 1.5
 
 
+def test_arima_reaches_large_orders_and_reports_its_coefficients():
+    rng, ar, ma = np.random.default_rng(3), [1, -0.9, 0.8, -0.6, 0.55], [1, 0.9, 0.8, 0.6]
+    covariates = rng.normal(5, 2, size=(3000, 1))
+    price = 40 + 3 * covariates[:, 0] + recursive_filter(ma, ar, rng.normal(size=3000))
+    fit = arma.auto_forecast(price, covariates, covariates[:1])
+    assert fit.p + fit.q > 5 and fit.converged
+    np.testing.assert_allclose([fit.intercept, *fit.slopes], [40, 3], atol=0.3)
+    impulse = np.eye(12)[0]
+    response = recursive_filter([1, *fit.ma], [1, *-fit.ar], impulse)
+    np.testing.assert_allclose(response, recursive_filter(ma, ar, impulse), atol=0.15)
+    assert arma.auto_forecast(price, covariates, covariates[:1], arma.Limits(max_q=0)).q == 0
+    assert not arma.auto_forecast(price, covariates, covariates[:1], arma.Limits(max_steps=1)).converged
+
+
+def test_provider_a_s_arima_run_follows_the_tariff(spark, market_dir, frame):
+    forecast = to_pandas(queries.arima_run_a(spark, market_dir)).query("city != 'wave'")
+    both = forecast.merge(to_pandas(frame.one_week_later().rows), on=[*SERIES, "hour_start"])
+    assert len(both) == len(forecast) > 0
+    assert ((both["y_forecast"] - both["last_week_price"]) ** 2).mean() < 0.01 * both["last_week_price"].var()
+
+
 def test_arima_forecasts_a_flat_fare_as_flat():
     fit = arma.auto_forecast(np.full(10, 35.1), np.ones((10, 3)), np.ones((4, 3)))
     assert fit[:3] == (0, 0, 0)
@@ -167,11 +188,26 @@ def test_the_support_vector_fit_equals_a_dual_solver(kernel, gamma, cost):
     slot = rng.integers(60, size=91)
     price = 30 + 8 * np.sin(slot / 4) + rng.exponential(2, 91)
     matrix = calendar_kernel.kernel_matrix(calendar_kernel.indicators(slot), kernel, gamma)
-    fitted = calendar_kernel.fit_slots(matrix[None], np.array([cost]), 0.1, slot, price)[0]
+    (fitted,), converged = calendar_kernel.fit_slots(matrix[None], np.array([cost]), 0.1, slot, price)
+    assert converged
     expected = pairwise_support_vector_fit(matrix[np.ix_(slot, slot)], price, np.arange(91), cost, 0.1)
     np.testing.assert_allclose(fitted[slot], expected, atol=0.005)
 
 
+@pytest.mark.parametrize("cost", [1, 10, 100])
+def test_the_sigmoid_fit_has_the_error_of_the_plain_tanh_kernel(cost):
+    """That kernel is indefinite, so two solvers may stop at neighbouring optima."""
+    slot = np.arange(400) % 168
+    price = 30 + 8 * np.sin(slot % 24 / 4) + np.random.default_rng(2).exponential(2, 400)
+    features = calendar_kernel.indicators(slot)
+    matrix = calendar_kernel.kernel_matrix(features, "sigmoid", 0.1)
+    (fitted,), _ = calendar_kernel.fit_slots(matrix[None], np.array([cost]), 0.1, slot, price)
+    plain = pairwise_support_vector_fit(
+        np.tanh(0.1 * features[slot] @ features[slot].T), price, np.arange(400), cost, 0.1
+    )
+    assert np.mean((fitted[slot] - price) ** 2) == pytest.approx(np.mean((plain - price) ** 2), rel=0.02)
+
+
 def plain_calendar_search(slot, price):
     """The winning setting and its errors on both halves, with every fit made by the dual solver."""
     features, train = calendar_kernel.indicators(slot), np.arange(len(price) // 2)
