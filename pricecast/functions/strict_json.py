@@ -13,6 +13,8 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from pricecast.functions.columns import any_of
 
 _OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
+# A field name of Unicode noncharacters, which no document holds.
+_SEAL = "\ufdd0\ufdd1"
 _LOOKS_LIKE_ANOTHER_TYPE = r"^(?:[\[{]|(?:true|false|-?[0-9][0-9.eE+-]*)$)"
 
 
@@ -23,20 +25,27 @@ def with_json_object(rows: DataFrame, name: str, line: Column, schema: StructTyp
     """
 
     def checked(parsed: Column) -> Column:
-        value = F.get(parsed["values"], 0)
-        whole = parsed["bad"].isNull() & parsed["closed"] & (F.array_size(parsed["values"]) == 1)
+        value = F.get(parsed["values"], 1)
+        seals = F.array(F.xxhash64(line), F.lit(None), F.xxhash64(line))
+        whole = parsed["bad"].isNull() & (parsed["values"][_SEAL] == seals)
         suspect = _any_text(value, schema, lambda text: text.rlike(_LOOKS_LIKE_ANOTHER_TYPE))
         mistyped = F.when(suspect, _has_mistyped_text(line, schema)).otherwise(False)
-        return F.when(whole & ~mistyped, value)
+        return F.when(whole & ~mistyped, value.dropFields(f"`{_SEAL}`"))
 
     # Exploding a one-element array keeps later filters from copying the parse into their conditions.
     return rows.withColumn(name, F.explode(F.transform(F.array(_parse_enclosed(line, schema)), checked)))
 
 
-def _parse_enclosed(line: Column, schema: DataType) -> Column:
-    """Parse the line inside an envelope, which turns trailing text into a syntax error."""
-    envelope = StructType().add("values", ArrayType(schema)).add("closed", "boolean").add("bad", "string")
-    return F.from_json(F.concat(F.lit('{"values":['), line, F.lit('],"closed":true}')), envelope, _OPTIONS)
+def _parse_enclosed(line: Column, schema: StructType) -> Column:
+    """Parse the line in a list between two seals, which turns trailing text into a syntax error.
+
+    A seal is the line's own hash, so a line that breaks out of the list cannot put one in its place.
+    """
+    envelope = StructType().add("values", ArrayType(StructType([*schema]).add(_SEAL, "long"))).add("bad", "string")
+    seal = F.concat(F.lit(f'{{"{_SEAL}":'), F.xxhash64(line).cast("string"), F.lit("}"))
+    return F.from_json(
+        F.concat(F.lit('{"values":['), seal, F.lit(","), line, F.lit(","), seal, F.lit("]}")), envelope, _OPTIONS
+    )
 
 
 def _has_mistyped_text(line: Column, schema: StructType) -> Column:
@@ -44,7 +53,7 @@ def _has_mistyped_text(line: Column, schema: StructType) -> Column:
 
     def mistyped(parsed: Column) -> Column:
         return parsed["bad"].isNotNull() | _any_text(
-            F.get(parsed["values"], 0), schema, lambda text: ~F.schema_of_variant(text).isin("STRING", "VOID")
+            F.get(parsed["values"], 1), schema, lambda text: ~F.schema_of_variant(text).isin("STRING", "VOID")
         )
 
     return F.exists(F.array(_parse_enclosed(line, _text_as_variant(schema))), mistyped).eqNullSafe(True)

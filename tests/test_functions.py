@@ -111,6 +111,7 @@ def test_json_must_be_exactly_one_object_of_the_schema(spark):
     misfits = ["", "null", "5", '[{"name":"x"}]', '{"name":"x"} junk', "{}{}", "{},{}", "{'name':'x'}", '{"name":"x"']
     misfits += ['{"name":5}', '{"name":true}', '{"name":{"a":1,"a":2}}', '{"items":[{"label":[]}]}', '{"items":{}}']
     misfits += ['{"items":[{"n":"1"}]}', '{"items":[{"n":1.5}]}', '{"items":[{"x":NaN}]}', '{"items":[7]}', "{}]}"]
+    misfits += ['{"name":"x"}],"z":[1', '{"name":"x"},{}],"z":[1', '{}],"values":[{},{"name":"x"}']
     schema = record(name=TEXT, items=list_of(label=TEXT, n=LONG, x=DOUBLE))
     rows = spark.createDataFrame([(line,) for line in fitting + misfits], "line string")
     parsed = with_json_object(rows, "value", F.col("line"), schema).where(F.isnotnull("value"))
