@@ -38,7 +38,7 @@ class QuoteHistory:
         return OutputTable(self.spark, f"{self.path}/quotes_{self.provider.code}", schema, ("extract",))
 
     def add(self, new_quotes: DataFrame, label: str) -> None:
-        self.table.write(new_quotes.withColumn("extract", F.lit(label)))
+        self.table.write(new_quotes.withColumn("extract", F.lit(label)), replaces=[label])
 
     def read(self, label: str | None = None) -> DataFrame:
         """The merged history, or just one extract, in the provider's quote layout."""

@@ -31,19 +31,21 @@ def parse_exports(lines: DataFrame, provider: Provider, output_dir: str) -> Pars
     checked = documents.with_document(own, provider).select(*own.columns, reason, f"{provider.code}.*")
     flatten = quotes.flatten_a if provider is A else quotes.quotes_b
     rows = flatten(_text_of_rejects_only(checked), keep=[*_ORIGIN, *_REJECTION], outer=True)
-    return _store(rows, f"{output_dir}/parsed_{provider.code}")
+    return _store(rows, own, f"{output_dir}/parsed_{provider.code}")
 
 
 def clean_extracts(lines: DataFrame, spellings: DataFrame | None, output_dir: str) -> Parsed:
     """Bring provider A's parsed CSV files into the quote layout."""
-    parsed = _text_of_rejects_only(extracts.parse_extract_lines(_tagged(_on_all_cores(lines))))
-    return _store(quotes.clean_a(parsed, spellings, keep=[*_ORIGIN, *_REJECTION]), f"{output_dir}/cleaned_a")
+    tagged = _tagged(_on_all_cores(lines))
+    parsed = _text_of_rejects_only(extracts.parse_extract_lines(tagged))
+    return _store(quotes.clean_a(parsed, spellings, keep=[*_ORIGIN, *_REJECTION]), tagged, f"{output_dir}/cleaned_a")
 
 
 def clean_parsed(parsed_rows: DataFrame, spellings: DataFrame | None, output_dir: str) -> Parsed:
     """Bring provider A's rows from :func:`parse_exports` into the quote layout, beside the cleaned CSV files."""
     cleaned = quotes.clean_a(parsed_rows, spellings, keep=_ORIGIN)
-    return _store(cleaned.withColumns(dict.fromkeys(_REJECTION, F.lit(None).cast("string"))), f"{output_dir}/cleaned_a")
+    unrejected = cleaned.withColumns(dict.fromkeys(_REJECTION, F.lit(None).cast("string")))
+    return _store(unrejected, parsed_rows, f"{output_dir}/cleaned_a")
 
 
 def quarantine_exports(lines: DataFrame, output_dir: str) -> DataFrame:
@@ -68,10 +70,14 @@ def _text_of_rejects_only(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
 
-def _store(rows_and_rejects: DataFrame, path: str) -> Parsed:
-    """Rows and rejects are one write: each line is parsed once, and a tag's two parts change together."""
+def _store(rows_and_rejects: DataFrame, inputs: DataFrame, path: str) -> Parsed:
+    """Rows and rejects are one write: each line is parsed once, and a tag's two parts change together.
+
+    Every tag of the inputs is replaced, also one that now gives nothing.
+    """
     rows = rows_and_rejects.withColumn("outcome", F.when(F.isnull("reason"), "rows").otherwise("rejects"))
-    stored = OutputTable(rows.sparkSession, path, rows.schema, partition_by=("tag", "outcome")).write(rows).read()
+    tags = [row.tag for row in inputs.select("tag").distinct().collect()]
+    stored = OutputTable(rows.sparkSession, path, rows.schema, ("tag", "outcome")).write(rows, replaces=tags).read()
     return Parsed(
         rows=stored.where(F.col("outcome") == "rows").drop("outcome", *_REJECTION),
         rejects=stored.where(F.col("outcome") == "rejects").select(*_ORIGIN, *_REJECTION),

@@ -1,5 +1,7 @@
 """True prices straight from poll documents. These operators take batch and streaming frames alike."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,9 @@ _PRICE_LISTS = {
 }
 
 
-def quoted_prices(polls: DataFrame, provider: Provider, spellings: DataFrame | None = None) -> DataFrame:
+def quoted_prices(
+    polls: DataFrame, provider: Provider, spellings: DataFrame | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per named element of each poll's price list, with the lower-case ``product`` and ``price``.
 
     ``position`` is the element's place in the list. Provider A's names first pass through ``spellings``, if
@@ -26,7 +30,7 @@ def quoted_prices(polls: DataFrame, provider: Provider, spellings: DataFrame | N
     """
     items, fields, price_of = _PRICE_LISTS[provider.code]
     zipped = F.arrays_zip(*[F.col(items)[field].alias(name) for field, name in zip(fields, ("name", "low", "high"))])
-    elements = polls.select("poll_id", "city", "record_time", F.posexplode(zipped).alias("position", "item"))
+    elements = polls.select("poll_id", "city", "record_time", *keep, F.posexplode(zipped).alias("position", "item"))
     prices = elements.withColumns(
         {"product": F.col("item.name"), "price": price_of(F.col("item.low"), F.col("item.high"))}
     )

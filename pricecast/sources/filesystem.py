@@ -27,11 +27,13 @@ def total_bytes(spark: SparkSession, folder: str) -> int:
     return store.getContentSummary(location).getLength()
 
 
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """The content of a small file, or None if there is none."""
+def exists(spark: SparkSession, path: str) -> bool:
+    store, location = locate(spark, path)
+    return store.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
     store, location = locate(spark, path)
-    if not store.exists(location):
-        return None
     with closing(store.open(location)) as stream:
         return stream.readAllBytes().decode()
 

@@ -1,16 +1,22 @@
 """Job outputs that can be replaced safely.
 
 Spark's ``overwrite`` mode deletes first and writes second, so a job that stops in between loses the table,
-and a job cannot replace a table it is reading. Here each write goes to a new ``version=...`` folder, and
-readers take the newest finished one. Nothing is ever deleted; retention is left to whoever owns the storage.
+and a job cannot replace a table it is reading. Here each write goes to a new ``version=...`` folder and then
+adds a manifest that names the table's current folders, so neither readers nor writers list the older versions.
+Nothing is ever deleted; retention is left to whoever owns the storage.
 """
 
+import json
 import logging
 import uuid
+from bisect import bisect_left
+from collections.abc import Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from posixpath import basename, dirname
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +24,7 @@ from pricecast.sources import filesystem
 from pricecast.sources.formats import PARQUET, FileFormat
 
 _log = logging.getLogger(__name__)
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -34,64 +41,101 @@ class OutputTable:
     partition_by: tuple[str, ...] = ()
     file_format: FileFormat = PARQUET
 
-    def write(self, rows: DataFrame, version: int | None = None) -> "OutputTable":
-        """Publish the rows as the next version, or under a given number such as a stream's batch id."""
-        number = self.latest_version() + 1 if version is None else version
+    def write(self, rows: DataFrame, version: int | None = None, replaces: Iterable = ()) -> "OutputTable":
+        """Publish the rows as the next version, or under a given number such as a stream's batch id.
+
+        The partitions in ``replaces`` are replaced even if no row falls into them.
+        """
+        n_manifests, latest, folders = self._state()
+        number = latest + 1 if version is None else version
         rows = rows if self.schema is None else rows.select(*self.schema.names)
         writer = self.file_format.writer(rows).partitionBy(*self.partition_by)
-        folder = f"{self.path}/version={number:010d}_{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
-        _log.info("published %s", folder)
+        name = f"version={number:010d}_{uuid.uuid4().hex[:8]}"
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(f"{self.path}/{name}")
+        for value in replaces:
+            folders.pop(_partition_key(value), None)
+        manifest = json.dumps([max(latest, number), folders | dict(self._listed(name))])
+        filesystem.write_text(self.spark, self._manifest(n_manifests), manifest)
+        _log.info("published %s/%s", self.path, name)
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        folders = self.current_folders()
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
+        """The table as it is now, or some values of its first partition column. Later writes do not change it."""
+        folders = self.current_folders(partitions)
         if not folders:
             if self.schema is None:
                 raise FileNotFoundError(f"nothing has been written to {self.path}")
             nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
             return self.spark.range(0).select(*nulls).where(F.lit(False))
-        options = {"basePath": dirname(dirname(folders[0]))} if self.partition_by else {}
+        options = {"basePath": self.path} if self.partition_by else {}
         rows = self.file_format.read(self.spark, folders, self.schema, **options)
         return rows.drop("version") if self.schema is None else rows.select(*self.schema.names)
 
     def read_matching(self, rows: DataFrame, partition_column: str) -> DataFrame:
         """The stored rows of those dates or weeks that occur in ``rows``; other partitions are not opened."""
-        return self.read().where(among(rows, partition_column))
+        values = [row[0] for row in rows.select(partition_column).distinct().collect()]
+        if partition_column == self.partition_by[0]:
+            return self.read(values)
+        return self.read().where(
+            F.col(partition_column).isin(values) | (F.isnull(partition_column) & F.lit(None in values))
+        )
 
     def latest_version(self) -> int:
         """The number of the newest finished version, or -1."""
-        finished = self._finished_versions()
-        return int(basename(finished[-1]).removeprefix("version=").partition("_")[0]) if finished else -1
+        return self._state()[1]
 
-    def current_folders(self) -> list[str]:
+    def current_folders(self, partitions: Iterable | None = None) -> list[str]:
         """The folders whose files make up the table, for tools that read files directly."""
-        return sorted({partition: folder for partition, folder in self._folders()}.values())
+        folders = self._state()[2]
+        keys = folders.keys() if partitions is None else folders.keys() & map(_partition_key, partitions)
+        return sorted(f"{self.path}/{folders[key]}" for key in keys)
 
     def superseded_folders(self) -> list[str]:
         """The folders that newer versions have replaced; they can be removed once no job is reading them."""
-        folders = self._folders()
-        current = dict(folders)
-        return [folder for partition, folder in folders if current[partition] != folder]
+        _, latest, folders = self._state()
+        replaced = {folder for _, folder in self._listed() if _number_of(folder) <= latest} - set(folders.values())
+        return [f"{self.path}/{folder}" for folder in sorted(replaced)]
+
+    def _state(self) -> tuple[int, int, dict[str, str]]:
+        """The number of manifests, found by bisection, the latest version, and each partition's current folder."""
+
+        def is_missing(number: int) -> bool:
+            return not filesystem.exists(self.spark, self._manifest(number))
+
+        bound = 0
+        while not is_missing(bound):
+            bound = 2 * bound + 1
+        n_manifests = bisect_left(range(bound), True, bound // 2, key=is_missing)
+        for number in reversed(range(n_manifests)):
+            # A writer that stopped halfway leaves a manifest that is cut short.
+            with suppress(json.JSONDecodeError):
+                return n_manifests, *json.loads(filesystem.read_text(self.spark, self._manifest(number)))
+        listed = self._listed()
+        return n_manifests, _number_of(listed[-1][1]) if listed else -1, dict(listed)
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number:010d}.json"
+
+    def _listed(self, versions: str = "version=*") -> list[tuple[str, str]]:
+        """Each finished folder within the table's, oldest first, after the partition that it holds."""
+        finished = [
+            basename(dirname(marker)) for marker in filesystem.glob(self.spark, f"{self.path}/{versions}/_SUCCESS")
+        ]
+        if not self.partition_by:
+            return [("", version) for version in finished]
+        return [
+            (unquote(basename(folder).partition("=")[2]), f"{version}/{basename(folder)}")
+            for version in finished
+            for folder in filesystem.glob(self.spark, f"{self.path}/{version}/{self.partition_by[0]}=*")
+        ]
 
-    def _finished_versions(self) -> list[str]:
-        return [dirname(marker) for marker in filesystem.glob(self.spark, f"{self.path}/version=*/_SUCCESS")]
 
-    def _folders(self) -> list[tuple[str, str]]:
-        """Each finished folder, oldest first, after the name of the partition that it holds."""
-        versions = self._finished_versions()
-        if not self.partition_by:
-            return [("", folder) for folder in versions]
-        finished = set(versions)
-        partitions = filesystem.glob(self.spark, f"{self.path}/version=*/{self.partition_by[0]}=*")
-        return [(basename(folder), folder) for folder in partitions if dirname(folder) in finished]
+def _partition_key(value: object) -> str:
+    return _NULL_PARTITION if value in (None, "") else str(value)
 
 
-def among(rows: DataFrame, name: str) -> Column:
-    """A filter for the values that a column has in ``rows``, which must be few, such as dates or weeks."""
-    values = [row[0] for row in rows.select(name).distinct().collect()]
-    return F.col(name).isin(values) | (F.isnull(name) & F.lit(None in values))
+def _number_of(folder: str) -> int:
+    return int(folder.removeprefix("version=").partition("_")[0])
 
 
 def publish(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:

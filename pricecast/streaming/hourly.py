@@ -1,8 +1,9 @@
 """Hourly prices from arriving polls: revised without end, or final once the hour has closed."""
 
 from collections.abc import Callable
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,56 +13,43 @@ from pricecast.operators import live
 from pricecast.operators.joins import shuffle_join
 from pricecast.operators.serving import keyed_like_live_hours
 from pricecast.providers import Provider
-from pricecast.sources.outputs import OutputTable, among
-from pricecast.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, list_of, record
+from pricecast.sources.outputs import OutputTable
+from pricecast.sources.schemas import DATE, DOUBLE, LONG, TEXT, TIME, record
 from pricecast.streaming.base import StreamingJob
 
-_HOUR = record(city=TEXT, product=TEXT, hour_start=TIME)
-_TOTALS = record(_HOUR, price_sum=DOUBLE, n_prices=LONG, date=DATE)
+_TOTALS = record(city=TEXT, product=TEXT, hour_start=TIME, price_sum=DOUBLE, n_prices=LONG)
 
 
-def _add_to(table: OutputTable, beside: Callable[[], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` step that adds a batch of prices to stored hourly totals, partitioned by date.
+class HourlyPrices(StreamingJob):
+    """The mean price of every city, product and hour, revised whenever a late poll arrives.
 
-    A poll counts however late it is, so a streaming aggregation could never drop any state. The stored totals
-    take the place of that state: only the dates that a batch touches are read and rewritten. Each version is
-    numbered by its batch, which makes a replayed batch recognisable. ``beside`` gives further columns to store, in
-    at most one row per hour.
+    A poll counts however late it is, so a streaming aggregation could never drop any state. Stored totals take the
+    place of that state: only the dates that a batch touches are read and rewritten. Each version is numbered by its
+    batch, which makes a replayed batch recognisable.
     """
 
-    def add_batch(prices: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.latest_version():
-            return
-        date = F.col("hour_start").cast("date")
-        arrived = live.hourly_totals(prices).withColumn("date", date).persist()
-        try:
-            is_touched = among(arrived, "date")
-            totals = live.add_totals(table.read().where(is_touched), arrived)
-            if beside:
-                extras = beside().withColumn("date", date).where(is_touched).drop("date")
-                totals = shuffle_join(totals, extras, live.HOUR_KEY, "left")
-            # Rebalancing gives each date a few files of even size, in place of one from every task.
-            table.write(totals.withColumn("date", date).hint("rebalance", "date"), version=batch_id)
-        finally:
-            arrived.unpersist()
-
-    return add_batch
-
-
-class HourlyPrices(StreamingJob):
-    """The mean price of every city, product and hour, revised whenever a late poll arrives."""
-
     @property
     def table(self) -> OutputTable:
-        return OutputTable(self.spark, f"{self.path}/hourly_prices", _TOTALS, ("date",))
+        return OutputTable(self.spark, f"{self.path}/hourly_prices", record(_TOTALS, date=DATE), ("date",))
 
     def start(self, polls: DataFrame, provider: Provider, spellings: DataFrame | None) -> list[StreamingQuery]:
         prices = live.quoted_prices(polls, provider, spellings)
-        writer = prices.writeStream.foreachBatch(_add_to(self.table))
-        return [self._launch(writer, "hourly_prices")]
+        return [self._launch(prices.writeStream.foreachBatch(self.add_batch), "hourly_prices")]
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*live.HOUR_KEY, live.mean_of_totals().alias("avg_price"), "n_prices")
+        return _means(self.table.read())
+
+    def add_batch(self, prices: DataFrame, batch_id: int) -> None:
+        if batch_id <= self.table.latest_version():
+            return
+        date = F.col("hour_start").cast("date")
+        arrived = live.hourly_totals(prices).withColumn("date", date).persist()
+        try:
+            totals = live.add_totals(self.table.read_matching(arrived, "date"), arrived)
+            # Rebalancing gives each date a few files of even size, in place of one from every task.
+            self.table.write(totals.withColumn("date", date).hint("rebalance", "date"), version=batch_id)
+        finally:
+            arrived.unpersist()
 
 
 class ForecastTracker(StreamingJob):
@@ -69,8 +57,7 @@ class ForecastTracker(StreamingJob):
 
     @property
     def table(self) -> OutputTable:
-        schema = record(_TOTALS, forecasts=list_of(model=TEXT, y_forecast=DOUBLE))
-        return OutputTable(self.spark, f"{self.path}/tracked_hours", schema, ("date",))
+        return OutputTable(self.spark, f"{self.path}/tracked_hours", record(_TOTALS, model=TEXT, y_forecast=DOUBLE))
 
     def start(
         self,
@@ -79,21 +66,31 @@ class ForecastTracker(StreamingJob):
         spellings: DataFrame | None,
         read_forecasts: Callable[[], DataFrame],
     ) -> list[StreamingQuery]:
-        """``read_forecasts`` is called for every batch, so a newly published week is picked up."""
+        """``read_forecasts`` is called on resuming and for every batch, and all that it gives are tracked.
+
+        A forecast is thus scored even if it is published after its hour's last poll. Only the dates that have
+        forecasts are read, however long the stream has run.
+        """
+        hourly = HourlyPrices(self.spark, self.path)
 
-        def forecasts_by_hour() -> DataFrame:
+        def track() -> None:
             own = keyed_like_live_hours(read_forecasts().where(F.col("provider") == provider.code))
-            return own.groupBy(*live.HOUR_KEY).agg(F.collect_list(F.struct("model", "y_forecast")).alias("forecasts"))
+            totals = hourly.table.read_matching(own.select(F.col("hour_start").cast("date").alias("date")), "date")
+            self.table.write(shuffle_join(totals.where(F.col("n_prices") > 0), own, live.HOUR_KEY))
 
-        prices = live.quoted_prices(polls, provider, spellings).where(not_null("price"))
-        writer = prices.writeStream.foreachBatch(_add_to(self.table, beside=forecasts_by_hour))
-        return [self._launch(writer, "tracked_hours")]
+        def add_batch(prices: DataFrame, batch_id: int) -> None:
+            hourly.add_batch(prices, batch_id)
+            track()
+
+        if hourly.table.latest_version() >= 0:
+            track()
+        prices = live.quoted_prices(polls, provider, spellings)
+        return [self._launch(prices.writeStream.foreachBatch(add_batch), "hourly_prices")]
 
     def errors(self) -> DataFrame:
         """Per city, product and model, the error over all hours so far, each at its latest mean."""
-        scored = self.table.read().select("*", F.inline("forecasts"))
         error = live.mean_of_totals() - F.col("y_forecast")
-        return scored.groupBy("city", "product", "model").agg(
+        return self.table.read().groupBy("city", "product", "model").agg(
             F.count("*").alias("n_scored"),
             F.max("hour_start").alias("last_hour"),
             mean_square(error).alias("mse"),
@@ -102,41 +99,63 @@ class ForecastTracker(StreamingJob):
 
 
 class ClosedHours(StreamingJob):
-    """Each hour's final price, appended once polls have moved ``grace_hours`` past its end.
+    """Each hour's final price, appended once a price has been both polled and stored ``grace_hours`` past its end.
 
-    Whether a poll is too late depends on its own ``stored_at`` and not on the watermark, so the result is the
-    same for any batching, provided that polls arrive in the order in which they were stored.
+    A poll that was stored that late is set aside, so the result is the same for any batching of polls that arrive in
+    the order in which they were stored. One that arrives out of order, after its hour has closed, is set aside too.
+    A watermark would drop such polls unreported, so the open hours are a table of their own.
     """
 
     def start(
         self, polls: DataFrame, provider: Provider, spellings: DataFrame | None, grace_hours: int = 2
     ) -> list[StreamingQuery]:
-        too_late = _stored_too_late(grace_hours)
-        prices = live.quoted_prices(polls.where(~too_late), provider, spellings).where(not_null("price"))
-        timed = prices.withColumn("event_time", F.timestamp_seconds(F.floor("record_time")))
-        hours = timed.withWatermark("event_time", f"{grace_hours} hours").groupBy(
-            "city", "product", F.window("event_time", "1 hour")
-        )
-        closed = hours.agg(F.avg("price").alias("avg_price"), F.count("*").alias("n_prices")).select(
-            "city",
-            "product",
-            clock.report_hour(F.unix_seconds("window.start")).alias("hour_start"),
-            "avg_price",
-            "n_prices",
-        )
-        return [
-            self._launch(rows.writeStream.format("parquet").option("path", f"{self.path}/{name}"), name)
-            for name, rows in {"closed_hours": closed, "late_polls": polls.where(too_late)}.items()
-        ]
+        add_batch = partial(self._add_batch, provider, spellings, grace_hours)
+        return [self._launch(polls.writeStream.foreachBatch(add_batch), "closed_hours")]
 
     def read(self) -> DataFrame:
-        schema = record(_HOUR, avg_price=DOUBLE, n_prices=LONG)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/closed_hours")
+        return _means(self._closed.read())
 
     def late_polls(self, provider: Provider) -> DataFrame:
-        return self.spark.read.schema(provider.poll_schema).parquet(f"{self.path}/late_polls")
+        return self._late(provider).read().drop("batch")
+
+    @property
+    def _closed(self) -> OutputTable:
+        return OutputTable(self.spark, f"{self.path}/closed_hours", record(_TOTALS, batch=LONG), ("batch",))
+
+    def _late(self, provider: Provider) -> OutputTable:
+        return OutputTable(self.spark, f"{self.path}/late_polls", record(provider.poll_schema, batch=LONG), ("batch",))
+
+    def _add_batch(
+        self, provider: Provider, spellings: DataFrame | None, grace_hours: int, polls: DataFrame, batch_id: int
+    ) -> None:
+        """The open hours are written last, which marks the batch as done.
+
+        Their column ``reached`` is the latest UTC hour by which a price was both polled and stored.
+        """
+        state = OutputTable(self.spark, f"{self.path}/open_hours", record(_TOTALS, reached=LONG))
+        if batch_id <= state.latest_version():
+            return
+        earlier, batch = state.read(), F.lit(batch_id).alias("batch")
+        polled, stored = F.floor(F.col("record_time") / 3600), clock.hour_number(F.col("stored_at"))
+        too_late = F.greatest(stored, F.lit(earlier.agg(F.max("reached")).first()[0])) > polled + grace_hours
+        self._late(provider).write(polls.where(too_late).select("*", batch))
+
+        prices = live.quoted_prices(polls.where(~too_late), provider, spellings, keep=["stored_at"]).where(
+            not_null("price")
+        )
+        arrived = prices.select(
+            "city", "product", clock.report_hour(F.col("record_time")), "price", F.lit(1), F.least(polled, stored)
+        )
+        sums = [F.sum(name).alias(name) for name in ("price_sum", "n_prices")]
+        hours = earlier.union(arrived).groupBy(*live.HOUR_KEY).agg(*sums, F.max("reached").alias("reached")).persist()
+        try:
+            closes_after = clock.hour_number(F.col("hour_start")) + clock.REPORT_OFFSET_HOURS + grace_hours
+            is_closed = closes_after < F.lit(hours.agg(F.max("reached")).first()[0])
+            self._closed.write(hours.where(is_closed).select("*", batch).hint("rebalance"))
+            state.write(hours.where(~is_closed).hint("rebalance"), version=batch_id)
+        finally:
+            hours.unpersist()
 
 
-def _stored_too_late(grace_hours: int) -> Column:
-    hour_end = F.floor(F.col("record_time") / 3600) + 1
-    return clock.hour_number(F.col("stored_at")) >= hour_end + grace_hours
+def _means(totals: DataFrame) -> DataFrame:
+    return totals.select(*live.HOUR_KEY, live.mean_of_totals().alias("avg_price"), "n_prices")

@@ -6,6 +6,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from pricecast.session import tuned
+from pricecast.sources import filesystem
 from pricecast.sources.formats import FORMATS
 from pricecast.sources.inputs import read_lines, read_location
 from pricecast.sources.outputs import OutputTable, publish
@@ -65,6 +66,16 @@ def test_a_failed_write_leaves_the_table_and_its_neighbours_alone(spark, tmp_pat
     assert (tmp_path / "notes.txt").exists()
 
 
+def test_a_table_is_read_and_written_without_listing_its_versions(spark, tmp_path, monkeypatch):
+    table, patterns, glob = OutputTable(spark, str(tmp_path), TAGGED, ("tag",)), [], filesystem.glob
+    table.write(spark.sql("SELECT 1L, 'a'").toDF(*TAGGED.names))
+    # As left by a writer that stopped halfway.
+    (tmp_path / "_manifests" / "0000000001.json").write_text('[1, {"a": "ver')
+    monkeypatch.setattr(filesystem, "glob", lambda spark, pattern: patterns.append(pattern) or glob(spark, pattern))
+    assert tuples(table.write(spark.sql("SELECT 2L, 'b'").toDF(*TAGGED.names)).read(), "*") == [(1, "a"), (2, "b")]
+    assert not any("version=*" in pattern for pattern in patterns)
+
+
 def test_text_files_become_numbered_lines(spark, tmp_path):
     (tmp_path / "a1_0101.json").write_text("one\n\nthree\n")
     (tmp_path / "b1_0101.json").write_text("é\r\n")
