@@ -33,6 +33,18 @@ def model_rows(quotes: DataFrame, provider: Provider) -> DataFrame:
     return rows.where(not_null("price", *provider.features))
 
 
+def latest_week_rows(quotes: DataFrame, provider: Provider) -> DataFrame:
+    """The :func:`model_rows` of the last week that has any. Of earlier weeks, only the times are read."""
+    time = F.col("record_time")
+    report_week = clock.week_start(F.max(time) - F.expr(f"INTERVAL {clock.REPORT_OFFSET_HOURS} HOURS"))
+    while monday := quotes.agg(report_week).first()[0]:
+        rows = model_rows(quotes.where(~clock.before_report_date(time, monday)), provider)
+        if not rows.isEmpty():
+            return rows
+        quotes = quotes.where(clock.before_report_date(time, monday))
+    return model_rows(quotes, provider)
+
+
 def move_one_week(rows: DataFrame) -> DataFrame:
     """Model rows as input for the week after: same features, later time, the price as ``last_week_price``."""
     later = F.col("hour_start") + F.expr("INTERVAL 7 DAYS")
@@ -135,7 +147,7 @@ class WeekSummary(NamedTuple):
 class FeatureFrame:
     """Stored model rows with their encoding and a three-number summary of each week.
 
-    Model selection reads the rows many times, so the quotes are scanned once, here.
+    Model selection reads the rows many times, so the quotes are scanned once, here, and stored by week.
     """
 
     rows: DataFrame
@@ -144,7 +156,7 @@ class FeatureFrame:
 
     @classmethod
     def build(cls, quotes: DataFrame, provider: Provider) -> "FeatureFrame":
-        rows = materialize(model_rows(quotes, provider))
+        rows = materialize(model_rows(quotes, provider), partition_by=["week_start"])
         summary = F.struct(F.count("*"), F.avg("price"), F.var_pop("price")).alias("summary")
         weeks = rows.groupBy("week_start").agg(summary, *[F.min(name).alias(name) for name in SERIES]).collect()
         city, product = (min((week[name] for week in weeks), default=None) for name in SERIES)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricecast.session import shuffle_width
@@ -11,6 +11,8 @@ from pricecast.sources.scratch import materialize, stored_bytes
 
 # Measured on Parquet files, like Spark's own threshold of 10 MiB.
 BROADCAST_LIMIT_BYTES = 8 * 2**20
+# Keys compress so well that bytes alone would admit millions of them.
+BROADCAST_LIMIT_ROWS = 500_000
 PIECE = "_piece"
 _MAX_LITERAL_ROWS = 10_000
 
@@ -24,8 +26,9 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> "Lookup":
-        stored = materialize(rows)
-        return cls(stored, stored_bytes(stored) <= broadcast_limit)
+        size = Observation()
+        stored = materialize(rows.observe(size, F.count("*").alias("n_rows")))
+        return cls(stored, size.get["n_rows"] <= BROADCAST_LIMIT_ROWS and stored_bytes(stored) <= broadcast_limit)
 
     @classmethod
     def of_at_most(cls, n_rows: int, rows: DataFrame) -> "Lookup":
@@ -63,7 +66,7 @@ def lookup_join(
 def broadcast_if_small(rows: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """The rows, computed and measured, as one side of a join whose keys are not skewed."""
     lookup = Lookup.of(rows, broadcast_limit)
-    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
+    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows.hint("merge")
 
 
 def shuffle_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pricecast.functions import clock
 from pricecast.functions.columns import not_null, steady_mean
+from pricecast.session import shuffle_width
 
 _GRAINS = {"hour": (clock.hour_number, clock.hour_at), "minute": (clock.minute_number, clock.minute_at)}
 # Gaps are generated in pieces, so that one stray date decades away needs no giant array.
@@ -35,11 +36,14 @@ def resample(quotes: DataFrame, keys: Sequence[str], price: str, grain: str = "h
     )
     before_next = F.lead("observed").over(Window.partitionBy(*keys).orderBy("observed")) - 1
     piece_end = F.least(F.col("piece") + (_SLOTS_PER_PIECE - 1), "until")
-    grid = (
-        observed.withColumn("until", F.coalesce(before_next, "observed"))
-        .withColumn("piece", F.explode(F.sequence("observed", "until", F.lit(_SLOTS_PER_PIECE))))
-        .withColumn("slot", F.explode(F.sequence("piece", piece_end)))
-    )
+    spans = observed.withColumn("until", F.coalesce(before_next, "observed"))
+    pieces = spans.withColumn("piece", F.explode(F.sequence("observed", "until", F.lit(_SLOTS_PER_PIECE))))
+    if grain == "minute":
+        # Decades of minutes are too many for one task, so the later pieces of long gaps are dealt out.
+        is_first = F.col("piece") == F.col("observed")
+        later = pieces.where(~is_first).repartition(shuffle_width(quotes.sparkSession), *keys, "piece")
+        pieces = pieces.where(is_first).union(later)
+    grid = pieces.withColumn("slot", F.explode(F.sequence("piece", piece_end)))
     is_observed = F.col("slot") == F.col("observed")
     return grid.select(
         *keys,

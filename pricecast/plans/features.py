@@ -19,6 +19,7 @@ from pricecast.plans.shared import (
     of_all_providers,
     price_series,
     read_model_rows,
+    read_quotes,
 )
 from pricecast.providers import PROVIDERS, A, B, Provider
 from pricecast.session import run_together
@@ -100,8 +101,7 @@ FROM rows_a r"""
 
 def next_week_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's features, moved seven days on as input for a forecast."""
-    frame = build_frame(spark, data_dir)
-    moved = frame.only(splits.holdout(frame.weeks).test).one_week_later().rows
+    moved = features.move_one_week(features.latest_week_rows(read_quotes(spark, data_dir), A))
     calendar = calendar_parts(F.col("hour_start"), "hour", "dayofweek")
     return moved.select(*SERIES, "hour_start", "source_hour", *A.features, *calendar, "weekofyear")
 

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from pricecast.operators import documents, quotes
+from pricecast.operators.joins import BROADCAST_LIMIT_ROWS, Lookup
 from pricecast.plans.catalogue import QUERIES
-from pricecast.plans.shared import read_polls, read_spellings
+from pricecast.plans.shared import build_frame, read_polls, read_spellings
 from pricecast.providers import A, B
 from pricecast.sources.inputs import read_table
 
@@ -40,7 +41,8 @@ def test_filtering_for_rejects_does_not_parse_lines_again(spark, tiny_dir, plan_
     [
         ("hourly_panel_a", 1),
         ("hour_profile_week", 1),
-        ("resample_minute", 2),
+        # The third moves one row for every few days of a gap.
+        ("resample_minute", 3),
         ("smoothed_price", 2),
         ("seasonal_decomposition", 2),
         ("hourly_pacf", 2),
@@ -76,3 +78,13 @@ def test_live_prices_read_only_the_period_and_three_fields_of_one_list(spark, ti
     plan = plan_of(QUERIES["forecast_vs_actual"](spark, tiny_dir))
     assert plan.count("GreaterThanOrEqual(record_time") == 2
     assert "prices:array<struct<display_name:string,low_estimate:double,high_estimate:double>>>" in plan
+
+
+def test_one_week_of_a_frame_reads_only_that_week(spark, tiny_dir, plan_of):
+    frame = build_frame(spark, tiny_dir)
+    assert re.search(r"PartitionFilters: .*week_start", plan_of(frame.only(frame.weeks[-1:]).rows))
+    assert "GreaterThanOrEqual(record_time," in plan_of(QUERIES["next_week_frame"](spark, tiny_dir))
+
+
+def test_a_lookup_of_many_well_compressed_keys_is_not_broadcast(spark):
+    assert not Lookup.of(spark.range(BROADCAST_LIMIT_ROWS + 1)).is_small
