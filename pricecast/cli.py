@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pricecast.functions.clock import WEEKDAYS, Period, before_report_date
-from pricecast.jobs import parse
+from pricecast.jobs import analysis, parse
+from pricecast.jobs.cycle import ForecastCycle
 from pricecast.jobs.export import export_polls
 from pricecast.jobs.forecast import publish_arima
+from pricecast.jobs.forecast_files import ForecastFiles
 from pricecast.jobs.history import CorrectedHistory, QuoteHistory, merge_to_csv
 from pricecast.jobs.model_run import run_models
 from pricecast.jobs.score import load_model, publish_scores
@@ -27,7 +29,7 @@ from pricecast.operators.splits import holdout
 from pricecast.plans.catalogue import QUERIES, overview
 from pricecast.providers import PROVIDERS, A, B
 from pricecast.session import get_session
-from pricecast.sources import schemas
+from pricecast.sources import filesystem, schemas
 from pricecast.sources.formats import FORMATS
 from pricecast.sources.inputs import read_lines, read_location, stream_files, stream_lines
 from pricecast.sources.outputs import publish
@@ -37,30 +39,41 @@ from pricecast.streaming.documents import DocumentStore
 from pricecast.streaming.hourly import ClosedHours, ForecastTracker, HourlyPrices
 from pricecast.streaming.quotes import QuoteFeed
 
-# An option without a default is required.
+# An option without a default is required, unless a job lists it with a question mark.
 _OPTIONS = {
     "batch-bytes": {"default": None, "type": int, "help": "most input to take per batch; by default, all that is new"},
+    "cities": {"default": (), "nargs": "+", "help": "city codes; by default, all"},
     "city": {"help": "city code"},
+    "columns": {
+        "default": (0, None), "nargs": 2, "type": int, "help": "first column, from 0, and the one after the last"
+    },
     "data": {"help": "folder with one <table>.parquet per input table"},
     "end": {"type": date.fromisoformat, "help": "date on whose report-clock midnight the period ends"},
     "every": {"default": None, "help": "refresh interval, such as '1 hour'; without it, catch up and stop"},
+    "family": {"default": "forest", "help": "the model whose forecast answers"},
     "file-name": {"default": None, "help": "name to give all input files, such as a1_20210208.json"},
     "files": {"nargs": "+", "help": "input files, folders or patterns"},
-    "forecasts": {"help": "location of the published forecasts"},
+    "first": {"default": None, "type": date.fromisoformat, "help": "first date; by default, the earliest"},
+    "forecasts": {"help": "location of the published forecasts, as Parquet or as written by forecast-files"},
     "format": {"default": "parquet", "choices": FORMATS, "help": "format of the polls, quotes or documents read"},
     "history": {"help": "location of the quote history"},
     "hour": {"type": int, "choices": range(24), "metavar": "HOUR", "help": "hour of day on the report clock"},
     "input": {"help": "location of the input"},
     "label": {"help": "name of the extract; using a name again replaces that extract"},
+    "last": {"default": None, "type": date.fromisoformat, "help": "last date, included; by default, the latest"},
     "mid-week": {"default": False, "action": "store_true", "help": "set the unfinished last week aside"},
     "model": {"help": "location of a saved model, such as <output of a model run>/models/forest"},
     "name": {"choices": QUERIES, "metavar": "NAME", "help": "one of the queries listed below"},
     "output": {"help": "output folder"},
+    "polls": {"help": "location of the provider's polls"},
     "polls-a": {"help": "location of provider A's polls"},
     "polls-b": {"help": "location of provider B's polls"},
     "product": {"help": "product name or ride type"},
+    "products": {"default": (), "nargs": "+", "help": "product names or ride types; by default, all"},
     "provider": {"choices": PROVIDERS},
+    "request": {"default": "request", "help": "name of the choice; using a name again replaces its tables"},
     "routes": {"help": "location of the routes"},
+    "series": {"default": (), "nargs": "+", "choices": analysis.SERIES_ANALYSES, "help": "further analyses to write"},
     "spellings": {"default": None, "help": "location of provider A's product spellings"},
     "start": {"type": date.fromisoformat, "help": "date on whose report-clock midnight the period starts"},
     "until": {"default": None, "type": date.fromisoformat, "help": "leave out quotes from this report-clock date on"},
@@ -79,8 +92,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         if command is _query:
             job.epilog, job.formatter_class = overview(), RawDescriptionHelpFormatter
         job.set_defaults(command=command)
-        for option in options:
-            job.add_argument(f"--{option}", required="default" not in _OPTIONS[option], **_OPTIONS[option])
+        for listed in options:
+            option = listed.removesuffix("?")
+            is_required = option == listed and "default" not in _OPTIONS[option]
+            job.add_argument(f"--{option}", required=is_required, **_OPTIONS[option])
     args = parser.parse_args(argv)
     if "provider" in args:
         args.provider = PROVIDERS[args.provider]
@@ -110,9 +125,19 @@ def _spellings(spark: SparkSession, args: Namespace) -> DataFrame | None:
 
 
 def _forecasts(spark: SparkSession, args: Namespace) -> DataFrame:
+    if filesystem.glob(spark, f"{args.forecasts}/version=*/forecast=*"):
+        return ForecastFiles(spark, args.forecasts).read()
     return read_location(spark, args.forecasts, schemas.PUBLISHED_FORECASTS)
 
 
+def _polls(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_location(spark, args.polls, args.provider.poll_schema)
+
+
+def _request(args: Namespace) -> analysis.Request:
+    return analysis.Request(getattr(args, "request", ""), args.cities, args.products, args.first, args.last)
+
+
 def _quotes(spark: SparkSession, args: Namespace) -> DataFrame:
     quotes = _input(spark, args, args.provider.quote_schema)
     return quotes.where(before_report_date(F.col("record_time"), args.until)) if args.until else quotes
@@ -189,6 +214,37 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     CorrectedHistory(spark, args.history).upsert(_input(spark, args, A.quote_schema), args.label)
 
 
+@_command("analyse", "provider input format cities products first last request series output")
+def _analyse(spark: SparkSession, args: Namespace) -> None:
+    """Write the hourly profiles and daily curves of chosen cities, products and dates, and any series analyses."""
+    quotes = _input(spark, args, args.provider.quote_schema)
+    analysis.write_profiles(quotes, args.provider, [_request(args)], args.output).show(truncate=False)
+    for kind in args.series:
+        analysis.write_series(quotes, args.provider, _request(args), kind, args.output)
+
+
+@_command("head", "provider input format cities products first last columns")
+def _head(spark: SparkSession, args: Namespace) -> None:
+    """Print the five earliest quotes of chosen cities, products and dates, in a range of the columns."""
+    quotes = _input(spark, args, args.provider.quote_schema)
+    analysis.earliest_quotes(quotes, args.provider, _request(args), slice(*args.columns)).show(truncate=40)
+
+
+@_command("cycle", "provider history input format polls spellings output")
+def _cycle(spark: SparkSession, args: Namespace) -> None:
+    """Merge an extract into a history, publish a forest's forecast as CSV and compare it with the true prices."""
+    history = read_location(spark, args.history, args.provider.quote_schema, FORMATS[args.format])
+    extract, cycle = _input(spark, args, args.provider.quote_schema), ForecastCycle(spark, args.provider, args.output)
+    cycle.run(history, extract, _polls(spark, args), _spellings(spark, args)).describe("residual").show()
+
+
+@_command("compare", "provider polls spellings output")
+def _compare(spark: SparkSession, args: Namespace) -> None:
+    """Compare the forecast in a cycle's folder with the true prices again, without fitting."""
+    cycle = ForecastCycle(spark, args.provider, args.output)
+    cycle.compare(_polls(spark, args), _spellings(spark, args)).describe("residual").show()
+
+
 @_command("models", "provider input format until mid-week output")
 def _models(spark: SparkSession, args: Namespace) -> None:
     """Tune, save and forecast with all six model families, and print the ledger."""
@@ -220,10 +276,17 @@ def _guess(spark: SparkSession, args: Namespace) -> None:
     guesses.where(F.col("hour") == args.hour).show(truncate=False)
 
 
-@_command("lookup", "forecasts city product weekday")
+@_command("forecast-files", "forecasts output")
+def _forecast_files(spark: SparkSession, args: Namespace) -> None:
+    """Publish forecasts as CSV files, apart for each provider and model."""
+    ForecastFiles(spark, args.output).publish(_forecasts(spark, args))
+
+
+@_command("lookup", "forecasts city product weekday family routes?")
 def _lookup(spark: SparkSession, args: Namespace) -> None:
-    """Print a weekday's forecast prices for a city and product."""
-    answer = look_up(_forecasts(spark, args), args.city, args.product, args.weekday)
+    """Print a weekday's forecast prices for a city and product, with the cheapest and the dearest."""
+    routes = read_location(spark, args.routes, schemas.ROUTES) if args.routes else None
+    answer = look_up(_forecasts(spark, args), args.city, args.product, args.weekday, args.family, routes)
     answer.show(answer.count(), truncate=False)
 
 
@@ -275,7 +338,7 @@ def _stream_board(spark: SparkSession, args: Namespace) -> None:
 
 @_command("stream-tracking", "provider input format spellings forecasts output every batch-bytes")
 def _stream_tracking(spark: SparkSession, args: Namespace) -> None:
-    """Store true hourly prices beside their forecasts as polls arrive."""
+    """Keep true hourly prices current, and publish every model's running error as polls arrive."""
     job, polls = ForecastTracker(spark, args.output, args.every), _arriving_polls(spark, args)
     wait_for(job.start(polls, args.provider, _spellings(spark, args), lambda: _forecasts(spark, args)))
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricecast.functions import clock
@@ -27,19 +27,52 @@ def lookup_table(forecasts: DataFrame) -> DataFrame:
         time,
         clock.weekday_name(time).alias("weekday"),
         *clock.calendar_parts(time, "date", "hour"),
-        (F.rint(F.col("y_forecast") * 100) / 100).alias("price"),
+        _in_cents().alias("price"),
     )
     ranged = priced.withColumns({"min_price": F.min(price).over(request), "max_price": F.max(price).over(request)})
     return ranged.withColumns({"is_min": price == F.col("min_price"), "is_max": price == F.col("max_price")})
 
 
-def look_up(forecasts: DataFrame, city: str, product: str, weekday: str, model: str = "forest") -> DataFrame:
-    """The answer to one request, in time order, as the columns ``Date``, ``Hour`` and ``Price``."""
+def request_summaries(forecasts: DataFrame, routes: DataFrame) -> DataFrame:
+    """Per provider, model, city, product and weekday: the mean price, and the cheapest and dearest with their hours."""
+    time, hours = F.col("record_time"), F.col("hours")
+    requests = forecasts.groupBy("provider", "model", "city", "product", clock.weekday_name(time).alias("weekday")).agg(
+        F.count("*").alias("n_hours"),
+        F.avg("y_forecast").alias("mean_price"),
+        F.min(_in_cents()).alias("min_price"),
+        F.max(_in_cents()).alias("max_price"),
+        F.collect_set(F.struct(F.hour(time).alias("hour"), _in_cents().alias("price"))).alias("hours"),
+    )
+
+    def hours_at(price: str) -> Column:
+        return F.sort_array(F.filter(hours, lambda entry: entry.price == F.col(price)).hour)
+
+    summaries = requests.withColumns({"cheapest_hours": hours_at("min_price"), "dearest_hours": hours_at("max_price")})
+    columns = summaries.drop(hours).columns
+    return with_city_names(summaries, routes, "product").select(*columns[:5], "city_name", *columns[5:])
+
+
+def _in_cents() -> Column:
+    return F.rint(F.col("y_forecast") * 100) / 100
+
+
+def look_up(
+    forecasts: DataFrame, city: str, product: str, weekday: str, model: str = "forest", routes: DataFrame | None = None
+) -> DataFrame:
+    """The answer to one request, in time order, as the columns ``Date``, ``Hour`` and ``Price``.
+
+    Beside them stand the request's ``Cheapest`` and ``Dearest`` price and, given the routes, the name of its ``City``.
+    """
     if weekday.lower() not in clock.WEEKDAYS:
         raise ValueError(f"{weekday!r} is not one of {', '.join(clock.WEEKDAYS)}")
     series = forecasts.where((F.col("model") == model) & (F.col("city") == city) & (F.col("product") == product))
     day = lookup_table(series).where(F.col("weekday") == weekday.lower()).orderBy("record_time")
-    return day.select(*[F.col(name).alias(name.capitalize()) for name in ("date", "hour", "price")])
+    labels = {"date": "Date", "hour": "Hour", "price": "Price", "min_price": "Cheapest", "max_price": "Dearest"}
+    answer = day.select(*labels).withColumnsRenamed(labels)
+    if routes is None:
+        return answer
+    (city_name,) = routes.where(F.col("city") == city).agg(F.max("city_name")).first()
+    return answer.withColumn("City", F.lit(city_name).cast("string"))
 
 
 def keyed_like_live_hours(forecasts: DataFrame) -> DataFrame:

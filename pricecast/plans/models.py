@@ -1,10 +1,12 @@
 """Model selection, evaluation and next week's forecasts."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecast.jobs.cycle import ForecastCycle
 from pricecast.jobs.forecast import publish_arima, publish_autoregression, publish_forecast
 from pricecast.jobs.model_run import UNTUNED, run_models
 from pricecast.models import evaluation, selection
@@ -18,11 +20,20 @@ from pricecast.operators.extracts import union_all
 from pricecast.operators.features import SERIES, FeatureFrame, model_rows
 from pricecast.operators.panels import hourly_prices
 from pricecast.operators.splits import holdout, sliding_folds
-from pricecast.plans.shared import build_frame, read_model_rows, read_quotes, standard_quotes
+from pricecast.plans.shared import (
+    build_frame,
+    read_model_rows,
+    read_polls,
+    read_quotes,
+    read_spellings,
+    standard_quotes,
+)
 from pricecast.providers import A, B, Provider
 from pricecast.session import run_together
 from pricecast.sources.inputs import read_table
-from pricecast.sources.scratch import scratch_path
+from pricecast.sources.scratch import materialize, scratch_path
+
+_log = logging.getLogger(__name__)
 
 # An hourly mean multiplier above this means that at least one quote of the hour had a surge.
 _SURGE_THRESHOLD = 1.000001
@@ -140,6 +151,13 @@ def forest_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_forecast(spark, data_dir, "forest")
 
 
+def weekly_forecast_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the new extract, publish a refitted forest's forecast as CSV, and lay the true prices beside it."""
+    cycle = ForecastCycle(spark, A, scratch_path(spark, "cycle"))
+    history, extract = read_quotes(spark, data_dir), read_table(spark, data_dir, "quotes_a_new")
+    return cycle.run(history, extract, read_polls(spark, data_dir, A), read_spellings(spark, data_dir))
+
+
 def boosted_next_week_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provider A's prices for next week, from boosted trees fitted on the latest week alone."""
     return _tree_forecast(spark, data_dir, "boosted")
@@ -170,7 +188,10 @@ def score_new_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def kernel_calendar_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each city's standard price follows from weekday and hour alone, against its mean."""
     series = hourly_prices(standard_quotes(spark, data_dir), ["city"], A.price_column)
-    return CalendarSearch().run(series, ["city"])
+    scores = materialize(CalendarSearch().run(series, ["city"]))
+    if n_unsettled := scores.where(~F.col("converged")).count():
+        _log.warning("a support-vector fit ran out of steps in %d cities", n_unsettled)
+    return scores.drop("converged")
 
 
 def kernel_calendar_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

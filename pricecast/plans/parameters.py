@@ -3,6 +3,7 @@
 from datetime import date
 
 from pricecast.functions.clock import Period
+from pricecast.jobs.analysis import Request
 
 RUNNING_WEEK = Period(date(2021, 2, 8), date(2021, 2, 15))
 WEATHER_DATES = (date(2020, 12, 21), date(2021, 2, 14))
@@ -22,3 +23,11 @@ COMPARABLE_TIERS = {
     "a": {"orvoGO": "standard", "orvoMAX": "large"},
     "b": {"pell": "standard", "pell_six": "large"},
 }
+
+ANALYSIS_REQUESTS = (
+    Request("all"),
+    Request("workweek", products=["orvoGO"], first=date(2021, 1, 11), last=date(2021, 1, 15)),
+    Request("one_day", products=["orvoGO", "orvoMAX"], first=date(2021, 1, 5), last=date(2021, 1, 5)),
+    Request("early", cities=["quelmora"], last=date(2020, 12, 26)),
+    Request("recent", first=date(2021, 1, 18)),
+)

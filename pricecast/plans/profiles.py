@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricecast.functions.clock import WEEKDAYS, within_dates
+from pricecast.jobs.analysis import write_profiles
 from pricecast.operators import profiles
 from pricecast.operators.panels import hourly_panel
-from pricecast.plans.parameters import COMPARABLE_TIERS, TIER_COLUMNS, TIER_COMPARISON_DATES
+from pricecast.plans.parameters import ANALYSIS_REQUESTS, COMPARABLE_TIERS, TIER_COLUMNS, TIER_COMPARISON_DATES
 from pricecast.plans.shared import (
     PRICE_SERIES_CTE,
     PRICED_QUOTES_CTE,
@@ -19,6 +20,7 @@ from pricecast.plans.shared import (
 )
 from pricecast.providers import A, B, Provider
 from pricecast.sources.schemas import DOUBLE, INT, LONG
+from pricecast.sources.scratch import scratch_path
 
 
 def _hourly_panel_sql(provider: Provider) -> str:
@@ -191,3 +193,25 @@ FROM (
         weekofyear(record_time) AS weekofyear
     FROM standard
 )"""
+
+
+def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour-of-day profiles for five typical choices of cities, products and dates, all from one scan."""
+    return write_profiles(read_quotes(spark, data_dir), A, ANALYSIS_REQUESTS, scratch_path(spark, "analysis"))
+
+
+ANALYSIS_RUN_SQL = f"""
+WITH {PRICED_QUOTES_CTE},
+dated AS (SELECT *, CAST(record_time AS DATE) AS date FROM priced),
+chosen AS (
+    SELECT 'all' AS request, * FROM dated
+    UNION ALL SELECT 'workweek', * FROM dated
+        WHERE display_name = 'orvoGO' AND date BETWEEN '2021-01-11' AND '2021-01-15'
+    UNION ALL SELECT 'one_day', * FROM dated WHERE display_name IN ('orvoGO', 'orvoMAX') AND date = '2021-01-05'
+    UNION ALL SELECT 'early', * FROM dated WHERE city = 'quelmora' AND date <= '2020-12-26'
+    UNION ALL SELECT 'recent', * FROM dated WHERE date >= '2021-01-18'
+)
+SELECT request, city, display_name, CAST(hour(record_time) AS INT) AS hour, count(*) AS n_quotes,
+    count(DISTINCT date) AS n_days, avg(avg_price_est) AS mean_price, stddev_samp(avg_price_est) AS std_price,
+    avg(avg_price_est / (trip_duration / 60)) FILTER (trip_duration > 0) AS price_per_minute
+FROM chosen GROUP BY ALL"""

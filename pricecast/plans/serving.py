@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricecast.jobs.forecast_files import ForecastFiles
 from pricecast.jobs.snapshot import refresh_live_prices
 from pricecast.operators import serving
 from pricecast.operators.extracts import union_all
@@ -136,3 +137,26 @@ FROM (
     FROM published_forecasts WHERE model = 'forest'
 )
 WHERE tier IS NOT NULL WINDOW one_day AS (PARTITION BY city, tier, date) QUALIFY choice <= 3"""
+
+
+def serve_forecast_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all forecasts as CSV, and from those files sum up every weekday that a rider could ask for."""
+    files = ForecastFiles(spark, scratch_path(spark, "forecast-files"))
+    files.publish(read_table(spark, data_dir, "published_forecasts"))
+    return serving.request_summaries(files.read(), read_table(spark, data_dir, "routes"))
+
+
+SERVE_FORECAST_FILES_SQL = """
+WITH priced AS (
+    SELECT *, lower(dayname(record_time)) AS weekday, CAST(hour(record_time) AS INT) AS hour,
+        round_even(y_forecast * 100, 0) / 100 AS price
+    FROM published_forecasts
+),
+ranged AS (
+    SELECT *, min(price) OVER request AS low, max(price) OVER request AS high
+    FROM priced WINDOW request AS (PARTITION BY provider, model, city, product, weekday)
+)
+SELECT provider, model, city, product, weekday, city_name, count(*) AS n_hours, avg(y_forecast) AS mean_price,
+    low AS min_price, high AS max_price, list_sort(list(DISTINCT hour) FILTER (price = low)) AS cheapest_hours,
+    list_sort(list(DISTINCT hour) FILTER (price = high)) AS dearest_hours
+FROM ranged LEFT JOIN routes USING (city) GROUP BY ALL"""

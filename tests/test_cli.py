@@ -5,6 +5,7 @@ import json
 import pytest
 
 from pricecast import cli
+from pricecast.jobs.analysis import SERIES_ANALYSES
 from pricecast.jobs.history import CorrectedHistory, QuoteHistory
 from pricecast.models.ensembles import Forest, TreeLearner
 from pricecast.models.linear import LinearLearner, Ridge
@@ -15,7 +16,7 @@ from pricecast.sources.formats import CSV
 from pricecast.sources.inputs import read_location
 from pricecast.sources.outputs import OutputTable
 from pricecast.streaming.documents import DocumentStore
-from tests.builders import document_b, quote, tuples, write_tables
+from tests.builders import document_a, document_b, market, quote, stored, tuples, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 WEEK = "--start 2021-02-08 --end 2021-02-15"
@@ -118,9 +119,41 @@ def test_a_saved_model_scores_an_extract_and_guesses_a_price(spark, run, tmp_pat
     assert float(answer.split("|")[-2]) == pytest.approx(30)
 
 
-def test_a_lookup_prints_the_answer(run, awkward_dir):
-    forecasts = f"{awkward_dir}/published_forecasts.parquet"
-    assert "10.38" in run(f"lookup --forecasts {forecasts} --city elm --product orvoGO --weekday Monday")
+def test_a_lookup_prints_the_same_answer_from_parquet_and_from_csv(run, awkward_dir, tmp_path):
+    forecasts, request = f"{awkward_dir}/published_forecasts.parquet", "--city elm --product orvoGO --weekday Monday"
+    run(f"forecast-files --forecasts {forecasts} --output {tmp_path}")
+    answers = {
+        run(f"lookup --forecasts {path} {request} --routes {awkward_dir}/routes.parquet")
+        for path in (forecasts, tmp_path)
+    }
+    assert len(answers) == 1 and all(part in min(answers) for part in ("10.38", "Cheapest", "City"))
+
+
+def test_an_analysis_covers_only_the_chosen_quotes(spark, run, tmp_path):
+    data_dir, kinds = write_tables(tmp_path, quotes_a=market(n_weeks=2)), list(SERIES_ANALYSES)
+    choice = f"--provider a --input {data_dir}/quotes_a.parquet --cities ash --products orvoMAX --first 2020-12-22"
+    run(f"analyse {choice} --series {' '.join(kinds)} --output {tmp_path}/out")
+    for table in ["profiles", "curves", *kinds]:
+        assert set(tuples(spark.read.parquet(f"{tmp_path}/out/{table}"), "city", "display_name")) == {
+            ("ash", "orvoMAX")
+        }
+    shown = run(f"head {choice} --columns 1 3")
+    assert shown.count("orvoMAX") == 5 and "record_time" not in shown
+
+
+def test_a_cycle_forecasts_from_the_merged_week_and_compares_again_without_fitting(spark, run, tmp_path):
+    last_week = [quote(6 * 168 + hour, 20.0) for hour in range(8)]
+    data = write_tables(tmp_path, quotes_a=[quote(0, 99.0), *last_week[:4]], quotes_a_new=last_week[2:], polls_a=[])
+    options = f"--provider a --polls {data}/polls_a.parquet --output {data}/out"
+    run(f"cycle --history {data}/quotes_a.parquet --input {data}/quotes_a_new.parquet {options}")
+    write_tables(tmp_path, polls_a=stored([document_a(price=23)]))
+    run(f"compare {options}")
+    compared = OutputTable(spark, f"{data}/out/comparison").read()
+    assert tuples(compared, "weekofyear", "y_forecast", "actual", "residual") == [
+        *[(6, 20, None, None)] * 7, (6, 20, 23, 3)
+    ]
+    assert OutputTable(spark, f"{data}/out/history").read().count() == 11
+    assert OutputTable(spark, f"{data}/out/forecasts/forest").latest_version() == 0
 
 
 def test_a_period_that_ends_before_it_starts_is_a_usage_error(run):

@@ -1,17 +1,23 @@
 import json
-from datetime import date
+from datetime import date, datetime
+
+import pytest
 
 from pricecast.functions.clock import Period
 from pricecast.jobs import parse
+from pricecast.jobs.analysis import Request, write_profiles
 from pricecast.jobs.export import export_polls
+from pricecast.jobs.forecast_files import ForecastFiles
 from pricecast.jobs.history import CorrectedHistory, QuoteHistory
 from pricecast.jobs.snapshot import refresh_live_prices
+from pricecast.operators.extracts import EXTRACT_HEADER
 from pricecast.operators.serving import look_up
 from pricecast.plans.parameters import RUNNING_WEEK
 from pricecast.plans.shared import read_polls
 from pricecast.providers import PROVIDERS, A, B
 from pricecast.sources.inputs import read_table
-from pricecast.sources.schemas import LINES
+from pricecast.sources.outputs import OutputTable
+from pricecast.sources.schemas import LINES, PUBLISHED_FORECASTS, ROUTES
 from tests.builders import WEEK_START, document_a, document_b, frame_of, lines, quote, stored, tuples
 
 
@@ -94,6 +100,45 @@ def test_a_refresh_replaces_each_snapshot_even_with_nothing(spark, tmp_path):
 
 
 def test_one_request_is_answered_in_time_order_with_half_cents_to_even(spark, awkward_dir):
-    answer = look_up(read_table(spark, awkward_dir, "published_forecasts"), "elm", "orvoGO", "Monday")
-    assert answer.columns == ["Date", "Hour", "Price"]
-    assert answer.collect()[:2] == [(date(2021, 2, 8), 0, 10.12), (date(2021, 2, 8), 1, 10.38)]
+    forecasts = read_table(spark, awkward_dir, "published_forecasts")
+    routes = frame_of(spark, [{"city": "elm", "city_name": "Ëlm"}], ROUTES)
+    answer = look_up(forecasts, "elm", "orvoGO", "Monday", routes=routes)
+    rows = answer.collect()
+    prices = [row.Price for row in rows]
+    assert answer.columns == ["Date", "Hour", "Price", "Cheapest", "Dearest", "City"]
+    assert [row[:3] for row in rows[:2]] == [(date(2021, 2, 8), 0, 10.12), (date(2021, 2, 8), 1, 10.38)]
+    assert {row[3:] for row in rows} == {(min(prices), max(prices), "Ëlm")}
+
+
+def test_a_rerun_that_gives_nothing_still_replaces_its_tag_or_extract(spark, tmp_path):
+    for texts, n_stored in (([EXTRACT_HEADER, "4,elm"], 1), ([EXTRACT_HEADER], 0)):
+        cleaned = parse.clean_extracts(frame_of(spark, lines("a1_data_01.csv", texts), LINES), None, str(tmp_path))
+        assert cleaned.rows.count() + cleaned.rejects.count() == n_stored
+    history, quotes = QuoteHistory(spark, A, str(tmp_path)), frame_of(spark, [quote(0, 5.0)], A.quote_schema)
+    for label, rows in (("kept", quotes), ("week 1/2", quotes), ("week 1/2", quotes.limit(0))):
+        history.add(rows, label)
+    assert tuples(history.table.read(), "extract") == [("kept",)]
+
+
+def test_publishing_a_model_again_leaves_the_other_forecast_files(spark, tmp_path):
+    def forecast(model, price):
+        return (datetime(2021, 2, 8, 5), "a", model, ' "Ë", ', "orvoGO ", price)
+
+    files = ForecastFiles(spark, str(tmp_path))
+    files.publish(
+        spark.createDataFrame([forecast("forest", 1.0), forecast("elastic_net", 0.1 + 0.2)], PUBLISHED_FORECASTS)
+    )
+    files.publish(spark.createDataFrame([forecast("forest", 2.0)], PUBLISHED_FORECASTS))
+    assert tuples(files.read(), "*") == [forecast("elastic_net", 0.1 + 0.2), forecast("forest", 2.0)]
+
+
+def test_a_request_pools_its_days_and_replaces_only_its_own_tables(spark, tmp_path):
+    rows = [quote(0, 10.0), quote(0.5, 20.0, trip_duration=0), quote(24, 30.0), quote(48, 99.0), quote(0, 5.0, "oak")]
+    quotes, output = frame_of(spark, rows, A.quote_schema), str(tmp_path)
+    requests = [Request("elm", ["elm"], last=date(2020, 12, 22)), Request("oak", ["oak"])]
+    assert tuples(write_profiles(quotes, A, requests, output), "*") == [
+        ("elm", "elm", "orvoGO", 7, 3, 2, 20.0, pytest.approx(10), 1.0),
+        ("oak", "oak", "orvoGO", 7, 1, 1, 5.0, None, 0.25),
+    ]
+    assert write_profiles(quotes, A, [Request("elm", ["nowhere"])], output).isEmpty()
+    assert tuples(OutputTable(spark, f"{output}/profiles", partition_by=("request",)).read(), "request") == [("oak",)]
