@@ -154,5 +154,7 @@ def test_two_thousand_product_names_give_the_dense_solution(spark):
     x, y = Dense(frame).of(frame.weeks)
     x -= x.mean(axis=0)
     expected = y.mean() + x @ np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y)
-    np.testing.assert_allclose(to_pandas(learner.fit(Ridge(1), frame.weeks).predict(frame), *KEY)["y_pred"], expected, 1e-6)
+    np.testing.assert_allclose(
+        to_pandas(learner.fit(Ridge(1), frame.weeks).predict(frame), *KEY)["y_pred"], expected, 1e-6
+    )
     assert len(learner.moments.weekly_grams) < 20 * 2000
