@@ -11,6 +11,8 @@ from pricecast.llm.staging import ROWS_PER_SALT, Stored, even_join, salted_join,
 
 _PIVOT_GROWTH = 64
 _SKETCH_WORDS = 16
+# Verifying a pair counts as handling this many plain rows.
+_EFFORT_PER_PAIR = 20
 
 
 def connected_components(links: Stored) -> Stored:
@@ -29,35 +31,40 @@ def connected_components(links: Stored) -> Stored:
             *_as_link(*ends), (~is_hook | F.isnotnull("grandparent")).alias("moved")
         )
         distinct = moved.where("id != parent").groupBy("id", "parent").agg(F.max("moved").alias("moved"))
-        links = store(distinct, flag=F.col("moved"))
+        links = store(distinct, flag=F.col("moved"), effort=links.n_rows)
         if not links.n_flagged:
             break
     return Stored(links.rows.select("id", "parent"), links.n_rows)
 
 
-def similar_components(members: Stored, items: DataFrame, tokens_of: Callable[[Column], Column], percent: int) -> Stored:
+def similar_components(
+    members: Stored, items: DataFrame, tokens_of: Callable[[Column], Column], percent: int
+) -> Stored:
     """The components of the items that share a bucket and have a Jaccard similarity of at least ``percent``.
 
     ``members`` has ``bucket``, ``id`` and ``copies``; ``items`` has ``id`` and a ``value`` whose distinct 64-bit tokens
-    ``tokens_of`` gives. The result is that of :func:`connected_components` over all such pairs, but they are never listed.
-    Each bucket first compares its most copied member with the others, which settles a family of near copies in linear
-    time. Members outside the bucket's largest component then serve as pivots, 64 times more in every pass, and meet only
-    members of other components that a parity sketch cannot rule out. A bucket is done once no such member is left.
+    ``tokens_of`` gives. The result is that of :func:`connected_components` over all such pairs, but they are never
+    listed. Each bucket first compares its most copied member with the others, which settles a family of near copies in
+    linear time. Members outside the bucket's largest component then serve as pivots, 64 times more in every pass, and
+    meet only members of other components that a parity sketch cannot rule out. A bucket is done once no such member is
+    left.
     """
     components = Stored(members.rows.select("id", F.col("id").alias("parent")).limit(0), 0)
     waiting, n_pivots = Stored(members.rows.withColumn("component", F.col("id")), members.n_rows), 1
     sketches = None
     while waiting.n_rows:
         stays = ~F.col("is_pivot") & (F.col("n_outside") > n_pivots)
-        marked = store(_with_pivots(waiting, n_pivots), flag=stays)
+        marked = store(_with_pivots(waiting, n_pivots), flag=stays, effort=waiting.n_rows)
         if not marked.n_rows:
             break
         if n_pivots == _PIVOT_GROWTH:
-            items = store(items.join(marked.rows.select("id").distinct().hint("merge"), "id")).rows
-            sketches = store(_sketches(items, tokens_of)).rows
-        pairs = store(_pivot_pairs(marked, n_pivots, sketches, percent))
-        merges = connected_components(store(_verified(pairs, items, tokens_of, percent)))
-        components = _merged(components, merges)
+            items = store(
+                items.join(marked.rows.select("id").distinct().hint("merge"), "id"), effort=marked.n_rows
+            ).rows
+            sketches = store(_sketches(items, tokens_of), effort=marked.n_rows).rows
+        pairs = store(_pivot_pairs(marked, n_pivots, sketches, percent), effort=marked.n_rows * n_pivots)
+        links = store(_verified(pairs, items, tokens_of, percent), effort=pairs.n_rows * _EFFORT_PER_PAIR)
+        components = _merged(components, connected_components(links))
         labelled = marked.rows.where(stays).join(components.rows.hint("merge"), "id", "left")
         rest = labelled.select("bucket", "id", "copies", F.coalesce("parent", "id").alias("component"))
         waiting, n_pivots = Stored(rest, marked.n_flagged), n_pivots * _PIVOT_GROWTH
@@ -118,7 +125,9 @@ def _verified(pairs: Stored, items: DataFrame, tokens_of: Callable[[Column], Col
     tokens = [tokens_of(F.col(f"{side}_value")).alias(f"{side}_value") for side in ("left", "right")]
     shared = F.size(F.array_intersect("left_value", "right_value")).cast("bigint")
     total = F.size("left_value").cast("bigint") + F.size("right_value")
-    return with_fields(joined, F.struct(tokens)).where((100 + percent) * shared >= percent * total).select("id", "parent")
+    return with_fields(joined, F.struct(tokens)).where((100 + percent) * shared >= percent * total).select(
+        "id", "parent"
+    )
 
 
 def _merged(components: Stored, merges: Stored) -> Stored:
@@ -127,7 +136,9 @@ def _merged(components: Stored, merges: Stored) -> Stored:
         return components if components.n_rows else merges
     roots = merges.rows.select(F.col("id").alias("parent"), F.col("parent").alias("root"))
     moved = even_join(components, roots, "parent", "id", "left")
-    return store(merges.rows.union(moved.select("id", F.coalesce("root", "parent"))))
+    return store(
+        merges.rows.union(moved.select("id", F.coalesce("root", "parent"))), effort=components.n_rows + merges.n_rows
+    )
 
 
 def _as_link(one: Column, other: Column) -> tuple[Column, Column]:

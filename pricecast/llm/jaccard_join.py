@@ -109,20 +109,24 @@ def _labelled(docs: DataFrame, shingling: Shingling) -> DataFrame:
 
     texts = docs.select("doc_id", _doc_key().alias("doc_key"), or_empty("text").alias("text"))
     sketched = annotate(texts, F.col("text"), _SKETCHES, sketch_batch).drop("text")
-    sketched = store(sketched.withColumn("id", F.coalesce("id", "doc_key"))).rows
+    sketched, n_docs, _ = store(sketched.withColumn("id", F.coalesce("id", "doc_key")))
     members = _rare_parts(sketched)
 
     order = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "doc_key")
-    sets = store(sketched.groupBy("id").agg(F.min(order).alias("first"), F.count("*").alias("load"))).rows
+    sets = store(
+        sketched.groupBy("id").agg(F.min(order).alias("first"), F.count("*").alias("load")), effort=n_docs
+    ).rows
     suspects = sets.join(members.rows.select("id").distinct().hint("merge"), "id").select("id", "first.doc_key")
-    suspects = store(suspects)
+    suspects = store(suspects, effort=n_docs)
     fetched = prefilter(texts.drop("doc_id"), suspects, "doc_key").dropDuplicates(["doc_key"])
     fetched = fetched.join(suspects.rows.hint("merge"), "doc_key")
     items = store(annotate(fetched, F.col("text"), "value array<bigint>", shingle_batch).select("id", "value"))
     links = similar_components(members, items.rows, lambda value: value, shingling.percent)
 
     sets = sets.join(links.rows.hint("merge"), "id", "left").withColumn("component", F.coalesce("parent", "id"))
-    totals = store(sets.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("load").alias("load"))).rows
+    totals = store(
+        sets.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("load").alias("load")), effort=n_docs
+    ).rows
     components = totals.withColumnRenamed("load", "component_size")
     labels = salted_join(sets.select("id", "component"), components, "component", totals, "id")
     return salted_join(sketched.drop("sketches"), labels, "id", sets, "doc_key")
@@ -144,7 +148,7 @@ def _rare_parts(sketched: DataFrame) -> Stored:
 
 
 def _part_digests(shingles: np.ndarray, n_parts: int, band: int) -> np.ndarray:
-    """A digest of each part of the parity sketch: the XOR of a code for the part and of one for each of its set bits."""
+    """A digest of each part of the parity sketch: the XOR of codes for the part and for each of its set bits."""
     bits = shingles % np.uint64(n_parts * _PART_BITS)
     digests = _mixed(~(np.arange(n_parts, dtype=np.uint64) + np.uint64(band << 32)))
     np.bitwise_xor.at(digests, (bits // _PART_BITS).astype(np.intp), _mixed(bits))

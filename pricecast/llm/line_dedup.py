@@ -47,10 +47,11 @@ class LineMatching:
 def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
     """Rewrite ``text`` without the lines that repeat an earlier one, and add ``n_removed_lines``.
 
-    Lines end at ``\\n`` and are compared whole. Of each component, the first line of the document with the least
-    ``doc_id`` stays; null ids come last. Blank lines always stay, so null and empty texts are unchanged, while a text
-    that loses every line becomes empty. Rows equal in id and text count as one document and get the same result. An
-    empty table stays empty. Other columns pass through, null or not, except that ``n_removed_lines`` is replaced.
+    Lines end at ``\\n`` and are compared whole, by 64-bit hashes of them and their shingles. Of each component, the
+    first line of the document with the least ``doc_id`` stays; null ids come last. Blank lines always stay, so null and
+    empty texts are unchanged, while a text that loses every line becomes empty. Rows equal in id and text count as one
+    document and get the same result. An empty table stays empty. Other columns pass through, null or not, except that
+    ``n_removed_lines`` is replaced.
     """
     key, removed = private_name("doc_key"), private_name("removed")
     by_doc = repeated_lines(docs, matching).groupBy(F.col("doc_key").alias(key))
@@ -67,7 +68,7 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
 
 
 def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> DataFrame:
-    """The ``doc_id`` and ``position`` of every line that has to go, with its ``component`` and the ``keeper`` that stays.
+    """The ``doc_id`` and ``position`` of every line that has to go, with its ``component`` and its ``keeper``.
 
     ``doc_key`` tells apart different texts under one id.
     """
@@ -78,11 +79,14 @@ def repeated_lines(docs: DataFrame, matching: LineMatching = LineMatching()) ->
     members = store(prefilter(bands, shared, "bucket"))
 
     # Only lines with a copy or a bucket mate go on, and only the latter with their text.
-    mated = store(members.rows.select("id").distinct())
+    mated = store(members.rows.select("id").distinct(), effort=members.n_rows)
     suspects = store(bands.where("copies > 1").select("id").union(mated.rows).distinct())
     marked = mark_wanted(prefilter(lines, suspects, "id"), mated, "id", "is_mated")
     found = store(marked.select("id", "doc_id", "doc_key", "position", F.expr("IF(is_mated, line, NULL) AS value")))
-    texts = store(found.rows.where(F.isnotnull("value")).groupBy("id").agg(F.any_value("value").alias("value")))
+    texts = store(
+        found.rows.where(F.isnotnull("value")).groupBy("id").agg(F.any_value("value").alias("value")),
+        effort=found.n_rows,
+    )
 
     place = F.struct("doc_key", "position")
     components = similar_components(members, texts.rows, matching.shingles, matching.percent)
@@ -98,9 +102,9 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     """For distinct lines with ``id``, ``line`` and ``copies``: a row per band, with the band's hash as ``bucket``.
 
     The signature is the fast similarity sketch of Dahlgaard, Knudsen and Thorup. In each turn every shingle is hashed
-    to a slot and to a time within the turn, and a slot keeps its least time, so two lines agree on it with their Jaccard
-    similarity. Times after three throws per slot seldom win and are not aggregated; a slot that is still empty by
-    then counts as a value of its own. Hence a shingle costs one hash, and not one for every slot.
+    to a slot and to a time within the turn, and a slot keeps its least time, so two lines agree on it with their
+    Jaccard similarity. Times after three throws per slot seldom win and are not aggregated; a slot that is still empty
+    by then counts as a value of its own. Hence a shingle costs one hash, and not one for every slot.
 
     Lines that are partitioned by ``id`` are not shuffled.
     """

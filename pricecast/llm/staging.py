@@ -12,6 +12,7 @@ from pricecast.session import tuned
 from pricecast.sources.scratch import materialize
 
 ROWS_PER_SALT = 200_000
+_ROWS_PER_FILE = 20_000
 _MAX_HOT_KEYS = 10_000
 _MAX_FILTER_WORDS = 2**19
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -27,11 +28,15 @@ class Stored(NamedTuple):
         return self.rows.groupBy(key).agg(F.count("*").alias("load")) if self.n_rows > ROWS_PER_SALT else None
 
 
-def store(rows: DataFrame, flag: Column | bool = False) -> Stored:
+def store(rows: DataFrame, flag: Column | bool = False, effort: int | None = None) -> Stored:
     """Write the rows to the cluster's shared folder, counting them and those that meet ``flag`` on the way.
 
     From then on no lost executor can make Spark recompute them, so it may free the shuffles that led to them.
+    ``effort`` bounds the number of rows that the last step handles. Given that, a small table does not take a task and
+    a file for every shuffle partition.
     """
+    if effort is not None:
+        rows = rows.coalesce(1 + effort // _ROWS_PER_FILE)
     conf, counter = tuned(rows.sparkSession).conf, Observation()
     before = conf.get(_FREE_SHUFFLES)
     conf.set(_FREE_SHUFFLES, "true")
