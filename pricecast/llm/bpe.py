@@ -175,7 +175,7 @@ class Vocabulary:
 
     @cached_property
     def _merges(self) -> pd.Series:
-        """Each token's rank under every pair of ids that spells it, and a filler that keeps the table from being empty."""
+        """Each token's rank under every pair of ids that spells it, and a filler so that there is always one."""
         merges = {_NO_PAIR: 0}
         for token, rank in self._ranks.items():
             for cut in range(1, len(token)):

@@ -40,11 +40,11 @@ _AUDIT = (
 def format_conversations(
     turns: DataFrame, loss_role: str = "assistant", learn_end: bool = False, part_turns: int = 1024
 ) -> DataFrame:
-    """From ``conv_id``, ``turn``, ``role`` and ``text``: ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
+    """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one ``text`` with its ``loss_spans``.
 
-    The spans, in code points, cover the texts of ``loss_role``, and with ``learn_end`` also their end marks. A conversation
-    is one row, unless it runs beyond ``part_turns`` turns. It is then formatted by several tasks, as rows whose texts
-    follow one another in the order of ``part``.
+    The spans, in code points, cover the texts of ``loss_role``, and with ``learn_end`` also their end marks. A
+    conversation is one row, unless it runs beyond ``part_turns`` turns. It is then formatted by several tasks, as rows
+    whose texts follow one another in the order of ``part``.
 
     Texts are kept whole, and a null role or text is empty. Every row is a turn, also a repeated one; rows that tie on
     ``turn`` go by role and then by text, and those without a turn come last. Rows without a ``conv_id`` form one
@@ -130,7 +130,7 @@ def _assemble(conversations: pa.ListArray, loss_role: str, learn_end: bool) -> d
 
 
 def _scatter(pool: np.ndarray, sources: np.ndarray, output: np.ndarray, targets: np.ndarray) -> None:
-    """Copy each segment from its source to its target. An index takes eight bytes, so they are made a window at a time."""
+    """Copy each segment from its source to its target. Indices are large, so they are made a window at a time."""
     shifts = sources - targets[:-1]
     for start in range(0, len(output), _SCATTER_BYTES):
         end = min(start + _SCATTER_BYTES, len(output))

@@ -190,7 +190,9 @@ def _date(value: str, permutation: Permutation) -> str | None:
     def reads_alike(offset: int) -> bool:
         return not must_be_day or date.fromordinal(_FIRST_DAY + offset).day > 12
 
-    moved = date.fromordinal(_FIRST_DAY + permutation.apply(day - _FIRST_DAY, _END_DAY - _FIRST_DAY, "date", reads_alike))
+    moved = date.fromordinal(
+        _FIRST_DAY + permutation.apply(day - _FIRST_DAY, _END_DAY - _FIRST_DAY, "date", reads_alike)
+    )
     written = (
         _MONTHS[moved.month - 1] if field in _MONTHS else str(getattr(moved, part)).zfill(len(field))
         for part, field in zip(order, fields)

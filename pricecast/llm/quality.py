@@ -79,8 +79,8 @@ def with_ledger(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add the :data:`MEASUREMENTS` and ``failures``, the bits of the failed :data:`RULES`. Nothing is shuffled.
 
     Texts are measured whole, whatever their length. A null text counts as empty: it measures 0 throughout and is too
-    short. A value exactly on a rule's limit passes. Each row is judged alone, repeated or not, and an empty table
-    stays empty. Other columns pass through, null or not, unless they bear the name of an added one, which replaces them.
+    short. A value exactly on a rule's limit passes. Each row is judged alone, repeated or not, and an empty table stays
+    empty. Other columns pass through, null or not, unless they bear the name of an added one, which replaces them.
     """
     schema = ", ".join(f"{name} bigint" for name in MEASUREMENTS)
     measured = annotate(docs, or_empty(text), schema, _measure)

@@ -66,7 +66,9 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's entry in the stored ledger, with the verdicts of the minimal and the standard policy."""
     leading = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    ledger = store(quality.with_ledger(read_corpus(spark, data_dir)).select("doc_id", *quality.MEASUREMENTS, "failures"))
+    ledger = store(
+        quality.with_ledger(read_corpus(spark, data_dir)).select("doc_id", *quality.MEASUREMENTS, "failures")
+    )
     return quality.apply_policy(ledger.rows).select(
         "doc_id",
         *leading,

@@ -45,7 +45,9 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Shape(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8
+    ),
     Shape("access", r"AKIA[A-Z0-9]{12,}"),
     Shape("hex", r"[0-9a-f]{32,}"),
 )
@@ -83,7 +85,9 @@ def redact_secrets(docs: DataFrame, text: str = "text", allow: Sequence[str] = (
     def redacted(spans: Column) -> Column:
         def join_gaps(points: Column, reach: Column) -> Column:
             def gap_before(span: Column, number: Column) -> Column:
-                return F.when(span.start >= reach[number], F.concat(cut(points, reach[number], span.start), F.lit(mark)))
+                return F.when(
+                    span.start >= reach[number], F.concat(cut(points, reach[number], span.start), F.lit(mark))
+                )
 
             rest = cut(points, F.element_at(reach, -1), F.length(text))
             return F.concat(F.array_join(F.transform(spans, gap_before), ""), rest)
@@ -120,7 +124,9 @@ def secret_spans(
             previous = F.get(spans, number - 1)
             return (span.rank < len(shapes)) | ~(previous.start.eqNullSafe(span.start) & (previous.end == span.end))
 
-        return F.transform(F.filter(spans, is_new), lambda span: _struct(start=span.start, rank=span.rank, end=span.end))
+        return F.transform(
+            F.filter(spans, is_new), lambda span: _struct(start=span.start, rank=span.rank, end=span.end)
+        )
 
     ordered = F.sort_array(let(F.sort_array(F.concat(*found)), without_repeats))
     return F.transform(ordered, lambda span: _struct(kind=F.get(kinds, span.rank), start=span.start, end=span.end))

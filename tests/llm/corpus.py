@@ -7,7 +7,9 @@ from itertools import combinations
 
 import pyarrow as pa
 
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "naïve 😀 café\u00a0au\u2003lait\x1c!", "\ufeffmark\x00nul", "same", "same"]
+ODD_TEXTS = [
+    None, "", " \t\r\n\v\f ", "one", "naïve 😀 café\u00a0au\u2003lait\x1c!", "\ufeffmark\x00nul", "same", "same"
+]
 
 
 def prose(seed: int, n_words: int) -> str:

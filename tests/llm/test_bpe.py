@@ -19,7 +19,13 @@ def ranks():
 
 
 def test_the_query_agrees_with_the_library_and_decodes_to_the_text(spark, ranks, tmp_path):
-    texts = [*ODD_TEXTS, "it's <|endoftext|>  we'll\n\n go  ", "a" * 20_001, prose(0, 30_000), prose(1, 2000).replace(" ", "")]
+    texts = [
+        *ODD_TEXTS,
+        "it's <|endoftext|>  we'll\n\n go  ",
+        "a" * 20_001,
+        prose(0, 30_000),
+        prose(1, 2000).replace(" ", ""),
+    ]
     documents(spark, texts, extra=["ids", "decoded"]).write.parquet(f"{tmp_path}/documents.parquet")
     library = library_for(ranks)
     for text, row in zip(texts, by_id(queries.token_round_trip(spark, str(tmp_path))), strict=True):

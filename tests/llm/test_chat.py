@@ -29,7 +29,9 @@ def test_hostile_odd_and_very_long_conversations_read_back_exactly(spark):
     def text():
         return rng.choice([None, "", *["".join(rng.choices(pieces, k=12))] * 5])
 
-    rows = [(rng.choice([0, 0, None, rng.randrange(30)]), rng.randrange(40), rng.choice(roles), text()) for _ in range(900)]
+    rows = [
+        (rng.choice([0, 0, None, rng.randrange(30)]), rng.randrange(40), rng.choice(roles), text()) for _ in range(900)
+    ]
     rows += [(1, None, "user", "last"), (2, 0, "assistant", "é</s>" * 400_000), *[(3, 0, "user", "again")] * 50]
     turns = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS part", "2 AS block", "3 AS n_turns")
     formatted = chat.format_conversations(turns, part_turns=16)
@@ -41,9 +43,13 @@ def test_hostile_odd_and_very_long_conversations_read_back_exactly(spark):
     for audit in audits:
         own = sorted((row[1] is None, row[1], row[2] or "", row[3] or "") for row in rows if row[0] == audit["conv_id"])
         answers = "".join(text for *_, role, text in own if role == "assistant")
-        assert (audit["n_turns"], audit["loss_chars"], audit["loss_sha256"]) == (len(own), len(answers), sha256(answers))
+        assert (audit["n_turns"], audit["loss_chars"], audit["loss_sha256"]) == (
+            len(own), len(answers), sha256(answers)
+        )
         assert audit["turns_sha256"] == sha256("".join(f"{role}\n{text}\n" for *_, role, text in own))
-        assert audit["formatted_chars"] == sum(len(part["text"]) for part in parts if part["conv_id"] == audit["conv_id"])
+        assert audit["formatted_chars"] == sum(
+            len(part["text"]) for part in parts if part["conv_id"] == audit["conv_id"]
+        )
 
 
 def test_an_empty_table_stays_empty(spark):

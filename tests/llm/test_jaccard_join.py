@@ -48,7 +48,9 @@ def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     docs = documents(spark, texts, ids, extra=["row", "doc_key", "a.b"])
     kept = keep_one_per_component(docs)
     assert kept.columns == docs.columns
-    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == [(3, base), (5, other), (6, ""), (7, ""), (None, "alone")]
+    assert [(row["doc_id"], row["text"]) for row in by_id(kept)] == [
+        (3, base), (5, other), (6, ""), (7, ""), (None, "alone")
+    ]
 
 
 def test_an_empty_table_stays_empty(spark):

@@ -46,8 +46,12 @@ def test_native_bands_catch_pairs_at_the_threshold_and_no_strangers(spark):
     for seed in range(400):
         line = prose(seed, rng.choice([6, 20, 80, 300]))
         lines += [line, line[: len(line) - (len(line) - 6) // 5]]
-    rows = documents(spark, lines).select(F.col("doc_id").alias("id"), F.col("text").alias("line"), F.lit(1).alias("copies"))
+    rows = documents(spark, lines).select(
+        F.col("doc_id").alias("id"), F.col("text").alias("line"), F.lit(1).alias("copies")
+    )
     bands = band_buckets(rows, LineMatching())
     assert not re.search("Python|Arrow", plan_of(bands))
-    mates = {tuple(sorted(ids)) for _, ids in bands.groupBy("bucket").agg(F.collect_set("id")).collect() if len(ids) > 1}
+    mates = {
+        tuple(sorted(ids)) for _, ids in bands.groupBy("bucket").agg(F.collect_set("id")).collect() if len(ids) > 1
+    }
     assert mates <= {(first, first + 1) for first in range(0, 800, 2)} and len(mates) >= 0.98 * 400

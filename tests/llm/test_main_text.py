@@ -71,6 +71,8 @@ def test_odd_long_and_deep_pages_have_a_result(spark, model):
     long_page, deep_page = f"<article><p>{'<p>'.join(lines)}</article>", "<div>" * 20_000 + f"<p>{lines[0]}"
     cases = [(None, ""), ("", ""), ("<nav><a href='/'>Home</a></nav>", ""), (long_page, "\n".join(lines))]
     cases += [(deep_page, lines[0])] * 2
-    pages = spark.createDataFrame([(n, html, 7) for n, (html, _) in enumerate(cases)], "page_id long, html string, text int")
+    pages = spark.createDataFrame(
+        [(n, html, 7) for n, (html, _) in enumerate(cases)], "page_id long, html string, text int"
+    )
     assert [row["text"] for row in by_id(main_text.extract(pages, model), "page_id")] == [text for _, text in cases]
     assert main_text.extract(pages.limit(0), model).collect() == []

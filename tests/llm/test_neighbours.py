@@ -35,11 +35,15 @@ def test_recall_holds_over_shards_and_blocks_with_a_third_of_copies(spark, scale
 def test_the_query_finds_the_neighbours_of_the_table(spark, small_dir):
     table = queries.read_corpus(spark, small_dir, "embeddings").orderBy("vec_id").toPandas()
     vectors = np.stack(table["embedding"]).astype(float)
-    assert recall(queries.embedding_neighbours(spark, small_dir).toPandas(), vectors, range(0, len(vectors), 100)) >= 0.95
+    assert recall(
+        queries.embedding_neighbours(spark, small_dir).toPandas(), vectors, range(0, len(vectors), 100)
+    ) >= 0.95
 
 
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (3, [1.0, 0.0]), (3, [9.0, 0.0]), (4, [1.0, 0.0, 0.0])]
+    usable = [
+        (0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (3, [1.0, 0.0]), (3, [9.0, 0.0]), (4, [1.0, 0.0, 0.0])
+    ]
     odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     entries = [*usable, (None, [1.0, 0.0]), *[(100 * number, vector) for number, vector in enumerate(odd, 1)]]
     rows = spark.createDataFrame([(*entry, "x", None) for entry in entries], SCHEMA)

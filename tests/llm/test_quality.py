@@ -58,7 +58,9 @@ def test_each_rule_sets_its_bit_and_policies_differ_only_in_their_masks(spark):
 
 
 def test_ablations_equal_applying_the_policy_without_each_rule(spark):
-    ledger, policy = spark.range(5000).select((F.col("id") % 2 ** len(quality.RULES)).alias("failures")), quality.STANDARD
+    ledger, policy = spark.range(5000).select(
+        (F.col("id") % 2 ** len(quality.RULES)).alias("failures")
+    ), quality.STANDARD
     found = quality.ablations(ledger).where(F.col("policy") == policy.version).collect()
     relaxed = [
         replace(policy, fatal=tuple({*policy.fatal} - {row.rule}), warnings=tuple({*policy.warnings} - {row.rule}))

@@ -33,7 +33,9 @@ def known_spans(text):
 
 def test_known_shapes_equal_a_plain_search(spark, tmp_path):
     rng = random.Random(0)
-    parts = ["token", "Secret", "API_KEY", "=", ": ", "'", " ", "😀", "é", "\n", "short", "long-enough", HEX, HEX[:31], ACCESS]
+    parts = [
+        "token", "Secret", "API_KEY", "=", ": ", "'", " ", "😀", "é", "\n", "short", "long-enough", HEX, HEX[:31], ACCESS
+    ]
     texts = [*ODD_TEXTS, "token=secret: swallowed-whole", f"é token = '{HEX}' " * 3000, f"{prose(0, 50_000)} {ACCESS}"]
     texts += ["".join(rng.choices(parts, k=40)) for _ in range(60)]
     documents(spark, texts, extra=["spans", "secrets"]).write.parquet(f"{tmp_path}/documents.parquet")
