@@ -110,12 +110,11 @@ def _labelled(docs: DataFrame, shingling: Shingling) -> DataFrame:
     texts = docs.select("doc_id", _doc_key().alias("doc_key"), or_empty("text").alias("text"))
     sketched = annotate(texts, F.col("text"), _SKETCHES, sketch_batch).drop("text")
     sketched, n_docs, _ = store(sketched.withColumn("id", F.coalesce("id", "doc_key")))
-    members = _rare_parts(sketched)
-
     order = F.struct(F.isnull("doc_id").alias("is_nameless"), "doc_id", "doc_key")
-    sets = store(
-        sketched.groupBy("id").agg(F.min(order).alias("first"), F.count("*").alias("load")), effort=n_docs
-    ).rows
+    sets = sketched.groupBy("id").agg(F.min(order).alias("first"), F.count("*").alias("load"))
+    sets, n_sets, _ = store(sets, effort=n_docs)
+    members = _rare_parts(sketched, has_few_copies=100 * n_sets >= 99 * n_docs)
+
     suspects = sets.join(members.rows.select("id").distinct().hint("merge"), "id").select("id", "first.doc_key")
     suspects = store(suspects, effort=n_docs)
     fetched = prefilter(texts.drop("doc_id"), suspects, "doc_key").dropDuplicates(["doc_key"])
@@ -132,16 +131,18 @@ def _labelled(docs: DataFrame, shingling: Shingling) -> DataFrame:
     return salted_join(sketched.drop("sketches"), labels, "id", sets, "doc_key")
 
 
-def _rare_parts(sketched: DataFrame) -> Stored:
+def _rare_parts(sketched: DataFrame, has_few_copies: bool) -> Stored:
     """The parts that each distinct set is joined on.
 
     A sketch leaves out its most common parts as spare. As all sketches rank parts alike, a linked pair still shares its
     rarest common part, while documents that merely share boilerplate are left with parts that nobody else has.
+    Any common ranking will do, so a few copies are not worth a shuffle to merge them before counting.
     """
     sets = sketched.groupBy("id").agg(F.any_value("sketches").alias("sketches"), F.count("*").alias("copies"))
     bands = sets.select("id", "copies", F.posexplode("sketches").alias("band", "sketch"))
     parts = bands.select("id", "copies", "band", "sketch.n_spare", F.explode("sketch.parts").alias("bucket"))
-    shared = store(parts.groupBy("bucket").agg(F.count("*").alias("load")).where("load > 1"))
+    tallied = sketched.select(F.explode(F.flatten("sketches.parts")).alias("bucket")) if has_few_copies else parts
+    shared = store(tallied.groupBy("bucket").agg(F.count("*").alias("load")).where("load > 1"))
     counted = salted_join(prefilter(parts, shared, "bucket"), shared.rows, "bucket", shared.rows, "id")
     commonness = F.row_number().over(Window.partitionBy("id", "band").orderBy(F.desc("load"), "bucket"))
     return store(counted.withColumn("rank", commonness).where("rank > n_spare").select("bucket", "id", "copies"))

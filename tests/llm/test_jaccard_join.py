@@ -53,5 +53,10 @@ def test_one_row_of_each_component_stays_whatever_the_ids(spark):
     ]
 
 
+def test_near_copies_link_in_a_table_without_exact_copies(spark):
+    texts = [prose(0, 100), prose(1, 100), edited(prose(0, 100), 20, 70)]
+    assert [row["component_id"] for row in by_id(link_documents(documents(spark, texts)))] == [0, 1, 0]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert link_documents(documents(spark, [])).collect() == []
