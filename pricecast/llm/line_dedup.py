@@ -14,7 +14,6 @@ from pricecast.llm.components import similar_components
 from pricecast.llm.staging import Stored, even_join, mark_wanted, prefilter, store
 
 _THROWS_PER_SLOT = 3
-_PROBE_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -106,26 +105,19 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     Jaccard similarity. Times after three throws per slot seldom win and are not aggregated; a slot that is still empty
     by then counts as a value of its own. Hence a shingle costs one hash, and not one for every slot.
 
-    Lines that are partitioned by ``id`` are not shuffled.
+    Turns and times are counted by distinct shingles, so the signature depends on their set alone, however long the line
+    is and however it repeats itself. Lines that are partitioned by ``id`` are not shuffled.
     """
-    line, points, n_slots = F.col("line"), F.col("points"), matching.n_bands * matching.band_rows
-    # The length of a line that repeats itself overstates its shingles, so those are listed and counted.
-    listed = with_fields(lines, F.struct(F.when(_repeats_itself(line), matching.shingles(line)).alias("listed")))
-    encoded = listed.select("id", "copies", "listed", code_points(line).alias("points"))
-    n_windows = F.greatest(F.shiftright(F.length(points), 2) - matching.shingle_chars + 1, F.lit(1))
-    sized = encoded.withColumn("n_shingles", F.coalesce(F.array_size("listed"), n_windows))
-
-    n_throws = _THROWS_PER_SLOT * n_slots
+    listed = lines.select("id", "copies", once(matching.shingles(F.col("line"))).alias("shingles"))
+    sized = listed.withColumns({"n_shingles": F.array_size("shingles"), "least": F.array_min("shingles")})
+
+    n_throws = _THROWS_PER_SLOT * matching.n_bands * matching.band_rows
     turns = sized.withColumn("turn", F.explode(F.sequence(F.lit(0), F.expr(f"{n_throws - 1} DIV n_shingles"))))
-    is_listed = F.isnotnull("listed")
-    steps = F.when(is_listed, F.sequence(F.lit(1), "n_shingles")).otherwise(matching.starts(points))
-    items, item = turns.withColumn("item", F.explode(steps)), F.col("item")
-    shingle = F.when(is_listed, F.element_at("listed", item)).otherwise(matching.shingle_at(points, item))
-    throws = items.withColumn("shingle", once(shingle))
+    throws = turns.withColumn("shingle", F.explode("shingles"))
     throws = throws.withColumn("throw", F.expr("IF(turn = 0, shingle, xxhash64(shingle ^ turn))"))
     throws = throws.withColumn("time", F.expr("turn << 32 | throw >>> 32"))
-    # The first shingle always counts, so that no line goes without a bucket.
-    early = throws.where((F.col("time") * F.col("n_shingles") < n_throws << 32) | (item == 1))
+    # The least shingle always counts, so that no line goes without a bucket.
+    early = throws.where((F.col("time") * F.col("n_shingles") < n_throws << 32) | (F.col("shingle") == F.col("least")))
 
     band = F.expr(f"(throw & 65535) * {matching.n_bands} >> 16 AS band")
     row = F.expr(f"(throw >>> 16 & 65535) * {matching.band_rows} >> 16 AS row")
@@ -135,17 +127,6 @@ def band_buckets(lines: DataFrame, matching: LineMatching) -> DataFrame:
     return slots.agg(F.xxhash64(*minima).alias("bucket")).drop("band")
 
 
-def _repeats_itself(line: Column) -> Column:
-    """Whether the passages at two places of the line both occur earlier in it."""
-
-    def occurs_earlier(share: float) -> Column:
-        data, start = line.cast("binary"), (F.octet_length(line) * share).cast("int") + 1
-        earlier, passage = F.substring(data, 1, start + _PROBE_BYTES - 2), F.substring(data, start, _PROBE_BYTES)
-        return earlier.cast("string").contains(passage.cast("string"))
-
-    return occurs_earlier(0.3) & occurs_earlier(0.7)
-
-
 def _lines(docs: DataFrame) -> DataFrame:
     keyed = with_fields(docs.select("doc_id", "text"), F.struct(F.xxhash64("doc_id", "text").alias("doc_key")))
     lines = keyed.select("doc_id", "doc_key", F.posexplode(F.split("text", "\n")).alias("position", "line"))

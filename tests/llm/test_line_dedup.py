@@ -55,3 +55,23 @@ def test_native_bands_catch_pairs_at_the_threshold_and_no_strangers(spark):
         tuple(sorted(ids)) for _, ids in bands.groupBy("bucket").agg(F.collect_set("id")).collect() if len(ids) > 1
     }
     assert mates <= {(first, first + 1) for first in range(0, 800, 2)} and len(mates) >= 0.98 * 400
+
+
+def test_a_repetitive_line_meets_its_copy_that_is_one_word_shorter(spark):
+    # Made-up spam. The opening's length varies, so the repeats begin at any point of the line.
+    lines = [prose(seed, 30 + seed) + f" {prose(100 + seed, 3)}" * 40 for seed in range(40)]
+    lines += [" ".join([prose(200 + seed, 5)] * 4)[:-seed] for seed in range(1, 30)]
+    lines += [f"{letter} " * 149 + f"{letter}{letter}x " * 175 + f"{letter}{letter}x" for letter in "abcdefgh"]
+    texts = [text for line in lines for text in (line, line.rsplit(" ", 1)[0])]
+    assert [row["text"] for row in by_id(dedup_lines(documents(spark, texts)))] == brute_force(texts)
+
+
+def test_lines_with_the_same_shingles_get_the_same_buckets(spark):
+    lines = []
+    for seed in range(30):
+        circle = f"{prose(seed, 3 + seed)} "
+        lines += [circle + circle[:6], circle * 2, circle * 3, circle * 50, (circle * 50)[5:]]
+    rows = documents(spark, lines).selectExpr("doc_id AS id", "text AS line", "1 AS copies")
+    buckets = dict(band_buckets(rows, LineMatching()).groupBy("id").agg(F.collect_set("bucket")).collect())
+    signatures = {(frozenset(shingles(line)), frozenset(buckets[row])) for row, line in enumerate(lines)}
+    assert len(signatures) == 30 and {len(own) for own in buckets.values()} == {LineMatching().n_bands}
