@@ -2,6 +2,7 @@
 
 Known shapes are found by pattern. Secrets of no known shape are found by their randomness: a window slides over each
 long run of a character class, and the run is reported if some window's Shannon entropy reaches the class's limit.
+The shortest key found that way has 20 characters if its letters are of one case, and 24 if they are of both.
 """
 
 import math
@@ -55,6 +56,7 @@ CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 24, 4.0),
     CharacterClass("entropy_base32", string.ascii_uppercase + string.digits, 20, 3.5),
     CharacterClass("entropy_hex", string.hexdigits, 24, 3.0),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 20, 3.3),
 )
 # Runs that look random to a count of characters, but are harmless. A pattern may match anywhere in the run.
 ALLOW_LIST = {

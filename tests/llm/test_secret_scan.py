@@ -89,3 +89,18 @@ def test_redaction_joins_overlaps_and_touches_nothing_else(spark):
 def test_the_scan_is_native_and_unshuffled_and_takes_an_empty_table(spark):
     assert not re.search("Python|Arrow|Exchange", plan_of(find_secrets(documents(spark, ["x"]))))
     assert find_secrets(documents(spark, [])).collect() == []
+
+
+def test_random_keys_of_lower_case_letters_and_digits_are_redacted_from_twenty_characters_on(spark):
+    # The keys are made up for the test.
+    rng, alphabet = random.Random(2), string.ascii_lowercase + string.digits
+    keys = ["".join(rng.choices(alphabet, k=length)) for length in (20, 24, 32, 40) for _ in range(200)]
+    harmless = ["internationalizations", "uncharacteristically2024", "x1y2" * 8, "31415926535897932384", keys[0][:19]]
+    # A draw without any digit is a word to the allow-list.
+    harmless += [key for key in keys if key.isalpha()]
+    keys = [key for key in keys if not key.isalpha()]
+    texts = [f"use {run} here" for run in (*keys, *harmless)]
+    found = [row["text"] for row in by_id(redact_secrets(documents(spark, texts)))]
+    missed = Counter(len(key) for key, text in zip(keys, found) if text != "use [SECRET] here")
+    assert missed <= Counter({20: 2, 24: 1})
+    assert found[len(keys) :] == texts[len(keys) :]
