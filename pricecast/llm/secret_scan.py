@@ -18,7 +18,7 @@ from pricecast.llm.columns import code_points, cut, let, or_empty, running, with
 
 @dataclass(frozen=True)
 class Shape:
-    """A known form of secret. The secret is ``group``, which ends the match; shorter ones are passed over."""
+    """A known form of secret. Its value is ``group``, which ends the match; shorter values are passed over."""
 
     kind: str
     pattern: str
@@ -69,7 +69,7 @@ ALLOW_LIST = {
     "integrity digest": r"^sha(?:1|256|384|512)-",
 }
 
-_MATCHES = "array<struct<value: string, end: int>>"
+_MATCHES = "array<struct<whole: string, value: string, end: int>>"
 
 
 def find_secrets(docs: DataFrame, text: str = "text", allow: Sequence[str] = ()) -> DataFrame:
@@ -82,7 +82,7 @@ def find_secrets(docs: DataFrame, text: str = "text", allow: Sequence[str] = ())
 
 
 def redact_secrets(docs: DataFrame, text: str = "text", allow: Sequence[str] = (), mark: str = "[SECRET]") -> DataFrame:
-    """Replace every secret by ``mark``, one for spans that overlap. Nothing else changes; a null text stays null."""
+    """Replace every secret's value by ``mark``, one for those that overlap. All else stays, as does a null text."""
 
     def redacted(spans: Column) -> Column:
         def join_gaps(points: Column, reach: Column) -> Column:
@@ -98,7 +98,8 @@ def redact_secrets(docs: DataFrame, text: str = "text", allow: Sequence[str] = (
         joined = let(code_points(text), lambda points: let(reach, lambda bound: join_gaps(points, bound)))
         return F.when(F.size(spans) > 0, joined).otherwise(F.col(text))
 
-    return with_fields(docs, F.struct(let(secret_spans(or_empty(text), allow=allow), redacted).alias(text)))
+    values = secret_spans(or_empty(text), allow=allow, values_only=True)
+    return with_fields(docs, F.struct(let(values, redacted).alias(text)))
 
 
 def secret_spans(
@@ -106,14 +107,16 @@ def secret_spans(
     shapes: Sequence[Shape] = SHAPES,
     classes: Sequence[CharacterClass] = CLASSES,
     allow: Sequence[str] = (),
+    values_only: bool = False,
 ) -> Column:
     """An array of ``kind``, ``start`` and ``end`` in code points, ordered by start and then by kind as listed.
 
     Known shapes are always reported. A random run is not if it is allowed, or if an earlier kind has the same span.
+    A shape's span is its whole match, such as ``token = "value``, or with ``values_only`` just the value.
     """
     allowed = "|".join(f"(?:{pattern})" for pattern in (*ALLOW_LIST.values(), *allow))
     kinds = F.lit([finder.kind for finder in (*shapes, *classes)])
-    found = [_shape_spans(text, shape, rank) for rank, shape in enumerate(shapes)]
+    found = [_shape_spans(text, shape, rank, values_only) for rank, shape in enumerate(shapes)]
     if classes:
         # Most texts have no long run at all, which one scan for the union of the classes shows.
         alphabet = "".join(sorted({character for each in classes for character in each.alphabet}))
@@ -164,9 +167,10 @@ def peak_entropy(run: Column, window: int) -> Column:
     return let(F.transform(F.split(run, ""), lambda character: F.ascii(character) + 1), over)
 
 
-def _shape_spans(text: Column, shape: Shape, rank: int) -> Column:
+def _shape_spans(text: Column, shape: Shape, rank: int, values_only: bool) -> Column:
     matches = _matches(text, shape.pattern, shape.group)
-    return _spans(F.filter(matches, lambda match: F.length(match.value) >= shape.min_length), rank)
+    long_enough = F.filter(matches, lambda match: F.length(match.value) >= shape.min_length)
+    return _spans(long_enough, rank, "value" if values_only else "whole")
 
 
 def _entropy_spans(text: Column, characters: CharacterClass, rank: int, allowed: str) -> Column:
@@ -176,12 +180,12 @@ def _entropy_spans(text: Column, characters: CharacterClass, rank: int, allowed:
     return _spans(F.filter(_matches(text, characters.pattern, 0), is_secret), rank)
 
 
-def _spans(matches: Column, rank: int) -> Column:
-    return F.transform(matches, lambda m: _struct(start=m.end - F.length(m.value), end=m.end, rank=F.lit(rank)))
+def _spans(matches: Column, rank: int, part: str = "whole") -> Column:
+    return F.transform(matches, lambda m: _struct(start=m.end - F.length(m[part]), end=m.end, rank=F.lit(rank)))
 
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The ``value`` of a group and the ``end`` of each leftmost non-overlapping match.
+    """The ``whole`` text, the ``value`` of a group and the ``end`` of each leftmost non-overlapping match.
 
     Spark reports no positions, so they are summed up from the lengths of the matches and of the gaps between them.
     """
@@ -190,7 +194,7 @@ def _matches(text: Column, pattern: str, group: int) -> Column:
         strides = F.zip_with(F.split(text, pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
         ends = F.slice(running(strides, lambda total, stride: total + stride), 2, F.size(matches))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        return F.when(F.size(matches) > 0, F.arrays_zip(values, ends).cast(_MATCHES)).otherwise(F.array())
+        return F.when(F.size(matches) > 0, F.arrays_zip(matches, values, ends).cast(_MATCHES)).otherwise(F.array())
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

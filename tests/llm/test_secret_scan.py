@@ -23,7 +23,7 @@ def known_spans(text):
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [("assign", f"(?ai){assign}", 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in shapes
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -104,3 +104,11 @@ def test_random_keys_of_lower_case_letters_and_digits_are_redacted_from_twenty_c
     missed = Counter(len(key) for key, text in zip(keys, found) if text != "use [SECRET] here")
     assert missed <= Counter({20: 2, 24: 1})
     assert found[len(keys) :] == texts[len(keys) :]
+
+
+def test_an_assignment_is_reported_from_its_name_on_and_only_its_value_is_redacted(spark):
+    docs = documents(spark, [f"😀 Token = '{HEX}' password=short"])
+    (found,), (redacted,) = by_id(find_secrets(docs)), by_id(redact_secrets(docs))
+    spans = [(span["kind"], span["start"], span["end"]) for span in found["secrets"]]
+    assert spans == [("assign", 2, 51), ("hex", 11, 51)]
+    assert redacted["text"] == "😀 Token = '[SECRET]' password=short"
