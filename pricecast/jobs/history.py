@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.functions.clock import Period, week_start
 from pricecast.functions.columns import not_null
 from pricecast.operators import documents, extracts, quotes
-from pricecast.operators.joins import broadcast_if_small
+from pricecast.operators.joins import KeyFilter, broadcast_if_small, shuffle_join
 from pricecast.providers import A, Provider
 from pricecast.session import run_together
 from pricecast.sources.formats import CSV
@@ -109,11 +109,23 @@ class CorrectedHistory:
         return self.table.read().drop("segment", "week")
 
     def _changed_segments(self, keyed: DataFrame) -> DataFrame:
-        """A replacement moves into the segment of the row that it replaces, so no segment is ever left empty."""
-        key = list(extracts.QUOTE_KEY)
-        known = self.table.read_matching(keyed, "week").select(*key, "segment")
-        arrived_keys = broadcast_if_small(keyed.select(key).distinct())
-        replaced = broadcast_if_small(known.join(arrived_keys, key, "semi"))
-        kept = self.table.read_matching(replaced, "segment").join(replaced, key, "anti")
-        arrived = extracts.greatest_per_key(keyed).join(replaced.withColumnRenamed("segment", "home"), key, "left")
-        return extracts.union_all(kept, arrived.withColumn("segment", F.coalesce("home", "segment")))
+        """A replacement moves into the segment of the row that it replaces, so no segment is ever left empty.
+
+        The keys that both sides hold are found by their hashes, so that only about their rows are shuffled whole.
+        """
+        key, key_hash = list(extracts.QUOTE_KEY), extracts.key_hash()
+        stored = self.table.read_matching(keyed, "week")
+        held, arrived = (rows.select(key_hash.alias("hash")) for rows in (stored, keyed))
+        overlap = KeyFilter.of(shuffle_join(held, arrived.distinct(), ["hash"], "semi"), F.col("hash"))
+
+        known, _ = overlap.split(stored.select(*key, "segment"), key_hash)
+        contested, new = overlap.split(keyed, key_hash)
+        replaced = broadcast_if_small(shuffle_join(known, contested.select(key).distinct(), key, "semi"))
+        challenged, untouched = overlap.split(self.table.read_matching(replaced, "segment"), key_hash)
+        winners = extracts.greatest_per_key(contested).join(replaced.withColumnRenamed("segment", "home"), key, "left")
+        return extracts.union_all(
+            untouched,
+            challenged.join(replaced, key, "anti"),
+            winners.withColumn("segment", F.coalesce("home", "segment")),
+            extracts.one_row_per_key(new),
+        )

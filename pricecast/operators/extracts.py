@@ -2,11 +2,11 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricecast.functions import text
-from pricecast.operators.joins import BROADCAST_LIMIT_BYTES, Lookup
+from pricecast.operators.joins import BROADCAST_LIMIT_BYTES, KeyFilter
 from pricecast.sources.schemas import EXTRACT_A, TEXT, record
 
 EXTRACT_HEADER = ",".join(EXTRACT_A.names).replace("price_details_", "price_details.")
@@ -52,12 +52,13 @@ def greatest_per_key(quotes: DataFrame) -> DataFrame:
 def one_row_per_key(quotes: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """:func:`greatest_per_key` for a large table whose keys have no null and seldom repeat.
 
-    Repeated keys are found from the key columns alone. If they are few enough to broadcast, the wide rows of all
-    other keys are not shuffled.
+    Repeated keys are found from their hashes alone, and the wide rows of nearly all other keys are not shuffled.
     """
-    key = list(QUOTE_KEY)
-    repeated = Lookup.of(quotes.groupBy(key).count().where(F.col("count") > 1).select(key), broadcast_limit)
-    if not repeated.is_small:
-        return greatest_per_key(quotes)
-    single, contested = (quotes.join(F.broadcast(repeated.rows), key, how) for how in ("anti", "semi"))
-    return union_all(greatest_per_key(contested), single).select(*quotes.columns)
+    repeated = quotes.groupBy(key_hash().alias("hash")).count().where(F.col("count") > 1)
+    contested, single = KeyFilter.of(repeated, F.col("hash"), broadcast_limit).split(quotes, key_hash())
+    return union_all(greatest_per_key(contested), single)
+
+
+def key_hash() -> Column:
+    """A narrow stand-in for a quote's key. It only picks candidates; quotes are told apart by the key itself."""
+    return F.xxhash64(*QUOTE_KEY)

@@ -5,9 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from pricecast.operators import summaries
+from pricecast.jobs.history import CorrectedHistory
+from pricecast.operators import extracts, summaries
 from pricecast.operators.extracts import one_row_per_key
-from pricecast.operators.joins import broadcast_if_small, lookup_join
+from pricecast.operators.joins import KeyFilter, broadcast_if_small, lookup_join
 from pricecast.operators.ordering import BLOCK, number_rows, sorted_blocks
 from pricecast.operators.quality import weekly_coverage
 from pricecast.sources.schemas import QUOTES_A
@@ -64,6 +65,30 @@ def test_the_greatest_row_of_a_key_wins_whether_or_not_the_repeated_keys_are_bro
     assert tuples(winners, "avg_price_est") == [(None,), (7,), (12,)]
 
 
+def test_a_key_filter_holds_all_its_keys_and_few_others(spark):
+    rows, key_hash = spark.range(20_000), F.xxhash64("id")
+    inside, outside = KeyFilter.of(rows.where("id < 200"), key_hash, broadcast_limit=1600).split(rows, key_hash)
+    assert inside.where("id < 200").count() == 200
+    assert 20_000 - outside.count() == inside.count() < 300
+
+
+def test_single_quotes_are_not_shuffled_when_the_repeated_keys_are_too_many_to_broadcast(spark, monkeypatch):
+    shuffled, reduced = [], extracts.greatest_per_key
+    monkeypatch.setattr(extracts, "greatest_per_key", lambda rows: shuffled.append(rows.count()) or reduced(rows))
+    quotes = [quote(hour, 10.0) for hour in range(1000)] + [quote(hour, 12.0) for hour in range(20)]
+    winners = one_row_per_key(frame_of(spark, quotes, QUOTES_A), broadcast_limit=400)
+    assert tuples(winners, "avg_price_est") == [(10,)] * 980 + [(12,)] * 20
+    assert sum(shuffled) < 50
+
+
+def test_an_upsert_tells_apart_keys_whose_hashes_collide(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(extracts, "key_hash", lambda: F.xxhash64("city"))
+    history = CorrectedHistory(spark, str(tmp_path))
+    history.upsert(frame_of(spark, [quote(0, 10.0), quote(1, 11.0)], QUOTES_A), "initial")
+    history.upsert(frame_of(spark, [quote(1, 5.0), quote(2, 6.0), quote(2, 7.0)], QUOTES_A), "next")
+    assert tuples(history.read(), "avg_price_est") == [(5,), (7,), (10,)]
+
+
 def test_the_numeric_summary_is_exact_across_blocks(skewed):
     rows = skewed.withColumns({"nothing": F.lit(None).cast("double"), "once": F.when(F.col("id") == 3, 1e9 + 0.1)})
     expected = rows.toArrow().to_pandas().describe().T.sort_index()
