@@ -1,10 +1,12 @@
 """Support-vector regression of a price on weekday and hour alone, tuned for each series.
 
 Indicators of weekday and hour take only 168 different values, so however long a series is, its kernel
-matrix is 168 by 168. Each series is tuned in its own task, all settings side by side.
+matrix is 168 by 168. Spark deals the series out to tasks. A fit takes thousands of tiny steps, so a task takes the
+steps of several series, with all their settings and blocks, side by side.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType
 
 from pricecast.functions.clock import HOURS_PER_WEEK
-from pricecast.models.tasks import by_keys
 from pricecast.operators.joins import shuffle_join
 from pricecast.operators.splits import with_halves
 from pricecast.sources.schemas import DOUBLE, INT, LONG, TEXT, record
@@ -33,6 +34,8 @@ _RESULT = record(
     converged=BooleanType(),
     fitted=ArrayType(DOUBLE),
 )
+_HOURS_PER_BUNDLE = 2**16
+_SERIES_PER_BUNDLE = 64
 _MAX_STEPS = 200_000
 # Iteration stops once all hours agree on the intercept to within this many dollars.
 _TOLERANCE = 1e-5
@@ -64,37 +67,53 @@ class CalendarSearch:
         return hours.select(*keys, "hour_start", "role", "price", F.get("fitted", _slot()).alias("y_pred"))
 
     def _fit(self, series: DataFrame, keys: Sequence[str]) -> DataFrame:
-        def tune_series(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
-            if len(hours) < self.min_hours:
-                return pd.DataFrame()
-            in_time = hours.sort_values("hour_start")
-            result = self._tune(in_time["slot"].to_numpy(), in_time["price"].to_numpy())
-            return pd.DataFrame([(*key, *result)], columns=[*keys, *_RESULT.names])
-
-        slotted = series.withColumn("slot", _slot())
-        return by_keys(slotted, *keys).applyInPandas(tune_series, record(series.select(*keys).schema, _RESULT))
-
-    def _tune(self, slot: np.ndarray, price: np.ndarray) -> tuple:
-        features = indicators(slot)
-        shapes = {shape: kernel_matrix(features, *shape) for shape in product(self.kernels, self.gammas)}
+        def tune_series(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in filter(len, batches):
+                size = np.clip(_HOURS_PER_BUNDLE // batch["_prices"].map(len).max(), 1, _SERIES_PER_BUNDLE)
+                for _, bundle in batch.groupby(np.arange(len(batch)) % math.ceil(len(batch) / size)):
+                    results = self._tune(list(bundle["_slots"]), list(bundle["_prices"]))
+                    yield bundle[list(keys)].join(pd.DataFrame(results, bundle.index, _RESULT.names))
+
+        in_time = F.sort_array(F.collect_list(F.struct("hour_start", _slot().alias("slot"), "price")))
+        listed = series.groupBy(*keys).agg(in_time.alias("_hours")).where(F.size("_hours") >= self.min_hours)
+        listed = listed.select(*keys, F.col("_hours.slot").alias("_slots"), F.col("_hours.price").alias("_prices"))
+        # One task per core keeps the bundles full.
+        dealt = listed.repartition(series.sparkSession.sparkContext.defaultParallelism)
+        return dealt.mapInPandas(tune_series, record(series.select(*keys).schema, _RESULT))
+
+    def _tune(self, slots: Sequence[np.ndarray], prices: Sequence[np.ndarray]) -> list[tuple]:
+        """A result for each series. It does not depend on the other series."""
+        shapes = list(product(self.kernels, self.gammas))
         grid = [(cost, *shape) for cost in self.costs for shape in shapes]
-        costs, kernels = np.array([cost for cost, *_ in grid]), np.stack([shapes[setting[1:]] for setting in grid])
-
-        n_train = len(price) // 2
-        r2, converged = np.zeros(len(grid)), True
-        for block in np.array_split(np.arange(n_train), self.n_blocks):
-            rest = np.delete(np.arange(n_train), block)
-            fitted, settled = fit_slots(kernels, costs, self.epsilon, slot[rest], price[rest])
-            converged &= settled
+        kernels, first_kernels = _shared_kernels(slots, shapes)
+        slot, price = np.concatenate(slots), np.concatenate(prices)
+        hours = np.split(np.arange(len(price)), np.cumsum([len(each) for each in prices[:-1]], dtype=int))
+        train, test = zip(*(np.split(own, [len(own) // 2]) for own in hours))
+        converged = np.ones(len(hours), bool)
+
+        def fit(wanted: Sequence[tuple[int, int, np.ndarray]]) -> np.ndarray:
+            """The fitted prices for triples of a series, a setting and the hours to learn from."""
+            numbers, settings, samples = map(list, zip(*wanted))
+            costs = np.array([grid[setting][0] for setting in settings])
+            weights = _Weights(costs, self.epsilon, slot, price, samples)
+            fitted, settled = _optimise(weights, kernels, first_kernels[numbers] + np.array(settings) % len(shapes))
+            np.logical_and.at(converged, numbers, settled)
+            return fitted
+
+        blocks = [(number, block) for number, own in enumerate(train) for block in np.array_split(own, self.n_blocks)]
+        rests = [(number, np.setdiff1d(train[number], block)) for number, block in blocks]
+        trials = fit([(number, setting, rest) for number, rest in rests for setting in range(len(grid))])
+        r2 = np.zeros((len(hours), len(grid)))
+        for (number, block), fitted in zip(blocks, np.split(trials, len(blocks))):
             if np.ptp(price[block]) > 0:
-                r2 += 1 - np.mean((fitted[:, slot[block]] - price[block]) ** 2, axis=1) / price[block].var()
+                r2[number] += 1 - np.mean((fitted[:, slot[block]] - price[block]) ** 2, axis=1) / price[block].var()
 
-        best = [int(r2.argmax())]
-        (fitted,), settled = fit_slots(kernels[best], costs[best], self.epsilon, slot[:n_train], price[:n_train])
-        inside, outside = np.split((fitted[slot] - price) ** 2, [n_train])
-        dummy = np.mean((price[n_train:] - price[:n_train].mean()) ** 2)
-        errors = inside.mean(), outside.mean(), dummy
-        return len(inside), len(outside), *grid[best[0]], *errors, converged and settled, fitted
+        winners, results = list(zip(range(len(hours)), r2.argmax(axis=1), train)), []
+        for (number, best, inside), outside, fitted in zip(winners, test, fit(winners)):
+            errors = [np.mean((fitted[slot[half]] - price[half]) ** 2) for half in (inside, outside)]
+            dummy = np.mean((price[outside] - price[inside].mean()) ** 2)
+            results.append((len(inside), len(outside), *grid[best], *errors, dummy, converged[number], fitted))
+        return results
 
 
 def _slot() -> Column:
@@ -119,33 +138,110 @@ def kernel_matrix(features: np.ndarray, kernel: str, gamma: float) -> np.ndarray
     return np.tanh(gamma * dots)
 
 
+def _shared_kernels(slots: Sequence[np.ndarray], shapes: Sequence[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """The matrices of all shapes, once for series with the same weekdays and hours, and where each series' begin."""
+    firsts: dict[bytes, int] = {}
+    matrices, of_series = [], []
+    for features in map(indicators, slots):
+        of_series.append(firsts.setdefault(features.tobytes(), len(matrices)))
+        if of_series[-1] == len(matrices):
+            matrices += [kernel_matrix(features, *shape) for shape in shapes]
+    return np.stack(matrices), np.array(of_series)
+
+
 def fit_slots(
     kernels: np.ndarray, costs: np.ndarray, epsilon: float, slot: np.ndarray, price: np.ndarray
 ) -> tuple[np.ndarray, bool]:
-    """The fitted price of every hour of the week for each pair of a kernel matrix and a cost, and whether all settled.
+    """One series' fitted price per hour of the week for each pair of kernel matrix and cost, and if all settled."""
+    weights = _Weights(costs, epsilon, slot, price, [np.arange(len(price))] * len(costs))
+    fitted, settled = _optimise(weights, kernels, np.arange(len(costs)))
+    return fitted, bool(settled.all())
+
+
+class _Weights:
+    """The weight of every hour in several fits, laid out by fit, hour of the week and repeat of that hour."""
+
+    def __init__(
+        self, costs: np.ndarray, epsilon: float, slot: np.ndarray, price: np.ndarray, samples: Sequence[np.ndarray]
+    ) -> None:
+        hours, sizes = np.concatenate(samples), [len(sample) for sample in samples]
+        cell = np.repeat(np.arange(len(sizes)), sizes) * HOURS_PER_WEEK + slot[hours]
+        repeat = pd.Series(cell).groupby(cell).cumcount().to_numpy()
+        shape = (len(sizes) * HOURS_PER_WEEK, repeat.max() + 1)
+        self.costs, self.epsilon, self.weight, self.price = costs, epsilon, np.zeros(shape), np.zeros(shape)
+        # Earlier hours rank higher and so win ties; rank 0 marks an empty place.
+        self.rank = np.zeros(shape, np.min_scalar_type(max(sizes)))
+        self.rank[cell, repeat] = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hours))
+        self.price[cell, repeat] = price[hours]
+
+    def candidates(self, cells: np.ndarray, sign: int) -> list[np.ndarray]:
+        """Of each cell, the hour that gains most if its weight moves by the sign: place, rank, price and margin.
+
+        Residual minus margin is the intercept up to which that move pays. The margin is infinite if no hour can move.
+        """
+        weight, price, rank = (each.take(cells, axis=0) for each in (self.weight, self.price, self.rank))
+        can_move = (rank > 0) & (sign * weight < self.costs[cells // HOURS_PER_WEEK, None])
+        margin = np.where(can_move, np.where(sign * weight < 0, -self.epsilon, self.epsilon), np.inf)
+        best, width = (sign * price - margin).argmax(axis=1), weight.shape[1]
+        chosen = np.arange(len(cells)) * width + best
+        return [cells * width + best, rank.take(chosen), price.take(chosen), sign * margin.take(chosen)]
+
+
+def _optimise(weights: _Weights, kernels: np.ndarray, kernel_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each fit, the fitted price of every hour of the week and whether it settled.
 
     This is sequential minimal optimisation: each step shifts weight between the two hours that promise most. It also
-    copes with the sigmoid kernel, which is not positive definite.
+    copes with the sigmoid kernel, which is not positive definite. Only each hour of the week's best candidates to rise
+    and to fall are compared, and a step changes just two of them.
     """
-    weights, fitted = np.zeros((len(costs), len(price))), np.zeros((len(costs), HOURS_PER_WEEK))
-    diagonals, intercepts, open_ = kernels.diagonal(axis1=1, axis2=2), np.zeros((len(costs), 1)), np.arange(len(costs))
-    for _ in range(_MAX_STEPS):
-        # The intercept below which an hour's weight should rise, and that above which it should fall.
-        weight, cost, residual = weights[open_], costs[open_], price - fitted[open_].take(slot, axis=1)
-        rise = np.where(weight < cost[:, None], residual - np.where(weight < 0, -epsilon, epsilon), -np.inf)
-        fall = np.where(weight > -cost[:, None], residual + np.where(weight > 0, -epsilon, epsilon), np.inf)
-        each, up = np.arange(len(open_)), rise.argmax(axis=1)
-        gaps = np.maximum(rise[each, up, None] - fall, 0)
-        intercepts[open_] = rise[each, up, None]
-
-        pull = kernels[open_, slot[up]]
-        curvature = np.maximum(diagonals[open_] + pull[each, slot[up], None] - 2 * pull, 1e-12).take(slot, axis=1)
-        down = (gaps**2 / curvature).argmax(axis=1)
-        rooms = [np.where(signed < 0, -signed, cost - signed) for signed in (weight[each, up], -weight[each, down])]
+    diagonals = kernels.diagonal(axis1=1, axis2=2)
+    curvatures = np.maximum(diagonals[:, None] + diagonals[..., None] - 2 * kernels, 1e-12)
+    open_, fitted = np.arange(len(kernel_of)), np.zeros((len(kernel_of), HOURS_PER_WEEK))
+    results, settled = fitted.copy(), np.zeros(len(open_), bool)
+    sides = {
+        sign: [each.reshape(fitted.shape) for each in weights.candidates(np.arange(fitted.size), sign)]
+        for sign in (1, -1)
+    }
+    for steps_left in reversed(range(_MAX_STEPS)):
+        (up_places, up_ranks, up_prices, up_margins), (places, ranks, prices, margins) = sides.values()
+        each, kernel, cost = np.arange(len(open_)), kernel_of[open_], weights.costs[open_]
+        # The intercept below which an hour's weight should rise, and how far it lies above those for falling.
+        work = up_prices - fitted
+        work -= up_margins
+        up = _first_greatest(work, up_ranks)
+        intercept = work[each, up, None]
+        np.subtract(prices, fitted, out=work)
+        work -= margins
+        gaps = np.maximum(np.subtract(intercept, work, out=work), 0)
+
+        curvature = curvatures[kernel, up]
+        down = _first_greatest(np.divide(np.square(gaps, out=work), curvature, out=work), ranks)
+        risen, fallen, weight = up_places[each, up], places[each, down], weights.weight.ravel()
+        rooms = [np.where(signed < 0, -signed, cost - signed) for signed in (weight[risen], -weight[fallen])]
         step = np.minimum(gaps[each, down] / curvature[each, down], np.minimum(*rooms))
-        weights[open_, up] += step
-        weights[open_, down] -= step
-        fitted[open_] += step[:, None] * (pull - kernels[open_, slot[down]])
-        if not len(open_ := open_[gaps.max(axis=1) > _TOLERANCE]):
-            break
-    return fitted + intercepts, not len(open_)
+        weight[risen] += step
+        weight[fallen] -= step
+        np.subtract(kernels[kernel, up], kernels[kernel, down], out=work)
+        fitted += np.multiply(step[:, None], work, out=work)
+
+        owners, moved = np.concatenate((each, each)), np.concatenate((up, down))
+        for sign, side in sides.items():
+            for held, new in zip(side, weights.candidates(open_[owners] * HOURS_PER_WEEK + moved, sign)):
+                held[owners, moved] = new
+
+        is_close = ~(gaps[each, gaps.argmax(axis=1)] > _TOLERANCE)
+        if (ends := (is_close | (not steps_left)) & ~settled[open_]).any():
+            results[open_[ends]], settled[open_[ends]] = fitted[ends] + intercept[ends], is_close[ends]
+            # Leaving out settled fits copies all arrays, so it waits until there are several.
+            if (stays := ~settled[open_]).mean() < 0.95:
+                open_, fitted = open_[stays], fitted[stays]
+                sides = {sign: [held[stays] for held in side] for sign, side in sides.items()}
+            if not len(open_):
+                break
+    return results, settled
+
+
+def _first_greatest(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Where each row has its greatest value; among equals, where it has the highest rank."""
+    greatest = values[np.arange(len(values)), values.argmax(axis=1), None]
+    return ((values == greatest) * ranks).argmax(axis=1)

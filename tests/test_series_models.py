@@ -251,3 +251,11 @@ def test_calendar_predictions_add_up_to_the_errors_of_the_search(spark, market_d
     scores = to_pandas(queries.kernel_calendar_search(spark, market_dir), "city")
     assert halves.index.tolist() == ["ash", "elm", "oak", "wave", "yew"]
     np.testing.assert_allclose(halves, scores[["n_test", "n_train", "out_of_sample_mse", "in_sample_mse"]])
+
+
+def test_series_that_are_tuned_side_by_side_get_the_results_that_they_get_alone():
+    rng, search = np.random.default_rng(3), calendar_kernel.CalendarSearch(costs=(1, 10))
+    slots = [np.arange(30), np.arange(500) % 168, np.sort(rng.choice(900, 200, replace=False)) % 168]
+    prices = [np.round(20 + 5 * np.sin(slot / 4) + rng.exponential(2, len(slot))) for slot in slots]
+    for slot, price, together in zip(slots, prices, search._tune(slots, prices), strict=True):
+        np.testing.assert_equal(together, search._tune([slot], [price])[0])
