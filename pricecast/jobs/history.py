@@ -11,14 +11,14 @@ from pricecast.operators import documents, extracts, quotes
 from pricecast.operators.joins import KeyFilter, broadcast_if_small, shuffle_join
 from pricecast.providers import A, Provider
 from pricecast.session import run_together
-from pricecast.sources.formats import CSV
+from pricecast.sources.formats import GZIPPED_CSV
 from pricecast.sources.outputs import OutputTable, publish
 from pricecast.sources.schemas import DATE, QUOTES_A, TEXT, record
 
 
 def merge_to_csv(history: DataFrame, extract: DataFrame, output_dir: str) -> DataFrame:
-    """Write every row of both inputs as CSV files with headers, in place of the last merge, and read them."""
-    return publish(extracts.union_all(history, extract), f"{output_dir}/merged", CSV)
+    """Write every row of both inputs as gzipped CSV files with headers, in place of the last merge, and read them."""
+    return publish(extracts.union_all(history, extract), f"{output_dir}/merged", GZIPPED_CSV)
 
 
 @dataclass(frozen=True)

@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import date, datetime
 
@@ -8,7 +9,7 @@ from pricecast.jobs import parse
 from pricecast.jobs.analysis import Request, write_profiles
 from pricecast.jobs.export import export_polls
 from pricecast.jobs.forecast_files import ForecastFiles
-from pricecast.jobs.history import CorrectedHistory, QuoteHistory
+from pricecast.jobs.history import CorrectedHistory, QuoteHistory, merge_to_csv
 from pricecast.jobs.snapshot import refresh_live_prices
 from pricecast.operators.extracts import EXTRACT_HEADER
 from pricecast.operators.serving import look_up
@@ -142,3 +143,13 @@ def test_a_request_pools_its_days_and_replaces_only_its_own_tables(spark, tmp_pa
     ]
     assert write_profiles(quotes, A, [Request("elm", ["nowhere"])], output).isEmpty()
     assert tuples(OutputTable(spark, f"{output}/profiles", partition_by=("request",)).read(), "request") == [("oak",)]
+
+
+def test_a_merge_is_written_as_gzipped_csv_with_headers(spark, tiny_dir, tmp_path):
+    history, extract = (read_table(spark, tiny_dir, name) for name in ("quotes_a", "quotes_a_new"))
+    merged, both = merge_to_csv(history, extract, str(tmp_path)), history.union(extract)
+    assert merged.count() == both.count() and merged.exceptAll(both).isEmpty()
+    packed = [path.read_bytes() for path in tmp_path.glob("merged/version=*/part-*")]
+    texts = [gzip.decompress(content).decode() for content in packed]
+    assert {text.partition("\n")[0] for text in texts} == {",".join(history.columns)}
+    assert 5 * sum(map(len, packed)) < sum(map(len, texts))
