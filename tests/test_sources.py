@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pricecast.session import tuned
 from pricecast.sources import filesystem
 from pricecast.sources.formats import FORMATS
-from pricecast.sources.inputs import read_lines, read_location
+from pricecast.sources.inputs import read_lines, read_location, read_table
 from pricecast.sources.outputs import OutputTable, publish
 from pricecast.sources.schemas import DOUBLE, LONG, TEXT, TIME, record
 from pricecast.sources.scratch import materialize, shared_folder
@@ -101,3 +101,11 @@ def test_a_cluster_must_name_its_shared_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})) == "/shared"
+
+
+def test_quotes_are_read_in_small_splits_unless_the_session_has_chosen_a_size(spark, empty_dir):
+    setting, plain, chosen = "spark.sql.files.maxPartitionBytes", spark.newSession(), spark.newSession()
+    chosen.conf.set(setting, "1g")
+    for session in (plain, chosen):
+        read_table(session, empty_dir, "quotes_a")
+    assert [session.conf.get(setting) for session in (plain, chosen)] == ["16m", "1g"]
