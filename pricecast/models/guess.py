@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pricecast.models.selection import Model
 from pricecast.operators.features import SERIES, FeatureFrame, typical_rows
+from pricecast.sources.scratch import materialize
 
 
 def guess_prices(model: Model, frame: FeatureFrame) -> DataFrame:
@@ -15,7 +16,8 @@ def guess_prices(model: Model, frame: FeatureFrame) -> DataFrame:
     A typical row spreads over the weekdays. It is predicted once for each, and the predictions are weighted by
     the weekdays' shares; for a linear model that is exactly the prediction for the average row.
     """
-    typical = typical_rows(frame.rows, frame.encoding.numeric)
+    # A forest reads the rows that it predicts several times.
+    typical = materialize(typical_rows(frame.rows, frame.encoding.numeric))
     weekdays = typical.select("*", F.posexplode("dayofweek_shares").alias("weekday", "weekday_share"))
     monday = F.lit(max(frame.weeks, default=None)).cast("date")
     hour_start = monday.cast("timestamp_ntz") + F.make_dt_interval("weekday", "hour")
