@@ -34,8 +34,14 @@ _RESULT = record(
     converged=BooleanType(),
     fitted=ArrayType(DOUBLE),
 )
-_HOURS_PER_BUNDLE = 2**16
-_SERIES_PER_BUNDLE = 64
+_HOURS_PER_BUNDLE = 2**17
+_SERIES_PER_BUNDLE = 128
+# So many fits step side by side, which keeps their arrays in the processor's cache however large a bundle is.
+_FITS_AT_ONCE = 384
+# NumPy copies the operands of a broadcast into its buffer, unless that is shorter than a row.
+_BUFFER_SIZE = 160
+# A weight may rise or fall.
+_SIGNS = np.array([[1.0], [-1.0]])
 _MAX_STEPS = 200_000
 # Iteration stops once all hours agree on the intercept to within this many dollars.
 _TOLERANCE = 1e-5
@@ -96,7 +102,10 @@ class CalendarSearch:
             numbers, settings, samples = map(list, zip(*wanted))
             costs = np.array([grid[setting][0] for setting in settings])
             weights = _Weights(costs, self.epsilon, slot, price, samples)
-            fitted, settled = _optimise(weights, kernels, first_kernels[numbers] + np.array(settings) % len(shapes))
+            # Leaving the error state restores the buffer's size.
+            with np.errstate():
+                np.setbufsize(_BUFFER_SIZE)
+                fitted, settled = _optimise(weights, kernels, first_kernels[numbers] + np.array(settings) % len(shapes))
             np.logical_and.at(converged, numbers, settled)
             return fitted
 
@@ -173,18 +182,34 @@ class _Weights:
         self.rank = np.zeros(shape, np.min_scalar_type(max(sizes)))
         self.rank[cell, repeat] = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(hours))
         self.price[cell, repeat] = price[hours]
+        # For each sign, residual minus margin is the intercept up to which that move pays.
+        at_rest = self._margins(np.zeros(len(costs)), costs).repeat(HOURS_PER_WEEK, axis=1)
+        self.margin = np.where(self.rank > 0, at_rest[..., None], np.inf)
+
+    def shift(self, fits: np.ndarray, risen: np.ndarray, fallen: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        """Move the wanted weight between two hours of each fit, up to zero or the cost. Returns what was moved."""
+        weight, cost, hours = self.weight.ravel(), self.costs.take(fits), np.concatenate((risen, fallen))
+        signed = _SIGNS * weight.take(hours).reshape(2, -1)
+        step = np.minimum(wanted, np.minimum(*np.where(signed < 0, -signed, cost - signed)))
+        weight[risen] += step
+        weight[fallen] -= step
+        for margin, new in zip(self.margin, self._margins(weight.take(hours), np.concatenate((cost, cost)))):
+            margin.put(hours, new)
+        return step
 
-    def candidates(self, cells: np.ndarray, sign: int) -> list[np.ndarray]:
-        """Of each cell, the hour that gains most if its weight moves by the sign: place, rank, price and margin.
+    def candidates(self, cells: np.ndarray) -> list[np.ndarray]:
+        """For each sign and cell, the hour that gains most by that move: place, rank, price and signed margin.
 
-        Residual minus margin is the intercept up to which that move pays. The margin is infinite if no hour can move.
+        The margin is infinite if no hour can move.
         """
-        weight, price, rank = (each.take(cells, axis=0) for each in (self.weight, self.price, self.rank))
-        can_move = (rank > 0) & (sign * weight < self.costs[cells // HOURS_PER_WEEK, None])
-        margin = np.where(can_move, np.where(sign * weight < 0, -self.epsilon, self.epsilon), np.inf)
-        best, width = (sign * price - margin).argmax(axis=1), weight.shape[1]
-        chosen = np.arange(len(cells)) * width + best
-        return [cells * width + best, rank.take(chosen), price.take(chosen), sign * margin.take(chosen)]
+        promise = _SIGNS[..., None] * self.price.take(cells, axis=0) - self.margin.take(cells, axis=1)
+        places = cells * self.price.shape[1] + promise.argmax(axis=2)
+        margins = np.array([self.margin[0].take(places[0]), -self.margin[1].take(places[1])])
+        return [places, self.rank.take(places), self.price.take(places), margins]
+
+    def _margins(self, weight: np.ndarray, cost: np.ndarray) -> np.ndarray:
+        signed = _SIGNS * weight
+        return np.where(signed < cost, np.where(signed < 0, -self.epsilon, self.epsilon), np.inf)
 
 
 def _optimise(weights: _Weights, kernels: np.ndarray, kernel_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -192,56 +217,65 @@ def _optimise(weights: _Weights, kernels: np.ndarray, kernel_of: np.ndarray) ->
 
     This is sequential minimal optimisation: each step shifts weight between the two hours that promise most. It also
     copes with the sigmoid kernel, which is not positive definite. Only each hour of the week's best candidates to rise
-    and to fall are compared, and a step changes just two of them.
+    and to fall are compared, and a step changes just two of them. A fit that ends hands its row to a waiting one.
     """
-    diagonals = kernels.diagonal(axis1=1, axis2=2)
-    curvatures = np.maximum(diagonals[:, None] + diagonals[..., None] - 2 * kernels, 1e-12)
-    open_, fitted = np.arange(len(kernel_of)), np.zeros((len(kernel_of), HOURS_PER_WEEK))
-    results, settled = fitted.copy(), np.zeros(len(open_), bool)
-    sides = {
-        sign: [each.reshape(fitted.shape) for each in weights.candidates(np.arange(fitted.size), sign)]
-        for sign in (1, -1)
-    }
-    for steps_left in reversed(range(_MAX_STEPS)):
-        (up_places, up_ranks, up_prices, up_margins), (places, ranks, prices, margins) = sides.values()
-        each, kernel, cost = np.arange(len(open_)), kernel_of[open_], weights.costs[open_]
+
+    def all_candidates(fits: np.ndarray) -> list[np.ndarray]:
+        cells = fits[:, None] * HOURS_PER_WEEK + np.arange(HOURS_PER_WEEK)
+        return [each.reshape(2, *cells.shape) for each in weights.candidates(cells.ravel())]
+
+    diagonals, kernel_rows = kernels.diagonal(axis1=1, axis2=2), kernels.reshape(-1, HOURS_PER_WEEK)
+    curvatures = np.maximum(diagonals[:, None] + diagonals[..., None] - 2 * kernels, 1e-12).reshape(kernel_rows.shape)
+    results, settled = np.zeros((len(kernel_of), HOURS_PER_WEEK)), np.zeros(len(kernel_of), bool)
+    open_, waiting = np.split(np.arange(len(kernel_of)), [_FITS_AT_ONCE])
+    held, n_steps = all_candidates(open_), np.zeros(len(open_), int)
+    fitted, *spare = np.zeros((5, len(open_), HOURS_PER_WEEK))
+    while len(open_):
+        (places, ranks, prices, margins), (work, gaps, rows, zeros) = held, (each[: len(open_)] for each in spare)
+        starts, first_row = np.arange(0, fitted.size, HOURS_PER_WEEK), kernel_of.take(open_) * HOURS_PER_WEEK
         # The intercept below which an hour's weight should rise, and how far it lies above those for falling.
-        work = up_prices - fitted
-        work -= up_margins
-        up = _first_greatest(work, up_ranks)
-        intercept = work[each, up, None]
-        np.subtract(prices, fitted, out=work)
-        work -= margins
-        gaps = np.maximum(np.subtract(intercept, work, out=work), 0)
-
-        curvature = curvatures[kernel, up]
-        down = _first_greatest(np.divide(np.square(gaps, out=work), curvature, out=work), ranks)
-        risen, fallen, weight = up_places[each, up], places[each, down], weights.weight.ravel()
-        rooms = [np.where(signed < 0, -signed, cost - signed) for signed in (weight[risen], -weight[fallen])]
-        step = np.minimum(gaps[each, down] / curvature[each, down], np.minimum(*rooms))
-        weight[risen] += step
-        weight[fallen] -= step
-        np.subtract(kernels[kernel, up], kernels[kernel, down], out=work)
+        np.subtract(np.subtract(prices[0], fitted, out=work), margins[0], out=work)
+        up = _first_greatest(work, ranks[0], starts)
+        intercept = work.take(starts + up)[:, None]
+        np.subtract(np.subtract(prices[1], fitted, out=gaps), margins[1], out=gaps)
+        np.maximum(np.subtract(intercept, gaps, out=gaps), zeros, out=gaps)
+
+        curvature = curvatures.take(first_row + up, axis=0, out=rows, mode="clip")
+        down = _first_greatest(np.divide(np.multiply(gaps, gaps, out=work), curvature, out=work), ranks[1], starts)
+        risen, fallen = pair = starts + [up, down]
+        gap = gaps.take(fallen)
+        step = weights.shift(open_, places[0].take(risen), places[1].take(fallen), gap / curvature.take(fallen))
+        kernel_rows.take(first_row + up, axis=0, out=work, mode="clip")
+        work -= kernel_rows.take(first_row + down, axis=0, out=rows, mode="clip")
         fitted += np.multiply(step[:, None], work, out=work)
 
-        owners, moved = np.concatenate((each, each)), np.concatenate((up, down))
-        for sign, side in sides.items():
-            for held, new in zip(side, weights.candidates(open_[owners] * HOURS_PER_WEEK + moved, sign)):
-                held[owners, moved] = new
+        both_signs = np.array([pair, pair + fitted.size])
+        for each, new in zip(held, weights.candidates((open_ * HOURS_PER_WEEK + [up, down]).ravel())):
+            each.put(both_signs, new)
 
-        is_close = ~(gaps[each, gaps.argmax(axis=1)] > _TOLERANCE)
-        if (ends := (is_close | (not steps_left)) & ~settled[open_]).any():
+        n_steps += 1
+        if (is_close := ~(gap > _TOLERANCE)).any():
+            is_close[is_close] = ~(gaps[is_close].max(axis=1) > _TOLERANCE)
+        if len(ends := np.flatnonzero(is_close | (n_steps >= _MAX_STEPS))):
             results[open_[ends]], settled[open_[ends]] = fitted[ends] + intercept[ends], is_close[ends]
-            # Leaving out settled fits copies all arrays, so it waits until there are several.
-            if (stays := ~settled[open_]).mean() < 0.95:
-                open_, fitted = open_[stays], fitted[stays]
-                sides = {sign: [held[stays] for held in side] for sign, side in sides.items()}
-            if not len(open_):
-                break
+            freed, unused = ends[: len(waiting)], ends[len(waiting) :]
+            open_[freed], waiting, fitted[freed], n_steps[freed] = waiting[: len(freed)], waiting[len(freed) :], 0, 0
+            for each, new in zip(held, all_candidates(open_[freed])):
+                each[:, freed] = new
+            if len(unused):
+                stay = np.delete(np.arange(len(open_)), unused)
+                open_, fitted, n_steps = open_[stay], fitted[stay], n_steps[stay]
+                held = [each.take(stay, axis=1) for each in held]
     return results, settled
 
 
-def _first_greatest(values: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+def _first_greatest(values: np.ndarray, ranks: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Where each row has its greatest value; among equals, where it has the highest rank."""
-    greatest = values[np.arange(len(values)), values.argmax(axis=1), None]
-    return ((values == greatest) * ranks).argmax(axis=1)
+    first = values.argmax(axis=1)
+    greatest = values.take(places := starts + first)
+    values.put(places, -np.inf)
+    tied = np.flatnonzero(~(values.take(starts + values.argmax(axis=1)) < greatest))
+    values.put(places, greatest)
+    if len(tied):
+        first[tied] = ((values.take(tied, axis=0) == greatest[tied, None]) * ranks.take(tied, axis=0)).argmax(axis=1)
+    return first

@@ -259,3 +259,19 @@ def test_series_that_are_tuned_side_by_side_get_the_results_that_they_get_alone(
     prices = [np.round(20 + 5 * np.sin(slot / 4) + rng.exponential(2, len(slot))) for slot in slots]
     for slot, price, together in zip(slots, prices, search._tune(slots, prices), strict=True):
         np.testing.assert_equal(together, search._tune([slot], [price])[0])
+
+
+def test_fits_take_turns_in_a_bounded_workspace_and_get_the_same_results(monkeypatch):
+    rng, search = np.random.default_rng(4), calendar_kernel.CalendarSearch(costs=(1, 10))
+    slots = [np.arange(n_hours) for n_hours in (30, 50, 70)]
+    prices = [np.round(20 + rng.exponential(2, len(slot))) for slot in slots]
+    expected, n_fits, first_greatest = search._tune(slots, prices), [], calendar_kernel._first_greatest
+
+    def counted(values, *others):
+        n_fits.append(len(values))
+        return first_greatest(values, *others)
+
+    monkeypatch.setattr(calendar_kernel, "_first_greatest", counted)
+    monkeypatch.setattr(calendar_kernel, "_FITS_AT_ONCE", 7, raising=False)
+    np.testing.assert_equal(search._tune(slots, prices), expected)
+    assert max(n_fits) == 7
